@@ -20,6 +20,10 @@ def _text(name: str) -> str:
     return re.sub("^-- include: (.+)$", lambda line: definition(line[1]), text, flags=re.MULTILINE)
 
 
+def defined_names() -> set[str]:
+    return set(_files())
+
+
 def definition(name: str) -> str:
     """The statement of this name, complete enough to run on the input tables alone."""
     return with_definitions(_text(name))

@@ -1,4 +1,8 @@
-"""Strict conversions for the staging models. A value that does not fit fails the job."""
+"""Strict conversions for the staging models. A value that does not fit fails the job.
+
+Keep these expressions small. Staging applies seventeen of them in one generated method, and the
+JVM runs a method of over 8,000 bytes without compiling it, at less than half the speed.
+"""
 
 from farehouse.functions.cells import literal_sql
 
@@ -19,30 +23,15 @@ CARD, CASH = 1, 2
 
 def whole_number_sql(column: str, *, from_text: bool = True) -> str:
     """The floor of a number or of its text, with null as 0: '1.0' is 1 and '-1.5' is -2."""
-    floored = f"try_cast(floor({column}) AS INT)"
-    if from_text:
-        # Short plain text goes through a double, which is exact for it and much cheaper.
-        short = f"octet_length({column}) <= 15 AND btrim({column}, '0123456789.') = ''"
-        quick = f"try_cast(floor(try_cast({column} AS DOUBLE)) AS INT)"
-        exact = f"try_cast(floor(try_cast({column} AS DECIMAL(38, 28))) AS INT)"
-        floored = f"IF({short}, {quick}, {exact})"
-    refusal = _refusal_sql(column, "a number that fits an integer")
-    return f"coalesce({floored}, CASE WHEN {column} IS NOT NULL THEN {refusal} END, 0)"
+    number = f"CAST({column} AS DECIMAL(38, 28))" if from_text else column
+    refusal = _refusal_sql(f"{column} IS NOT NULL", f"{column} must be a number that fits INT")
+    return f"coalesce(try_cast(floor({number}) AS INT), {refusal}, 0)"
 
 
 def exact_amount_sql(column: str) -> str:
-    """A double as an exact decimal of six places, rounded half up; NaN gives null.
-
-    Spark converts a double by printing it. Nearly every amount is a whole number of millionths,
-    and those are converted by arithmetic instead, with the same result.
-    """
-    millionths = f"rint({column} * 1e6)"
-    refusal = _refusal_sql(column, f"an amount that fits {AMOUNT}")
-    return f"""CASE
-        WHEN abs({column}) < 1e9 AND {millionths} / 1e6 = {column}
-        THEN CAST(CAST(CAST({millionths} AS BIGINT) AS DECIMAL(18, 0)) * 0.000001 AS {AMOUNT})
-        WHEN {column} != DOUBLE('NaN') THEN coalesce(try_cast({column} AS {AMOUNT}), {refusal})
-    END"""
+    """A double as an exact decimal of six places, rounded half up; NaN gives null."""
+    refusal = _refusal_sql(f"{column} != DOUBLE('NaN')", f"{column} must fit {AMOUNT}")
+    return f"coalesce(CAST({column} AS {AMOUNT}), {refusal})"
 
 
 def payment_label_sql(code: str) -> str:
@@ -51,6 +40,6 @@ def payment_label_sql(code: str) -> str:
     return f"CASE {code} {cases} ELSE {literal_sql(UNLISTED_PAYMENT)} END"
 
 
-def _refusal_sql(column: str, expected: str) -> str:
-    message = literal_sql(f"{column} must be {expected}, got ")
-    return f"raise_error(concat({message}, CAST({column} AS STRING)))"
+def _refusal_sql(has_value: str, message: str) -> str:
+    """For a cast that gave null instead of failing: of an infinity, or with ANSI mode off."""
+    return f"IF({has_value}, raise_error({literal_sql(message)}), NULL)"

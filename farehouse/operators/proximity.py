@@ -40,7 +40,7 @@ def cluster_points(rows: DataFrame, keys: Sequence[str], reach: int) -> DataFram
 def _drop_loners(points: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
     """Drop, with one sort, most points that are surely alone. Those at a patch's rim all stay."""
     side = reach * _CELLS_PER_PATCH_SIDE
-    patch = Window.partitionBy(*keys, slot_of("x", side), slot_of("y", side)).orderBy("x")
+    patch = Window.partitionBy(slot_of("x", side), slot_of("y", side), *keys).orderBy("x")
     nearest = F.least(F.col("x") - F.lag("x").over(patch), F.lead("x").over(patch) - F.col("x"))
     at_rim = " OR ".join(f"pmod({axis} + {reach}, {side}) < {2 * reach}" for axis in "xy")
     return (
@@ -68,7 +68,7 @@ def _linked_cells(points: DataFrame, keys: Sequence[str], reach: int) -> DataFra
         f"dx * x - far * {reach} AS u",
         f"dy * y - far * {reach} AS v",
     )
-    border = Window.partitionBy(*keys, "near_x", "near_y", "dx", "dy").orderBy(F.desc("u"))
+    border = Window.partitionBy("near_x", "near_y", "dx", "dy", *keys).orderBy(F.desc("u"))
     best_near = F.max(F.expr("IF(far = 0, v, NULL)")).over(border)
     return (
         sides.withColumn("best_near", best_near)

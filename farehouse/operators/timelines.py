@@ -33,7 +33,7 @@ def overlap_levels(intervals: DataFrame, keys: Sequence[str], slot_length: int)
         .groupBy(*keys, "slot", "instant")
         .agg(F.sum("change").alias("change"))
     )
-    so_far = Window.partitionBy(*keys, "slot").orderBy("instant")
+    so_far = Window.partitionBy("slot", *keys).orderBy("instant")
     return changes.select(*keys, "instant", F.sum("change").over(so_far).alias("open"))
 
 
@@ -57,7 +57,7 @@ def waits_for_next(events: DataFrame, keys: Sequence[str], longest: int) -> Data
         )
     )
     later = (
-        Window.partitionBy(*keys, "slot")
+        Window.partitionBy("slot", *keys)
         .orderBy(F.desc("moment"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )

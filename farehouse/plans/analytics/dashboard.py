@@ -106,3 +106,13 @@ def _panel_name(panels: dict[str, Sequence[str]]) -> Column:
     """Tell the panels apart by what they group by; a null in the data would not do that."""
     cases = (f"WHEN grouping({by[0]}) = 0 THEN '{panel}'" for panel, by in panels.items() if by)
     return F.expr(f"CASE {' '.join(cases)} ELSE 'kpi' END")
+
+
+JOBS = (
+    dashboard_kpis,
+    monthly_trend,
+    zone_activity,
+    payment_mix,
+    fact_summary,
+    dashboard_from_summary,
+)

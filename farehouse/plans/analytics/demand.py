@@ -133,3 +133,12 @@ def demand_anomaly_days(
         .withColumn("direction", direction)
         .where((expected >= least_expected) & F.isnotnull("direction"))
     )
+
+
+JOBS = (
+    weekday_hour_heatmap,
+    zone_net_flow,
+    peak_concurrent_trips,
+    next_pickup_wait,
+    demand_anomaly_days,
+)

@@ -115,3 +115,11 @@ def sample_trips_by_stratum(
         "total_amount",
     )
     return stratified_sample(trips, ("service_type", "pickup_month"), rate, seed)
+
+
+JOBS = (
+    approx_distinct_trips,
+    approx_duration_quantiles,
+    approx_heavy_routes,
+    sample_trips_by_stratum,
+)

@@ -103,3 +103,6 @@ def zone_service_share(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("fhv_share", ratio(F.col("fhv_trips"), F.expr(" + ".join(names))))
         .withColumn("leader", F.expr(f"CASE nullif(greatest({', '.join(names)}), 0) {leads} END"))
     )
+
+
+JOBS = (fhv_base_activity, fhv_base_networks, zone_service_share)

@@ -131,3 +131,12 @@ def _dated_revenue(mart: DataFrame) -> DataFrame:
     return mart.where("revenue_month IS NOT NULL").selectExpr(
         *MART_KEY, f"{MART_REVENUE} AS revenue", "total_monthly_trips AS trips"
     )
+
+
+JOBS = (
+    revenue_rollup,
+    zone_revenue_growth,
+    top_zones_per_month,
+    daily_revenue_trend,
+    fare_percentiles,
+)

@@ -53,3 +53,6 @@ def party_size_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
             mean("trip_distance").alias("avg_trip_distance"),
         )
     )
+
+
+JOBS = (tipping_by_distance, party_size_preferences)

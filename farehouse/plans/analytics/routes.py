@@ -80,3 +80,6 @@ def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = find_communities(trip_graph(read_fact(spark, data_dir)).where("src != dst"))
     placed = look_up(groups, "node", read_zones(spark, data_dir), {"borough": "borough"}, "left")
     return placed.selectExpr("INT(node) AS locationid", "borough", "INT(community) AS community")
+
+
+JOBS = (route_matrix, service_zone_flows, zone_flow_rank, fastest_zone_paths, zone_communities)

@@ -60,3 +60,6 @@ def _raw_name_sql(trip_name: str) -> str:
         if name == trip_name
     )
     return f"CASE feed {' '.join(cases)} END"
+
+
+JOBS = (extract_feed_archives,)

@@ -102,3 +102,6 @@ def unify_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.drop("source_file").selectExpr(f"'{name}' AS feed", "*") for name, rows in trips.items()
     )
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+
+
+JOBS = (extract_green_feed, extract_yellow_feed, extract_fhv_feed, unify_feed_columns)

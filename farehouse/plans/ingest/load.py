@@ -222,3 +222,12 @@ def _account(history: History, deliveries: Sequence[Delivery], last_earlier_load
         )
         .where("file_year IS NOT NULL")
     )
+
+
+JOBS = (
+    backfill_green_history,
+    backfill_yellow_history,
+    backfill_fhv_history,
+    load_month,
+    load_all_feeds,
+)

@@ -133,3 +133,6 @@ def _rejections(lines: DataFrame) -> DataFrame:
         .agg(row_count().alias("bad_lines"), first)
         .select("file_name", "bad_lines", "first.*")
     )
+
+
+JOBS = (quarantine_cleaned_lines, load_cleaned_files)

@@ -93,3 +93,6 @@ def _baselines(trips: DataFrame, least_peers: int) -> DataFrame:
     choices = " ".join(f"WHEN {group}.group_size > {least_peers:d} THEN {group}" for group in narrower)
     chosen = cells.withColumn("chosen", F.expr(f"CASE {choices} ELSE {widest} END"))
     return chosen.select(*PEER_GROUPS["route_hour"], "chosen.*")
+
+
+JOBS = (score_trip_anomalies,)

@@ -110,3 +110,6 @@ def impute_payment_type(
         "estimate AS card_probability",
         f"CASE WHEN estimate >= 0.5 THEN {CARD} WHEN estimate < 0.5 THEN {CASH} END AS inferred_type",
     )
+
+
+JOBS = (predict_trip_duration, predict_generous_tip, impute_payment_type)

@@ -52,3 +52,6 @@ def fit_tariffs(trips: DataFrame) -> DataFrame:
 def fit_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover base fare, price per mile and price per minute from plausible standard-rate trips."""
     return fit_tariffs(plausible(read_fact(spark, data_dir)).where(f"ratecodeid = {STANDARD_RATE}"))
+
+
+JOBS = (fit_fare_model,)

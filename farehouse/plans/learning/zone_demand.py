@@ -151,3 +151,6 @@ def _fit_without_empty_clusters(points: DataFrame, clusters: int, seed: int) ->
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model
     raise RuntimeError(f"k-means left one of {clusters} clusters empty in every attempt")
+
+
+JOBS = (forecast_zone_demand, cluster_zone_profiles)

@@ -159,3 +159,6 @@ def _declared_sql(is_wanted: Callable[[str], bool]) -> str:
         for feed in FEEDS.values()
     )
     return f"CASE feed {' '.join(cases)} END"
+
+
+JOBS = (feed_delivery_calendar, cleaning_loss_profile, late_arrival_report, audit_archive_layouts)

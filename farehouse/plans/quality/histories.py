@@ -122,3 +122,11 @@ def conflicting_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("fingerprints > 1")
     )
+
+
+JOBS = (
+    history_column_profile,
+    classify_repeated_fingerprints,
+    conflicting_trip_pairs,
+    conflicting_trip_groups,
+)

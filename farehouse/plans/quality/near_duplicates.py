@@ -42,3 +42,6 @@ def near_duplicate_trip_clusters(
 ) -> DataFrame:
     """Find repeated rides that neither the fingerprint nor the staging rule catches."""
     return near_duplicates(read_fact(spark, data_dir), within_seconds)
+
+
+JOBS = (near_duplicate_trip_clusters,)

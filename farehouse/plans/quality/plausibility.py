@@ -2,15 +2,13 @@
 
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import HOUR, trip_micros
 from farehouse.plans.warehouse.fact import read_fact
-from farehouse.session import side_by_side
-from farehouse.storage.tables import Namespace, publish
+from farehouse.storage.tables import Namespace, publish_split
 
 FLAGS = ("bad_duration", "bad_distance", "bad_speed", "bad_fare")
 
@@ -58,13 +56,15 @@ def screen_implausible_trips(
     Every fact row goes to exactly one of the tables ``plausible_trips`` and ``flagged_trips``.
     ``limits`` are those of :class:`Limits`.
     """
-    namespace = namespace or Namespace.scratch(spark)
-    fact, limits = read_fact(spark, data_dir), Limits(**limits)
-    flagged, _ = side_by_side(
-        spark,
-        [
-            partial(publish, flag_trips(fact, limits).where(_IS_FLAGGED), "flagged_trips", namespace),
-            partial(publish, plausible(fact, limits), "plausible_trips", namespace),
-        ],
+    fact = read_fact(spark, data_dir)
+    trips = flag_trips(fact, Limits(**limits))
+    tables = publish_split(
+        trips,
+        F.when(F.expr(_IS_FLAGGED), "flagged_trips").otherwise("plausible_trips"),
+        {"flagged_trips": trips.columns, "plausible_trips": fact.columns},
+        namespace or Namespace.scratch(spark),
     )
-    return flagged.select("service_type", "tripid", "unique_row_id", *FLAGS)
+    return tables["flagged_trips"].select("service_type", "tripid", "unique_row_id", *FLAGS)
+
+
+JOBS = (screen_implausible_trips,)

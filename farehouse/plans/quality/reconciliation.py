@@ -113,3 +113,6 @@ def pair_refunds(staged: DataFrame) -> DataFrame:
 def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each yellow refund to the one charge that it reverses, and expose unmatched refunds."""
     return pair_refunds(read_staged(spark, data_dir, YELLOW))
+
+
+JOBS = (trip_attrition, reconcile_total_amounts, match_refunds)

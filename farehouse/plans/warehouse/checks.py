@@ -19,6 +19,7 @@ from farehouse.plans.warehouse.fact import FACT_MODEL, build_fact
 from farehouse.plans.warehouse.mart import MART_KEY, MART_MODEL, MART_REVENUE, build_mart
 from farehouse.plans.warehouse.staging import (
     GREEN_MODEL,
+    STAGED_FEEDS,
     YELLOW_MODEL,
     both_services,
     read_staged,
@@ -29,7 +30,6 @@ from farehouse.plans.warehouse.zones import ZONE_MODEL, read_zones
 # Voided trips (6) have a label but are not accepted, and neither is a missing code (0).
 ACCEPTED_PAYMENT_TYPES = (1, 2, 3, 4, 5)
 
-_STAGED_FEEDS = {GREEN_MODEL: GREEN, YELLOW_MODEL: YELLOW}
 _LOCATIONS = ("pickup_locationid", "dropoff_locationid")
 
 Models = Mapping[str, DataFrame]
@@ -58,7 +58,7 @@ def warehouse_checks(zones: DataFrame, payment_types: Sequence[int]) -> dict[str
         AcceptedValues("payment_type", payment_types),
     ]
     mart_checks = [NotNull(MART_REVENUE, severity=ERROR)]
-    return {**dict.fromkeys(_STAGED_FEEDS, staging_checks), MART_MODEL: mart_checks}
+    return {**dict.fromkeys(STAGED_FEEDS, staging_checks), MART_MODEL: mart_checks}
 
 
 def check_models(models: Models, payment_types: Sequence[int] = ACCEPTED_PAYMENT_TYPES) -> DataFrame:
@@ -77,7 +77,7 @@ def quality_report(
 def check_unique_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fingerprints that repeat in a staging model, and the trip ids that do in the fact."""
     models = derive_models(spark, data_dir)
-    id_columns = {**dict.fromkeys(_STAGED_FEEDS, "unique_row_id"), FACT_MODEL: "tripid"}
+    id_columns = {**dict.fromkeys(STAGED_FEEDS, "unique_row_id"), FACT_MODEL: "tripid"}
 
     def repeats(model: str, column: str) -> DataFrame:
         found = Unique(column).violations(models[model])
@@ -95,7 +95,7 @@ def check_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
     findings = {
         model: missing(with_service(models[model], feed), "unique_row_id", "service_type", "tripid")
-        for model, feed in _STAGED_FEEDS.items()
+        for model, feed in STAGED_FEEDS.items()
     }
     findings[MART_MODEL] = missing(models[MART_MODEL], MART_REVENUE, *MART_KEY)
     return _by_model(findings.items())
@@ -113,7 +113,7 @@ def check_zone_references(spark: SparkSession, data_dir: str) -> DataFrame:
         return Relationship("locationid", zones, "locationid").violations(ends)
 
     return _by_model(
-        (model, unlisted(read_staged(spark, data_dir, feed))) for model, feed in _STAGED_FEEDS.items()
+        (model, unlisted(read_staged(spark, data_dir, feed))) for model, feed in STAGED_FEEDS.items()
     )
 
 
@@ -124,10 +124,19 @@ def check_payment_codes(
     check = AcceptedValues("payment_type", payment_types)
     return _by_model(
         (model, check.violations(read_staged(spark, data_dir, feed)))
-        for model, feed in _STAGED_FEEDS.items()
+        for model, feed in STAGED_FEEDS.items()
     )
 
 
 def _by_model(findings: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     labelled = (rows.selectExpr(f"'{model}' AS model", "*") for model, rows in findings)
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
+
+JOBS = (
+    quality_report,
+    check_unique_ids,
+    check_missing_values,
+    check_zone_references,
+    check_payment_codes,
+)

@@ -56,28 +56,35 @@ def build_fact(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return trips.selectExpr(*FACT_COLUMNS)
 
 
-def derive_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact as a lazy plan over a folder's histories and zone list."""
-    green, yellow = (read_staged(spark, data_dir, feed) for feed in (GREEN, YELLOW))
-    return build_fact(both_services(green, yellow), read_zones(spark, data_dir))
-
-
 def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published fact if ``data_dir`` is a warehouse's folder, and else the derived one."""
+    """The published fact if ``data_dir`` is a warehouse's folder, else a plan that derives it."""
     published = read_published(spark, data_dir, FACT_MODEL)
-    return derive_fact(spark, data_dir) if published is None else published.drop(SLICE_MONTH)
+    if published is not None:
+        return published.drop(SLICE_MONTH)
+    green, yellow = (read_staged(spark, data_dir, feed) for feed in (GREEN, YELLOW))
+    return build_fact(both_services(green, yellow), read_zones(spark, data_dir))
 
 
-def with_slice_month(rows: DataFrame, time: str) -> DataFrame:
+def with_slice_month(rows: DataFrame, time: str = "pickup_datetime") -> DataFrame:
     return rows.withColumn(SLICE_MONTH, F.expr(f"trunc(CAST({time} AS DATE), 'month')"))
 
 
-def in_slices(rows: DataFrame, time: str) -> DataFrame:
-    """Arrange rows for a write by slice: one file for a small slice, many tasks for a large one."""
-    return with_slice_month(rows, time).hint("rebalance", *SLICE)
+def sliced_fact(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFrame:
+    """The fact of two staging models, arranged so that a write by slice makes few files.
+
+    Yellow trips are stored month by month already and are written without a shuffle. Green trips
+    come out of their deduplication scattered, so they are gathered again; a rebalance does that
+    and still splits a large month over many tasks.
+    """
+    green = with_slice_month(green).hint("rebalance", SLICE_MONTH).drop(SLICE_MONTH)
+    return with_slice_month(build_fact(both_services(green, yellow), zones))
 
 
 def trip_fact(spark: SparkSession, data_dir: str, namespace: Namespace | None = None) -> DataFrame:
     """Rebuild the trip fact table, partitioned by service and pickup month."""
-    fact = in_slices(derive_fact(spark, data_dir), "pickup_datetime")
+    green, yellow = (read_staged(spark, data_dir, feed) for feed in (GREEN, YELLOW))
+    fact = sliced_fact(green, yellow, read_zones(spark, data_dir))
     return publish(fact, FACT_MODEL, namespace, SLICE).drop(SLICE_MONTH)
+
+
+JOBS = (trip_fact,)

@@ -13,15 +13,9 @@ from farehouse.operators.joins import join_null_safe
 from farehouse.plans.ingest.history import History
 from farehouse.plans.ingest.load import backfill_feed
 from farehouse.plans.warehouse.build import Warehouse
-from farehouse.plans.warehouse.fact import (
-    SLICE,
-    SLICE_MONTH,
-    build_fact,
-    in_slices,
-    with_slice_month,
-)
-from farehouse.plans.warehouse.mart import MART_COLUMNS, MART_KEY, MART_REVENUE, build_mart
-from farehouse.plans.warehouse.staging import SERVICES, with_service
+from farehouse.plans.warehouse.fact import SLICE, SLICE_MONTH, sliced_fact, with_slice_month
+from farehouse.plans.warehouse.mart import MART_COLUMNS, MART_KEY, MART_REVENUE, sliced_mart
+from farehouse.plans.warehouse.staging import SERVICES, STAGED_FEEDS, with_service
 from farehouse.plans.warehouse.zones import ZONE_MODEL
 from farehouse.session import side_by_side
 from farehouse.sources.zone_list import read_zone_list
@@ -76,14 +70,19 @@ class LoadedWarehouse(Warehouse):
             before = materialize(self.mart.read().where(in_stale_slice))
             if stale:
                 self.publish_staging(*self._history_names())
-                trips = self.staged_trips().where(_in_any(stale, "pickup_datetime"))
-                fact = build_fact(trips, Table(self.namespace, ZONE_MODEL).read())
-                self.fact.replace_partitions(in_slices(fact, "pickup_datetime"), SLICE, stale)
-                mart = build_mart(self.fact.read().where(in_stale_slice))
-                self.mart.replace_partitions(in_slices(mart, "revenue_month"), SLICE, stale)
+                self.fact.replace_partitions(self._fact_of(stale), SLICE, stale)
+                mart = sliced_mart(self.fact.read().where(in_stale_slice))
+                self.mart.replace_partitions(mart, SLICE, stale)
                 self.mart.keep_note(_COVERED_LOADS, loads)
             return materialize(mart_changes(before, self.mart.read().where(in_stale_slice)))
 
+    def _fact_of(self, slices: Sequence[Slice]) -> DataFrame:
+        green, yellow = (
+            with_service(self.model(name), feed).where(_in_any(slices, "pickup_datetime"))
+            for name, feed in STAGED_FEEDS.items()
+        )
+        return sliced_fact(green, yellow, Table(self.namespace, ZONE_MODEL).read())
+
     def _history_names(self) -> list[str]:
         return [history.register() for history in self.histories]
 
@@ -97,7 +96,7 @@ class LoadedWarehouse(Warehouse):
             with_service(history.trips_after(covered[history.feed.name]), history.feed)
             for history in self.histories
         )
-        trips = with_slice_month(reduce(DataFrame.unionByName, arrivals), "pickup_datetime")
+        trips = with_slice_month(reduce(DataFrame.unionByName, arrivals))
         return [tuple(row) for row in trips.select(*SLICE).distinct().collect()]
 
 
@@ -171,3 +170,6 @@ def _in_any(slices: Sequence[Slice], time: str) -> Column:
             tests.append(f"{time} >= '{dated[0]}' AND trunc(DATE({time}), 'month') IN ({listed})")
         conditions += [F.expr(f"service_type = '{service}' AND {test}") for test in tests]
     return reduce(or_, conditions)
+
+
+JOBS = (feeds_to_revenue_mart, refresh_revenue_mart)

@@ -19,6 +19,7 @@ YELLOW_MODEL = "stage_yellow_trips"
 
 # The ``service_type`` of each staged feed.
 SERVICES = {GREEN: "Green", YELLOW: "Yellow"}
+STAGED_FEEDS = {GREEN_MODEL: GREEN, YELLOW_MODEL: YELLOW}
 
 YELLOW_YEAR = 2020
 
@@ -34,10 +35,11 @@ MONEY = (
     "congestion_surcharge",
 )
 
-_GREEN_KEY = ("vendorid", "pickup_datetime")
+# The time comes first because Spark sorts fastest when the first column tells most rows apart.
+_GREEN_KEY = ("pickup_datetime", "vendorid")
 
 
-def green_staging_sql(history: str) -> str:
+def green_staging_sql(history: str, row_cap: int | None = None) -> str:
     """Green trips with a vendor, one per vendor and pickup time.
 
     The survivor is the least row by all its other columns, so every run picks the same one. Spark
@@ -50,14 +52,14 @@ def green_staging_sql(history: str) -> str:
         FROM {history}
         WHERE vendorid IS NOT NULL
     )"""
-    return _typed_sql(ranked, "place = 1")
+    return _typed_sql(ranked, "place = 1", row_cap)
 
 
-def yellow_staging_sql(history: str, year: int = YELLOW_YEAR) -> str:
+def yellow_staging_sql(history: str, year: int = YELLOW_YEAR, row_cap: int | None = None) -> str:
     """Yellow trips with a vendor and a pickup in ``year``, as a range that Parquet can skip by."""
     start, end = (f"TIMESTAMP_NTZ '{bound:04d}-01-01 00:00:00'" for bound in (year, year + 1))
     in_year = f"pickup_datetime >= {start} AND pickup_datetime < {end}"
-    return _typed_sql(history, f"vendorid IS NOT NULL AND {in_year}")
+    return _typed_sql(history, f"vendorid IS NOT NULL AND {in_year}", row_cap)
 
 
 def stage_green(history: DataFrame) -> DataFrame:
@@ -110,7 +112,11 @@ def stage_yellow_trips(
     return namespace.read(YELLOW_MODEL)
 
 
-def _typed_sql(rows: str, condition: str) -> str:
+def _typed_sql(rows: str, condition: str, row_cap: int | None) -> str:
+    """Convert the rows that meet a condition. A cap keeps those with the lowest fingerprints."""
+    kept = f"SELECT * FROM {rows} WHERE {condition}"
+    if row_cap is not None:
+        kept += f" ORDER BY ALL NULLS LAST LIMIT {row_cap:d}"
     return f"""
         SELECT *, {payment_label_sql("payment_type")} AS payment_type_description
         FROM (
@@ -130,6 +136,8 @@ def _typed_sql(rows: str, condition: str) -> str:
                 {whole_number_sql("trip_type")} AS trip_type,
                 {", ".join(f"{exact_amount_sql(name)} AS {name}" for name in MONEY)},
                 {whole_number_sql("payment_type")} AS payment_type
-            FROM {rows}
-            WHERE {condition}
+            FROM ({kept})
         )"""
+
+
+JOBS = (stage_green_trips, stage_yellow_trips)

@@ -66,3 +66,6 @@ def zone_dimension(
 ) -> DataFrame:
     """Load the zone list and publish it as the zone dimension, unknown locations included."""
     return publish(read_zones(spark, data_dir), ZONE_MODEL, namespace)
+
+
+JOBS = (zone_dimension,)

@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farehouse.functions.cells import literal_sql
@@ -134,7 +134,7 @@ class Table:
         """Publish ``rows`` as the table's whole content."""
         types = dict(rows.dtypes)
         names = [name for name in types if name not in partition_by] + list(partition_by)
-        self._publish_version(self.stage(rows, partition_by), {name: types[name] for name in names})
+        self.publish_version(self.stage(rows, partition_by), {name: types[name] for name in names})
 
     def replace_partitions(
         self, rows: DataFrame, partition_by: Sequence[str], partitions: Iterable[Sequence[object]]
@@ -167,7 +167,8 @@ class Table:
     def keep_note(self, name: str, value: object) -> None:
         (self.version / f"_{name}").write_text(json.dumps(value))
 
-    def _publish_version(self, staged: Location, columns: Mapping[str, str]) -> None:
+    def publish_version(self, staged: Location, columns: Mapping[str, str]) -> None:
+        """Make a staged folder the current version. One that does not exist is an empty table."""
         (staged / "_schema").write_text(ddl(columns))
         self._confirm_lease()
         staged.move_to(next_version(self.folder))
@@ -183,13 +184,13 @@ class AppendTable(Table):
 
     def create(self, columns: Mapping[str, str]) -> None:
         """Publish the table without any rows."""
-        self._publish_version(pending_folder(self.folder), {**columns, LOAD_ID: "bigint"})
+        self.publish_version(pending_folder(self.folder), {**columns, LOAD_ID: "bigint"})
 
     def restart_from(self, rows: DataFrame, load_id: int = 0) -> None:
         """Publish a new version that holds ``rows`` as its only load."""
         version = pending_folder(self.folder)
         self.stage(rows).move_to(version / f"{LOAD_ID}={load_id}")
-        self._publish_version(version, {**dict(rows.dtypes), LOAD_ID: "bigint"})
+        self.publish_version(version, {**dict(rows.dtypes), LOAD_ID: "bigint"})
 
     def last_load(self) -> int:
         """The number of the newest load; -1 without any."""
@@ -256,5 +257,22 @@ def publish(
     return table.read().selectExpr(*rows.columns)
 
 
+def publish_split(
+    rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]], namespace: Namespace
+) -> dict[str, DataFrame]:
+    """Rebuild several tables from one pass over ``rows``, and read them back.
+
+    ``destination`` names each row's table, and ``tables`` gives the columns that each table shows.
+    """
+    staged, types = pending_folder(namespace.folder), dict(rows.dtypes)
+    rows.withColumn("destination", destination).write.partitionBy("destination").parquet(staged.path)
+    published = {}
+    for name, columns in tables.items():
+        table = Table(namespace, name)
+        table.publish_version(staged / f"destination={name}", {c: types[c] for c in columns})
+        published[name] = table.read()
+    return published
+
+
 def _partition_number(folder: Location) -> int:
     return int(folder.name.partition("=")[2])

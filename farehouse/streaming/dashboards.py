@@ -56,3 +56,6 @@ def stream_borough_demand_windows(
     )
     namespace = namespace or Namespace.scratch(spark)
     return keep_current(demand, namespace, "borough_demand", ("pickup_borough", "window_start"))
+
+
+JOBS = (stream_zone_revenue, stream_borough_demand_windows)

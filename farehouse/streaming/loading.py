@@ -71,3 +71,6 @@ def stream_dedup_green_trips(
     lines = stream_delivered_lines(spark, data_dir, GREEN, files_per_batch)
     table.follow(clean(lines, GREEN).where("vendorid IS NOT NULL"), unseen)
     return table.rows()
+
+
+JOBS = (stream_load_history, stream_dedup_green_trips)

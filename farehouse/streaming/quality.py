@@ -70,3 +70,6 @@ def stream_feed_quality(
 def _staged_code(cell: str) -> Column:
     """A code as staging reads it, except that text which would fail there gives null."""
     return F.when(F.isnull(cell), 0).otherwise(floored_number(cell))
+
+
+JOBS = (stream_feed_quality,)

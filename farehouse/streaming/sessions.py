@@ -69,3 +69,6 @@ def stream_base_sessions(
     ).dropna()
     table.follow(pickups, lambda batch: session_changes(table.rows(), batch, gap_minutes * MINUTE))
     return table.rows()
+
+
+JOBS = (stream_base_sessions,)

@@ -168,8 +168,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
 
 
-def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> None:
-    assert_same_table(result.toArrow(), run_sql(definition(name), data_dir))
+def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> int:
+    """Compare a result with a SQL definition, and return the number of rows in it."""
+    actual = result.toArrow()
+    assert_same_table(actual, run_sql(definition(name), data_dir))
+    return actual.num_rows
 
 
 def _is_same(got: object, wanted: object) -> bool:
