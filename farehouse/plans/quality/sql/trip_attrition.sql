@@ -15,7 +15,7 @@ SELECT service_type,
         ELSE 'kept'
     END AS outcome,
     count(*) AS trips,
-    CAST(sum(CAST(CAST(nullif(total_amount, 'NaN') AS VARCHAR) AS DECIMAL(18, 6))) AS DOUBLE)
+    CAST(sum(CAST(nullif(CAST(total_amount AS VARCHAR), 'nan') AS DECIMAL(18, 6))) AS DOUBLE)
         AS revenue
 FROM trips
 LEFT JOIN known_zones AS origin

@@ -16,7 +16,7 @@ typed AS (
         CAST(floor(ifnull(CAST(
             COLUMNS('vendorid|ratecodeid|location_id|passenger_count|(payment|trip)_type')
             AS DOUBLE), 0)) AS INTEGER),
-        CAST(CAST(nullif(COLUMNS('(amount|distance|extra|tax|fee|surcharge)$'), 'NaN') AS VARCHAR)
+        CAST(nullif(CAST(COLUMNS('(amount|distance|extra|tax|fee|surcharge)$') AS VARCHAR), 'nan')
             AS DECIMAL(18, 6))
     FROM kept
 )

@@ -29,7 +29,7 @@ def read_deliveries(
 
     def from_files() -> DataFrame:
         lines = read_by_header(spark, files, feed.raw_columns, RAW_ENCODING)
-        return materialize(_with_source_file(lines, feed, "file_path"))
+        return materialize(_with_source_file(lines, feed).drop("file_path"))
 
     if find_table(spark, data_dir, _table_name(feed)) is None:
         return from_files()
@@ -41,10 +41,8 @@ def read_deliveries(
     return lines
 
 
-def stream_delivered_files(
-    spark: SparkSession, folder: str, feed: Feed, encoding: str = RAW_ENCODING
-) -> DataFrame:
-    """Follow the raw files that are moved into a folder or any of its subfolders.
+def stream_delivered_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """Follow the raw files that are moved into a folder or its subfolders, with their ``file_path``.
 
     Each batch takes all files that have arrived, so a folder of parts is never cut in two. A file
     that departs from the feed's declared columns stops the stream instead of being misread.
@@ -52,12 +50,12 @@ def stream_delivered_files(
     lines = spark.readStream.option("recursiveFileLookup", True).csv(
         str(folder),
         ddl(dict.fromkeys(feed.raw_columns, TEXT)),
-        encoding=encoding,
+        encoding=RAW_ENCODING,
         multiLine=True,
         enforceSchema=False,
         **DIALECT,
     )
-    return _with_source_file(lines, feed, "_metadata.file_path").where("source_file != ''")
+    return _with_source_file(lines.select("*", "_metadata.file_path"), feed).where("source_file != ''")
 
 
 def stream_delivered_lines(
@@ -79,9 +77,8 @@ def file_period(feed: Feed) -> Column:
     return F.when(F.col("source_file").rlike(pattern), digits.cast("int"))
 
 
-def _with_source_file(lines: DataFrame, feed: Feed, path: str) -> DataFrame:
-    source_file = name_in_path(path, feed.raw_pattern).alias("source_file")
-    return lines.select(source_file, *feed.raw_columns)
+def _with_source_file(lines: DataFrame, feed: Feed) -> DataFrame:
+    return lines.select(name_in_path("file_path", feed.raw_pattern).alias("source_file"), "*")
 
 
 def _table_name(feed: Feed) -> str:

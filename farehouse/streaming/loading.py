@@ -41,11 +41,16 @@ def stream_load_history(
     feed = feed_named(feed)
     history = History.open(namespace or Namespace.scratch(spark), feed, data_dir)
     last_earlier_load = history.last_load()
-    drain(
-        stream_delivered_files(spark, inbox, feed),
-        history,
-        lambda lines, _: backfill(history, materialize(lines), feed.calendar()),
-    )
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        # Two subfolders may bring the same month. Merged as one, its trips would all be repeats
+        # within a file, and those are kept.
+        subfolder = F.expr("substring_index(file_path, source_file, 1)")
+        lines = materialize(batch.withColumn("subfolder", subfolder).drop("file_path"))
+        for (name,) in sorted(lines.select("subfolder").distinct().collect()):
+            backfill(history, lines.where(F.col("subfolder") == name), feed.calendar())
+
+    drain(stream_delivered_files(spark, inbox, feed), history, merge)
     return history.trips_after(last_earlier_load)
 
 

@@ -3,9 +3,10 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.session import start_session
+from farehouse.sources.tables import small_table
 from farehouse.storage.tables import Namespace
 from tests.odd_rows import write_odd_data
 from tests.support import write_data
@@ -49,6 +50,12 @@ def make_data(tmp_path_factory) -> Callable[..., str]:
     return lambda **tables: write_data(tmp_path_factory.mktemp("data"), **tables)
 
 
+@pytest.fixture
+def integers(spark) -> Callable[[str, list[tuple]], DataFrame]:
+    """Makes a DataFrame of whole numbers from space-separated column names and rows."""
+    return lambda names, rows: small_table(spark, rows, dict.fromkeys(names.split(), "bigint"))
+
+
 @pytest.fixture
 def namespace(spark, tmp_path) -> Namespace:
     return Namespace(spark, "dev", tmp_path / "warehouse")
