@@ -51,6 +51,14 @@ class Feed:
         """Each declared column's name in a cleaned trip, in declared order."""
         return {raw: TRIP_NAMES.get(raw, raw) for raw in self.raw_columns}
 
+    @property
+    def required_columns(self) -> list[str]:
+        return [name for name in self.raw_columns if name not in OPTIONAL_COLUMNS]
+
+    @property
+    def optional_columns(self) -> list[str]:
+        return [name for name in self.raw_columns if name in OPTIONAL_COLUMNS]
+
     @property
     def raw_pattern(self) -> str:
         """A regular expression for this feed's raw file names; its groups are year and month."""

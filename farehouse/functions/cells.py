@@ -1,6 +1,6 @@
 """Reading the text of a CSV cell as a value. Text that cannot be read gives null."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,11 +22,17 @@ def literal_sql(text: str) -> str:
     return f"'{escaped}'"
 
 
+def array_sql(texts: Iterable[str]) -> str:
+    """An array literal of these texts."""
+    return f"array({', '.join(map(literal_sql, texts))})"
+
+
 def text_sql(cell: str, missing: Sequence[str] = MISSING_TOKENS) -> str:
     """The cell as it is, unless it is one of the ``missing`` tokens."""
     if not missing:
         return cell
-    return f"CASE WHEN {cell} NOT IN ({', '.join(map(literal_sql, missing))}) THEN {cell} END"
+    # IN would generate code for every token, which adds up over the columns of a feed.
+    return f"IF(array_contains({array_sql(missing)}, {cell}), NULL, {cell})"
 
 
 def number_sql(cell: str) -> str:

@@ -1,6 +1,6 @@
 """The two hashes that identify trips, and the canonical text that they are made of."""
 
-from farehouse.schemas import IDENTITY, NUMBER, TRIP
+from farehouse.schemas import IDENTITY, NUMBER, TEXT, TRIP
 
 # Stands in for a null part of a trip id. Ids that are already in use depend on this exact text.
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
@@ -28,6 +28,18 @@ def fingerprint_sql() -> str:
     return f"md5(concat_ws('', {', '.join(parts)}))"
 
 
+def fingerprint_month_sql() -> str:
+    """A month, such as 202008, that is the same for all trips with one fingerprint.
+
+    It is the month of the first time in the fingerprinted text, and 0 without any time. Only a
+    colon in an id could pass for part of a time and move that; such a trip has no month.
+    """
+    ids = ", ".join(name for name in IDENTITY if TRIP[name] == TEXT)
+    time = "coalesce(pickup_datetime, dropoff_datetime)"
+    month = f"coalesce(year({time}) * 100 + month({time}), 0)"
+    return f"IF(contains(concat_ws('', {ids}), ':'), NULL, {month})"
+
+
 def trip_id_sql() -> str:
     """The ``tripid`` of a trip: a hash of its vendor, as the text it came in, and its pickup."""
     parts = (

@@ -41,7 +41,8 @@ def with_keys_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     ``wanted`` is computed first. If it turns out small, ``rows`` is not shuffled at all.
     """
-    return join_null_safe(rows, broadcast_if_small(materialize(wanted)), wanted.columns, "left_semi")
+    lookup = broadcast_if_small(materialize(wanted))
+    return join_null_safe(rows, lookup, wanted.columns, "left_semi")
 
 
 def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -58,7 +58,8 @@ def _linked_cells(points: DataFrame, keys: Sequence[str], reach: int) -> DataFra
     links to a far one exactly if it is at least as great on both axes.
     """
     roles = ", ".join(f"{dx}, {dy}, {far}" for dx, dy in _STEPS for far in (0, 1))
-    sides = points.selectExpr("*", f"stack({2 * len(_STEPS)}, {roles}) AS (dx, dy, far)").selectExpr(
+    in_roles = points.selectExpr("*", f"stack({2 * len(_STEPS)}, {roles}) AS (dx, dy, far)")
+    sides = in_roles.selectExpr(
         *keys,
         "dx",
         "dy",

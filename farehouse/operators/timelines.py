@@ -47,7 +47,7 @@ def waits_for_next(events: DataFrame, keys: Sequence[str], longest: int) -> Data
     awaited event is therefore also announced at the very end of the slot before its own.
     """
     own_slot = slot_of("instant", longest)
-    slots = F.when(F.col("is_awaited"), F.array(own_slot - 1, own_slot)).otherwise(F.array(own_slot))
+    slots = F.sequence(own_slot - F.col("is_awaited").cast("int"), own_slot)
     moments = (
         events.withColumn("slot", F.explode(slots))
         .groupBy(*keys, "slot", F.expr(f"least(instant, (slot + 1) * {longest}) AS moment"))

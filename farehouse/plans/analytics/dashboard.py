@@ -90,7 +90,9 @@ def answer_panels(summary: DataFrame) -> DataFrame:
     return figures.selectExpr("panel", *figures.drop("panel").columns)
 
 
-def fact_summary(spark: SparkSession, data_dir: str, namespace: Namespace | None = None) -> DataFrame:
+def fact_summary(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """Refresh the small table from which every dashboard figure can be derived."""
     return as_doubles(publish(summarize(read_fact(spark, data_dir)), SUMMARY, namespace))
 

@@ -53,7 +53,10 @@ def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = (
         trip_ends(read_fact(spark, data_dir))
         .groupBy("locationid", F.hour("time").alias("hour_of_day"))
-        .agg(F.expr("count_if(NOT is_pickup) AS arrivals"), F.expr("count_if(is_pickup) AS departures"))
+        .agg(
+            F.count_if(~F.col("is_pickup")).alias("arrivals"),
+            F.count_if("is_pickup").alias("departures"),
+        )
     )
     day_so_far = Window.partitionBy("locationid").orderBy("hour_of_day")
     return (
@@ -63,7 +66,9 @@ def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def peak_concurrent_trips(spark: SparkSession, data_dir: str, longest_hours: float = 6) -> DataFrame:
+def peak_concurrent_trips(
+    spark: SparkSession, data_dir: str, longest_hours: float = 6
+) -> DataFrame:
     """Find each day's most trips under way at once, a lower bound on the fleet in use."""
     trips = (
         read_fact(spark, data_dir)
@@ -84,7 +89,7 @@ def peak_concurrent_trips(spark: SparkSession, data_dir: str, longest_hours: flo
 
 
 def next_pickup_wait(spark: SparkSession, data_dir: str, longest_seconds: int = 3600) -> DataFrame:
-    """Estimate how long cabs wait in a zone, from each dropoff to its service's next pickup there."""
+    """Estimate how long cabs wait in a zone, from each dropoff to its service's next pickup."""
     stand = ("service_type", "locationid")
     events = trip_ends(read_fact(spark, data_dir)).select(
         *stand, to_micros("time").alias("instant"), F.col("is_pickup").alias("is_awaited")

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import pickup_month, trip_seconds
@@ -17,6 +17,10 @@ SKETCH_BITS = 15
 
 DURATION_QUANTILES = {"seconds_p50": 0.5, "seconds_p90": 0.9, "seconds_p99": 0.99}
 
+# Every task makes a sketch per group. They are merged in this many lots first, so that no single
+# task receives all of a group's sketches.
+MERGE_LOTS = 512
+
 # A route as one number, and back.
 _ROUTE_NUMBER = "shiftleft(BIGINT(pickup_locationid), 32) | (dropoff_locationid & 4294967295)"
 _ROUTE_ENDS = (
@@ -34,27 +38,34 @@ def approx_distinct_trips(
     them. They are theta sketches, whose estimate depends on the set of values alone and not on
     their order or repetition.
     """
+    month, counted = ["service_type", "pickup_month"], ("tripids", "routes")
+    merged = (
+        F.sum("trips").alias("trips"),
+        *(F.theta_union_agg(name, SKETCH_BITS).alias(name) for name in counted),
+    )
     sketches = (
         read_fact(spark, data_dir)
-        .groupBy("service_type", pickup_month())
+        .withColumn("lot", _merge_lot())
+        .groupBy("service_type", pickup_month(), "lot")
         .agg(
             row_count().alias("trips"),
             F.theta_sketch_agg("tripid", SKETCH_BITS).alias("tripids"),
             F.theta_sketch_agg(F.expr(_ROUTE_NUMBER), SKETCH_BITS).alias("routes"),
         )
+        .groupBy(*month)
+        .agg(*merged)
     )
-    merged = publish(sketches, "trip_sketches", namespace).groupingSets(
-        [["service_type", "pickup_month"], ["service_type"]], "service_type", "pickup_month"
-    )
-    estimates = merged.agg(
-        F.expr("IF(grouping(pickup_month) = 0, 'month', 'all') AS scope"),
-        F.sum("trips").alias("trips"),
-        *(
-            F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(f"distinct_{name}")
-            for name in ("tripids", "routes")
-        ),
+    return (
+        publish(sketches, "trip_sketches", namespace)
+        .groupingSets([month, ["service_type"]], *month)
+        .agg(F.expr("IF(grouping(pickup_month) = 0, 'month', 'all') AS scope"), *merged)
+        .select(
+            "scope",
+            *month,
+            "trips",
+            *(F.theta_sketch_estimate(name).alias(f"distinct_{name}") for name in counted),
+        )
     )
-    return estimates.selectExpr("scope", *estimates.drop("scope").columns)
 
 
 def approx_duration_quantiles(
@@ -86,12 +97,18 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str, share: float = 0.002
     half of that. The sketch is sized to err by under an eighth of ``share``, so the line is drawn
     midway between the two.
     """
-    top = f"approx_top_k({_ROUTE_NUMBER}, {math.ceil(2 / share)}, {math.ceil(24 / share)})"
+    tracked = math.ceil(24 / share)
+    sketch = f"approx_top_k_accumulate({_ROUTE_NUMBER}, {tracked}) AS sketch"
+    merged = f"approx_top_k_combine(sketch, {tracked}) AS sketch"
+    top = f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})"
     routes = (
         read_fact(spark, data_dir)
+        .withColumn("lot", _merge_lot())
+        .groupBy("service_type", "lot")
+        .agg(row_count().alias("trips"), F.expr(sketch))
         .groupBy("service_type")
-        .agg(row_count().alias("trips"), F.expr(top).alias("top"))
-        .selectExpr("service_type", "trips", "inline(top) AS (route, estimated_trips)")
+        .agg(F.sum("trips").alias("trips"), F.expr(merged))
+        .selectExpr("service_type", "trips", f"inline({top}) AS (route, estimated_trips)")
         .where(F.col("estimated_trips") >= F.col("trips") * (0.75 * share))
         .selectExpr("service_type", *_ROUTE_ENDS, "estimated_trips")
     )
@@ -117,6 +134,10 @@ def sample_trips_by_stratum(
     return stratified_sample(trips, ("service_type", "pickup_month"), rate, seed)
 
 
+def _merge_lot() -> Column:
+    return F.spark_partition_id() % MERGE_LOTS
+
+
 JOBS = (
     approx_distinct_trips,
     approx_duration_quantiles,

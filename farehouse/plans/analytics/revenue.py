@@ -105,7 +105,8 @@ def daily_revenue_trend(
     )
 
     def moving_average(figure: str, length: int) -> Column:
-        recent = Window.partitionBy("pickup_borough").orderBy("pickup_date").rowsBetween(1 - length, 0)
+        borough = Window.partitionBy("pickup_borough").orderBy("pickup_date")
+        recent = borough.rowsBetween(1 - length, 0)
         average = ratio(F.sum(figure).over(recent), row_count().over(recent))
         return average.alias(f"{figure}_avg_{length}d")
 

@@ -58,7 +58,9 @@ def zone_flow_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) ->
     return named.selectExpr("INT(node) AS locationid", "zone", "score")
 
 
-def fastest_zone_paths(spark: SparkSession, data_dir: str, longest_seconds: int = 21600) -> DataFrame:
+def fastest_zone_paths(
+    spark: SparkSession, data_dir: str, longest_seconds: int = 21600
+) -> DataFrame:
     """Complete the travel-time matrix by chaining routes, each at its median duration."""
     durations = (
         read_fact(spark, data_dir)
@@ -68,7 +70,9 @@ def fastest_zone_paths(spark: SparkSession, data_dir: str, longest_seconds: int
         .groupBy("src", "dst", "seconds")
         .count()
     )
-    medians = exact_quantiles(durations, ("src", "dst"), "seconds", {"cost": 0.5}, interpolate=False)
+    medians = exact_quantiles(
+        durations, ("src", "dst"), "seconds", {"cost": 0.5}, interpolate=False
+    )
     edges = materialize(medians.selectExpr("src", "dst", "BIGINT(cost) AS cost"))
     direct = edges.toDF("from_locationid", "to_locationid", "direct_seconds")
     fastest = cheapest_paths(edges).toDF("from_locationid", "to_locationid", "seconds", "legs")

@@ -19,4 +19,5 @@ levels AS (
 )
 SELECT service_type, trip_date, under_way AS peak_trips, instant AS peak_at
 FROM levels
-QUALIFY row_number() OVER (PARTITION BY service_type, trip_date ORDER BY under_way DESC, instant) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY service_type, trip_date ORDER BY under_way DESC, instant) = 1

@@ -47,7 +47,7 @@ def write_cleaned_files(cleaned: DataFrame, feed: Feed, output: Location) -> Non
     output. Rows of files that are not named for a month go to ``<feed>_undated``.
     """
     folder_name = F.expr(
-        f"coalesce(concat('{feed.name}_', period DIV 100, '_', period % 100), '{feed.name}_undated')"
+        f"concat('{feed.name}_', coalesce(concat(period DIV 100, '_', period % 100), 'undated'))"
     )
     rows = cleaned.withColumn("period", file_period(feed)).withColumn("folder", folder_name)
     pending = pending_folder(output)
@@ -59,32 +59,41 @@ def write_cleaned_files(cleaned: DataFrame, feed: Feed, output: Location) -> Non
 
 
 def extract_feed(
-    spark: SparkSession, data_dir: str, feed: Feed, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    feed: Feed,
+    output_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Clean a feed's deliveries, write the cleaned files and return the cleaned rows."""
-    cleaned = read_cleaned(spark, data_dir, feed)
+    """Clean a feed's deliveries, write the cleaned files and return the cleaned rows.
+
+    ``strict`` refuses a file that lacks a required column, instead of filling that with nulls.
+    """
+    cleaned = clean(read_deliveries(spark, data_dir, feed, strict=strict), feed)
     output = scratch_folder(spark) if output_dir is None else Location(spark, output_dir)
     write_cleaned_files(cleaned, feed, output)
     return cleaned
 
 
 def extract_green_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Turn raw green taxi files into one cleaned CSV output per month."""
-    return extract_feed(spark, data_dir, GREEN, output_dir)
+    return extract_feed(spark, data_dir, GREEN, output_dir, strict)
 
 
 def extract_yellow_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Turn raw yellow taxi files into one cleaned CSV output per month."""
-    return extract_feed(spark, data_dir, YELLOW, output_dir)
+    return extract_feed(spark, data_dir, YELLOW, output_dir, strict)
 
 
-def extract_fhv_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_fhv_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Turn raw for-hire files into one cleaned CSV output per month, in the taxi columns."""
-    return extract_feed(spark, data_dir, FHV, output_dir)
+    return extract_feed(spark, data_dir, FHV, output_dir, strict)
 
 
 def unify_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +108,8 @@ def unify_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         {FHV.trip_names[raw_name]: raw_name for raw_name in FOR_HIRE_COLUMNS}
     )
     tagged = (
-        rows.drop("source_file").selectExpr(f"'{name}' AS feed", "*") for name, rows in trips.items()
+        rows.drop("source_file").selectExpr(f"'{name}' AS feed", "*")
+        for name, rows in trips.items()
     )
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farehouse.feeds import Feed
 from farehouse.functions.cells import number_sql
-from farehouse.functions.keys import fingerprint_sql, plain_number_sql
+from farehouse.functions.keys import fingerprint_month_sql, fingerprint_sql, plain_number_sql
 from farehouse.operators.merge import apply_corrections, find_corrections, mark_inserts
 from farehouse.schemas import HISTORY, NUMERIC_CODES, TRIP
 from farehouse.session import side_by_side
@@ -19,6 +19,10 @@ from farehouse.storage.tables import LOAD_ID, AppendTable, Namespace
 
 KEY = "unique_row_id"
 
+# Stored beside each trip: the only month in which a merge has to look for its fingerprint, or null
+# if that is not known. Files are sorted by it, so Parquet skips the pages of other months.
+KEY_MONTH = "fingerprint_month"
+
 # The month of the file that a row comes from, such as 202008. Files are merged in its order.
 PERIOD = "period"
 
@@ -31,13 +35,13 @@ def to_landing(cleaned: DataFrame, feed: Feed) -> DataFrame:
 
     Absent trip columns become null. Columns that a history lacks are passed through at the end.
     """
-    absent = [name for name in TRIP if name not in cleaned.columns]
-    complete = cleaned.selectExpr("*", *(f"CAST(NULL AS {TRIP[name]}) AS {name}" for name in absent))
-    return complete.selectExpr(
+    present = cleaned.columns
+    nulls = (f"CAST(NULL AS {TRIP[name]}) AS {name}" for name in TRIP if name not in present)
+    return cleaned.selectExpr("*", *nulls).selectExpr(
         f"{fingerprint_sql()} AS {KEY}",
         f"concat('{feed.name}_', {PERIOD} % 100, 'data') AS filename",
         *(f"{number_sql(name)} AS {name}" if name in NUMERIC_CODES else name for name in TRIP),
-        *(name for name in cleaned.columns if name not in HISTORY),
+        *(name for name in present if name not in HISTORY),
     )
 
 
@@ -57,7 +61,8 @@ class History(AppendTable):
     """All trips of one feed, with one load per merged file.
 
     The fingerprints in it are the only state that loading has: a file that is replayed, after a
-    crash or by mistake, finds all of its fingerprints stored and adds nothing.
+    crash or by mistake, finds all of its fingerprints stored and adds nothing. A merge looks only
+    at the months that its trips lie in, so its cost does not grow with the age of the history.
     """
 
     def __init__(self, namespace: Namespace, feed: Feed):
@@ -74,18 +79,29 @@ class History(AppendTable):
         return history
 
     def trips(self) -> DataFrame:
-        return self.read().drop(LOAD_ID)
+        return self.read().selectExpr(*HISTORY)
 
     def trips_after(self, load_id: int) -> DataFrame:
         """The trips of later loads; earlier loads are not read."""
-        return self.read().where(f"{LOAD_ID} > {load_id}").drop(LOAD_ID)
+        return self.read().where(f"{LOAD_ID} > {load_id}").selectExpr(*HISTORY)
+
+    def possible_matches(self, landing: DataFrame) -> DataFrame:
+        """The stored rows that can have the fingerprint of a landed row."""
+        stored = self.read()
+        if self.last_load() < 0:
+            return stored
+        # The calendar bounds this list.
+        landed_months = landing.selectExpr(fingerprint_month_sql()).distinct()
+        months = [month for (month,) in landed_months.collect()]
+        if None in months:
+            return stored
+        return stored.where(F.isnull(KEY_MONTH) | F.col(KEY_MONTH).isin(months))
 
     def merge(self, landing: DataFrame) -> Merged:
         """Append the landed rows whose fingerprint is new, as if one file after the other."""
         with self.sole_writer():
-            marked = mark_inserts(landing, self.trips(), KEY, PERIOD)
-            inserts = to_history(marked.where("inserted")).selectExpr(*HISTORY, PERIOD)
-            return Merged(marked, self.append_each(inserts, PERIOD))
+            marked = mark_inserts(landing, self.possible_matches(landing), KEY, PERIOD)
+            return Merged(marked, self._append_periods(_inserts(marked)))
 
     def upsert(self, landing: DataFrame) -> None:
         """Merge, and give all rows of a delivered fingerprint its latest tip and total.
@@ -94,26 +110,38 @@ class History(AppendTable):
         row really changes; otherwise the inserts, if any, are appended as a single load.
         """
         with self.sole_writer():
-            stored = self.trips()
+            matches = self.possible_matches(landing)
             marked, corrections = side_by_side(
                 self.spark,
                 [
-                    partial(mark_inserts, landing, stored, KEY, PERIOD),
-                    partial(find_corrections, landing, stored, KEY, PERIOD, CORRECTABLE),
+                    partial(mark_inserts, landing, matches, KEY, PERIOD),
+                    partial(find_corrections, landing, matches, KEY, PERIOD, CORRECTABLE),
                 ],
             )
-            inserts = to_history(marked.where("inserted")).selectExpr(*HISTORY)
-            inserts = apply_corrections(inserts, corrections, KEY).drop("corrected")
-            stored = apply_corrections(stored, corrections, KEY)
-            if stored.where("corrected").isEmpty():
-                self.append_each(inserts.withColumn(PERIOD, F.lit(0)), PERIOD)
+            corrected = partial(apply_corrections, corrections=corrections, key=KEY)
+            inserts = corrected(_inserts(marked)).drop("corrected", PERIOD)
+            if corrected(matches).where("corrected").isEmpty():
+                self._append_periods(inserts.withColumn(PERIOD, F.lit(0)))
             else:
-                self.restart_from(stored.drop("corrected").unionByName(inserts), self.last_load() + 1)
+                stored = corrected(self.read()).drop("corrected")
+                rows = stored.drop(LOAD_ID).unionByName(inserts.sortWithinPartitions(KEY_MONTH))
+                self.restart_from(rows, self.last_load() + 1)
+
+    def _append_periods(self, rows: DataFrame) -> dict[int, int]:
+        return self.append_each(rows.sortWithinPartitions(PERIOD, KEY_MONTH), PERIOD)
 
     def _create_once(self, data_dir: str | None) -> None:
         if self.exists():
             return
-        if data_dir is not None and find_table(self.spark, data_dir, self.name) is not None:
-            self.restart_from(read_history(self.spark, data_dir, self.feed))
-        else:
-            self.create(HISTORY)
+        if data_dir is None or find_table(self.spark, data_dir, self.name) is None:
+            self.create({**HISTORY, KEY_MONTH: "int"})
+            return
+        # An imported row may have been edited, so its month counts only if its key still fits.
+        month = f"IF({KEY} = {fingerprint_sql()}, {fingerprint_month_sql()}, NULL) AS {KEY_MONTH}"
+        imported = read_history(self.spark, data_dir, self.feed).selectExpr("*", month)
+        self.restart_from(imported.sortWithinPartitions(KEY_MONTH))
+
+
+def _inserts(marked: DataFrame) -> DataFrame:
+    month = f"{fingerprint_month_sql()} AS {KEY_MONTH}"
+    return to_history(marked.where("inserted")).selectExpr(*HISTORY, month, PERIOD)

@@ -58,7 +58,8 @@ def inspect_deliveries(raw: DataFrame, feed: Feed, months: Iterable[Month]) -> l
         if code in cleaned.columns
     )
     counts = cleaned.groupBy("source_file").agg(row_count(), F.expr(f"count_if({is_bad})"))
-    return [Delivery(name, month_of[name], rows, bad) for name, rows, bad in sorted(counts.collect())]
+    files = sorted(counts.collect())
+    return [Delivery(name, month_of[name], rows, bad_rows) for name, rows, bad_rows in files]
 
 
 def accepted(deliveries: Sequence[Delivery]) -> list[Delivery]:
@@ -118,7 +119,7 @@ def backfill_green_history(
 def backfill_yellow_history(
     spark: SparkSession, data_dir: str, namespace: Namespace | None = None, **calendar
 ) -> DataFrame:
-    """Merge all pending yellow months, or the given ``years`` and ``months``; return the history."""
+    """Merge all pending yellow months, or given ``years`` and ``months``; return the history."""
     return backfill_feed(spark, data_dir, YELLOW, namespace, **calendar).trips()
 
 

@@ -13,7 +13,8 @@ FROM (
             THEN try_strptime(COLUMNS('datetime$'), '%Y-%m-%d %H:%M:%S') END,
         CASE WHEN regexp_full_match(COLUMNS('(ount|distance|extra|tax|fee|surcharge)$'),
                     ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
-                AND isfinite(TRY_CAST(COLUMNS('(ount|distance|extra|tax|fee|surcharge)$') AS DOUBLE))
+                AND isfinite(
+                    TRY_CAST(COLUMNS('(ount|distance|extra|tax|fee|surcharge)$') AS DOUBLE))
             THEN TRY_CAST(COLUMNS('(ount|distance|extra|tax|fee|surcharge)$') AS DOUBLE) END
     FROM raw_trips
 )

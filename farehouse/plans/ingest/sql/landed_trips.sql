@@ -16,7 +16,7 @@ rejected AS (
 ),
 spelled AS (
     SELECT *, [
-        regexp_replace(CAST(CAST(CAST(number AS VARCHAR) AS DECIMAL(38, 6)) AS VARCHAR), '\.?0+$', '')
+        regexp_replace(number::VARCHAR::DECIMAL(38, 6)::VARCHAR, '\.?0+$', '')
         FOR number IN [fare_amount, trip_distance, TRY_CAST(payment_type AS DOUBLE),
             TRY_CAST(trip_type AS DOUBLE)]
     ] AS plain

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.feeds import FEEDS, Feed
-from farehouse.functions.cells import value_sql
+from farehouse.functions.cells import array_sql, value_sql
 from farehouse.functions.csv_lines import has_unclosed_quote, split_cells
 from farehouse.functions.measures import row_count
 from farehouse.operators.joins import broadcast_if_small
@@ -47,7 +47,8 @@ def parse_lines(files: CleanedFiles) -> DataFrame:
     END"""
     return (
         files.lines.join(broadcast_if_small(_valid_layouts(files.headers)), "file_name", "left")
-        .withColumns({"cells": split_cells("line_text"), "is_unclosed": has_unclosed_quote("line_text")})
+        .withColumn("cells", split_cells("line_text"))
+        .withColumn("is_unclosed", has_unclosed_quote("line_text"))
         .selectExpr("*", *(f"nullif(get(cells, places.{name}), '') AS {name}" for name in TRIP))
         .selectExpr("*", *(f"{value_sql(name, typed[name])} AS {name}_value" for name in typed))
         .selectExpr(
@@ -99,7 +100,8 @@ def load_cleaned_files(
     def load(feed: Feed) -> DataFrame:
         landing = to_landing(flawless.where(F.col("feed") == feed.name), feed)
         merged = History.open(namespace, feed, data_dir).merge(landing)
-        return to_history(merged.rows.where("inserted")).selectExpr("line_id", "file_name", *HISTORY)
+        inserts = to_history(merged.rows.where("inserted"))
+        return inserts.selectExpr("line_id", "file_name", *HISTORY)
 
     inserted = side_by_side(spark, [partial(load, feed) for feed in FEEDS.values()])
     return reduce(DataFrame.unionByName, inserted)
@@ -107,14 +109,13 @@ def load_cleaned_files(
 
 def _valid_layouts(headers: DataFrame) -> DataFrame:
     """Where each trip column stands, for the headers that name history columns only, each once."""
-    known = ", ".join(f"'{name}'" for name in HISTORY)
     places = ", ".join(f"INT(array_position(names, '{name}')) - 1 AS {name}" for name in TRIP)
     feed, year, month = (
         rf"regexp_extract(file_name, r'\A{CLEANED_STEM}[.]csv\z', {group})" for group in (1, 2, 3)
     )
     return (
         headers.selectExpr("*", "transform(split(lower(header_text), ','), n -> trim(n)) AS names")
-        .where(f"size(array_intersect(names, array({known}))) = size(names)")
+        .where(f"size(array_intersect(names, {array_sql(HISTORY)})) = size(names)")
         .selectExpr(
             "file_name",
             "names",

@@ -16,7 +16,7 @@ PEER_GROUPS = {
     "boroughs": ("pickup_borough", "dropoff_borough"),
 }
 
-# What is compared. The inverse sinh is like a logarithm, so ratios count, but also takes 0 and less.
+# What is compared. Like a logarithm, asinh makes ratios count, but it also takes 0 and less.
 MEASURES = {
     "fare": "asinh(fare_amount)",
     "distance": "asinh(trip_distance * 10)",
@@ -81,7 +81,8 @@ def _baselines(trips: DataFrame, least_peers: int) -> DataFrame:
     """For each route and hour, the sums of the peer group that its trips are compared with."""
     sums = {"group_size": "is_peer"}
     for name in MEASURES:
-        sums |= {f"{name}_sum": f"is_peer * {name}", f"{name}_squares": f"is_peer * {name} * {name}"}
+        sums[f"{name}_sum"] = f"is_peer * {name}"
+        sums[f"{name}_squares"] = f"is_peer * {name} * {name}"
     cells = trips.groupBy(*PEER_GROUPS["route_hour"], *PEER_GROUPS["boroughs"]).agg(
         *(F.expr(f"sum({sql}) AS {name}") for name, sql in sums.items())
     )
@@ -90,7 +91,7 @@ def _baselines(trips: DataFrame, least_peers: int) -> DataFrame:
         cells = cells.withColumn(group, F.struct(F.lit(group).alias("compared_with"), *totals))
 
     *narrower, widest = PEER_GROUPS
-    choices = " ".join(f"WHEN {group}.group_size > {least_peers:d} THEN {group}" for group in narrower)
+    choices = " ".join(f"WHEN {name}.group_size > {least_peers:d} THEN {name}" for name in narrower)
     chosen = cells.withColumn("chosen", F.expr(f"CASE {choices} ELSE {widest} END"))
     return chosen.select(*PEER_GROUPS["route_hour"], "chosen.*")
 

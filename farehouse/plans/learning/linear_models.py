@@ -38,7 +38,9 @@ class Features:
     @property
     def columns(self) -> list[Column]:
         numbers = [f"DOUBLE({sql}) AS {name}" for name, sql in self.numbers.items()]
-        labels = [f"ifnull(STRING({sql}), 'none') AS {name}" for name, sql in self.categories.items()]
+        labels = [
+            f"ifnull(STRING({sql}), 'none') AS {name}" for name, sql in self.categories.items()
+        ]
         return [F.expr(sql) for sql in numbers + labels]
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
@@ -57,7 +59,9 @@ class StoredModel:
         self.folder: Location = namespace.folder / "models" / name
         self.features = features
 
-    def estimate_probability(self, event: Column, training: DataFrame, rows: DataFrame) -> DataFrame:
+    def estimate_probability(
+        self, event: Column, training: DataFrame, rows: DataFrame
+    ) -> DataFrame:
         """Learn how likely ``event`` is, and add that to ``rows`` as ``estimate``."""
         examples = training.groupBy(*self.features.columns, event.cast("double").alias("label"))
         return self._fit_and_score(

@@ -69,7 +69,8 @@ def predict_trip_duration(
     trips = plausible(read_fact(spark, data_dir)).withColumn("actual_seconds", trip_seconds())
     is_past = picked_up_before(train_before)
     model = StoredModel(namespace or Namespace.scratch(spark), "trip_duration", DURATION_FEATURES)
-    scored = model.estimate_mean(F.log("actual_seconds"), trips.where(is_past), trips.where(~is_past))
+    earlier, later = trips.where(is_past), trips.where(~is_past)
+    scored = model.estimate_mean(F.log("actual_seconds"), earlier, later)
     return scored.selectExpr(*_IDS, "actual_seconds", "exp(estimate) AS predicted_seconds")
 
 
@@ -84,7 +85,8 @@ def predict_generous_tip(
     trips = trips.withColumn("generous", F.expr("5 * tip_amount >= fare_amount"))
     is_past = picked_up_before(train_before)
     model = StoredModel(namespace or Namespace.scratch(spark), "generous_tip", TIP_FEATURES)
-    scored = model.estimate_probability(F.col("generous"), trips.where(is_past), trips.where(~is_past))
+    earlier, later = trips.where(is_past), trips.where(~is_past)
+    scored = model.estimate_probability(F.col("generous"), earlier, later)
     return scored.selectExpr(*_IDS, "generous", "estimate AS probability")
 
 
@@ -108,7 +110,7 @@ def impute_payment_type(
         *_IDS,
         "payment_type",
         "estimate AS card_probability",
-        f"CASE WHEN estimate >= 0.5 THEN {CARD} WHEN estimate < 0.5 THEN {CASH} END AS inferred_type",
+        f"CASE estimate >= 0.5 WHEN true THEN {CARD} WHEN false THEN {CASH} END AS inferred_type",
     )
 
 

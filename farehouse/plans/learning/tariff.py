@@ -30,14 +30,19 @@ def fit_tariffs(trips: DataFrame) -> DataFrame:
         .groupBy("service_type")
         .agg(
             row_count().alias("trips"),
+            F.expr("min(x) < max(x) AND min(t) < max(t) AS both_vary"),
             *(F.avg(name).alias(name) for name in "xty"),
             *(F.covar_pop(*pair).alias(pair) for pair in ("xx", "tt", "yy", "xt", "xy", "ty")),
         )
     )
-    determinant = "xx * tt - xt * xt"
+    is_unique = f"both_vary AND xt * xt < (1 - {_COLLINEAR}) * xx * tt"
     return (
-        moments.selectExpr("*", f"IF({determinant} > {_COLLINEAR} * xx * tt, {determinant}, NULL) AS d")
-        .selectExpr("*", "(xy * tt - ty * xt) / d AS per_mile", "(ty * xx - xy * xt) / d AS per_minute")
+        moments.selectExpr("*", f"IF({is_unique}, xx * tt - xt * xt, NULL) AS determinant")
+        .selectExpr(
+            "*",
+            "(xy * tt - ty * xt) / determinant AS per_mile",
+            "(ty * xx - xy * xt) / determinant AS per_minute",
+        )
         .selectExpr(
             "service_type",
             "trips",

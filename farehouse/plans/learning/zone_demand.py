@@ -1,6 +1,7 @@
 """Models of demand per zone: how much is to come, and what kind of area a zone is."""
 
 import datetime
+from collections.abc import Iterable
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -86,7 +87,7 @@ def forecast_zone_demand(
     last_day: datetime.date = datetime.date(2020, 7, 31),
     horizon_days: int = 28,
 ) -> DataFrame:
-    """Forecast four weeks of daily yellow pickups for every zone with trips in the training days."""
+    """Forecast four weeks of daily yellow pickups for every zone with trips to learn from."""
     if (last_day - first_day).days < 6:
         raise ValueError("the training days must cover every weekday")
     trips = with_service(read_staged(spark, data_dir, YELLOW), YELLOW)
@@ -99,7 +100,8 @@ def hourly_profiles(fact: DataFrame, least_trips: int) -> DataFrame:
     counts = ", ".join(f"sum(IF(hour = {hour}, count, 0))" for hour in _HOURS)
     return (
         fact.where("pickup_datetime IS NOT NULL")
-        .groupBy(F.col("pickup_locationid").alias("locationid"), F.hour("pickup_datetime").alias("hour"))
+        .selectExpr("pickup_locationid AS locationid", "hour(pickup_datetime) AS hour")
+        .groupBy("locationid", "hour")
         .count()
         .groupBy("locationid")
         .agg(F.sum("count").alias("trips"), F.expr(f"array({counts}) AS counts"))
@@ -127,7 +129,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int = 0) -> DataF
         means = profiles.selectExpr(*(f"ifnull(avg(profile[{hour}]), 0)" for hour in _HOURS))
         centres = [means.first()]
 
-    table = ", ".join(f"array({', '.join(f'{share!r}D' for share in centre)})" for centre in centres)
+    table = ", ".join(_vector_sql(centre) for centre in centres)
     squares = f"zip_with(profile, array({table})[cluster], (own, mean) -> pow(own - mean, 2))"
     return assigned.selectExpr(
         *profiles.drop("profile").columns,
@@ -140,7 +142,13 @@ def cluster_zone_profiles(
     spark: SparkSession, data_dir: str, clusters: int = 4, least_trips: int = 24, seed: int = 0
 ) -> DataFrame:
     """Sort zones into types, such as commuter or nightlife areas, by when their pickups happen."""
-    return cluster_profiles(hourly_profiles(read_fact(spark, data_dir), least_trips), clusters, seed)
+    profiles = hourly_profiles(read_fact(spark, data_dir), least_trips)
+    return cluster_profiles(profiles, clusters, seed)
+
+
+def _vector_sql(values: Iterable[float]) -> str:
+    doubles = ", ".join(f"{value!r}D" for value in values)
+    return f"array({doubles})"
 
 
 def _fit_without_empty_clusters(points: DataFrame, clusters: int, seed: int) -> KMeansModel:

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farehouse.feeds import FEEDS, OPTIONAL_COLUMNS, Feed
-from farehouse.functions.cells import text_sql, value_sql
+from farehouse.feeds import FEEDS, Feed
+from farehouse.functions.cells import array_sql, text_sql, value_sql
 from farehouse.functions.clock import month_number
 from farehouse.functions.csv_lines import split_cells
 from farehouse.functions.measures import ratio, row_count
@@ -40,7 +40,8 @@ def feed_delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
             .selectExpr(
                 "file_year",
                 "file_month",
-                f"printf('{feed.name}_tripdata_%04d-%02d.csv.gz', file_year, file_month) AS raw_name",
+                f"printf('{feed.name}_tripdata_%04d-%02d.csv.gz', file_year, file_month)"
+                " AS raw_name",
                 f"printf('{feed.name}_%04d_%d.csv', file_year, file_month) AS cleaned_name",
                 "coalesce(row_count, 0) AS row_count",
                 f"{status} AS status",
@@ -107,8 +108,8 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_layouts(unpacked: DataFrame) -> DataFrame:
     """One row per unpacked delivery: how its header and lines depart from its feed's layout."""
     delivery = ("delivery_id", "source_file", "feed", "refusal", "names")
-    required = _declared_sql(lambda name: name not in OPTIONAL_COLUMNS)
-    optional = _declared_sql(lambda name: name in OPTIONAL_COLUMNS)
+    required = _declared_sql(lambda feed: feed.required_columns)
+    optional = _declared_sql(lambda feed: feed.optional_columns)
     lists = {
         "missing_required": f"array_except({required}, names)",
         "missing_optional": f"array_except({optional}, names)",
@@ -152,12 +153,9 @@ def _for_each_feed(
     return reduce(DataFrame.unionByName, findings)
 
 
-def _declared_sql(is_wanted: Callable[[str], bool]) -> str:
-    """The wanted ones of the columns that the row's feed declares, as an array."""
-    cases = (
-        f"WHEN '{feed.name}' THEN split('{','.join(filter(is_wanted, feed.raw_columns))}', ',')"
-        for feed in FEEDS.values()
-    )
+def _declared_sql(columns_of: Callable[[Feed], list[str]]) -> str:
+    """Some of the columns that the row's feed declares, as an array."""
+    cases = (f"WHEN '{name}' THEN {array_sql(columns_of(feed))}" for name, feed in FEEDS.items())
     return f"CASE feed {' '.join(cases)} END"
 
 

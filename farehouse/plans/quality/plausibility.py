@@ -26,7 +26,7 @@ class Limits:
 
 
 def flag_trips(fact: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Add the four flags, never null. Speed is judged only where time and distance are sound."""
+    """Add the four flags, never null. Speed is tested only where time and distance are sound."""
 
     def outside(value: str, limit: float) -> str:
         return f"coalesce({value} <= 0 OR {value} > {Decimal(str(limit)):f}, true)"

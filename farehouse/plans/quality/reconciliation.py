@@ -11,7 +11,7 @@ from farehouse.operators.joins import join_null_safe, with_keys_of
 from farehouse.operators.ranking import number_rows
 from farehouse.plans.warehouse.fact import read_fact
 from farehouse.plans.warehouse.staging import MONEY, read_staged, with_service
-from farehouse.plans.warehouse.zones import flag_listed, known, read_zones
+from farehouse.plans.warehouse.zones import flag_known_ends, read_zones
 from farehouse.sources.tables import read_history
 
 # Why staging drops a trip that has a vendor.
@@ -25,7 +25,7 @@ def trip_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     staged row is booked from there to its real outcome. Sums are exact, so the balance is just the
     rows that staging drops, and those never have to be ranked.
     """
-    zones = known(read_zones(spark, data_dir))
+    zones = read_zones(spark, data_dir)
 
     def postings(feed: Feed) -> DataFrame:
         lost = f"'{_STAGING_LOSS[feed]}'"
@@ -34,10 +34,12 @@ def trip_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
             "1 AS sign",
             f"{exact_amount_sql('total_amount')} AS total_amount",
         )
-        staged = read_staged(spark, data_dir, feed)
-        for end in ("pickup", "dropoff"):
-            staged = flag_listed(staged, f"{end}_locationid", zones, f"{end}_known")
-        outcome = "IF(pickup_known, IF(dropoff_known, 'kept', 'bad_dropoff_zone'), 'bad_pickup_zone')"
+        staged = flag_known_ends(read_staged(spark, data_dir, feed), zones)
+        outcome = """CASE
+            WHEN NOT pickup_known THEN 'bad_pickup_zone'
+            WHEN NOT dropoff_known THEN 'bad_dropoff_zone'
+            ELSE 'kept'
+        END"""
         transfers = staged.selectExpr(
             f"stack(2, {lost}, -1, {outcome}, 1) AS (outcome, sign)", "total_amount"
         )
@@ -90,7 +92,7 @@ def pair_refunds(staged: DataFrame) -> DataFrame:
         *ride, "fare_amount < 0 AS is_refund", "unique_row_id AS row_id", "total_amount AS total"
     )
     refunded = with_keys_of(records, records.where("is_refund").select(*ride).distinct())
-    order = (F.abs("total").desc_nulls_last(), F.asc_nulls_last("total"), F.asc_nulls_last("row_id"))
+    order = (F.abs("total").desc_nulls_last(), *map(F.asc_nulls_last, ("total", "row_id")))
     numbered = number_rows(refunded, (*ride, "is_refund"), order)
     refunds, charges = (
         numbered.where(condition).selectExpr(

@@ -50,7 +50,7 @@ def derive_models(spark: SparkSession, data_dir: str) -> Models:
 
 
 def warehouse_checks(zones: DataFrame, payment_types: Sequence[int]) -> dict[str, list[Check]]:
-    """The checks of each model. Dirty trips are a warning; a mart row without revenue is an error."""
+    """Each model's checks. Dirty trips are a warning; a mart row without revenue is an error."""
     staging_checks = [
         Unique("unique_row_id"),
         NotNull("unique_row_id"),
@@ -61,7 +61,7 @@ def warehouse_checks(zones: DataFrame, payment_types: Sequence[int]) -> dict[str
     return {**dict.fromkeys(STAGED_FEEDS, staging_checks), MART_MODEL: mart_checks}
 
 
-def check_models(models: Models, payment_types: Sequence[int] = ACCEPTED_PAYMENT_TYPES) -> DataFrame:
+def check_models(models: Models, payment_types: Sequence[int]) -> DataFrame:
     """Run every check, whatever the others find, with one scan per model."""
     checks = warehouse_checks(models[ZONE_MODEL], payment_types)
     return _by_model((name, run_checks(models[name], checks[name])) for name in checks)
@@ -75,7 +75,7 @@ def quality_report(
 
 
 def check_unique_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fingerprints that repeat in a staging model, and the trip ids that do in the fact."""
+    """List the fingerprints that repeat in a staging model, and trip ids that do in the fact."""
     models = derive_models(spark, data_dir)
     id_columns = {**dict.fromkeys(STAGED_FEEDS, "unique_row_id"), FACT_MODEL: "tripid"}
 
@@ -113,7 +113,8 @@ def check_zone_references(spark: SparkSession, data_dir: str) -> DataFrame:
         return Relationship("locationid", zones, "locationid").violations(ends)
 
     return _by_model(
-        (model, unlisted(read_staged(spark, data_dir, feed))) for model, feed in STAGED_FEEDS.items()
+        (model, unlisted(read_staged(spark, data_dir, feed)))
+        for model, feed in STAGED_FEEDS.items()
     )
 
 

@@ -88,7 +88,8 @@ def both_services(green: DataFrame, yellow: DataFrame) -> DataFrame:
 def attach_history(namespace: Namespace, data_dir: str, feed: Feed) -> str:
     """Give a folder's history a name in the catalog, so that views can refer to it."""
     name = f"{feed.name}_source"
-    namespace.attach(name, locate_table(namespace.spark, data_dir, history_name(feed)), ddl(HISTORY))
+    history = locate_table(namespace.spark, data_dir, history_name(feed))
+    namespace.attach(name, history, ddl(HISTORY))
     return namespace.qualified(name)
 
 

@@ -23,7 +23,7 @@ def build_zones(zone_list: DataFrame) -> DataFrame:
         try_cast(locationid AS INT),
         raise_error(concat('locationid must be a whole number, got ', coalesce(locationid, 'null')))
     )"""
-    once = "IF(listed = 1, locationid, raise_error(concat('locationid listed twice: ', locationid)))"
+    once = "IF(listed = 1, locationid, raise_error(concat('location listed twice: ', locationid)))"
     return (
         zone_list.withColumn("locationid", F.expr(number))
         .withColumn("listed", row_count().over(Window.partitionBy("locationid")))
@@ -61,6 +61,13 @@ def flag_listed(rows: DataFrame, location: str, zones: DataFrame, flag: str) ->
     return found.withColumn(flag, F.isnotnull(flag))
 
 
+def flag_known_ends(staged: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add ``pickup_known`` and ``dropoff_known``. The fact takes the trips that have both."""
+    for end in ("pickup", "dropoff"):
+        staged = flag_listed(staged, f"{end}_locationid", known(zones), f"{end}_known")
+    return staged
+
+
 def zone_dimension(
     spark: SparkSession, data_dir: str, namespace: Namespace | None = None
 ) -> DataFrame:

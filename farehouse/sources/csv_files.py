@@ -51,20 +51,27 @@ def header_line(file: Location, encoding: str = "UTF-8") -> str | None:
 
 
 def read_by_header(
-    spark: SparkSession, files: Iterable[Location], columns: Sequence[str], encoding: str = "UTF-8"
+    spark: SparkSession,
+    files: Iterable[Location],
+    columns: Sequence[str],
+    encoding: str = "UTF-8",
+    required: Sequence[str] = (),
 ) -> DataFrame:
     """Read ``columns`` as text, with each row's ``file_path``.
 
     Names match in any case and order, and a name's first occurrence wins. Other columns are
-    dropped and absent ones are null.
+    dropped. Absent ones are null, unless they are ``required``.
     """
     layouts = defaultdict(list)
     for file in files:
         header = header_line(file, encoding)
         if header == "":
             raise ValueError(f"{file} does not start with a header")
-        if header is not None:
-            layouts[tuple(next(csv.reader([header.lower()])))].append(file.path)
+        names = () if header is None else tuple(next(csv.reader([header.lower()])))
+        if lacking := [name for name in required if name not in names]:
+            raise ValueError(f"{file} lacks the columns {', '.join(lacking)}")
+        if names:
+            layouts[names].append(file.path)
     if not layouts:
         return small_table(spark, [], dict.fromkeys(["file_path", *columns], TEXT))
     scans = (_scan(spark, paths, names, columns, encoding) for names, paths in layouts.items())

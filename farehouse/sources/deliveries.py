@@ -15,20 +15,26 @@ RAW_ENCODING = "ISO-8859-1"
 
 
 def read_deliveries(
-    spark: SparkSession, data_dir: str, feed: Feed, months: Iterable[Month] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    feed: Feed,
+    months: Iterable[Month] | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """The lines of a feed's files, of all months or of the chosen ones.
 
     The folder may hold gzip, Latin-1 CSV files named ``<feed>_tripdata_<year>-<MM>.csv.gz``, a
     table ``<feed>_feed`` of lines that are unpacked already, or both. Where both have a month,
     the file counts. Files are unpacked once, because a load passes over its input several times.
+    With ``strict``, a file that lacks a required column raises instead of giving nulls.
     """
     wanted = None if months is None else [feed.raw_name(month) for month in months]
     files = files_named(spark, data_dir, feed.raw_pattern)
     files = [file for file in files if wanted is None or file.name in wanted]
 
     def from_files() -> DataFrame:
-        lines = read_by_header(spark, files, feed.raw_columns, RAW_ENCODING)
+        required = feed.required_columns if strict else ()
+        lines = read_by_header(spark, files, feed.raw_columns, RAW_ENCODING, required)
         return materialize(_with_source_file(lines, feed).drop("file_path"))
 
     if find_table(spark, data_dir, _table_name(feed)) is None:
@@ -42,7 +48,7 @@ def read_deliveries(
 
 
 def stream_delivered_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """Follow the raw files that are moved into a folder or its subfolders, with their ``file_path``.
+    """Follow raw files that are moved into a folder or its subfolders, with their ``file_path``.
 
     Each batch takes all files that have arrived, so a folder of parts is never cut in two. A file
     that departs from the feed's declared columns stops the stream instead of being misread.
@@ -55,7 +61,8 @@ def stream_delivered_files(spark: SparkSession, folder: str, feed: Feed) -> Data
         enforceSchema=False,
         **DIALECT,
     )
-    return _with_source_file(lines.select("*", "_metadata.file_path"), feed).where("source_file != ''")
+    named = _with_source_file(lines.select("*", "_metadata.file_path"), feed)
+    return named.where("source_file != ''")
 
 
 def stream_delivered_lines(

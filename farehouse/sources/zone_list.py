@@ -17,5 +17,6 @@ def read_zone_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     file = Location(spark, data_dir) / f"{ZONE_LOOKUP}.csv"
     if file.exists():
-        return read_by_header(spark, [file], list(ZONE_LIST)).drop("file_path")
+        columns = list(ZONE_LIST)
+        return read_by_header(spark, [file], columns, required=columns).drop("file_path")
     return read_table(spark, data_dir, ZONE_LOOKUP, ZONE_LIST)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import threading
 import time
 import uuid
@@ -41,7 +42,8 @@ class Lease:
                 return self
             if last_try:
                 raise WriterConflict(f"another run holds the lease in {self._folder}")
-            time.sleep(self._seconds / 20)
+            # Two runs that claimed at once both step back, and must not return together.
+            time.sleep(random.uniform(0, self._seconds / 10))
 
     def __exit__(self, *exception) -> None:
         self._released.set()

@@ -37,7 +37,7 @@ class Namespace:
     """A database in the session's catalog, such as dev or prod, with its folder under ``root``.
 
     It is created if absent. The folder is the record of what exists, so a later session finds the
-    tables again even if the catalog lives only in memory.
+    tables again even if the catalog lives only in memory. Views then return with their next job.
     """
 
     def __init__(
@@ -51,6 +51,9 @@ class Namespace:
         self.lease_seconds = lease_seconds
         location = literal_sql(self.folder.path)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {location}")
+        for folder in self.folder.children():
+            if current_version(folder) is not None:
+                Table(self, folder.name).register()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Namespace:
@@ -72,17 +75,15 @@ class Namespace:
         """Point a catalog table at existing Parquet data, without copying it."""
         table, location = self.qualified(name), literal_sql(parquet.absolute().path)
         if self.spark.catalog.tableExists(table):
-            if set(self.spark.table(table).dtypes) == set(self._dtypes(schema)):
+            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} exists already and is no external table")
+            if set(self.spark.table(table).schema) == set(StructType.fromDDL(schema)):
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
                 return
             # The table is external, so this forgets its old columns and leaves its files alone.
             self.spark.sql(f"DROP TABLE {table}")
         self.spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet LOCATION {location}")
 
-    @staticmethod
-    def _dtypes(schema: str) -> list[tuple[str, str]]:
-        return [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]
-
 
 class Table:
     """A table whose every rebuild is a new version. Readers of an older version can finish."""
@@ -265,7 +266,8 @@ def publish_split(
     ``destination`` names each row's table, and ``tables`` gives the columns that each table shows.
     """
     staged, types = pending_folder(namespace.folder), dict(rows.dtypes)
-    rows.withColumn("destination", destination).write.partitionBy("destination").parquet(staged.path)
+    routed = rows.withColumn("destination", destination)
+    routed.write.partitionBy("destination").parquet(staged.path)
     published = {}
     for name, columns in tables.items():
         table = Table(namespace, name)

@@ -13,9 +13,9 @@ from farehouse.plans.warehouse.staging import stage_yellow, with_service
 from farehouse.plans.warehouse.zones import known, look_up, read_zones
 from farehouse.schemas import HISTORY
 from farehouse.sources.deliveries import stream_delivered_lines
-from farehouse.sources.tables import history_name, stream_table
+from farehouse.sources.tables import history_name, locate_table, stream_table
 from farehouse.storage.tables import Namespace
-from farehouse.streaming.sinks import FILES_PER_BATCH, keep_current
+from farehouse.streaming.sinks import FILES_PER_BATCH, keep_current, pin_source
 
 
 def stream_zone_revenue(
@@ -25,10 +25,11 @@ def stream_zone_revenue(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep ``yellow_zone_revenue`` equal to the yellow part of the mart as the history grows."""
+    namespace, name = namespace or Namespace.scratch(spark), "yellow_zone_revenue"
+    pin_source(namespace, name, locate_table(spark, data_dir, history_name(YELLOW)))
     history = stream_table(spark, data_dir, history_name(YELLOW), HISTORY, files_per_batch)
     fact = build_fact(with_service(stage_yellow(history), YELLOW), read_zones(spark, data_dir))
-    namespace = namespace or Namespace.scratch(spark)
-    return as_doubles(keep_current(build_mart(fact), namespace, "yellow_zone_revenue", MART_KEY))
+    return as_doubles(keep_current(build_mart(fact), namespace, name, MART_KEY))
 
 
 def stream_borough_demand_windows(

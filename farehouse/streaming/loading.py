@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.feeds import GREEN, YELLOW, feed_named
+from farehouse.functions.clock import pickup_date
 from farehouse.functions.keys import trip_id_sql
-from farehouse.operators.joins import join_null_safe
+from farehouse.operators.joins import join_null_safe, with_keys_of
 from farehouse.plans.ingest.extract import clean
 from farehouse.plans.ingest.history import History
 from farehouse.plans.ingest.load import backfill
@@ -63,14 +64,16 @@ def stream_dedup_green_trips(
     """Append each green trip to ``green_trips_once``, once per vendor and pickup time.
 
     A copy may come any time later, so ``dropDuplicates`` would have to keep every key in its state
-    for ever. The stored table has those keys already, and is asked instead.
+    for ever. The stored table has those keys already, and is asked for the days of each batch.
     """
     columns = {name: TRIP.get(name, TEXT) for name in (*_TRIP_KEY, "tripid", *_TRIP_DETAILS)}
     table = BatchTable(namespace or Namespace.scratch(spark), "green_trips_once", columns)
 
     def unseen(batch: DataFrame) -> DataFrame:
         trips = batch.groupBy(*_TRIP_KEY).agg(F.min(F.struct(*_TRIP_DETAILS)).alias("trip"))
-        new_trips = join_null_safe(trips, table.rows().select(*_TRIP_KEY), _TRIP_KEY, "left_anti")
+        days = batch.select(pickup_date()).distinct()
+        seen = with_keys_of(table.rows().select(*_TRIP_KEY, pickup_date()), days)
+        new_trips = join_null_safe(trips, seen, _TRIP_KEY, "left_anti")
         return new_trips.selectExpr(*_TRIP_KEY, f"{trip_id_sql()} AS tripid", "trip.*")
 
     lines = stream_delivered_lines(spark, data_dir, GREEN, files_per_batch)

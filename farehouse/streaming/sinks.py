@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.storage.location import Location
 from farehouse.storage.tables import LOAD_ID, AppendTable, Namespace
 
 FILES_PER_BATCH = 1_000
@@ -92,6 +93,19 @@ def keep_current(
     return table.rows()
 
 
+def pin_source(namespace: Namespace, name: str, source: Location) -> None:
+    """Refuse to continue a stream from another folder than the one that it began with.
+
+    A table that was rewritten has a new folder, all of whose rows the stream would count again.
+    """
+    pin, path = namespace.folder / "_sources" / name, source.absolute().path
+    pinned = pin.first_line() if pin.exists() else None
+    if pinned is None:
+        pin.write_text(path)
+    elif pinned != path:
+        raise RuntimeError(f"{name} follows {pinned}; start it in a new namespace to follow {path}")
+
+
 def drain(
     stream: DataFrame,
     table: AppendTable,

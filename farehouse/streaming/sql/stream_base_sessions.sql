@@ -10,7 +10,8 @@ pauses AS (
     FROM pickups
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY base ORDER BY pickup_datetime) AS spell
+    SELECT *,
+        count(*) FILTER (after_pause) OVER (PARTITION BY base ORDER BY pickup_datetime) AS spell
     FROM pauses
 )
 SELECT base, min(pickup_datetime) AS first_pickup, max(pickup_datetime) AS last_pickup,

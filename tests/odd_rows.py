@@ -62,7 +62,9 @@ ODD_LINES = {
     "fhv_feed": [
         raw_line(FHV, Month(2019, 3), "2019-03-10 01:45:00", vendorid=" z9 "),
         raw_line(FHV, Month(2019, 3), "2019-03-10 02:15:00", vendorid="Z9"),
-        raw_line(FHV, Month(2019, 3), "2019-03-10 02:45:01", vendorid="Z9", store_and_fwd_flag="y8"),
+        raw_line(
+            FHV, Month(2019, 3), "2019-03-10 02:45:01", vendorid="Z9", store_and_fwd_flag="y8"
+        ),
         raw_line(FHV, Month(2019, 3), vendorid="Z9\n") | {"source_file": "notes/../read me.txt"},
     ],
 }

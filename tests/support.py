@@ -93,7 +93,7 @@ def raw_line(feed: Feed, month: Month, pickup: str | None = None, **cells: str |
 
 def write_table(path: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Write rows with the schema of the input table ``name``; missing columns are null."""
-    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in INPUT_TABLES[name].items()])
+    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in INPUT_TABLES[name].items()})
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 

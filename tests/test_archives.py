@@ -21,7 +21,10 @@ SOUND = gzip.compress(b"VendorID,extra\n1,2\n")
 
 # Made-up deliveries, several of them corrupted on purpose.
 ODD_FILES = [
-    ("green_a", gzip.compress(b'extra,"Shift, Code",EXTRA,\r\n\r\n1,"a,b",2,\r\n3\n \n\xe9\r\x85,4')),
+    (
+        "green_a",
+        gzip.compress(b'extra,"Shift, Code",EXTRA,\r\n\r\n1,"a,b",2,\r\n3\n \n\xe9\r\x85,4'),
+    ),
     ("green_b", gzip.compress(b"")),
     ("green_c", SOUND + gzip.compress(b"3,4\n")),
     ("fhv", gzip.compress(b'Affiliated_base_number,extra\n"open, end\nnext,1\n')),
@@ -91,7 +94,7 @@ def audit_by_hand(archive):
     return *delivery, status, *(",".join(sorted(found)) for found in lists), len(lines), ragged
 
 
-def test_archives_are_extracted_by_feed_and_refusals_reported(spark, archives, archive_dir, namespace):
+def test_trips_are_stored_by_feed_and_refusals_reported(spark, archives, archive_dir, namespace):
     trips = extract_feed_archives(spark, archive_dir, namespace)
     assert_same_rows(rows_of(trips), trips_by_hand(archives))
     refused = [audit[:3] for audit in map(audit_by_hand, archives) if audit[3] is None]

@@ -34,7 +34,7 @@ def test_help_lists_every_job():
 def test_a_report_runs_on_the_warehouse_of_an_earlier_command(spark, make_data, tmp_path):
     data = make_data(yellow_feed=[raw_line(YELLOW, Month(2020, 3))])
     root, output = tmp_path / "root", str(tmp_path / "report")
-    assert cli.main(["feeds_to_revenue_mart", data, "--root", str(root), "--namespace", "prod"]) == 0
+    assert cli.main(["feeds_to_revenue_mart", data, f"--root={root}", "--namespace=prod"]) == 0
     assert cli.main(["top_zones_per_month", str(root / "prod"), "top=1", "--output", output]) == 0
     assert rows_of(spark.read.parquet(output), "revenue_zone", "revenue") == [("Old Market", 10.0)]
 

@@ -27,7 +27,8 @@ def test_distinct_counts_per_month_and_overall(spark, odd_dir, trips, namespace,
     result = estimates.approx_distinct_trips(spark, odd_dir, namespace)
     assert all("/dev/trip_sketches/" in file for file in result.inputFiles())
 
-    exact = {("month", *key): g for key, g in grouped(trips, "service_type", "pickup_month").items()}
+    months = grouped(trips, "service_type", "pickup_month")
+    exact = {("month", *key): g for key, g in months.items()}
     exact |= {("all", *key, None): g for key, g in grouped(trips, "service_type").items()}
     for *key, count, trip_ids, routes in rows_of(result):
         group = exact.pop(tuple(key))
@@ -81,7 +82,8 @@ def test_heavy_routes_are_all_found_and_light_ones_left_out(spark, odd_dir, trip
 def test_routes_between_negative_locations_keep_their_ends(spark, make_data):
     zones = [{"locationid": number, "borough": "Midtown"} for number in ("-1", "-7")]
     history = [trip(pickup_location_id="-1", dropoff_location_id="-7")]
-    routes = estimates.approx_heavy_routes(spark, make_data(yellow_history=history, zone_lookup=zones))
+    data = make_data(yellow_history=history, zone_lookup=zones)
+    routes = estimates.approx_heavy_routes(spark, data)
     assert rows_of(routes) == [("Yellow", -1, -7, None, None, 1)]
 
 

@@ -49,6 +49,14 @@ def test_columns_bind_by_name_in_every_layout(spark, tmp_path):
     ]
 
 
+def test_a_strict_extraction_needs_the_required_columns_only(spark, tmp_path):
+    deliver(tmp_path / FHV.raw_name(JANUARY), ",".join(FHV.required_columns) + "\nB001\n")
+    assert extract_fhv_feed(spark, str(tmp_path), strict=True).count() == 1
+    deliver(tmp_path / FHV.raw_name(FEBRUARY), ",".join(FHV.raw_columns[1:]))
+    with pytest.raises(ValueError, match="lacks the columns dispatching_base_num"):
+        extract_fhv_feed(spark, str(tmp_path), strict=True)
+
+
 def test_a_month_may_come_in_parts_with_one_header(spark, tmp_path):
     month = tmp_path / GREEN.raw_name(JANUARY)
     deliver(month / "a.csv.gz", "vendorid,extra\n1,5\n")

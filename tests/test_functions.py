@@ -134,7 +134,8 @@ def test_fingerprint_joins_the_identity_without_separator(spark):
 
 
 def test_trip_id_takes_the_vendor_as_text(spark):
-    trips = [trip("2020-01-01 00:10:00"), trip("2020-01-01 00:10:00.50", vendorid="1.0"), trip(None)]
+    with_fraction = trip("2020-01-01 00:10:00.50", vendorid="1.0")
+    trips = [trip("2020-01-01 00:10:00"), with_fraction, trip(None)]
     assert hashes(spark, keys.trip_id_sql(), *trips) == [
         "fda3cd5f1d331c443e6a44f9656a2382",
         md5("1.0-2020-01-01 00:10:00.5"),

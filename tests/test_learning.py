@@ -25,7 +25,8 @@ def trips(odd_dir):
 
 def test_tariffs_are_the_least_squares_fit(spark, odd_dir, trips):
     expected = []
-    for service, group in trips[trips.is_plausible & (trips.ratecodeid == 1)].groupby("service_type"):
+    standard = trips[trips.is_plausible & (trips.ratecodeid == 1)]
+    for service, group in standard.groupby("service_type"):
         inputs = np.column_stack([np.ones(len(group)), group.trip_distance, group.seconds / 60])
         coefficients, (squares,), *_ = np.linalg.lstsq(inputs, group.fare_amount)
         expected.append((service, len(group), *coefficients, np.sqrt(squares / len(group))))
@@ -33,7 +34,7 @@ def test_tariffs_are_the_least_squares_fit(spark, odd_dir, trips):
 
 
 def test_a_tariff_that_is_not_unique_is_null(spark, make_data):
-    one_speed = [trip(minutes=n + 1, trip_distance=0.1 * n, fare_amount=n + 2.0) for n in range(1, 9)]
+    one_speed = [trip(minutes=n + 1, trip_distance=0.1 * n, fare_amount=n + 2) for n in range(1, 9)]
     tariffs = fit_fare_model(spark, make_data(yellow_history=one_speed, green_history=[trip()]))
     assert rows_of(tariffs) == [("Green", 1, *[None] * 4), ("Yellow", 8, *[None] * 4)]
 
@@ -53,7 +54,8 @@ def test_generous_tips_are_ranked_and_calibrated(spark, odd_dir, trips):
     result = predictions.predict_generous_tip(spark, odd_dir).toPandas()
     by_card = trips.query("payment_type == 1 and fare_amount > 0 and tip_amount >= 0")
     assert sorted(result.tripid) == sorted(by_card.tripid[by_card.pickup_datetime >= JULY])
-    generous, others = (result.probability[result.generous == kind].values for kind in (True, False))
+    generous = result.probability[result.generous].values
+    others = result.probability[~result.generous].values
     assert (generous[:, None] > others[None, :]).mean() > 0.7
     assert result.probability.mean() == pytest.approx(result.generous.mean(), abs=0.03)
 
@@ -92,7 +94,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, odd_dir, trips):
     actual, last_week = counts.values[:, -28:], counts.values[:, -35:-28]
 
     rows = rows_of(forecast_zone_demand(spark, odd_dir))
-    assert [row[:3] for row in rows] == [(*key, n) for key, n in counts.iloc[:, -28:].stack().items()]
+    august = counts.iloc[:, -28:].stack()
+    assert [row[:3] for row in rows] == [(*key, count) for key, count in august.items()]
     forecast = np.reshape([row[3] for row in rows], actual.shape)
     assert (forecast >= 0).all()
     assert np.linalg.norm(forecast - actual) < 0.9 * np.linalg.norm(np.tile(last_week, 4) - actual)

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from farehouse.feeds import FEEDS, FHV, GREEN, YELLOW, Month
+from farehouse.plans.ingest.extract import read_cleaned
 from farehouse.plans.ingest.history import History
 from farehouse.plans.ingest.load import (
     RejectedFile,
@@ -19,6 +20,7 @@ from farehouse.sources.deliveries import read_deliveries
 from farehouse.storage.lease import WriterConflict
 from farehouse.storage.location import Location
 from farehouse.storage.tables import Namespace, Table
+from tests.by_hand import fingerprint
 from tests.support import assert_as_defined, at, raw_line, rows_of, trip, write_raw_files
 
 JANUARY, FEBRUARY, MARCH = (Month(2020, month) for month in (1, 2, 3))
@@ -38,6 +40,31 @@ def test_repeats_enter_only_with_their_first_file(spark, make_data, namespace):
     assert spark.sql("SELECT * FROM dev.green_history").count() == 4
 
 
+def test_a_merge_looks_only_at_its_own_months_and_at_edited_rows(spark, make_data, namespace):
+    january, march = (
+        one | {"unique_row_id": fingerprint(one)}
+        for one in (trip(f"2020-0{month}-05 08:00:00", dropoff_datetime=None) for month in (1, 3))
+    )
+    edited = january | {"pickup_datetime": at("2020-07-01")}
+    data = make_data(green_history=[edited, march], green_feed=[raw_line(GREEN, JANUARY)])
+    assert backfill_green_history(spark, data, namespace).count() == 2
+    matches = History(namespace, GREEN).possible_matches(read_cleaned(spark, data, GREEN))
+    assert rows_of(matches, "pickup_datetime") == [(at("2020-07-01"),)]
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_a_fingerprint_is_found_however_its_text_is_split(spark, make_data, namespace, step):
+    time = "2019-01-05 08:00:00"
+    spellings = [
+        {"pickup_datetime": time},
+        {"pickup_datetime": None, "dropoff_datetime": time},
+        {"pickup_datetime": None, "vendorid": f"B001{time}"},
+    ]
+    for cells in spellings[::step]:
+        data = make_data(fhv_feed=[raw_line(FHV, Month(2019, 6), **cells)])
+        assert backfill_fhv_history(spark, data, namespace).count() == 1
+
+
 def test_a_rejected_file_stores_nothing_and_holds_up_nothing(spark, make_data, caplog):
     flawed = lines(GREEN, JANUARY, "a") + lines(GREEN, JANUARY, "b", trip_type="street")
     history = backfill_green_history(spark, make_data(green_feed=flawed + lines(GREEN, MARCH, "a")))
@@ -116,7 +143,7 @@ def test_a_load_that_dies_while_writing_is_continued(spark, sample_dir, namespac
     assert_as_defined(finished, "backfill_fhv_history", sample_dir)
 
 
-def test_a_load_that_dies_between_two_months_is_continued(spark, sample_dir, namespace, monkeypatch):
+def test_a_load_that_dies_between_months_is_continued(spark, sample_dir, namespace, monkeypatch):
     move = Location.move_to
 
     def move_until_april(source, target):

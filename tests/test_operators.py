@@ -43,7 +43,9 @@ def test_null_keys_match_in_a_full_join(integers):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
-def test_one_merge_equals_batch_after_batch(integers, chance, configure, monkeypatch, broadcast_bytes):
+def test_one_merge_equals_batch_after_batch(
+    integers, chance, configure, monkeypatch, broadcast_bytes
+):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     rows = [(chance.choice([7, chance.randrange(60)]), chance.randrange(4)) for _ in range(200)]
@@ -60,7 +62,9 @@ def test_one_merge_equals_batch_after_batch(integers, chance, configure, monkeyp
 def test_rows_are_numbered_across_many_ranges(integers, chance, configure, monkeypatch):
     monkeypatch.setattr(ranking, "COPIES_PER_TASK", 7)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    rows = [(skewed_key(chance), chance.choice([5, None, chance.randrange(99)])) for _ in range(400)]
+    rows = [
+        (skewed_key(chance), chance.choice([5, None, chance.randrange(99)])) for _ in range(400)
+    ]
     expected = [
         (*row, place)
         for _, group in itertools.groupby(in_order(rows), key=lambda row: row[0])
@@ -142,7 +146,8 @@ def test_waits_end_at_the_first_strictly_later_event(integers, chance):
     expected = []
     for (key, instant, _), waiting in Counter(event for event in events if not event[2]).items():
         waits = [t - instant for k, t, awaited in events if awaited and k == key]
-        expected.append((key, instant, waiting, min((w for w in waits if 0 < w <= 6), default=None)))
+        shortest = min((wait for wait in waits if 0 < wait <= 6), default=None)
+        expected.append((key, instant, waiting, shortest))
     rows = integers("key instant flag", events).selectExpr("*", "flag = 1 AS is_awaited")
     assert_same_rows(rows_of(timelines.waits_for_next(rows, ["key"], longest=6)), expected)
 

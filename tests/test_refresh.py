@@ -97,7 +97,7 @@ def test_a_stopped_refresh_is_completed_by_the_next(spark, data, make_data, name
     assert_equals_a_rebuild(spark, namespace)
 
 
-def test_gzip_files_reach_the_mart_despite_stops(spark, sample_dir, tmp_path, namespace, monkeypatch):
+def test_files_reach_the_mart_despite_stops(spark, sample_dir, tmp_path, namespace, monkeypatch):
     stored = ("green_history", "yellow_history", "zone_lookup")
     write_data(tmp_path / "inbox", **{name: input_rows(sample_dir, name) for name in stored})
     lines = input_rows(sample_dir, "green_feed") + input_rows(sample_dir, "yellow_feed")

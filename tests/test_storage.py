@@ -43,8 +43,15 @@ def test_a_rebuild_may_change_the_columns(spark, namespace):
 def test_a_later_session_finds_the_tables_in_the_folder(spark, tmp_path):
     publish(spark.range(3), "numbers", Namespace(spark, "prod", tmp_path))
     spark.sql("DROP TABLE prod.numbers")
-    name = Table(Namespace(spark, "prod", tmp_path), "numbers").register()
-    assert spark.table(name).count() == 3
+    assert Namespace(spark, "prod", tmp_path).read("numbers").count() == 3
+
+
+def test_a_table_that_the_catalog_manages_is_never_replaced(spark, tmp_path):
+    namespace = Namespace(spark, "shared", tmp_path)
+    spark.range(3).write.saveAsTable("shared.theirs")
+    with pytest.raises(ValueError, match="no external table"):
+        namespace.attach("theirs", namespace.folder / "ours", "word string")
+    assert namespace.read("theirs").count() == 3
 
 
 def test_folders_may_have_awkward_names(spark, tmp_path):
@@ -110,7 +117,8 @@ def test_a_writer_that_was_paused_for_too_long_publishes_nothing(spark, namespac
     table = Table(namespace, "numbers")
     with table.sole_writer():
         later = time.monotonic() + 2 * namespace.lease_seconds
-        monkeypatch.setattr("farehouse.storage.lease.time", SimpleNamespace(monotonic=lambda: later))
+        paused_clock = SimpleNamespace(monotonic=lambda: later)
+        monkeypatch.setattr("farehouse.storage.lease.time", paused_clock)
         with pytest.raises(WriterConflict):
             table.replace(spark.range(1))
     assert not table.exists()

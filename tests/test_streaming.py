@@ -115,7 +115,7 @@ def test_a_late_pickup_joins_two_sessions(spark, tmp_path, namespace):
 def test_the_mart_follows_a_stored_history(spark, make_data, namespace):
     data = make_data(yellow_history=[trip()], yellow_feed=[raw_line(YELLOW, Month(2020, 1))])
     Warehouse(namespace).publish_zones(read_zone_list(spark, data))
-    History.open(namespace, YELLOW, data)
+    history = History.open(namespace, YELLOW, data)
 
     def trips_in_mart():
         mart = stream_zone_revenue(spark, namespace.folder.path, namespace)
@@ -125,6 +125,10 @@ def test_the_mart_follows_a_stored_history(spark, make_data, namespace):
     load_month(spark, data, namespace, month=1)
     assert trips_in_mart() == [(2,)]
 
+    history.restart_from(history.trips())
+    with pytest.raises(RuntimeError, match="new namespace"):
+        trips_in_mart()
+
 
 def test_files_are_merged_as_they_arrive(spark, sample_dir, tmp_path, namespace, monkeypatch):
     lines = input_rows(sample_dir, "yellow_feed")

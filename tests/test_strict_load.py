@@ -21,7 +21,11 @@ from tests.support import (
 
 # Made-up files, most of them flawed on purpose: name, header and lines.
 ODD_FILES = [
-    ("green_2018_1.csv", "extra,Tip_Amount,pickup_datetime", ["x,y,z", "x,y,", '1,"2', "1,2", "1,,"]),
+    (
+        "green_2018_1.csv",
+        "extra,Tip_Amount,pickup_datetime",
+        ["x,y,z", "x,y,", '1,"2', "1,2", "1,,"],
+    ),
     ("green_2018_2.csv", " VendorID , extra,filename", ['" N ","",mine', "N,.5,", "N,.5,"]),
     ("green_2018_10.csv", "vendorid,payment_type", ["N,1.0", "9,1.50"]),
     ("green_2018_3.csv", "vendorid,VENDORID", ["1,1"]),

@@ -104,7 +104,8 @@ def test_only_kept_rows_have_to_be_convertible(spark, make_data):
 
 
 def test_the_zone_list_may_be_a_csv_file(spark, tmp_path, namespace):
-    lines = ['"Zone","LocationID","Borough","service_zone"', '"Café, Old", 7 ,NA,Boro Boro', ",8,,N/A"]
+    header = '"Zone","LocationID","Borough","service_zone"'
+    lines = [header, '"Café, Old", 7 ,NA,Boro Boro', ",8,,N/A"]
     (tmp_path / "zone_lookup.csv").write_text("\n".join(lines), encoding="utf-8-sig")
     zone_dimension(spark, str(tmp_path), namespace)
     assert rows_of(namespace.read("zone_dimension")) == [
@@ -145,7 +146,7 @@ def test_reports_read_the_published_fact_of_a_namespace(spark, data, namespace):
     assert_as_defined(fact, "trip_fact", data)
 
 
-def test_a_test_run_builds_everything_from_the_same_hundred_rows(spark, odd_dir, make_data, namespace):
+def test_a_test_run_builds_all_from_the_same_hundred_rows(spark, odd_dir, make_data, namespace):
     sample = build_test_run(spark, odd_dir, namespace)
     rows = [row.asDict() for row in sample.collect()]
     assert sorted(row["service_type"] for row in rows) == ["Green"] * 100 + ["Yellow"] * 100
@@ -153,7 +154,8 @@ def test_a_test_run_builds_everything_from_the_same_hundred_rows(spark, odd_dir,
     staged = defined_rows("staged_trips", odd_dir)
     known = {zone["locationid"] for zone in defined_rows("known_zones", odd_dir)}
     for row in rows:
-        assert row.pop("in_fact") == ({row["pickup_locationid"], row["dropoff_locationid"]} <= known)
+        ends = {row["pickup_locationid"], row["dropoff_locationid"]}
+        assert row.pop("in_fact") == (ends <= known)
         staged.remove(row)
 
     in_fact = rows_of(sample.where("in_fact"), "service_type", "tripid")
@@ -166,7 +168,7 @@ def test_a_test_run_builds_everything_from_the_same_hundred_rows(spark, odd_dir,
     assert rows_of(build_test_run(spark, backwards)) == rows_of(sample)
 
 
-def test_panels_come_from_the_stored_summary_and_never_average_averages(spark, make_data, namespace):
+def test_panels_come_from_the_summary_and_never_average_averages(spark, make_data, namespace):
     fares = [(10.0, "1"), (20.0, "2"), (30.0, "2"), (None, "2")]
     trips = [trip(fare_amount=fare, payment_type=code) for fare, code in fares]
     panels = dashboard_from_summary(spark, make_data(yellow_history=trips), namespace)
