@@ -19,6 +19,16 @@ def split_cells(line: str) -> Column:
     return F.when(F.col(line).contains('"'), F.transform(quoted, _unquote)).otherwise(plain)
 
 
+def places_in(names: str, wanted_sql: str) -> Column:
+    """Where each of an array of wanted names first stands in a header, from 0, or else -1."""
+    return F.expr(f"transform({wanted_sql}, name -> INT(array_position({names}, name)) - 1)")
+
+
+def cells_at(cells: str, places: str) -> Column:
+    """The cells at these places. One that is empty or that the line lacks is null."""
+    return F.expr(f"transform({places}, place -> nullif(get({cells}, place), ''))")
+
+
 def has_unclosed_quote(line: str) -> Column:
     """Whether a quote in the line lacks its partner."""
     text = F.col(line)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.joins import broadcast_if_small, join_null_safe, with_repeated_key
+from farehouse.operators.joins import join_null_safe, with_repeated_key
+from farehouse.operators.sizing import broadcast_if_small
 from farehouse.storage.scratch import materialize
 
 IDS_PER_TILE = 1_000

@@ -1,28 +1,13 @@
-"""Joins that broadcast only what is known to be small."""
+"""Joins in which null equals null, and filters by a set of keys."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.storage.location import Location
+from farehouse.operators.sizing import broadcast_if_small
 from farehouse.storage.scratch import materialize
 
-BROADCAST_BYTES = 16 << 20
-
-
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcast if the files it is read from are small.
-
-    ``lookup`` must have no more rows than those files. A larger one is joined by shuffle, where
-    adaptive execution splits the partitions of hot keys.
-    """
-    files = lookup.inputFiles()
-    sizes = accumulate(Location(lookup.sparkSession, file).size() for file in files)
-    is_small = bool(files) and all(size <= BROADCAST_BYTES for size in sizes)
-    return F.broadcast(lookup) if is_small else lookup
-
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

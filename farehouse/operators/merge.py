@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.joins import broadcast_if_small
+from farehouse.operators.sizing import broadcast_if_small
 from farehouse.storage.scratch import materialize
 
 # Stored rows count as a batch that came before all real ones, whose numbers are never negative.

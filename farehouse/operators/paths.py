@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.joins import broadcast_if_small
+from farehouse.operators.sizing import broadcast_if_small
 from farehouse.storage.scratch import materialize
 
 # Cost and legs are packed into one number, cost first, so that adding and comparing paths are

@@ -6,8 +6,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.joins import broadcast_if_small, join_null_safe
+from farehouse.operators.joins import join_null_safe
 from farehouse.operators.ranking import repeat_rows, running_total
+from farehouse.operators.sizing import broadcast_if_small
 from farehouse.storage.scratch import materialize
 
 ROWS_PER_BUCKET = 100_000

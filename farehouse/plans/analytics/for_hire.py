@@ -8,7 +8,7 @@ from farehouse.functions.cells import base_number, floored_number
 from farehouse.functions.clock import pickup_month
 from farehouse.functions.measures import ratio, row_count
 from farehouse.operators.components import connected_components
-from farehouse.operators.joins import broadcast_if_small
+from farehouse.operators.sizing import broadcast_if_small
 from farehouse.plans.ingest.load import as_if_loaded
 from farehouse.plans.warehouse.fact import read_fact
 from farehouse.plans.warehouse.zones import known, read_zones

@@ -4,9 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.feeds import FEEDS
+from farehouse.feeds import FEEDS, Feed
 from farehouse.functions.cells import value_sql
-from farehouse.functions.csv_lines import split_cells
+from farehouse.functions.csv_lines import cells_at, places_in, split_cells
 from farehouse.schemas import TRIP
 from farehouse.session import side_by_side
 from farehouse.sources.archives import read_archives, unpack
@@ -20,13 +20,16 @@ def clean_archives(unpacked: DataFrame) -> DataFrame:
     Header names are looked up once per chunk of lines, before the chunk is exploded.
     """
     origin = ("delivery_id", "feed")
-    places = ", ".join(f"INT(array_position(names, {_raw_name_sql(name)})) - 1" for name in TRIP)
+    values = (
+        f"{value_sql(f'get(trip, {place})', kind)} AS {name}"
+        for place, (name, kind) in enumerate(TRIP.items())
+    )
     return (
-        unpacked.selectExpr(*origin, f"array({places}) AS places", "lines")
+        unpacked.withColumn("places", places_in("names", _raw_names_sql()))
         .selectExpr(*origin, "places", "explode(lines) AS line")
         .withColumn("cells", split_cells("line"))
-        .selectExpr(*origin, *(f"get(cells, places[{i}]) AS {name}" for i, name in enumerate(TRIP)))
-        .selectExpr(*origin, *(f"{value_sql(name, TRIP[name])} AS {name}" for name in TRIP))
+        .withColumn("trip", cells_at("cells", "places"))
+        .selectExpr(*origin, *values)
     )
 
 
@@ -51,14 +54,14 @@ def extract_feed_archives(
     return trips
 
 
-def _raw_name_sql(trip_name: str) -> str:
-    """The header name of a trip column in the row's feed; null if that feed lacks it."""
-    cases = (
-        f"WHEN '{feed.name}' THEN '{raw_name}'"
-        for feed in FEEDS.values()
-        for raw_name, name in feed.trip_names.items()
-        if name == trip_name
-    )
+def _raw_names_sql() -> str:
+    """The header name of each trip column in the row's feed; null where that feed lacks it."""
+
+    def raw_names(feed: Feed) -> str:
+        literals = {name: f"'{raw_name}'" for raw_name, name in feed.trip_names.items()}
+        return ", ".join(literals.get(name, "NULL") for name in TRIP)
+
+    cases = (f"WHEN '{name}' THEN array({raw_names(feed)})" for name, feed in FEEDS.items())
     return f"CASE feed {' '.join(cases)} END"
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from farehouse.feeds import FEEDS, FHV, GREEN, YELLOW, Feed
 from farehouse.functions.cells import MISSING_TOKENS, value_sql
+from farehouse.operators.sizing import spread_if_small
 from farehouse.schemas import TRIP
 from farehouse.sources.csv_files import DIALECT
 from farehouse.sources.deliveries import file_period, read_deliveries
@@ -35,9 +36,9 @@ def clean(raw: DataFrame, feed: Feed, missing: Sequence[str] = MISSING_TOKENS) -
     return raw.selectExpr("source_file", *(cleaned(*names) for names in feed.trip_names.items()))
 
 
-def read_cleaned(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+def read_cleaned(spark: SparkSession, data_dir: str, feed: Feed, strict: bool = False) -> DataFrame:
     """All of a feed's deliveries, cleaned."""
-    return clean(read_deliveries(spark, data_dir, feed), feed)
+    return clean(spread_if_small(read_deliveries(spark, data_dir, feed, strict=strict)), feed)
 
 
 def write_cleaned_files(cleaned: DataFrame, feed: Feed, output: Location) -> None:
@@ -69,7 +70,7 @@ def extract_feed(
 
     ``strict`` refuses a file that lacks a required column, instead of filling that with nulls.
     """
-    cleaned = clean(read_deliveries(spark, data_dir, feed, strict=strict), feed)
+    cleaned = read_cleaned(spark, data_dir, feed, strict)
     output = scratch_folder(spark) if output_dir is None else Location(spark, output_dir)
     write_cleaned_files(cleaned, feed, output)
     return cleaned

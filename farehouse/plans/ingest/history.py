@@ -20,7 +20,7 @@ from farehouse.storage.tables import LOAD_ID, AppendTable, Namespace
 KEY = "unique_row_id"
 
 # Stored beside each trip: the only month in which a merge has to look for its fingerprint, or null
-# if that is not known. Files are sorted by it, so Parquet skips the pages of other months.
+# if that is not known. Files are in order of time, so Parquet skips the pages of other months.
 KEY_MONTH = "fingerprint_month"
 
 # The month of the file that a row comes from, such as 202008. Files are merged in its order.
@@ -101,7 +101,7 @@ class History(AppendTable):
         """Append the landed rows whose fingerprint is new, as if one file after the other."""
         with self.sole_writer():
             marked = mark_inserts(landing, self.possible_matches(landing), KEY, PERIOD)
-            return Merged(marked, self._append_periods(_inserts(marked)))
+            return Merged(marked, self.append_each(_inserts(marked), PERIOD))
 
     def upsert(self, landing: DataFrame) -> None:
         """Merge, and give all rows of a delivered fingerprint its latest tip and total.
@@ -121,14 +121,10 @@ class History(AppendTable):
             corrected = partial(apply_corrections, corrections=corrections, key=KEY)
             inserts = corrected(_inserts(marked)).drop("corrected", PERIOD)
             if corrected(matches).where("corrected").isEmpty():
-                self._append_periods(inserts.withColumn(PERIOD, F.lit(0)))
+                self.append_each(inserts.withColumn(PERIOD, F.lit(0)), PERIOD)
             else:
-                stored = corrected(self.read()).drop("corrected")
-                rows = stored.drop(LOAD_ID).unionByName(inserts.sortWithinPartitions(KEY_MONTH))
-                self.restart_from(rows, self.last_load() + 1)
-
-    def _append_periods(self, rows: DataFrame) -> dict[int, int]:
-        return self.append_each(rows.sortWithinPartitions(PERIOD, KEY_MONTH), PERIOD)
+                stored = corrected(self.read()).drop("corrected", LOAD_ID)
+                self.restart_from(stored.unionByName(inserts), self.last_load() + 1)
 
     def _create_once(self, data_dir: str | None) -> None:
         if self.exists():
@@ -143,5 +139,6 @@ class History(AppendTable):
 
 
 def _inserts(marked: DataFrame) -> DataFrame:
+    in_order = marked.where("inserted").sortWithinPartitions(PERIOD, "pickup_datetime")
     month = f"{fingerprint_month_sql()} AS {KEY_MONTH}"
-    return to_history(marked.where("inserted")).selectExpr(*HISTORY, month, PERIOD)
+    return to_history(in_order).selectExpr(*HISTORY, month, PERIOD)

@@ -12,6 +12,7 @@ from farehouse.feeds import ALL_MONTHS, FEEDS, FHV, GREEN, YELLOW, Feed, Month,
 from farehouse.functions.cells import number_sql
 from farehouse.functions.measures import row_count
 from farehouse.operators.merge import mark_inserts
+from farehouse.operators.sizing import spread_if_small
 from farehouse.plans.ingest.extract import clean
 from farehouse.plans.ingest.history import KEY, PERIOD, History, to_history, to_landing
 from farehouse.schemas import HISTORY, LANDING, NUMERIC_CODES
@@ -72,7 +73,7 @@ def accepted(deliveries: Sequence[Delivery]) -> list[Delivery]:
 
 def land(raw: DataFrame, feed: Feed, deliveries: Iterable[Delivery]) -> DataFrame:
     """The lines of these deliveries, cleaned and ready to be merged."""
-    lines = raw.where(is_one_of(delivery.name for delivery in deliveries))
+    lines = spread_if_small(raw.where(is_one_of(delivery.name for delivery in deliveries)))
     cleaned = clean(lines, feed).withColumn(PERIOD, file_period(feed)).drop("source_file")
     return to_landing(cleaned, feed)
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from farehouse.feeds import FEEDS, Feed
 from farehouse.functions.cells import array_sql, value_sql
-from farehouse.functions.csv_lines import has_unclosed_quote, split_cells
+from farehouse.functions.csv_lines import cells_at, has_unclosed_quote, places_in, split_cells
 from farehouse.functions.measures import row_count
-from farehouse.operators.joins import broadcast_if_small
+from farehouse.operators.sizing import broadcast_if_small, spread_if_small
 from farehouse.plans.ingest.history import PERIOD, History, to_history, to_landing
 from farehouse.schemas import CLEANED_LINES, HISTORY, LANDING, NUMBER, TEXT, TIME, TRIP
 from farehouse.session import side_by_side
@@ -33,11 +33,11 @@ def parse_lines(files: CleanedFiles) -> DataFrame:
 
     def leftmost_unreadable(kind: str) -> str:
         places = (
-            f"IF({name} IS NOT NULL AND {name}_value IS NULL, places.{name}, NULL)"
-            for name in typed
-            if typed[name] == kind
+            f"IF({name} IS NOT NULL AND {name}_value IS NULL, places[{number}], NULL)"
+            for number, name in enumerate(TRIP)
+            if typed.get(name) == kind
         )
-        return f"get(names, least({', '.join(places)}))"
+        return f"get(names, array_min(array_compact(array({', '.join(places)}))))"
 
     reason = """CASE
         WHEN names IS NULL THEN 'bad_header'
@@ -46,10 +46,12 @@ def parse_lines(files: CleanedFiles) -> DataFrame:
         WHEN bad_number IS NOT NULL THEN 'bad_number'
     END"""
     return (
-        files.lines.join(broadcast_if_small(_valid_layouts(files.headers)), "file_name", "left")
+        spread_if_small(files.lines)
+        .join(broadcast_if_small(_valid_layouts(files.headers)), "file_name", "left")
         .withColumn("cells", split_cells("line_text"))
         .withColumn("is_unclosed", has_unclosed_quote("line_text"))
-        .selectExpr("*", *(f"nullif(get(cells, places.{name}), '') AS {name}" for name in TRIP))
+        .withColumn("trip", cells_at("cells", "places"))
+        .selectExpr("*", *(f"get(trip, {number}) AS {name}" for number, name in enumerate(TRIP)))
         .selectExpr("*", *(f"{value_sql(name, typed[name])} AS {name}_value" for name in typed))
         .selectExpr(
             "*",
@@ -109,17 +111,17 @@ def load_cleaned_files(
 
 def _valid_layouts(headers: DataFrame) -> DataFrame:
     """Where each trip column stands, for the headers that name history columns only, each once."""
-    places = ", ".join(f"INT(array_position(names, '{name}')) - 1 AS {name}" for name in TRIP)
     feed, year, month = (
         rf"regexp_extract(file_name, r'\A{CLEANED_STEM}[.]csv\z', {group})" for group in (1, 2, 3)
     )
     return (
         headers.selectExpr("*", "transform(split(lower(header_text), ','), n -> trim(n)) AS names")
         .where(f"size(array_intersect(names, {array_sql(HISTORY)})) = size(names)")
+        .withColumn("places", places_in("names", array_sql(TRIP)))
         .selectExpr(
             "file_name",
             "names",
-            f"struct({places}) AS places",
+            "places",
             f"{feed} AS feed",
             f"try_cast({year} AS INT) * 100 + try_cast({month} AS INT) AS {PERIOD}",
         )

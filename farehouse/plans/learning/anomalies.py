@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import trip_seconds
-from farehouse.operators.joins import broadcast_if_small, join_null_safe
+from farehouse.operators.joins import join_null_safe
+from farehouse.operators.sizing import broadcast_if_small
 from farehouse.plans.quality.plausibility import FLAGS, flag_trips
 from farehouse.plans.warehouse.fact import ROUTE, read_fact
 from farehouse.storage.scratch import materialize

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.measures import row_count
-from farehouse.operators.joins import broadcast_if_small
+from farehouse.operators.sizing import broadcast_if_small
 from farehouse.sources.zone_list import read_zone_list
 from farehouse.storage.tables import Namespace, publish
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import closing
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,11 @@ class Location:
         self.spark = spark
         self.path = str(path)
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> Location:
+        """The file that ``DataFrame.inputFiles`` names by this percent-encoded URI."""
+        return cls(spark, unquote(uri))
+
     def __str__(self) -> str:
         return self.path
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farehouse.operators import conflicts, joins, merge, ranking, sampling, timelines
+from farehouse.operators import conflicts, joins, merge, ranking, sampling, sizing, timelines
 from farehouse.operators.checks import AcceptedValues, NotNull, Relationship, Unique, run_checks
 from farehouse.operators.quantiles import exact_quantiles
 from farehouse.operators.series import fill_gaps
@@ -30,10 +30,22 @@ def skewed_key(chance):
 
 def test_only_small_stored_tables_are_broadcast(spark, monkeypatch):
     stored, computed = materialize(spark.range(1000)), spark.range(10)
-    assert joins.broadcast_if_small(stored) is not stored
-    assert joins.broadcast_if_small(computed) is computed
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
-    assert joins.broadcast_if_small(stored) is stored
+    assert sizing.broadcast_if_small(stored) is not stored
+    assert sizing.broadcast_if_small(computed) is computed
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 100)
+    assert sizing.broadcast_if_small(stored) is stored
+
+
+def test_only_small_scans_are_spread(spark, tmp_path, monkeypatch):
+    def tasks_for(rows):
+        folder = str(tmp_path / f"{rows} rows, 100%")
+        spark.range(0, rows, 1, 1).write.parquet(folder)
+        return sizing.spread_if_small(spark.read.parquet(folder)).rdd.getNumPartitions()
+
+    monkeypatch.setattr(sizing, "PARSING_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(sizing, "LEAST_SPLIT_BYTES", 2_000)
+    assert tasks_for(10) == spark.sparkContext.defaultParallelism
+    assert tasks_for(200_000) == 1
 
 
 def test_null_keys_match_in_a_full_join(integers):
@@ -42,11 +54,11 @@ def test_null_keys_match_in_a_full_join(integers):
     assert rows_of(joined) == [(None, 1, 3), (1, 2, None), (2, None, 4)]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+@pytest.mark.parametrize("broadcast_bytes", [0, sizing.BROADCAST_BYTES])
 def test_one_merge_equals_batch_after_batch(
     integers, chance, configure, monkeypatch, broadcast_bytes
 ):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", broadcast_bytes)
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     rows = [(chance.choice([7, chance.randrange(60)]), chance.randrange(4)) for _ in range(200)]
     seen, expected = set(range(0, 60, 5)), []
