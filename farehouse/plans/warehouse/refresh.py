@@ -2,7 +2,7 @@
 
 import datetime
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,20 +24,21 @@ from farehouse.storage.tables import Namespace, Table
 
 Slice = tuple[str, datetime.date | None]
 
-_COVERED_LOADS = "covered_loads"
+_COVERED = "covered"
 
 
 class LoadedWarehouse(Warehouse):
     """A warehouse over the stored histories of its own namespace.
 
-    The mart keeps a note of the last load of each history that it covers. The note is written
-    last, so whatever a stopped run left undone is simply done again by the next.
+    The mart keeps a note of what it covers: the zone list and the last load of each history. The
+    note is written last, so whatever a stopped run left undone is done again by the next.
     """
 
     def __init__(self, namespace: Namespace, data_dir: str):
         super().__init__(namespace)
         self.spark = namespace.spark
         self.data_dir = data_dir
+        self.zone_list = read_zone_list(self.spark, data_dir)
         self.histories = side_by_side(
             self.spark, [partial(History.open, namespace, feed, data_dir) for feed in SERVICES]
         )
@@ -48,23 +49,25 @@ class LoadedWarehouse(Warehouse):
         side_by_side(self.spark, [partial(load, feed) for feed in SERVICES])
 
     def is_built(self) -> bool:
-        return self.mart.exists() and self.mart.note(_COVERED_LOADS) is not None
+        return self.mart.exists() and self.mart.note(_COVERED) is not None
 
     def rebuild_from_histories(self) -> None:
         with self.fact.sole_writer():
-            loads = self._last_loads()
-            self.rebuild(*self._history_names(), read_zone_list(self.spark, self.data_dir))
-            self.mart.keep_note(_COVERED_LOADS, loads)
+            sources = self._state_of_sources()
+            self.rebuild(*self._history_names(), self.zone_list)
+            self.mart.keep_note(_COVERED, sources)
 
     def refresh(self) -> DataFrame:
         """Recompute the slices that received trips, and return the mart rows that changed.
 
         A slice is recomputed whole, because a new green trip can displace a stored one. Both then
-        have the same pickup time, so no other slice is affected. A changed zone list affects all
-        slices and needs a rebuild.
+        have the same pickup time, so no other slice is affected. A changed zone list affects all.
         """
         with self.fact.sole_writer():
-            loads = self._last_loads()
+            sources = self._state_of_sources()
+            if self.mart.note(_COVERED).get("zones") != sources["zones"]:
+                self.mart.keep_note(_COVERED, {})
+                self.publish_zones(self.zone_list)
             stale = self._stale_slices()
             in_stale_slice = _in_any(stale, SLICE_MONTH)
             before = materialize(self.mart.read().where(in_stale_slice))
@@ -73,7 +76,7 @@ class LoadedWarehouse(Warehouse):
                 self.fact.replace_partitions(self._fact_of(stale), SLICE, stale)
                 mart = sliced_mart(self.fact.read().where(in_stale_slice))
                 self.mart.replace_partitions(mart, SLICE, stale)
-                self.mart.keep_note(_COVERED_LOADS, loads)
+            self.mart.keep_note(_COVERED, sources)
             return materialize(mart_changes(before, self.mart.read().where(in_stale_slice)))
 
     def _fact_of(self, slices: Sequence[Slice]) -> DataFrame:
@@ -86,14 +89,19 @@ class LoadedWarehouse(Warehouse):
     def _history_names(self) -> list[str]:
         return [history.register() for history in self.histories]
 
-    def _last_loads(self) -> dict[str, int]:
-        return {history.feed.name: history.last_load() for history in self.histories}
+    def _state_of_sources(self) -> dict[str, int | None]:
+        last_loads = {history.name: history.last_load() for history in self.histories}
+        return {"zones": self._zone_checksum, **last_loads}
+
+    @cached_property
+    def _zone_checksum(self) -> int | None:
+        return self.zone_list.selectExpr("bit_xor(xxhash64(to_json(struct(*))))").first()[0]
 
     def _stale_slices(self) -> list[Slice]:
         """The slices with trips in loads that the mart lacks; the calendar bounds their number."""
-        covered = self.mart.note(_COVERED_LOADS)
+        covered = self.mart.note(_COVERED)
         arrivals = (
-            with_service(history.trips_after(covered[history.feed.name]), history.feed)
+            with_service(history.trips_after(covered.get(history.name, -1)), history.feed)
             for history in self.histories
         )
         trips = with_slice_month(reduce(DataFrame.unionByName, arrivals))

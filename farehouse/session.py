@@ -1,5 +1,6 @@
 """The Spark session for command-line runs, and a way to run independent jobs side by side."""
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -17,16 +18,31 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and cleaning twenty columns generates one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def start_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` adds to and overrides them."""
-    builder = SparkSession.builder.appName("farehouse").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("farehouse")
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_settings(cores: int | str = "*", gigabytes: int = 4) -> dict[str, str]:
+    """Settings for a session on one machine, with a JVM that is tuned for throughput."""
+    jvm_options = f"-Xms{gigabytes}g -XX:+UseParallelGC"
+    if sys.platform == "linux":
+        jvm_options += " -XX:+UseTransparentHugePages"
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": f"{gigabytes}g",
+        "spark.driver.extraJavaOptions": jvm_options,
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.ui.showConsoleProgress": "false",
+    }
 
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

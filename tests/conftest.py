@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.session import start_session
+from farehouse.session import local_settings, start_session
 from farehouse.sources.tables import small_table
 from farehouse.storage.tables import Namespace
 from tests.odd_rows import write_odd_data
@@ -16,16 +16,15 @@ from tests.support import write_data
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     session = start_session(
-        "local[*]",
         {
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
+            **local_settings(),
+            # Checksum files would double the time that the many tiny writes take.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             # A zone with daylight saving exposes any step that leaves the wall clock.
             "spark.sql.session.timeZone": "America/New_York",
-        },
+        }
     )
     session.sparkContext.setLogLevel("OFF")
     yield session

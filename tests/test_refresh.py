@@ -8,6 +8,7 @@ from farehouse.plans.warehouse.mart import MART_COLUMNS, build_mart
 from farehouse.plans.warehouse.refresh import feeds_to_revenue_mart, refresh_revenue_mart
 from farehouse.storage.tables import Table
 from tests.support import (
+    ZONES,
     assert_as_defined,
     assert_same_rows,
     at,
@@ -97,6 +98,16 @@ def test_a_stopped_refresh_is_completed_by_the_next(spark, data, make_data, name
     assert_equals_a_rebuild(spark, namespace)
 
 
+def test_a_changed_zone_list_refreshes_every_slice(spark, make_data, namespace):
+    refresh_revenue_mart(spark, make_data(yellow_history=[trip()]), namespace)
+    renamed = [ZONES[0] | {"zone": "New Market"}, *ZONES[1:]]
+    changes = refresh_revenue_mart(spark, make_data(zone_lookup=renamed), namespace)
+    assert rows_of(changes, "revenue_zone", "change_kind") == [
+        ("New Market", "added"),
+        ("Old Market", "removed"),
+    ]
+
+
 def test_files_reach_the_mart_despite_stops(spark, sample_dir, tmp_path, namespace, monkeypatch):
     stored = ("green_history", "yellow_history", "zone_lookup")
     write_data(tmp_path / "inbox", **{name: input_rows(sample_dir, name) for name in stored})
