@@ -76,16 +76,21 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    settings, signature = dict(options.settings), inspect.signature(options.job)
+    if "fail_on_error" in signature.parameters:
+        settings.setdefault("fail_on_error", True)
+    try:
+        signature.bind(None, options.data_dir, **settings)
+    except TypeError as mismatch:
+        parser.error(f"{options.job.__name__}: {mismatch}")
+
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("farehouse").setLevel(logging.INFO)
-
     spark = start_session()
-    settings = dict(options.settings)
     if options.root is not None:
         settings["namespace"] = Namespace(spark, options.namespace, options.root)
-    if "fail_on_error" in inspect.signature(options.job).parameters:
-        settings.setdefault("fail_on_error", True)
     try:
         result = options.job(spark, options.data_dir, **settings)
     except (ChecksFailed, RejectedFile, WriterConflict, FileNotFoundError) as failure:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.joins import join_null_safe, with_repeated_key
-from farehouse.operators.sizing import broadcast_if_small
+from farehouse.operators.ranking import repeat_rows
 from farehouse.storage.scratch import materialize
 
 IDS_PER_TILE = 1_000
@@ -16,37 +16,42 @@ def conflicting_pairs(rows: DataFrame, keys: Sequence[str], row_id: str) -> Data
     """One row per ordered pair of rows with equal keys, null included, and different ids.
 
     The other columns appear twice, ending in ``_a`` and ``_b``. The work is proportional to the
-    input plus the result: keys that occur once are dropped first, and distinct ids are paired
-    before rows are, so any number of copies under one id costs nothing.
+    input plus the result. Keys that occur once are dropped first, and equal rows are counted and
+    only repeated at the very end. Ids are paired before rows are, so the rows of one id are never
+    compared with each other.
     """
-    details = [name for name in rows.columns if name not in keys]
-    suspects = materialize(with_repeated_key(rows.where(F.col(row_id).isNotNull()), keys))
-    id_pairs = materialize(_id_pairs(suspects.select(*keys, row_id).distinct(), keys, row_id))
+    suspects = with_repeated_key(rows.where(F.isnotnull(row_id)), keys)
+    versions = materialize(suspects.groupBy(*rows.columns).count())
+    details = [name for name in versions.columns if name not in keys]
 
-    side_a, side_b = (
-        suspects.withColumnsRenamed({name: f"{name}_{side}" for name in details}) for side in "ab"
-    )
-    half_pairs = join_null_safe(side_a, broadcast_if_small(id_pairs), [*keys, f"{row_id}_a"])
-    return join_null_safe(half_pairs, side_b, [*keys, f"{row_id}_b"])
+    pairs = _id_pairs(versions.select(*keys, row_id).distinct(), keys, row_id)
+    for side in "ab":
+        own = versions.withColumnsRenamed({name: f"{name}_{side}" for name in details})
+        pairs = join_null_safe(pairs, own, [*keys, f"{row_id}_{side}"])
+    counted = pairs.withColumn("copies", F.expr("count_a * count_b")).drop("count_a", "count_b")
+    return repeat_rows(materialize(counted), "copies").drop("copy_number")
 
 
 def _id_pairs(claims: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Pair the ids of each key. The square of a key with many ids is cut into tiles."""
     tiling = claims.groupBy(*keys).count().where("count > 1")
-    tiled = join_null_safe(claims, tiling, keys).selectExpr(
+    bands = f"ceil(count / {IDS_PER_TILE})"
+    placed = join_null_safe(claims, tiling, keys).selectExpr(
         *keys,
         row_id,
-        f"ceil(count / {IDS_PER_TILE}) AS tiles",
-        f"pmod(xxhash64({row_id}), ceil(count / {IDS_PER_TILE})) AS tile",
+        f"pmod(xxhash64({row_id}), {bands}) AS own_band",
+        f"explode(sequence(0, {bands} - 1)) AS other_band",
     )
-    side_a, side_b = (
-        tiled.selectExpr(
-            *keys,
-            f"{row_id} AS {row_id}_{own}",
-            f"tile AS tile_{own}",
-            f"explode(sequence(0, tiles - 1)) AS tile_{other}",
-        )
-        for own, other in ("ab", "ba")
+    # The number of tasks is fixed because Spark would choose it by the join's small input.
+    tasks = claims.sparkSession.sparkContext.defaultParallelism
+
+    def side(name: str, band_a: str, band_b: str) -> DataFrame:
+        tile = f"struct({', '.join(keys)}, array({band_a}, {band_b}) AS bands) AS tile"
+        return placed.selectExpr(tile, f"{row_id} AS {row_id}_{name}").repartition(tasks, "tile")
+
+    return (
+        side("a", "own_band", "other_band")
+        .join(side("b", "other_band", "own_band").hint("merge"), "tile")
+        .where(f"{row_id}_a != {row_id}_b")
+        .select(*(f"tile.{key}" for key in keys), f"{row_id}_a", f"{row_id}_b")
     )
-    pairs = join_null_safe(side_a, side_b, [*keys, "tile_a", "tile_b"])
-    return pairs.where(f"{row_id}_a != {row_id}_b").drop("tile_a", "tile_b")

@@ -78,6 +78,11 @@ def land(raw: DataFrame, feed: Feed, deliveries: Iterable[Delivery]) -> DataFram
     return to_landing(cleaned, feed)
 
 
+def land_accepted(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Land every file of the feed's configured months that is not rejected."""
+    return land(raw, feed, accepted(inspect_deliveries(raw, feed, feed.calendar())))
+
+
 def backfill(
     history: History, raw: DataFrame, months: Iterable[Month], files_per_pass: int = FILES_PER_PASS
 ) -> list[Delivery]:
@@ -133,8 +138,7 @@ def backfill_fhv_history(
 
 def as_if_loaded(raw: DataFrame, feed: Feed) -> DataFrame:
     """What a backfill of the configured months would put into an empty history."""
-    landing = land(raw, feed, accepted(inspect_deliveries(raw, feed, feed.calendar())))
-    inserts = mark_inserts(landing, None, KEY, PERIOD).where("inserted")
+    inserts = mark_inserts(land_accepted(raw, feed), None, KEY, PERIOD).where("inserted")
     return to_history(inserts).selectExpr(*HISTORY)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farehouse.feeds import GREEN, YELLOW
 from farehouse.functions.cells import floored_number
+from farehouse.functions.keys import fingerprint_sql
 from farehouse.functions.measures import row_count
 from farehouse.operators.conflicts import conflicting_pairs
 from farehouse.operators.joins import with_repeated_key
@@ -66,6 +67,22 @@ def history_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def verify_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per batch label, the stored rows whose fingerprint is missing or is not their own.
+
+    A load cannot recognise such a trip, and would store it a second time if it were sent again.
+    """
+    return (
+        read_histories(spark, data_dir)
+        .groupBy("feed", "filename")
+        .agg(
+            row_count().alias("row_count"),
+            F.expr("count_if(unique_row_id IS NULL) AS missing"),
+            F.expr(f"count_if(unique_row_id != {fingerprint_sql()}) AS mismatched"),
+        )
+    )
+
+
 def classify_repeated_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell harmless repeats from corrections, and both from different trips that collide."""
     key = ("feed", "unique_row_id")
@@ -126,6 +143,7 @@ def conflicting_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 JOBS = (
     history_column_profile,
+    verify_fingerprints,
     classify_repeated_fingerprints,
     conflicting_trip_pairs,
     conflicting_trip_groups,

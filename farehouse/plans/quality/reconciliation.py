@@ -100,7 +100,8 @@ def pair_refunds(staged: DataFrame) -> DataFrame:
         )
         for side, condition in (("refund", "is_refund"), ("charge", "NOT is_refund"))
     )
-    charges = charges.withColumn("matched", F.lit(True))
+    # Spark cannot see how many rows the numbering brings back, and must not broadcast them.
+    charges = charges.withColumn("matched", F.lit(True)).hint("merge")
     return join_null_safe(refunds, charges, (*ride, "place"), "left").selectExpr(
         "tripid",
         "refund_row_id",

@@ -3,7 +3,6 @@
 import datetime
 from collections.abc import Sequence
 from functools import cached_property, partial, reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,20 +163,15 @@ def refresh_revenue_mart(
 
 
 def _in_any(slices: Sequence[Slice], time: str) -> Column:
-    """Whether a row's service and ``time`` fall into one of the slices.
+    """Whether a row's service and ``time`` lie in a slice, as ranges that a scan can skip by."""
 
-    The lower bound adds nothing to the meaning, but Parquet can skip older data by it.
-    """
-    conditions = [F.lit(False)]
-    for service in SERVICES.values():
-        months = [month for of_service, month in slices if of_service == service]
-        dated = sorted(month.isoformat() for month in months if month is not None)
-        tests = [f"{time} IS NULL"] if None in months else []
-        if dated:
-            listed = ", ".join(f"DATE '{month}'" for month in dated)
-            tests.append(f"{time} >= '{dated[0]}' AND trunc(DATE({time}), 'month') IN ({listed})")
-        conditions += [F.expr(f"service_type = '{service}' AND {test}") for test in tests]
-    return reduce(or_, conditions)
+    def in_month(month: datetime.date | None) -> str:
+        if month is None:
+            return f"{time} IS NULL"
+        return f"{time} >= DATE '{month}' AND {time} < add_months(DATE '{month}', 1)"
+
+    tests = (f"service_type = '{service}' AND {in_month(month)}" for service, month in slices)
+    return F.expr(" OR ".join(tests) or "false")
 
 
 JOBS = (feeds_to_revenue_mart, refresh_revenue_mart)

@@ -31,6 +31,12 @@ def test_help_lists_every_job():
     assert set(cli.find_jobs()) <= set(cli.build_parser().format_help().split())
 
 
+def test_an_unknown_setting_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["top_zones_per_month", "data", "tops=1"])
+    assert "'tops'" in capsys.readouterr().err
+
+
 def test_a_report_runs_on_the_warehouse_of_an_earlier_command(spark, make_data, tmp_path):
     data = make_data(yellow_feed=[raw_line(YELLOW, Month(2020, 3))])
     root, output = tmp_path / "root", str(tmp_path / "report")
