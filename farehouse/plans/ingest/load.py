@@ -145,10 +145,10 @@ def as_if_loaded(raw: DataFrame, feed: Feed) -> DataFrame:
 def load_month(
     spark: SparkSession,
     data_dir: str,
+    feed: str,
+    year: int,
+    month: int,
     namespace: Namespace | None = None,
-    feed: str = YELLOW.name,
-    year: int = 2020,
-    month: int = 8,
 ) -> DataFrame:
     """Load one monthly file through the landing table, as the recurring job does.
 
@@ -171,6 +171,17 @@ def load_month(
         return history.merge(batch).rows.drop(PERIOD)
 
 
+def load_yellow_month(
+    spark: SparkSession,
+    data_dir: str,
+    namespace: Namespace | None = None,
+    year: int = 2020,
+    month: int = 8,
+) -> DataFrame:
+    """Load one yellow file through the landing table; by default that of August 2020."""
+    return load_month(spark, data_dir, YELLOW.name, year, month, namespace)
+
+
 def load_all_feeds(
     spark: SparkSession,
     data_dir: str,
@@ -235,5 +246,6 @@ JOBS = (
     backfill_yellow_history,
     backfill_fhv_history,
     load_month,
+    load_yellow_month,
     load_all_feeds,
 )

@@ -26,7 +26,8 @@ def read_cleaned_files(spark: SparkSession, data_dir: str) -> CleanedFiles:
     """Read the tables ``cleaned_files`` and ``cleaned_lines``, or else the folder's CSV files.
 
     A file is ``<feed>_<year>_<month>.csv``, or a folder of parts with or without that extension,
-    as extraction writes it. Its lines are numbered as they are read.
+    as extraction writes it. Its lines are numbered as they are read. A record is one line, so a
+    cell with a line break shows as an unclosed quote.
     """
     if find_table(spark, data_dir, "cleaned_lines") is not None:
         return CleanedFiles(

@@ -47,7 +47,9 @@ def read_deliveries(
     return lines
 
 
-def stream_delivered_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+def stream_delivered_files(
+    spark: SparkSession, folder: str, feed: Feed, encoding: str = RAW_ENCODING
+) -> DataFrame:
     """Follow raw files that are moved into a folder or its subfolders, with their ``file_path``.
 
     Each batch takes all files that have arrived, so a folder of parts is never cut in two. A file
@@ -56,7 +58,7 @@ def stream_delivered_files(spark: SparkSession, folder: str, feed: Feed) -> Data
     lines = spark.readStream.option("recursiveFileLookup", True).csv(
         str(folder),
         ddl(dict.fromkeys(feed.raw_columns, TEXT)),
-        encoding=RAW_ENCODING,
+        encoding=encoding,
         multiLine=True,
         enforceSchema=False,
         **DIALECT,

@@ -11,7 +11,11 @@ from farehouse.plans.ingest.extract import clean
 from farehouse.plans.ingest.history import History
 from farehouse.plans.ingest.load import backfill
 from farehouse.schemas import TEXT, TRIP
-from farehouse.sources.deliveries import stream_delivered_files, stream_delivered_lines
+from farehouse.sources.deliveries import (
+    RAW_ENCODING,
+    stream_delivered_files,
+    stream_delivered_lines,
+)
 from farehouse.storage.scratch import materialize
 from farehouse.storage.tables import Namespace
 from farehouse.streaming.sinks import FILES_PER_BATCH, BatchTable, drain
@@ -32,6 +36,7 @@ def stream_load_history(
     inbox: str,
     namespace: Namespace | None = None,
     feed: str = YELLOW.name,
+    encoding: str = RAW_ENCODING,
 ) -> DataFrame:
     """Merge the raw files that have arrived in ``inbox``, and return the rows that they added.
 
@@ -51,7 +56,7 @@ def stream_load_history(
         for (name,) in sorted(lines.select("subfolder").distinct().collect()):
             backfill(history, lines.where(F.col("subfolder") == name), feed.calendar())
 
-    drain(stream_delivered_files(spark, inbox, feed), history, merge)
+    drain(stream_delivered_files(spark, inbox, feed, encoding), history, merge)
     return history.trips_after(last_earlier_load)
 
 

@@ -81,7 +81,7 @@ def test_years_and_months_select_the_files(spark, make_data):
 
 def test_monthly_loads_in_order_equal_a_backfill(spark, sample_dir, namespace):
     for month in range(8, 13):
-        load_month(spark, sample_dir, namespace, "green", 2020, month)
+        load_month(spark, sample_dir, "green", 2020, month, namespace)
     assert_as_defined(History(namespace, GREEN).trips(), "backfill_green_history", sample_dir)
 
 
@@ -90,7 +90,8 @@ def test_landing_holds_the_last_batch_alone(spark, make_data, namespace):
     data = make_data(yellow_feed=batches + lines(YELLOW, MARCH, "c", payment_type="cash"))
 
     def load(month):
-        return rows_of(load_month(spark, data, namespace, month=month), "vendorid", "inserted")
+        landing = load_month(spark, data, "yellow", 2020, month, namespace)
+        return rows_of(landing, "vendorid", "inserted")
 
     assert load(1) == [("a", True)]
     assert load(2) == [("a", False), ("b", True), ("b", True)]
@@ -198,7 +199,7 @@ def test_corrections_reach_stored_rows_and_a_replay_writes_nothing(spark, make_d
 
 def test_one_month_of_the_compacted_history_can_be_read_alone(spark, make_data, namespace):
     stored = [trip(), trip(), trip("2020-02-01 00:00:00"), trip(None)]
-    compact_history(spark, make_data(yellow_history=stored), namespace)
+    compact_history(spark, make_data(yellow_history=stored), "yellow", namespace)
     months = Table(namespace, "yellow_history_compacted").version.children()
     assert [rows_of(spark.read.parquet(month.path), "copies") for month in months] == [
         [(2,)],

@@ -122,7 +122,7 @@ def test_the_mart_follows_a_stored_history(spark, make_data, namespace):
         return rows_of(mart, "total_monthly_trips")
 
     assert trips_in_mart() == [(1,)]
-    load_month(spark, data, namespace, month=1)
+    load_month(spark, data, "yellow", 2020, 1, namespace)
     assert trips_in_mart() == [(2,)]
 
     history.restart_from(history.trips())
