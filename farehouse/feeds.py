@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -64,6 +64,10 @@ class Feed:
         """A regular expression for this feed's raw file names; its groups are year and month."""
         return f"{self.name}_tripdata_([0-9]{{4}})-(0[1-9]|1[0-2])[.]csv[.]gz"
 
+    def raw_names_of(self, trip_columns: Collection[str]) -> list[str]:
+        """The declared columns that become one of these trip columns."""
+        return [raw for raw, name in self.trip_names.items() if name in trip_columns]
+
     def raw_name(self, month: Month) -> str:
         """The name under which a month is delivered."""
         return f"{self.name}_tripdata_{month.year:04d}-{month.month:02d}.csv.gz"

@@ -60,7 +60,7 @@ class Merged(NamedTuple):
 class History(AppendTable):
     """All trips of one feed, with one load per merged file.
 
-    The fingerprints in it are the only state that loading has: a file that is replayed, after a
+    The fingerprints in it are all the state that loading needs: a file that is replayed, after a
     crash or by mistake, finds all of its fingerprints stored and adds nothing. A merge looks only
     at the months that its trips lie in, so its cost does not grow with the age of the history.
     """

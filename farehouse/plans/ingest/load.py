@@ -4,18 +4,19 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farehouse.feeds import ALL_MONTHS, FEEDS, FHV, GREEN, YELLOW, Feed, Month, feed_named
-from farehouse.functions.cells import number_sql
+from farehouse.functions.cells import number_sql, text_sql
 from farehouse.functions.measures import row_count
 from farehouse.operators.merge import mark_inserts
 from farehouse.operators.sizing import spread_if_small
 from farehouse.plans.ingest.extract import clean
 from farehouse.plans.ingest.history import KEY, PERIOD, History, to_history, to_landing
-from farehouse.schemas import HISTORY, LANDING, NUMERIC_CODES
+from farehouse.schemas import HISTORY, IDENTITY, LANDING, NUMERIC_CODES
 from farehouse.session import side_by_side
 from farehouse.sources.deliveries import file_period, is_one_of, read_deliveries
 from farehouse.sources.tables import small_table
@@ -25,6 +26,9 @@ log = logging.getLogger(__name__)
 
 FILES_PER_PASS = 12
 
+# A history's note of the files that it has taken in, with the checksum of each.
+_MERGED_FILES = "merged_files"
+
 
 class RejectedFile(ValueError):
     """A file holds text where the load needs a number."""
@@ -32,12 +36,16 @@ class RejectedFile(ValueError):
 
 @dataclass(frozen=True)
 class Delivery:
-    """A monthly file, and the load that it became if it added any trips."""
+    """A monthly file, and the load that it became if it added any trips.
+
+    The checksum covers the cells that the file's fingerprints are made of, in any order of lines.
+    """
 
     name: str
     month: Month
     rows: int
     bad_rows: int
+    checksum: str
     load_id: int | None = None
 
     @property
@@ -50,17 +58,19 @@ class Delivery:
 
 
 def inspect_deliveries(raw: DataFrame, feed: Feed, months: Iterable[Month]) -> list[Delivery]:
-    """The delivered ones of these months, oldest first. Only the code columns are read."""
+    """The delivered ones of these months, oldest first, from a scan that cleans only the codes."""
     month_of = {feed.raw_name(month): month for month in months}
-    cleaned = clean(raw.where(is_one_of(month_of)), feed)
     is_bad = " OR ".join(
-        f"({code} IS NOT NULL AND {number_sql(code)} IS NULL)"
-        for code in NUMERIC_CODES
-        if code in cleaned.columns
+        f"({text_sql(code)} IS NOT NULL AND {number_sql(code)} IS NULL)"
+        for code in feed.raw_names_of(NUMERIC_CODES)
+    )
+    identity = ", ".join(f"ifnull({name}, '')" for name in feed.raw_names_of(IDENTITY))
+    files = raw.where(is_one_of(month_of)).groupBy("source_file").agg(
+        row_count(),
+        F.expr(f"count_if({is_bad})"),
+        F.expr(f"STRING(sum(CAST(xxhash64({identity}) AS DECIMAL(28, 0))))"),
     )
-    counts = cleaned.groupBy("source_file").agg(row_count(), F.expr(f"count_if({is_bad})"))
-    files = sorted(counts.collect())
-    return [Delivery(name, month_of[name], rows, bad_rows) for name, rows, bad_rows in files]
+    return [Delivery(name, month_of[name], *figures) for name, *figures in sorted(files.collect())]
 
 
 def accepted(deliveries: Sequence[Delivery]) -> list[Delivery]:
@@ -89,14 +99,17 @@ def backfill(
     """Merge the chosen months with the same result as loading them one by one, oldest first.
 
     ``files_per_pass`` files share one scan of the stored fingerprints and one write. A run that is
-    stopped loses at most that pass, and is continued by starting it again.
+    stopped loses at most that pass, and is continued by starting it again. Files that were merged
+    before and have not changed are passed over, which saves time and nothing else.
     """
-    deliveries = inspect_deliveries(raw, history.feed, months)
-    waiting, loads = accepted(deliveries), {}
+    deliveries, loads = inspect_deliveries(raw, history.feed, months), {}
     with history.sole_writer():
-        for start in range(0, len(waiting), files_per_pass):
-            landing = land(raw, history.feed, waiting[start : start + files_per_pass])
-            loads |= history.merge(landing).loads
+        merged = history.note(_MERGED_FILES) or {}
+        waiting = [file for file in accepted(deliveries) if merged.get(file.name) != file.checksum]
+        for files in batched(waiting, files_per_pass):
+            loads |= history.merge(land(raw, history.feed, files)).loads
+            merged |= {file.name: file.checksum for file in files}
+            history.keep_note(_MERGED_FILES, merged)
     return [replace(file, load_id=loads.get(file.month.period)) for file in deliveries]
 
 
@@ -116,24 +129,36 @@ def backfill_feed(
 
 
 def backfill_green_history(
-    spark: SparkSession, data_dir: str, namespace: Namespace | None = None, **calendar
+    spark: SparkSession,
+    data_dir: str,
+    namespace: Namespace | None = None,
+    years: Iterable[int] = GREEN.years,
+    months: Iterable[int] = ALL_MONTHS,
 ) -> DataFrame:
-    """Merge all pending green months, or the given ``years`` and ``months``; return the history."""
-    return backfill_feed(spark, data_dir, GREEN, namespace, **calendar).trips()
+    """Merge the pending green months, insert-only, and return the whole green history."""
+    return backfill_feed(spark, data_dir, GREEN, namespace, years, months).trips()
 
 
 def backfill_yellow_history(
-    spark: SparkSession, data_dir: str, namespace: Namespace | None = None, **calendar
+    spark: SparkSession,
+    data_dir: str,
+    namespace: Namespace | None = None,
+    years: Iterable[int] = YELLOW.years,
+    months: Iterable[int] = ALL_MONTHS,
 ) -> DataFrame:
-    """Merge all pending yellow months, or given ``years`` and ``months``; return the history."""
-    return backfill_feed(spark, data_dir, YELLOW, namespace, **calendar).trips()
+    """Merge the pending yellow months, insert-only, and return the whole yellow history."""
+    return backfill_feed(spark, data_dir, YELLOW, namespace, years, months).trips()
 
 
 def backfill_fhv_history(
-    spark: SparkSession, data_dir: str, namespace: Namespace | None = None, **calendar
+    spark: SparkSession,
+    data_dir: str,
+    namespace: Namespace | None = None,
+    years: Iterable[int] = FHV.years,
+    months: Iterable[int] = ALL_MONTHS,
 ) -> DataFrame:
-    """Merge the for-hire year, or the given ``years`` and ``months``; return the history."""
-    return backfill_feed(spark, data_dir, FHV, namespace, **calendar).trips()
+    """Merge the pending for-hire months, insert-only, and return the whole for-hire history."""
+    return backfill_feed(spark, data_dir, FHV, namespace, years, months).trips()
 
 
 def as_if_loaded(raw: DataFrame, feed: Feed) -> DataFrame:

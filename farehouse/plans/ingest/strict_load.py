@@ -78,12 +78,12 @@ def quarantine_cleaned_lines(
 
     The table ``quarantined_lines`` is rebuilt, so a line is there once, and only until it is fixed.
     """
-    refused = parse_lines(read_cleaned_files(spark, data_dir)).select(
-        *CLEANED_LINES, F.explode(F.array("reason")).alias("reason"), "bad_column"
-    )
-    # Catalyst would push the filter below the parsing and repeat that for every column it tests.
-    # It cannot push it through the explode.
-    return publish(refused.where("reason IS NOT NULL"), "quarantined_lines", namespace)
+    # The explode drops the lines without a reason. A filter would be pushed below the parsing,
+    # and would then split each line again for every column that it tests.
+    reason = F.explode(F.array_compact(F.array("reason"))).alias("reason")
+    lines = parse_lines(read_cleaned_files(spark, data_dir))
+    refused = lines.select(*CLEANED_LINES, reason, "bad_column")
+    return publish(refused, "quarantined_lines", namespace)
 
 
 def load_cleaned_files(

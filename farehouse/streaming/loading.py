@@ -1,5 +1,8 @@
 """Streams that pass trips on, each of them once."""
 
+from collections.abc import Iterator
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,12 +52,8 @@ def stream_load_history(
     last_earlier_load = history.last_load()
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        # Two subfolders may bring the same month. Merged as one, its trips would all be repeats
-        # within a file, and those are kept.
-        subfolder = F.expr("substring_index(file_path, source_file, 1)")
-        lines = materialize(batch.withColumn("subfolder", subfolder).drop("file_path"))
-        for (name,) in sorted(lines.select("subfolder").distinct().collect()):
-            backfill(history, lines.where(F.col("subfolder") == name), feed.calendar())
+        for lines in _one_file_per_month(batch):
+            backfill(history, lines, feed.calendar())
 
     drain(stream_delivered_files(spark, inbox, feed, encoding), history, merge)
     return history.trips_after(last_earlier_load)
@@ -86,4 +85,16 @@ def stream_dedup_green_trips(
     return table.rows()
 
 
+def _one_file_per_month(batch: DataFrame) -> Iterator[DataFrame]:
+    """Part a batch in which several subfolders bring the same month; usually there is one part.
+
+    Taken as one file, a month that was sent twice would consist of repeats, and those are kept.
+    """
+    file = F.expr("concat(substring_index(file_path, source_file, 1), source_file)")
+    lines = materialize(batch.withColumn("file", file).drop("file_path"))
+    months = lines.groupBy("source_file").agg(F.sort_array(F.collect_set("file"))).collect()
+    for part in zip_longest(*(files for _, files in months)):
+        yield lines.where(F.col("file").isin([path for path in part if path is not None]))
+
+
 JOBS = (stream_load_history, stream_dedup_green_trips)

@@ -40,6 +40,18 @@ def test_repeats_enter_only_with_their_first_file(spark, make_data, namespace):
     assert spark.sql("SELECT * FROM dev.green_history").count() == 4
 
 
+def test_a_file_is_merged_again_only_if_it_has_changed(spark, make_data, namespace, monkeypatch):
+    def vendors_after(delivered):
+        data = make_data(green_feed=lines(GREEN, JANUARY, delivered))
+        history = backfill_green_history(spark, data, namespace)
+        return "".join(vendor for (vendor,) in rows_of(history, "vendorid"))
+
+    assert vendors_after("aab") == "aab"
+    assert vendors_after("ccb") == "aabcc"
+    monkeypatch.delattr(History, "merge")
+    assert vendors_after("bcc") == "aabcc"
+
+
 def test_a_merge_looks_only_at_its_own_months_and_at_edited_rows(spark, make_data, namespace):
     january, march = (
         one | {"unique_row_id": fingerprint(one)}
