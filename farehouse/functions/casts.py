@@ -18,7 +18,7 @@ PAYMENT_LABELS = {
     6: "Voided trip",
 }
 UNLISTED_PAYMENT = "Empty"
-CARD, CASH = 1, 2
+NO_PAYMENT_TYPE, CARD, CASH = 0, 1, 2
 
 
 def whole_number_sql(column: str, *, from_text: bool = True) -> str:

@@ -31,6 +31,7 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
 
+    # These windows span the finished report, which has about two rows per zone.
     def revenue_at(depth: int) -> Column:
         own_ancestor = Window.partitionBy(*_DRILL_DOWN[:depth])
         return F.max(F.expr(f"IF(depth = {depth}, revenue, NULL)")).over(own_ancestor)

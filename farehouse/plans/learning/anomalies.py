@@ -10,7 +10,7 @@ from farehouse.plans.quality.plausibility import FLAGS, flag_trips
 from farehouse.plans.warehouse.fact import ROUTE, read_fact
 from farehouse.storage.scratch import materialize
 
-# Who a trip is compared with, from the narrowest group to the widest.
+# Who a trip is compared with, from the narrowest group on. If all are too small, the whole city.
 PEER_GROUPS = {
     "route_hour": (*ROUTE, "pickup_hour"),
     "route": ROUTE,
@@ -87,13 +87,16 @@ def _baselines(trips: DataFrame, least_peers: int) -> DataFrame:
     cells = trips.groupBy(*PEER_GROUPS["route_hour"], *PEER_GROUPS["boroughs"]).agg(
         *(F.expr(f"sum({sql}) AS {name}") for name, sql in sums.items())
     )
+    cells = materialize(cells)
+    city = cells.selectExpr(*(f"sum({name}) AS {name}" for name in sums)).first()
+    totals = (F.lit(value).alias(name) for name, value in city.asDict().items())
+    cells = cells.withColumn("city", F.struct(F.lit("city").alias("compared_with"), *totals))
     for group, keys in PEER_GROUPS.items():
         totals = (F.sum(name).over(Window.partitionBy(*keys)).alias(name) for name in sums)
         cells = cells.withColumn(group, F.struct(F.lit(group).alias("compared_with"), *totals))
 
-    *narrower, widest = PEER_GROUPS
-    choices = " ".join(f"WHEN {name}.group_size > {least_peers:d} THEN {name}" for name in narrower)
-    chosen = cells.withColumn("chosen", F.expr(f"CASE {choices} ELSE {widest} END"))
+    choices = (f"WHEN {name}.group_size > {least_peers:d} THEN {name}" for name in PEER_GROUPS)
+    chosen = cells.withColumn("chosen", F.expr(f"CASE {' '.join(choices)} ELSE city END"))
     return chosen.select(*PEER_GROUPS["route_hour"], "chosen.*")
 
 

@@ -4,14 +4,15 @@ Features are coarse on purpose. Trips that agree in all of them become one weigh
 the trips are scanned once and the solver's passes cost the same however many there are.
 """
 
-from collections.abc import Callable, Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,58 +53,72 @@ class Features:
         return assembler.transform(hasher.transform(rows))
 
 
-class StoredModel:
+class StoredModel(ABC):
     """A model that lives in ``<namespace>/models/<name>``, with a new version for each training."""
 
     def __init__(self, namespace: Namespace, name: str, features: Features):
-        self.folder: Location = namespace.folder / "models" / name
+        self.folder = namespace.folder / "models" / name
         self.features = features
 
-    def estimate_probability(
-        self, event: Column, training: DataFrame, rows: DataFrame
-    ) -> DataFrame:
-        """Learn how likely ``event`` is, and add that to ``rows`` as ``estimate``."""
-        examples = training.groupBy(*self.features.columns, event.cast("double").alias("label"))
-        return self._fit_and_score(
-            LogisticRegression(family="binomial", tol=1e-5),
-            examples.agg(row_count().alias("weight")),
-            rows,
-            lambda scored: vector_to_array(scored["probability"])[1],
+    def train(self, trips: DataFrame, label: Column) -> None:
+        """Fit and store a new version, unless there is no trip to learn from."""
+        examples = materialize(self._examples(trips, label))
+        (weight,) = examples.agg(F.sum("weight")).first()
+        if weight is None:
+            return
+        estimator = self._estimator(
+            weightCol="weight", regParam=_PRIOR_TRIPS / weight, standardization=False
         )
-
-    def estimate_mean(self, value: Column, training: DataFrame, rows: DataFrame) -> DataFrame:
-        """Learn the mean of ``value``, and add that to ``rows`` as ``estimate``."""
-        examples = training.groupBy(*self.features.columns)
-        return self._fit_and_score(
-            LinearRegression(solver="normal"),
-            examples.agg(F.avg(value).alias("label"), row_count().alias("weight")),
-            rows,
-            lambda scored: scored["prediction"],
-        )
-
-    def load(self, kind: type[Model]) -> Model:
-        """The newest stored version."""
-        return kind.load(current_version(self.folder).path)
-
-    def _fit_and_score(
-        self,
-        estimator: Estimator,
-        examples: DataFrame,
-        rows: DataFrame,
-        estimate: Callable[[DataFrame], Column],
-    ) -> DataFrame:
-        """Without any example nothing is stored, and the estimates are null."""
-        examples = materialize(examples)
-        (trips,) = examples.agg(F.sum("weight")).first()
-        if trips is None:
-            return rows.withColumn("estimate", F.lit(None).cast("double"))
-
-        estimator.setWeightCol("weight").setRegParam(_PRIOR_TRIPS / trips).setStandardization(False)
-        fitted = estimator.fit(self.features.vectorize(examples))
         pending = pending_folder(self.folder)
-        fitted.save(pending.path)
+        estimator.fit(self.features.vectorize(examples)).save(pending.path)
         pending.move_to(next_version(self.folder))
 
-        inputs = self.features.vectorize(rows.select("*", *self.features.columns))
-        scored = self.load(type(fitted)).transform(inputs)
-        return scored.withColumn("estimate", estimate(scored)).selectExpr(*rows.columns, "estimate")
+    def score(self, trips: DataFrame) -> DataFrame:
+        """Add the newest stored version's ``estimate`` of the label; null if none is stored."""
+        version = current_version(self.folder)
+        if version is None:
+            return trips.withColumn("estimate", F.lit(None).cast("double"))
+        inputs = self.features.vectorize(trips.select("*", *self.features.columns))
+        return self._estimates(version, inputs).selectExpr(*trips.columns, "estimate")
+
+    @abstractmethod
+    def _examples(self, trips: DataFrame, label: Column) -> DataFrame:
+        """The features of groups of trips, with their ``label`` and their number as ``weight``."""
+
+    @abstractmethod
+    def _estimator(self, **settings: object) -> Estimator:
+        """What fits this kind of model."""
+
+    @abstractmethod
+    def _estimates(self, version: Location, inputs: DataFrame) -> DataFrame:
+        """Load a version and add its ``estimate``."""
+
+
+class ProbabilityModel(StoredModel):
+    """Estimates how likely a true-or-false label is to be true."""
+
+    def _examples(self, trips: DataFrame, label: Column) -> DataFrame:
+        groups = trips.groupBy(*self.features.columns, label.cast("double").alias("label"))
+        return groups.agg(row_count().alias("weight"))
+
+    def _estimator(self, **settings: object) -> Estimator:
+        return LogisticRegression(family="binomial", tol=1e-5, **settings)
+
+    def _estimates(self, version: Location, inputs: DataFrame) -> DataFrame:
+        scored = LogisticRegressionModel.load(version.path).transform(inputs)
+        return scored.withColumn("estimate", vector_to_array(F.col("probability"))[1])
+
+
+class MeanModel(StoredModel):
+    """Estimates the mean of a numeric label."""
+
+    def _examples(self, trips: DataFrame, label: Column) -> DataFrame:
+        groups = trips.groupBy(*self.features.columns)
+        return groups.agg(F.avg(label).alias("label"), row_count().alias("weight"))
+
+    def _estimator(self, **settings: object) -> Estimator:
+        return LinearRegression(solver="normal", **settings)
+
+    def _estimates(self, version: Location, inputs: DataFrame) -> DataFrame:
+        scored = LinearRegressionModel.load(version.path).transform(inputs)
+        return scored.withColumnRenamed("prediction", "estimate")

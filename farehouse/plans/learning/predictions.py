@@ -5,10 +5,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.functions.casts import CARD, CASH
+from farehouse.functions.casts import CARD, CASH, NO_PAYMENT_TYPE
 from farehouse.functions.clock import picked_up_before, trip_seconds
 from farehouse.plans.analytics.riders import with_known_tip
-from farehouse.plans.learning.linear_models import Features, StoredModel
+from farehouse.plans.learning.linear_models import Features, MeanModel, ProbabilityModel
 from farehouse.plans.quality.plausibility import plausible
 from farehouse.plans.warehouse.fact import read_fact
 from farehouse.storage.tables import Namespace
@@ -68,9 +68,10 @@ def predict_trip_duration(
     """
     trips = plausible(read_fact(spark, data_dir)).withColumn("actual_seconds", trip_seconds())
     is_past = picked_up_before(train_before)
-    model = StoredModel(namespace or Namespace.scratch(spark), "trip_duration", DURATION_FEATURES)
-    earlier, later = trips.where(is_past), trips.where(~is_past)
-    scored = model.estimate_mean(F.log("actual_seconds"), earlier, later)
+    namespace = namespace or Namespace.scratch(spark)
+    model = MeanModel(namespace, "trip_duration", DURATION_FEATURES)
+    model.train(trips.where(is_past), F.log("actual_seconds"))
+    scored = model.score(trips.where(~is_past))
     return scored.selectExpr(*_IDS, "actual_seconds", "exp(estimate) AS predicted_seconds")
 
 
@@ -84,9 +85,10 @@ def predict_generous_tip(
     trips = with_known_tip(read_fact(spark, data_dir))
     trips = trips.withColumn("generous", F.expr("5 * tip_amount >= fare_amount"))
     is_past = picked_up_before(train_before)
-    model = StoredModel(namespace or Namespace.scratch(spark), "generous_tip", TIP_FEATURES)
-    earlier, later = trips.where(is_past), trips.where(~is_past)
-    scored = model.estimate_probability(F.col("generous"), earlier, later)
+    namespace = namespace or Namespace.scratch(spark)
+    model = ProbabilityModel(namespace, "generous_tip", TIP_FEATURES)
+    model.train(trips.where(is_past), F.col("generous"))
+    scored = model.score(trips.where(~is_past))
     return scored.selectExpr(*_IDS, "generous", "estimate AS probability")
 
 
@@ -100,12 +102,10 @@ def impute_payment_type(
     fact = read_fact(spark, data_dir)
     payment, is_past = F.col("payment_type"), picked_up_before(train_before)
     is_known = payment.isin(CARD, CASH)
-    model = StoredModel(namespace or Namespace.scratch(spark), "payment_type", PAYMENT_FEATURES)
-    scored = model.estimate_probability(
-        payment == CARD,
-        fact.where(is_known & is_past),
-        fact.where((payment == 0) | (is_known & ~is_past)),
-    )
+    namespace = namespace or Namespace.scratch(spark)
+    model = ProbabilityModel(namespace, "payment_type", PAYMENT_FEATURES)
+    model.train(fact.where(is_known & is_past), payment == CARD)
+    scored = model.score(fact.where((payment == NO_PAYMENT_TYPE) | (is_known & ~is_past)))
     return scored.selectExpr(
         *_IDS,
         "payment_type",

@@ -13,6 +13,7 @@ Nothing that an earlier run stored is ever deleted here.
 
 from __future__ import annotations
 
+import atexit
 import json
 import re
 import uuid
@@ -58,7 +59,10 @@ class Namespace:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Namespace:
         """A new, empty namespace that lasts as long as the Spark application."""
-        return cls(spark, f"scratch_{uuid.uuid4().hex[:12]}", scratch_folder(spark))
+        namespace = cls(spark, f"scratch_{uuid.uuid4().hex[:12]}", scratch_folder(spark))
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_drop_scratch_database, spark, namespace.name)
+        return namespace
 
     def qualified(self, name: str) -> str:
         """The name by which SQL refers to a table or view of this namespace."""
@@ -276,5 +280,11 @@ def publish_split(
     return published
 
 
+def _drop_scratch_database(spark: SparkSession, name: str) -> None:
+    """Take a database that this run made out of a lasting catalog, if the session still runs."""
+    if spark.sparkContext._jsc is not None:
+        spark.sql(f"DROP DATABASE IF EXISTS `{name}` CASCADE")
+
+
 def _partition_number(folder: Location) -> int:
     return int(folder.name.partition("=")[2])

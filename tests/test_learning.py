@@ -39,7 +39,9 @@ def test_a_tariff_that_is_not_unique_is_null(spark, make_data):
     assert rows_of(tariffs) == [("Green", 1, *[None] * 4), ("Yellow", 8, *[None] * 4)]
 
 
-def test_durations_are_predicted_far_better_than_by_the_median(spark, odd_dir, trips, namespace):
+def test_durations_are_predicted_far_better_than_by_the_median(
+    spark, odd_dir, trips, make_data, namespace
+):
     result = predictions.predict_trip_duration(spark, odd_dir, namespace).toPandas()
     usable = trips[trips.is_plausible]
     is_past = usable.pickup_datetime < JULY
@@ -47,7 +49,11 @@ def test_durations_are_predicted_far_better_than_by_the_median(spark, odd_dir, t
     error = (result.predicted_seconds - result.actual_seconds).abs().mean()
     assert error < 0.5 * (result.actual_seconds - usable.seconds[is_past].median()).abs().mean()
     assert (result.predicted_seconds > 0).all()
-    assert (namespace.folder / "models/trip_duration/v000001/metadata").exists()
+
+    # With nothing to train on, a later run scores with the model that this one has stored.
+    later = make_data(yellow_history=[trip("2020-08-05 08:00:00")])
+    (scored,) = predictions.predict_trip_duration(spark, later, namespace).collect()
+    assert 300 < scored.predicted_seconds < 1200
 
 
 def test_generous_tips_are_ranked_and_calibrated(spark, odd_dir, trips):
