@@ -1,13 +1,15 @@
-"""Joins in which null equals null, and filters by a set of keys."""
+"""Joins in which null equals null, and lookups that keep a hot key out of any one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.sizing import broadcast_if_small
+from farehouse.operators.sizing import broadcast_if_small, fits_broadcast
 from farehouse.storage.scratch import materialize
 
+HOT_KEY_ROWS = 1_000_000
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -32,4 +34,30 @@ def with_keys_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs more than once. Only the key columns are shuffled to find them."""
-    return with_keys_of(rows, rows.groupBy(*keys).count().where("count > 1").drop("count"))
+    repeated = materialize(rows.groupBy(*keys).count().where("count > 1"))
+    return add_match(rows, repeated, keys).where("match IS NOT NULL").drop("match")
+
+
+def add_match(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the struct ``match``: the other columns of the key's row in ``lookup``, or else null.
+
+    ``lookup`` is a stored table with one row per key, whose ``count`` says how many rows may have
+    that key. If it is too large to broadcast, only its hot keys are, and their rows are scattered
+    in the shuffle. Adaptive execution would overlook them: it goes by bytes, and copies of one row
+    compress to almost nothing.
+    """
+    values = [name for name in lookup.columns if name not in keys]
+
+    def packed(table: DataFrame, name: str) -> DataFrame:
+        return broadcast_if_small(table.select(*keys, F.struct(*values).alias(name)))
+
+    if fits_broadcast(lookup):
+        return join_null_safe(rows, packed(lookup, "match"), keys, "left")
+
+    hot_keys = materialize(lookup.where(f"count > {HOT_KEY_ROWS}"))
+    salted = join_null_safe(rows, packed(hot_keys, "_hot"), keys, "left").withColumn(
+        "_salt", F.expr("IF(_hot IS NULL, -1, spark_partition_id())")
+    )
+    other_keys = packed(lookup, "_other").withColumn("_salt", F.lit(-1))
+    joined = join_null_safe(salted, other_keys, [*keys, "_salt"], "left")
+    return joined.selectExpr(*rows.columns, "coalesce(_hot, _other) AS match")

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.sizing import broadcast_if_small
+from farehouse.functions.measures import row_count
+from farehouse.operators.joins import add_match
 from farehouse.storage.scratch import materialize
 
 # Stored rows count as a batch that came before all real ones, whose numbers are never negative.
@@ -26,18 +27,19 @@ def mark_inserts(batches: DataFrame, stored: DataFrame | None, key: str, batch:
     contested = (
         claims.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.min(batch).alias("_first"), F.max(batch).alias("_last"))
-        .where("_first < _last")
-        .drop("_last")
+        .agg(F.min(batch).alias("first"), F.max(batch).alias("last"), row_count().alias("count"))
+        .where("first < last")
+        .drop("last")
+    )
+    return add_match(batches, materialize(contested), [key]).selectExpr(
+        *batches.columns, f"ifnull(match.first = {batch}, true) AS inserted"
     )
-    marked = batches.join(broadcast_if_small(materialize(contested)), key, "left")
-    return marked.selectExpr(*batches.columns, f"_first IS NULL OR _first = {batch} AS inserted")
 
 
 def find_corrections(
     batches: DataFrame, stored: DataFrame, key: str, batch: str, values: Sequence[str]
 ) -> DataFrame:
-    """The winning ``values`` of each delivered key whose rows do not all agree in them.
+    """The winning ``values``, and ``count`` of rows, of each delivered key whose rows disagree.
 
     The latest batch wins, and within it the greatest values in the order given, nulls least.
     """
@@ -48,10 +50,11 @@ def find_corrections(
     winners = versions.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.max(F.struct(batch, *values)).alias("winner"),
         (F.min(content) != F.max(content)).alias("disputed"),
+        row_count().alias("count"),
     )
     return materialize(
         winners.where(f"disputed AND winner.{batch} != {_STORED}").select(
-            key, *(f"winner.{name}" for name in values)
+            key, "count", *(f"winner.{name}" for name in values)
         )
     )
 
@@ -61,11 +64,11 @@ def apply_corrections(rows: DataFrame, corrections: DataFrame, key: str) -> Data
 
     ``corrected`` is added and says whether that changed the row.
     """
-    values = [name for name in corrections.columns if name != key]
-    lookup = corrections.select(key, F.struct(*values).alias("_new"))
+    values = corrections.drop(key, "count").columns
     columns = (
-        f"IF(_new IS NULL, {name}, _new.{name}) AS {name}" if name in values else name
+        f"IF(match IS NULL, {name}, match.{name}) AS {name}" if name in values else name
         for name in rows.columns
     )
-    corrected = f"_new IS NOT NULL AND _new != struct({', '.join(values)}) AS corrected"
-    return rows.join(broadcast_if_small(lookup), key, "left").selectExpr(*columns, corrected)
+    is_same = " AND ".join(f"{name} <=> match.{name}" for name in values)
+    corrected = f"match IS NOT NULL AND NOT ({is_same}) AS corrected"
+    return add_match(rows, corrections, [key]).selectExpr(*columns, corrected)

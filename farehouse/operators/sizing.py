@@ -1,4 +1,4 @@
-"""Choices that depend on how large a DataFrame's files are."""
+"""Choices that change a plan's speed and never its result."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,13 @@ BROADCAST_BYTES = 16 << 20
 LEAST_SPLIT_BYTES = 4 << 20
 PARSING_BYTES_PER_TASK = 256 << 10
 
+_MORE_THAN_ANY_SCAN_HAS = 2**31 - 1
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether the files of a table that has no more rows than they do are small enough."""
+    return _bytes_up_to(lookup, BROADCAST_BYTES) is not None
+
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a lookup table for broadcast if the files it is read from are small.
@@ -18,7 +25,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     ``lookup`` must have no more rows than those files. A larger one is joined by shuffle, where
     adaptive execution splits the partitions of hot keys.
     """
-    return lookup if _bytes_up_to(lookup, BROADCAST_BYTES) is None else F.broadcast(lookup)
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
@@ -32,6 +39,16 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 else rows
 
 
+def compile_apart(rows: DataFrame) -> DataFrame:
+    """End Spark's generated method here, so that the next steps get one of their own.
+
+    The JVM does not compile a method of over 8,000 bytes, and cleaning a feed nearly fills one. A
+    coalesce that merges nothing is the one boundary that costs no shuffle and still lets filters
+    and column pruning through.
+    """
+    return rows.coalesce(_MORE_THAN_ANY_SCAN_HAS)
+
+
 def _bytes_up_to(rows: DataFrame, limit: int) -> int | None:
     """The size of the files behind ``rows``; None if there are none or they exceed ``limit``."""
     size = 0

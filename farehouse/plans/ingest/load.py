@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import batched
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,12 +13,12 @@ from farehouse.feeds import ALL_MONTHS, FEEDS, FHV, GREEN, YELLOW, Feed, Month,
 from farehouse.functions.cells import number_sql, text_sql
 from farehouse.functions.measures import row_count
 from farehouse.operators.merge import mark_inserts
-from farehouse.operators.sizing import spread_if_small
+from farehouse.operators.sizing import compile_apart, spread_if_small
 from farehouse.plans.ingest.extract import clean
 from farehouse.plans.ingest.history import KEY, PERIOD, History, to_history, to_landing
 from farehouse.schemas import HISTORY, IDENTITY, LANDING, NUMERIC_CODES
 from farehouse.session import side_by_side
-from farehouse.sources.deliveries import file_period, is_one_of, read_deliveries
+from farehouse.sources.deliveries import is_one_of, read_deliveries
 from farehouse.sources.tables import small_table
 from farehouse.storage.tables import LOAD_ID, Namespace, Table
 
@@ -83,9 +83,11 @@ def accepted(deliveries: Sequence[Delivery]) -> list[Delivery]:
 
 def land(raw: DataFrame, feed: Feed, deliveries: Iterable[Delivery]) -> DataFrame:
     """The lines of these deliveries, cleaned and ready to be merged."""
-    lines = spread_if_small(raw.where(is_one_of(delivery.name for delivery in deliveries)))
-    cleaned = clean(lines, feed).withColumn(PERIOD, file_period(feed)).drop("source_file")
-    return to_landing(cleaned, feed)
+    periods = {delivery.name: delivery.month.period for delivery in deliveries}
+    period_of = F.create_map(*map(F.lit, chain(*periods.items()))).cast("map<string, int>")
+    cleaned = clean(spread_if_small(raw.where(is_one_of(periods))), feed)
+    dated = cleaned.withColumn(PERIOD, period_of[F.col("source_file")]).drop("source_file")
+    return to_landing(compile_apart(dated), feed)
 
 
 def land_accepted(raw: DataFrame, feed: Feed) -> DataFrame:

@@ -54,11 +54,32 @@ def test_null_keys_match_in_a_full_join(integers):
     assert rows_of(joined) == [(None, 1, 3), (1, 2, None), (2, None, 4)]
 
 
+def test_a_hot_key_is_scattered_when_the_lookup_is_large(spark, configure, monkeypatch):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 3_000)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    rows = spark.range(0, 8_000, 1, 16).selectExpr("IF(id % 2 = 0, NULL, id DIV 3) AS key")
+    lookup = materialize(rows.groupBy("key").count().where("count > 1"))
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )
+    matched = joins.add_match(rows, lookup, ["key"])
+    found = rows_of(matched.select("key", "match.count", F.spark_partition_id()))
+
+    sizes = Counter(key for (key,) in rows_of(rows))
+    assert Counter(key for key, _, _ in found) == sizes
+    assert all(count == (sizes[key] if sizes[key] > 1 else None) for key, count, _ in found)
+    assert len({task for key, _, task in found if key is None}) > 4
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, sizing.BROADCAST_BYTES])
 def test_one_merge_equals_batch_after_batch(
     integers, chance, configure, monkeypatch, broadcast_bytes
 ):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     rows = [(chance.choice([7, chance.randrange(60)]), chance.randrange(4)) for _ in range(200)]
     seen, expected = set(range(0, 60, 5)), []

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from farehouse.feeds import GREEN, YELLOW
+from farehouse.operators.sizing import compile_apart
 from farehouse.plans.analytics.dashboard import monthly_trend
 from farehouse.plans.ingest.extract import read_cleaned
 from farehouse.plans.ingest.load import as_if_loaded
@@ -52,6 +53,13 @@ def test_green_duplicates_are_dropped_before_the_shuffle_too(spark, sample_dir,
     assert re.search("WindowGroupLimit .* Partial", plan_of(read_staged(spark, sample_dir, GREEN)))
 
 
-def test_staging_stays_small_enough_to_be_compiled(spark, sample_dir, plan_of):
-    code = plan_of(read_staged(spark, sample_dir, YELLOW), "codegen")
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+def test_the_widest_steps_stay_small_enough_to_be_compiled(spark, sample_dir, plan_of, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    loading = as_if_loaded(read_deliveries(spark, sample_dir, GREEN), GREEN)
+    for frame in (loading, read_staged(spark, sample_dir, YELLOW)):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(frame, "codegen"))
+        assert max(map(int, sizes)) < 8000
+
+
+def test_compiling_apart_merges_no_partitions(spark):
+    assert compile_apart(spark.range(0, 100, 1, 37)).rdd.getNumPartitions() == 37
