@@ -52,8 +52,8 @@ def compile_apart(rows: DataFrame) -> DataFrame:
 def _bytes_up_to(rows: DataFrame, limit: int) -> int | None:
     """The size of the files behind ``rows``; None if there are none or they exceed ``limit``."""
     size = 0
-    for file in rows.inputFiles():
-        size += Location.of_uri(rows.sparkSession, file).size()
+    for file in Location.files_of(rows):
+        size += file.size()
         if size > limit:
             return None
     return size or None

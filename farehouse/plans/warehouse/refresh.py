@@ -29,8 +29,8 @@ _COVERED = "covered"
 class LoadedWarehouse(Warehouse):
     """A warehouse over the stored histories of its own namespace.
 
-    The mart keeps a note of what it covers: the zone list and the last load of each history. The
-    note is written last, so whatever a stopped run left undone is done again by the next.
+    Fact and mart keep a note of what they cover: the zone list and the last load of each history.
+    It is written last, so whatever a stopped run left undone is done again by the next.
     """
 
     def __init__(self, namespace: Namespace, data_dir: str):
@@ -48,13 +48,14 @@ class LoadedWarehouse(Warehouse):
         side_by_side(self.spark, [partial(load, feed) for feed in SERVICES])
 
     def is_built(self) -> bool:
-        return self.mart.exists() and self.mart.note(_COVERED) is not None
+        """Whether fact and mart are still those that this class has published together."""
+        return all(table.exists() and table.note(_COVERED) for table in (self.fact, self.mart))
 
     def rebuild_from_histories(self) -> None:
         with self.fact.sole_writer():
             sources = self._state_of_sources()
             self.rebuild(*self._history_names(), self.zone_list)
-            self.mart.keep_note(_COVERED, sources)
+            self._record_coverage(sources)
 
     def refresh(self) -> DataFrame:
         """Recompute the slices that received trips, and return the mart rows that changed.
@@ -65,7 +66,7 @@ class LoadedWarehouse(Warehouse):
         with self.fact.sole_writer():
             sources = self._state_of_sources()
             if self.mart.note(_COVERED).get("zones") != sources["zones"]:
-                self.mart.keep_note(_COVERED, {})
+                self._record_coverage({"zones": "changing"})
                 self.publish_zones(self.zone_list)
             stale = self._stale_slices()
             in_stale_slice = _in_any(stale, SLICE_MONTH)
@@ -75,9 +76,13 @@ class LoadedWarehouse(Warehouse):
                 self.fact.replace_partitions(self._fact_of(stale), SLICE, stale)
                 mart = sliced_mart(self.fact.read().where(in_stale_slice))
                 self.mart.replace_partitions(mart, SLICE, stale)
-            self.mart.keep_note(_COVERED, sources)
+            self._record_coverage(sources)
             return materialize(mart_changes(before, self.mart.read().where(in_stale_slice)))
 
+    def _record_coverage(self, sources: dict[str, object]) -> None:
+        for table in (self.fact, self.mart):
+            table.keep_note(_COVERED, sources)
+
     def _fact_of(self, slices: Sequence[Slice]) -> DataFrame:
         green, yellow = (
             with_service(self.model(name), feed).where(_in_any(slices, "pickup_datetime"))
@@ -88,7 +93,7 @@ class LoadedWarehouse(Warehouse):
     def _history_names(self) -> list[str]:
         return [history.register() for history in self.histories]
 
-    def _state_of_sources(self) -> dict[str, int | None]:
+    def _state_of_sources(self) -> dict[str, object]:
         last_loads = {history.name: history.last_load() for history in self.histories}
         return {"zones": self._zone_checksum, **last_loads}
 

@@ -45,7 +45,7 @@ def name_in_path(path: str, pattern: str) -> Column:
 
 def header_line(file: Location, encoding: str = "UTF-8") -> str | None:
     """The first line of a file or of its parts; None if there is no line at all."""
-    parts = file.children() if file.is_folder() else [file]
+    parts = file.entries() if file.is_folder() else [file]
     lines = (part.first_line(encoding) for part in parts)
     return next((line.removeprefix("\ufeff") for line in lines if line is not None), None)
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -17,9 +18,9 @@ class Location:
         self.path = str(path)
 
     @classmethod
-    def of_uri(cls, spark: SparkSession, uri: str) -> Location:
-        """The file that ``DataFrame.inputFiles`` names by this percent-encoded URI."""
-        return cls(spark, unquote(uri))
+    def files_of(cls, rows: DataFrame) -> Iterator[Location]:
+        """The files behind a DataFrame, fetched one by one: a large table has millions."""
+        return (cls(rows.sparkSession, unquote(uri)) for uri in rows._jdf.inputFiles())
 
     def __str__(self) -> str:
         return self.path
@@ -51,12 +52,15 @@ class Location:
             for status in self._fs.listStatus(self._path)
         }
 
+    def entries(self) -> Iterator[Location]:
+        """The entries that Spark would read, fetched one by one; none unless this is a folder."""
+        statuses = self._fs.listStatus(self._path) if self.is_folder() else ()
+        names = (status.getPath().getName() for status in statuses)
+        return (self / name for name in names if not name.startswith(("_", ".")))
+
     def children(self) -> list[Location]:
-        """The entries that Spark would read, by name; none unless this is a folder."""
-        if not self.is_folder():
-            return []
-        names = sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return [self / name for name in names if not name.startswith(("_", "."))]
+        """All :meth:`entries`, by name."""
+        return sorted(self.entries(), key=str)
 
     def first_line(self, encoding: str = "UTF-8") -> str | None:
         """The first line of a plain or compressed file, or None if it is empty."""

@@ -98,6 +98,14 @@ def test_a_stopped_refresh_is_completed_by_the_next(spark, data, make_data, name
     assert_equals_a_rebuild(spark, namespace)
 
 
+def test_a_fact_that_another_job_replaced_is_rebuilt(spark, make_data, namespace):
+    data = make_data(yellow_history=[trip()])
+    refresh_revenue_mart(spark, data, namespace)
+    trip_fact(spark, make_data(), namespace)
+    refresh_revenue_mart(spark, data, namespace)
+    assert namespace.read("trip_fact").count() == 1
+
+
 def test_a_changed_zone_list_refreshes_every_slice(spark, make_data, namespace):
     refresh_revenue_mart(spark, make_data(yellow_history=[trip()]), namespace)
     renamed = [ZONES[0] | {"zone": "New Market"}, *ZONES[1:]]
