@@ -17,7 +17,7 @@ from farehouse.functions.clock import (
 from farehouse.functions.measures import ratio, row_count, trips_and_revenue
 from farehouse.operators.series import fill_gaps
 from farehouse.operators.timelines import overlap_levels, waits_for_next
-from farehouse.plans.warehouse.fact import FIRST_DAY, LAST_DAY, read_fact
+from farehouse.plans.warehouse.fact import FIRST_DAY, LAST_DAY, read_fact, read_movements
 
 # Divides a day, so that every midnight starts a slot.
 _SWEEP_SLOT = 15 * MINUTE
@@ -51,7 +51,7 @@ def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where cabs pile up or drain away: arrivals minus departures per location and hour."""
     hours = (
-        trip_ends(read_fact(spark, data_dir))
+        trip_ends(read_movements(spark, data_dir))
         .groupBy("locationid", F.hour("time").alias("hour_of_day"))
         .agg(
             F.count_if(~F.col("is_pickup")).alias("arrivals"),
@@ -71,7 +71,7 @@ def peak_concurrent_trips(
 ) -> DataFrame:
     """Find each day's most trips under way at once, a lower bound on the fleet in use."""
     trips = (
-        read_fact(spark, data_dir)
+        read_movements(spark, data_dir)
         .select(
             "service_type",
             to_micros("pickup_datetime").alias("start"),
@@ -91,7 +91,7 @@ def peak_concurrent_trips(
 def next_pickup_wait(spark: SparkSession, data_dir: str, longest_seconds: int = 3600) -> DataFrame:
     """Estimate how long cabs wait in a zone, from each dropoff to its service's next pickup."""
     stand = ("service_type", "locationid")
-    events = trip_ends(read_fact(spark, data_dir)).select(
+    events = trip_ends(read_movements(spark, data_dir)).select(
         *stand, to_micros("time").alias("instant"), F.col("is_pickup").alias("is_awaited")
     )
     followed = F.expr("sum(IF(wait IS NULL, 0, waiting))")
@@ -118,7 +118,7 @@ def demand_anomaly_days(
     """Flag days far from the median of their four previous weekdays: outages or missing loads."""
     keys = ("service_type", "pickup_borough")
     days = (
-        read_fact(spark, data_dir)
+        read_movements(spark, data_dir)
         .where(picked_up_between(first_day, last_day))
         .groupBy(*keys, pickup_date())
         .agg(row_count().alias("trips"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.clock import pickup_month, trip_seconds
 from farehouse.functions.measures import row_count
 from farehouse.operators.sampling import stratified_sample
-from farehouse.plans.warehouse.fact import ROUTE, read_fact
+from farehouse.plans.warehouse.fact import ROUTE, read_fact, read_movements
 from farehouse.plans.warehouse.zones import look_up, read_zones
 from farehouse.storage.tables import Namespace, publish
 
@@ -44,7 +44,7 @@ def approx_distinct_trips(
         *(F.theta_union_agg(name, SKETCH_BITS).alias(name) for name in counted),
     )
     sketches = (
-        read_fact(spark, data_dir)
+        read_movements(spark, data_dir)
         .withColumn("lot", _merge_lot())
         .groupBy("service_type", pickup_month(), "lot")
         .agg(
@@ -77,7 +77,7 @@ def approx_duration_quantiles(
     )
     groups = ("service_type", "pickup_borough", "dropoff_borough")
     return (
-        read_fact(spark, data_dir)
+        read_movements(spark, data_dir)
         .where("dropoff_datetime > pickup_datetime")
         .withColumn("seconds", trip_seconds())
         .groupBy(*groups)
@@ -102,7 +102,7 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str, share: float = 0.002
     merged = f"approx_top_k_combine(sketch, {tracked}) AS sketch"
     top = f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})"
     routes = (
-        read_fact(spark, data_dir)
+        read_movements(spark, data_dir)
         .withColumn("lot", _merge_lot())
         .groupBy("service_type", "lot")
         .agg(row_count().alias("trips"), F.expr(sketch))

@@ -10,7 +10,7 @@ from farehouse.functions.measures import ratio, row_count
 from farehouse.operators.components import connected_components
 from farehouse.operators.sizing import broadcast_if_small
 from farehouse.plans.ingest.load import as_if_loaded
-from farehouse.plans.warehouse.fact import read_fact
+from farehouse.plans.warehouse.fact import read_movements
 from farehouse.plans.warehouse.zones import known, read_zones
 from farehouse.sources.deliveries import read_deliveries
 from farehouse.sources.tables import find_table, history_name, read_history
@@ -83,7 +83,9 @@ def fhv_base_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_service_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare green, yellow and for-hire pickups in every known zone."""
-    taxis = read_fact(spark, data_dir).selectExpr("pickup_locationid AS locationid", "service_type")
+    taxis = read_movements(spark, data_dir).select(
+        F.col("pickup_locationid").alias("locationid"), "service_type"
+    )
     for_hire = read_for_hire_trips(spark, data_dir).select(
         floored_number("pickup_location_id").alias("locationid"), F.lit("FHV").alias("service_type")
     )

@@ -9,7 +9,7 @@ from farehouse.operators.communities import find_communities
 from farehouse.operators.pagerank import pagerank
 from farehouse.operators.paths import cheapest_paths
 from farehouse.operators.quantiles import exact_quantiles
-from farehouse.plans.warehouse.fact import ROUTE, read_fact
+from farehouse.plans.warehouse.fact import ROUTE, read_fact, read_movements
 from farehouse.plans.warehouse.zones import look_up, read_zones
 from farehouse.storage.scratch import materialize
 
@@ -53,7 +53,7 @@ def trip_graph(fact: DataFrame) -> DataFrame:
 
 def zone_flow_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
     """Rank zones by where a cab that keeps following its passengers tends to end up."""
-    scores = pagerank(trip_graph(read_fact(spark, data_dir)), damping)
+    scores = pagerank(trip_graph(read_movements(spark, data_dir)), damping)
     named = look_up(scores, "node", read_zones(spark, data_dir), {"zone": "zone"}, "left")
     return named.selectExpr("INT(node) AS locationid", "zone", "score")
 
@@ -63,7 +63,7 @@ def fastest_zone_paths(
 ) -> DataFrame:
     """Complete the travel-time matrix by chaining routes, each at its median duration."""
     durations = (
-        read_fact(spark, data_dir)
+        read_movements(spark, data_dir)
         .select(*ROUTE, F.floor(trip_micros() / SECOND))
         .toDF("src", "dst", "seconds")
         .where(f"src != dst AND seconds BETWEEN 1 AND {longest_seconds:d}")
@@ -81,7 +81,7 @@ def fastest_zone_paths(
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover market areas: groups of zones that mostly exchange passengers among themselves."""
-    groups = find_communities(trip_graph(read_fact(spark, data_dir)).where("src != dst"))
+    groups = find_communities(trip_graph(read_movements(spark, data_dir)).where("src != dst"))
     placed = look_up(groups, "node", read_zones(spark, data_dir), {"borough": "borough"}, "left")
     return placed.selectExpr("INT(node) AS locationid", "borough", "INT(community) AS community")
 

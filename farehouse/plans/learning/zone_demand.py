@@ -12,7 +12,7 @@ from farehouse.feeds import YELLOW
 from farehouse.functions.clock import picked_up_between, pickup_date
 from farehouse.functions.measures import row_count
 from farehouse.operators.series import fill_gaps
-from farehouse.plans.warehouse.fact import build_fact, read_fact
+from farehouse.plans.warehouse.fact import build_fact, read_movements
 from farehouse.plans.warehouse.staging import read_staged, with_service
 from farehouse.plans.warehouse.zones import read_zones
 from farehouse.storage.scratch import materialize
@@ -142,7 +142,7 @@ def cluster_zone_profiles(
     spark: SparkSession, data_dir: str, clusters: int = 4, least_trips: int = 24, seed: int = 0
 ) -> DataFrame:
     """Sort zones into types, such as commuter or nightlife areas, by when their pickups happen."""
-    profiles = hourly_profiles(read_fact(spark, data_dir), least_trips)
+    profiles = hourly_profiles(read_movements(spark, data_dir), least_trips)
     return cluster_profiles(profiles, clusters, seed)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.clock import SECOND, from_micros, to_micros
 from farehouse.operators.proximity import cluster_points
-from farehouse.plans.warehouse.fact import read_fact
+from farehouse.plans.warehouse.fact import read_movements
 
 _RIDE = ("service_type", "vendorid", "pickup_locationid", "dropoff_locationid")
 
@@ -41,7 +41,7 @@ def near_duplicate_trip_clusters(
     spark: SparkSession, data_dir: str, within_seconds: int = 60
 ) -> DataFrame:
     """Find repeated rides that neither the fingerprint nor the staging rule catches."""
-    return near_duplicates(read_fact(spark, data_dir), within_seconds)
+    return near_duplicates(read_movements(spark, data_dir), within_seconds)
 
 
 JOBS = (near_duplicate_trip_clusters,)

@@ -1,19 +1,22 @@
 """The trip fact: staged trips of both services that start and end in known zones."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.feeds import GREEN, YELLOW
-from farehouse.plans.warehouse.staging import MONEY, both_services, read_staged
+from farehouse.plans.warehouse.staging import MONEY, both_services, read_staged, stage_green
 from farehouse.plans.warehouse.zones import known, look_up, read_zones
-from farehouse.sources.tables import read_published
+from farehouse.schemas import HISTORY
+from farehouse.sources.tables import read_history, read_published
 from farehouse.storage.tables import Namespace, publish
 
 FACT_MODEL = "trip_fact"
 
-FACT_COLUMNS = (
+# Which cab went where and when.
+MOVEMENT_COLUMNS = (
     "tripid",
     "unique_row_id",
     "filename",
@@ -28,6 +31,10 @@ FACT_COLUMNS = (
     "pickup_datetime",
     "dropoff_datetime",
     "store_and_fwd_flag",
+)
+
+FACT_COLUMNS = (
+    *MOVEMENT_COLUMNS,
     "passenger_count",
     "trip_distance",
     "trip_type",
@@ -58,11 +65,18 @@ def build_fact(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published fact if ``data_dir`` is a warehouse's folder, else a plan that derives it."""
-    published = read_published(spark, data_dir, FACT_MODEL)
-    if published is not None:
-        return published.drop(SLICE_MONTH)
-    green, yellow = (read_staged(spark, data_dir, feed) for feed in (GREEN, YELLOW))
-    return build_fact(both_services(green, yellow), read_zones(spark, data_dir))
+    return _read_fact(spark, data_dir, unread=())
+
+
+def read_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact without riders, distances and money, which is cheaper to derive.
+
+    Green staging breaks ties by all columns in order, so Spark cannot prune any of them. But the
+    columns left out here come last, and only decide between rows that agree in all the others.
+    """
+    columns = list(HISTORY)
+    unread = columns[columns.index("passenger_count") :]
+    return _read_fact(spark, data_dir, unread).selectExpr(*MOVEMENT_COLUMNS, "service_type")
 
 
 def with_slice_month(rows: DataFrame, time: str = "pickup_datetime") -> DataFrame:
@@ -87,4 +101,17 @@ def trip_fact(spark: SparkSession, data_dir: str, namespace: Namespace | None =
     return publish(fact, FACT_MODEL, namespace, SLICE).drop(SLICE_MONTH)
 
 
+def _read_fact(spark: SparkSession, data_dir: str, unread: Sequence[str]) -> DataFrame:
+    published = read_published(spark, data_dir, FACT_MODEL)
+    if published is not None:
+        return published.drop(SLICE_MONTH)
+    columns = (
+        f"CAST(NULL AS {kind}) AS {name}" if name in unread else name
+        for name, kind in HISTORY.items()
+    )
+    green = stage_green(read_history(spark, data_dir, GREEN).selectExpr(*columns))
+    yellow = read_staged(spark, data_dir, YELLOW)
+    return build_fact(both_services(green, yellow), read_zones(spark, data_dir))
+
+
 JOBS = (trip_fact,)

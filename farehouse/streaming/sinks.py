@@ -89,7 +89,8 @@ def keep_current(
 ) -> DataFrame:
     """Store the groups that each batch of a streaming aggregate updates, and return all groups."""
     table = KeyedTable(namespace, name, dict(aggregate.dtypes), keys)
-    table.follow(aggregate, output_mode="update")
+    # Without the rebalance, every partition of the state would write a tiny file in every batch.
+    table.follow(aggregate, lambda updates: updates.hint("rebalance"), "update")
     return table.rows()
 
 

@@ -10,6 +10,7 @@ from farehouse.plans.analytics.dashboard import monthly_trend
 from farehouse.plans.ingest.extract import read_cleaned
 from farehouse.plans.ingest.load import as_if_loaded
 from farehouse.plans.warehouse.checks import derive_models
+from farehouse.plans.warehouse.fact import read_movements
 from farehouse.plans.warehouse.staging import read_staged
 from farehouse.sources.deliveries import read_deliveries
 
@@ -49,6 +50,11 @@ def test_the_year_and_the_needed_columns_reach_the_yellow_scan(spark, sample_dir
     assert "total_amount" in scan and "tip_amount" not in scan
 
 
+def test_movements_read_no_money_even_for_the_green_tie_break(spark, sample_dir, plan_of):
+    scans = re.findall("ReadSchema: .*", plan_of(read_movements(spark, sample_dir)))
+    assert scans and not any("amount" in scan for scan in scans)
+
+
 def test_green_duplicates_are_dropped_before_the_shuffle_too(spark, sample_dir, plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(read_staged(spark, sample_dir, GREEN)))
 

@@ -13,7 +13,7 @@ from farehouse.plans.warehouse.build import (
     build_warehouse,
 )
 from farehouse.plans.warehouse.checks import quality_report
-from farehouse.plans.warehouse.fact import read_fact, trip_fact
+from farehouse.plans.warehouse.fact import read_fact, read_movements, trip_fact
 from farehouse.plans.warehouse.mart import MART_KEY, MART_REVENUE, monthly_zone_revenue
 from farehouse.plans.warehouse.staging import stage_green_trips, stage_yellow_trips
 from farehouse.plans.warehouse.zones import zone_dimension
@@ -96,6 +96,11 @@ def test_green_keeps_the_least_row_of_each_vendor_text_and_time(spark, make_data
     assert rows_of(staged, "vendorid", "fare_amount") == [(1, 2), (1, 4), (1, 6)]
 
 
+def test_movements_are_those_of_the_fact(spark, odd_dir):
+    movements = read_movements(spark, odd_dir)
+    assert rows_of(movements) == rows_of(read_fact(spark, odd_dir), *movements.columns)
+
+
 def test_only_kept_rows_have_to_be_convertible(spark, make_data):
     data = make_data(yellow_history=[trip(), trip("2019-05-05 08:00:00", ratecodeid="night")])
     assert len(stage_yellow_trips(spark, data).collect()) == 1
