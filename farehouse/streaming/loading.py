@@ -23,6 +23,9 @@ from farehouse.storage.scratch import materialize
 from farehouse.storage.tables import Namespace
 from farehouse.streaming.sinks import FILES_PER_BATCH, BatchTable, drain
 
+# A history's note of its last load before the stream first ran.
+_BEGAN_AFTER = "stream_began_after"
+
 _TRIP_KEY = ("vendorid", "pickup_datetime")
 _TRIP_DETAILS = (
     "dropoff_datetime",
@@ -41,7 +44,7 @@ def stream_load_history(
     feed: str = YELLOW.name,
     encoding: str = RAW_ENCODING,
 ) -> DataFrame:
-    """Merge the raw files that have arrived in ``inbox``, and return the rows that they added.
+    """Merge the raw files that have arrived in ``inbox``; return all rows gained since it began.
 
     A history that does not exist yet starts from the one in ``data_dir``. Each batch is an ordinary
     backfill, so it makes no difference how many files arrive together, and a batch or a file that
@@ -49,14 +52,15 @@ def stream_load_history(
     """
     feed = feed_named(feed)
     history = History.open(namespace or Namespace.scratch(spark), feed, data_dir)
-    last_earlier_load = history.last_load()
+    if history.note(_BEGAN_AFTER) is None:
+        history.keep_note(_BEGAN_AFTER, history.last_load())
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         for lines in _one_file_per_month(batch):
             backfill(history, lines, feed.calendar())
 
     drain(stream_delivered_files(spark, inbox, feed, encoding), history, merge)
-    return history.trips_after(last_earlier_load)
+    return history.trips_after(history.note(_BEGAN_AFTER))
 
 
 def stream_dedup_green_trips(

@@ -144,7 +144,7 @@ def test_files_are_merged_as_they_arrive(spark, sample_dir, tmp_path, namespace,
         load_after_arrival_of("a", "09", "10")
     write_raw_files(tmp_path / "inbox", [raw_line(FHV, Month(2019, 1))])
     load_after_arrival_of("a", "11", "12", "01")
-    assert load_after_arrival_of("sent twice", "09").isEmpty()
+    assert_as_defined(load_after_arrival_of("sent twice", "09"), "yellow_inserts", sample_dir)
     assert_as_defined(History(namespace, YELLOW).trips(), "backfill_yellow_history", sample_dir)
 
 
@@ -153,3 +153,11 @@ def test_a_file_that_arrives_twice_at_once_enters_once(spark, make_data, tmp_pat
     for subfolder in ("first", "second"):
         write_raw_files(tmp_path / subfolder, lines)
     assert stream_load_history(spark, make_data(), str(tmp_path)).count() == 2
+
+
+def test_a_file_with_reordered_columns_stops_the_stream(spark, make_data, tmp_path, namespace):
+    source_file, *cells = raw_line(YELLOW, Month(2020, 1)).items()
+    inbox = write_raw_files(tmp_path / "inbox", [dict([source_file, *reversed(cells)])])
+    with pytest.raises(StreamingQueryException, match="header"):
+        stream_load_history(spark, make_data(), inbox, namespace)
+    assert History(namespace, YELLOW).trips().isEmpty()
