@@ -23,41 +23,41 @@ def join_null_safe(
     return joined.drop(*twins.values())
 
 
-def with_keys_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that agree with a row of ``wanted`` in all of its columns.
+def add_match(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the struct ``match``: the other columns of the key's row in ``lookup``, or else null.
 
-    ``wanted`` is computed first. If it turns out small, ``rows`` is not shuffled at all.
+    ``lookup`` is a stored table with one row per key. If it is small, ``rows`` is not shuffled at
+    all. Otherwise only the matches of hot keys are broadcast, and their rows are scattered in the
+    shuffle. Adaptive execution can overlook such keys: it goes by bytes, and copies of one row
+    compress to almost nothing.
     """
-    lookup = broadcast_if_small(materialize(wanted))
-    return join_null_safe(rows, lookup, wanted.columns, "left_semi")
-
+    matches = lookup.select(*keys, F.struct(*lookup.drop(*keys).columns).alias("match"))
+    if fits_broadcast(lookup):
+        return join_null_safe(rows, F.broadcast(matches), keys, "left")
 
-def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs more than once. Only the key columns are shuffled to find them."""
-    repeated = materialize(rows.groupBy(*keys).count().where("count > 1"))
-    return add_match(rows, repeated, keys).where("match IS NOT NULL").drop("match")
+    hot = join_null_safe(_hot_keys(rows, keys), matches, keys, "left")
+    hot = materialize(hot.selectExpr(*keys, "true AS _is_hot", "match AS _hot_match"))
+    salted = join_null_safe(rows, broadcast_if_small(hot), keys, "left").withColumn(
+        "_salt", F.expr("IF(_is_hot, spark_partition_id(), -1)")
+    )
+    unsalted = matches.withColumn("_salt", F.lit(-1))
+    joined = join_null_safe(salted, unsalted, [*keys, "_salt"], "left")
+    return joined.selectExpr(*rows.columns, "IF(_is_hot, _hot_match, match) AS match")
 
 
-def add_match(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the struct ``match``: the other columns of the key's row in ``lookup``, or else null.
+def with_keys_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with one of the distinct rows of ``wanted`` in all of its columns."""
+    lookup = materialize(wanted.withColumn("is_wanted", F.lit(True)))
+    return add_match(rows, lookup, wanted.columns).where("match.is_wanted").drop("match")
 
-    ``lookup`` is a stored table with one row per key, whose ``count`` says how many rows may have
-    that key. If it is too large to broadcast, only its hot keys are, and their rows are scattered
-    in the shuffle. Adaptive execution would overlook them: it goes by bytes, and copies of one row
-    compress to almost nothing.
-    """
-    values = [name for name in lookup.columns if name not in keys]
 
-    def packed(table: DataFrame, name: str) -> DataFrame:
-        return broadcast_if_small(table.select(*keys, F.struct(*values).alias(name)))
+def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs more than once. Only the key columns are shuffled to find them."""
+    return with_keys_of(rows, rows.groupBy(*keys).count().where("count > 1").drop("count"))
 
-    if fits_broadcast(lookup):
-        return join_null_safe(rows, packed(lookup, "match"), keys, "left")
 
-    hot_keys = materialize(lookup.where(f"count > {HOT_KEY_ROWS}"))
-    salted = join_null_safe(rows, packed(hot_keys, "_hot"), keys, "left").withColumn(
-        "_salt", F.expr("IF(_hot IS NULL, -1, spark_partition_id())")
-    )
-    other_keys = packed(lookup, "_other").withColumn("_salt", F.lit(-1))
-    joined = join_null_safe(salted, other_keys, [*keys, "_salt"], "left")
-    return joined.selectExpr(*rows.columns, "coalesce(_hot, _other) AS match")
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An estimate of the keys with very many rows. An error in it costs time and never a row."""
+    rate = min(1.0, 100 / HOT_KEY_ROWS)
+    sightings = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).count()
+    return sightings.where(F.col("count") > rate * HOT_KEY_ROWS).drop("count")

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.measures import row_count
 from farehouse.operators.joins import add_match
 from farehouse.storage.scratch import materialize
 
@@ -27,7 +26,7 @@ def mark_inserts(batches: DataFrame, stored: DataFrame | None, key: str, batch:
     contested = (
         claims.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.min(batch).alias("first"), F.max(batch).alias("last"), row_count().alias("count"))
+        .agg(F.min(batch).alias("first"), F.max(batch).alias("last"))
         .where("first < last")
         .drop("last")
     )
@@ -39,7 +38,7 @@ def mark_inserts(batches: DataFrame, stored: DataFrame | None, key: str, batch:
 def find_corrections(
     batches: DataFrame, stored: DataFrame, key: str, batch: str, values: Sequence[str]
 ) -> DataFrame:
-    """The winning ``values``, and ``count`` of rows, of each delivered key whose rows disagree.
+    """The winning ``values`` of each delivered key whose rows do not all agree in them.
 
     The latest batch wins, and within it the greatest values in the order given, nulls least.
     """
@@ -50,11 +49,10 @@ def find_corrections(
     winners = versions.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.max(F.struct(batch, *values)).alias("winner"),
         (F.min(content) != F.max(content)).alias("disputed"),
-        row_count().alias("count"),
     )
     return materialize(
         winners.where(f"disputed AND winner.{batch} != {_STORED}").select(
-            key, "count", *(f"winner.{name}" for name in values)
+            key, *(f"winner.{name}" for name in values)
         )
     )
 
@@ -64,7 +62,7 @@ def apply_corrections(rows: DataFrame, corrections: DataFrame, key: str) -> Data
 
     ``corrected`` is added and says whether that changed the row.
     """
-    values = corrections.drop(key, "count").columns
+    values = corrections.drop(key).columns
     columns = (
         f"IF(match IS NULL, {name}, match.{name}) AS {name}" if name in values else name
         for name in rows.columns

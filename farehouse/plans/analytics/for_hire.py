@@ -8,7 +8,7 @@ from farehouse.functions.cells import base_number, floored_number
 from farehouse.functions.clock import pickup_month
 from farehouse.functions.measures import ratio, row_count
 from farehouse.operators.components import connected_components
-from farehouse.operators.sizing import broadcast_if_small
+from farehouse.operators.joins import add_match
 from farehouse.plans.ingest.load import as_if_loaded
 from farehouse.plans.warehouse.fact import read_movements
 from farehouse.plans.warehouse.zones import known, read_zones
@@ -71,8 +71,8 @@ def base_networks(trips: DataFrame) -> DataFrame:
         row_count().alias("network_bases"),
         F.sum("trips").alias("network_trips"),
     )
-    return bases.join(broadcast_if_small(materialize(networks)), "component").select(
-        "base", "network", "network_bases", "trips", "network_trips"
+    return add_match(bases, materialize(networks), ["component"]).select(
+        "base", "match.network", "match.network_bases", "trips", "match.network_trips"
     )
 
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import trip_seconds
-from farehouse.operators.joins import join_null_safe
-from farehouse.operators.sizing import broadcast_if_small
+from farehouse.operators.joins import add_match
 from farehouse.plans.quality.plausibility import FLAGS, flag_trips
 from farehouse.plans.warehouse.fact import ROUTE, read_fact
 from farehouse.storage.scratch import materialize
@@ -47,7 +46,7 @@ def score_anomalies(fact: DataFrame, least_peers: int = 20) -> DataFrame:
             *(f"{sql} AS {name}" for name, sql in MEASURES.items()),
         )
     )
-    baselines = broadcast_if_small(materialize(_baselines(trips, least_peers)))
+    baselines = materialize(_baselines(trips, least_peers))
 
     def deviation(name: str) -> str:
         mean = f"try_divide({name}_sum - is_peer * {name}, peers)"
@@ -58,8 +57,8 @@ def score_anomalies(fact: DataFrame, least_peers: int = 20) -> DataFrame:
     score = f"greatest({', '.join(f'abs({name}_z)' for name in MEASURES)})"
     causes = " ".join(f"WHEN abs({name}_z) THEN '{name}'" for name in MEASURES)
     return (
-        join_null_safe(trips, baselines, PEER_GROUPS["route_hour"])
-        .withColumn("peers", F.expr("group_size - is_peer"))
+        add_match(trips, baselines, PEER_GROUPS["route_hour"])
+        .selectExpr("*", "match.*", "match.group_size - is_peer AS peers")
         .selectExpr(
             "service_type",
             "tripid",

@@ -54,24 +54,26 @@ def test_null_keys_match_in_a_full_join(integers):
     assert rows_of(joined) == [(None, 1, 3), (1, 2, None), (2, None, 4)]
 
 
-def test_a_hot_key_is_scattered_when_the_lookup_is_large(spark, configure, monkeypatch):
-    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 3_000)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
-    rows = spark.range(0, 8_000, 1, 16).selectExpr("IF(id % 2 = 0, NULL, id DIV 3) AS key")
-    lookup = materialize(rows.groupBy("key").count().where("count > 1"))
+@pytest.mark.parametrize(("hot_key", "its_match"), [("NULL", 0), ("-1", None)])
+def test_a_hot_key_is_scattered_when_the_lookup_is_large(
+    spark, configure, monkeypatch, hot_key, its_match
+):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 20_000)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1_000)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }
     )
+    rows = spark.range(0, 8_000, 1, 16).selectExpr("id", f"IF(id % 2 = 0, {hot_key}, id) AS key")
+    lookup = materialize(spark.range(6_000).selectExpr("nullif(id, 0) AS key", "id AS value"))
     matched = joins.add_match(rows, lookup, ["key"])
-    found = rows_of(matched.select("key", "match.count", F.spark_partition_id()))
+    _, values, tasks = zip(*rows_of(matched.select("id", "match.value", F.spark_partition_id())))
 
-    sizes = Counter(key for (key,) in rows_of(rows))
-    assert Counter(key for key, _, _ in found) == sizes
-    assert all(count == (sizes[key] if sizes[key] > 1 else None) for key, count, _ in found)
-    assert len({task for key, _, task in found if key is None}) > 4
+    assert values[0::2] == (its_match,) * 4_000
+    assert values[1::2] == (*range(1, 6_000, 2), *[None] * 1_000)
+    assert len(set(tasks[0::2])) > 4
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, sizing.BROADCAST_BYTES])
