@@ -46,14 +46,15 @@ def find_corrections(
         stored.select(key, F.lit(_STORED).alias(batch), *values)
     )
     content = F.struct(*values)
-    winners = versions.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.max(F.struct(batch, *values)).alias("winner"),
-        (F.min(content) != F.max(content)).alias("disputed"),
-    )
     return materialize(
-        winners.where(f"disputed AND winner.{batch} != {_STORED}").select(
-            key, *(f"winner.{name}" for name in values)
+        versions.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(
+            F.max(F.struct(batch, *values)).alias("winner"),
+            (F.min(content) != F.max(content)).alias("disputed"),
         )
+        .where(f"disputed AND winner.{batch} != {_STORED}")
+        .select(key, *(f"winner.{name}" for name in values))
     )
 
 

@@ -65,7 +65,8 @@ def inspect_deliveries(raw: DataFrame, feed: Feed, months: Iterable[Month]) -> l
         for code in feed.raw_names_of(NUMERIC_CODES)
     )
     identity = ", ".join(f"ifnull({name}, '')" for name in feed.raw_names_of(IDENTITY))
-    files = raw.where(is_one_of(month_of)).groupBy("source_file").agg(
+    lines = raw.where(is_one_of(month_of))
+    files = lines.groupBy("source_file").agg(
         row_count(),
         F.expr(f"count_if({is_bad})"),
         F.expr(f"STRING(sum(CAST(xxhash64({identity}) AS DECIMAL(28, 0))))"),
