@@ -12,6 +12,7 @@ import logging
 import pkgutil
 import re
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -26,12 +27,14 @@ log = logging.getLogger(__name__)
 
 Job = Callable[..., DataFrame]
 
+TRIP_PACKAGES = (plans, streaming)
 
-def find_jobs() -> dict[str, Job]:
+
+def find_jobs(packages: Sequence[ModuleType] = TRIP_PACKAGES) -> dict[str, Job]:
     """Every function of ``(spark, data_dir, ...)`` that its module lists in ``JOBS``, by name."""
     modules = (
         importlib.import_module(found.name)
-        for package in (plans, streaming)
+        for package in packages
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     )
     return {job.__name__: job for module in modules for job in getattr(module, "JOBS", ())}
@@ -50,10 +53,10 @@ def parse_setting(text: str) -> tuple[str, object]:
         return name, value
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType] = TRIP_PACKAGES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="farehouse", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(packages).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -75,8 +78,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    parser = build_parser()
+def main(
+    arguments: Sequence[str] | None = None, packages: Sequence[ModuleType] = TRIP_PACKAGES
+) -> int:
+    parser = build_parser(packages)
     options = parser.parse_args(arguments)
     settings, signature = dict(options.settings), inspect.signature(options.job)
     if "fail_on_error" in signature.parameters:

@@ -83,6 +83,11 @@ class Location:
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+    def remove_temporary_folder(self) -> None:
+        """Remove a folder of :meth:`make_temporary_folder` early. Any other path is left alone."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)
+
     def move_to(self, target: Location) -> None:
         """Rename in one step. The target must not exist."""
         if target.exists():

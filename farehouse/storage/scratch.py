@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.storage.location import Location
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -33,7 +37,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as ``checkpoint`` does. Being Parquet, the result also has a known size
     and can be read by column.
     """
-    spark = rows.sparkSession
-    path = str(scratch_folder(spark) / "rows")
+    return _write(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_tables() -> Iterator[Store]:
+    """Yields a :func:`materialize` whose tables are removed again when the block ends.
+
+    Whatever is to outlive the block must not depend on them, and so be materialized itself.
+    """
+    made: list[Location] = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession)
+        made.append(folder)
+        return _write(rows, folder)
+
+    try:
+        yield store
+    finally:
+        for folder in made:
+            folder.remove_temporary_folder()
+
+
+def _write(rows: DataFrame, folder: Location) -> DataFrame:
+    path = str(folder / "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
