@@ -24,7 +24,7 @@ def map_chunks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks_of(batch[by]):
-                yield pa.RecordBatch.from_pydict(function(batch[part])).cast(arrow_schema)
+                yield pa.RecordBatch.from_pydict(function(batch[part]), arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
