@@ -18,8 +18,9 @@ import numpy as np
 
 GROUPS = 768
 
-# A length is large if it exceeds this part of the capacity. A plan is made for each.
-LARGE_PARTS = (3, 4)
+# A length is large if it exceeds this part of the capacity. A plan is made for each, every one with
+# half the groups of the one before, as more lengths to a configuration make the programme harder.
+LARGE_PARTS = (3, 4, 6)
 
 _TOLERANCE = 1e-9
 _PIVOTS_PER_SIZE = 40
@@ -34,7 +35,10 @@ class Batch(NamedTuple):
 
 def plan_packing(histogram: Mapping[int, int], capacity: int, groups: int = GROUPS) -> list[Batch]:
     """Batches that hold each length as often as the histogram says; the plan with the fewest."""
-    plans = (_plan(histogram, capacity, groups, part) for part in LARGE_PARTS)
+    plans = (
+        _plan(histogram, capacity, max(groups >> halvings, 1), part)
+        for halvings, part in enumerate(LARGE_PARTS)
+    )
     return min(plans, key=lambda plan: sum(batch.sequences for batch in plan))
 
 
