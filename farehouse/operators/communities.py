@@ -1,97 +1,114 @@
-"""Communities of high modularity, by the Louvain method on blocks of the graph.
+"""Communities of high modularity, by the Louvain method (Blondel et al., 2008) in joins.
 
-Modularity is a sum over communities, so tasks can improve separate blocks of nodes at once. The
-communities they find become the nodes of the next level, until one block holds all that are left
-(Blondel et al., 2008; Wickramaarachchi et al., 2014).
+In each step all nodes work out at once which community pulls them the most, and a random share of
+them moves there. Moves can spoil each other, so a step counts only if modularity has risen; if not,
+it is tried again with half the share, and in the end with the best move alone. Single nodes and
+whole communities move in turn until neither can gain.
 """
 
 import itertools
-import math
-from functools import partial
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.storage.scratch import materialize
-
-NODES_PER_BLOCK = 2_000
+from farehouse.storage.scratch import Store, materialize, scratch_tables
 
 # A move has to raise the modularity by more than rounding errors could.
-_LEAST_GAIN = 1e-12
+_LEAST_GAIN = 1e-11
+
+
+class _State(NamedTuple):
+    """A row per ``node`` with its ``degree``, ``community``, best ``target`` and ``gain``."""
+
+    nodes: DataFrame
+    quality: float
+    best_gain: float
+    best_node: int | None
 
 
 def find_communities(edges: DataFrame) -> DataFrame:
     """Give each integer ``node`` a ``community``, named for its least node.
 
     ``edges`` has a ``weight`` between a ``src`` and a different ``dst``, in either direction.
-    Within a block, neither moving a node nor merging two communities improves the result.
+    Neither moving a node nor merging two communities improves the result, at any size.
     """
-    arcs = _summed(edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight"))
-    membership, previous_size = None, None
-    for level in itertools.count():
-        size, volume = arcs.agg(F.count_distinct("src"), F.sum("weight")).first()
-        blocks = max(1, math.ceil(size / NODES_PER_BLOCK))
-        found = _improve_blocks(arcs, blocks, volume, salt=level)
-        is_last = blocks == 1 or size == previous_size
-        if not is_last:
-            found = materialize(found)
-        membership = found if membership is None else _relabel(membership, "community", found)
-        if is_last:
-            return membership
-        membership, previous_size = materialize(membership), size
-        arcs = _summed(_relabel(_relabel(arcs, "src", found), "dst", found))
+    with scratch_tables() as store:
+        arcs = store(
+            _summed(edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight"))
+        )
+        (volume,) = arcs.agg(F.sum("weight")).first()
+        members = _each_alone(arcs)
+        while volume:
+            members, _ = _settle(arcs, members, volume, store)
+            coarse = store(_summed(_relabel(_relabel(arcs, "src", members), "dst", members)))
+            mergers, has_merged = _settle(coarse, _each_alone(coarse), volume, store)
+            if not has_merged:
+                break
+            members = _relabel(members, "community", mergers)
+        least = members.groupBy("community").agg(F.min("node")).toDF("node", "community")
+        return materialize(_relabel(members.drop("degree"), "community", least))
 
 
 def _summed(arcs: DataFrame) -> DataFrame:
-    return materialize(arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+    return arcs.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight"))
 
 
-def _relabel(rows: DataFrame, column: str, found: DataFrame) -> DataFrame:
-    labelled = rows.join(found.toDF(column, "_label"), column)
+def _each_alone(arcs: DataFrame) -> DataFrame:
+    degrees = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+    return degrees.withColumn("community", F.col("node").cast("bigint"))
+
+
+def _relabel(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
+    labelled = rows.join(members.select("node", "community").toDF(column, "_label"), column)
     return labelled.withColumn(column, F.col("_label")).select(*rows.columns)
 
 
-def _improve_blocks(arcs: DataFrame, blocks: int, volume: float, salt: int) -> DataFrame:
-    own, other = (F.pmod(F.xxhash64(F.lit(salt), end), F.lit(blocks)) for end in ("src", "dst"))
-    # Arcs that leave the block matter only for a node's degree, as loops do.
-    inner = arcs.groupBy(
-        own.alias("block"),
-        "src",
-        F.when(own == other, F.col("dst")).otherwise(F.col("src")).alias("dst"),
-    ).agg((F.sum("weight") / F.lit(volume)).alias("weight"))
-    return inner.groupBy("block").applyInPandas(_louvain, "node bigint, community bigint")
-
-
-def _louvain(arcs: pd.DataFrame) -> pd.DataFrame:
-    """Move single nodes and whole communities in turn until neither helps."""
-    nodes = pd.Index(np.unique(arcs["src"]))
-    weights = np.zeros((len(nodes), len(nodes)))
-    weights[nodes.get_indexer(arcs["src"]), nodes.get_indexer(arcs["dst"])] = arcs["weight"]
-    labels = np.arange(len(nodes))
-    while True:
-        _, labels = np.unique(_settle(weights, labels), return_inverse=True)
-        members = np.eye(labels.max() + 1)[labels]
-        apart = np.arange(members.shape[1])
-        merged = _settle(members.T @ weights @ members, apart)
-        if (merged == apart).all():
-            least = nodes.to_series().groupby(labels).transform("min")
-            return pd.DataFrame({"node": nodes, "community": least.to_numpy()})
-        labels = merged[labels]
-
-
-def _settle(weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Move each node to its best community until none moves. Weights are shares of the whole."""
-    labels, degrees = labels.copy(), weights.sum(axis=1)
-    sum_by_label = partial(np.bincount, labels, minlength=len(labels))
-    moved = True
-    while moved:
-        moved = False
-        for node, home in enumerate(labels):
-            pull = weights[node] - degrees[node] * degrees
-            pull[node] = 0
-            gains = sum_by_label(pull)
-            if gains.max() > gains[home] + _LEAST_GAIN:
-                labels[node], moved = gains.argmax(), True
-    return labels
+def _settle(
+    arcs: DataFrame, members: DataFrame, volume: float, store: Store
+) -> tuple[DataFrame, bool]:
+    """Move nodes until none can gain. Returns the members, and whether any has moved."""
+    state, share = _appraise(arcs, members, volume, store), 0.6
+    for attempt in itertools.count():
+        if state.best_gain <= _LEAST_GAIN:
+            return state.nodes.drop("target", "gain"), attempt > 0
+        is_drawn = f"pmod(xxhash64(node, {attempt}), 1000000) < {int(share * 1_000_000)}"
+        moves = f"gain > {_LEAST_GAIN} AND (node = {state.best_node} OR {is_drawn})"
+        # A node without a target is best off alone, in a community with a new name.
+        target = f"ifnull(target, xxhash64(node, community, {attempt}))"
+        moved = state.nodes.selectExpr(
+            "node", "degree", f"IF({moves}, {target}, community) community"
+        )
+        trial = _appraise(arcs, moved, volume, store)
+        if trial.quality > state.quality + _LEAST_GAIN:
+            state, share = trial, min(1.5 * share, 0.9)
+        else:
+            share /= 2
+
+
+def _appraise(arcs: DataFrame, members: DataFrame, volume: float, store: Store) -> _State:
+    """A community pulls a node by their weight beyond what their degrees would give by chance.
+
+    The pull of each node's own community adds up to the modularity, but for a constant.
+    """
+    targets = members.selectExpr("node AS dst", "community AS target")
+    to_others = arcs.where("src != dst").join(targets, "dst").select("src", "target", "weight")
+    to_own = members.selectExpr("node", "community AS target", "0D AS weight")
+    sizes = members.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("size"))
+    expected = f"degree * (size - IF(target = community, degree, 0)) / {volume}D"
+    pulls = (
+        to_own.union(to_others)
+        .groupBy("node", "target")
+        .agg(F.sum("weight").alias("weight"))
+        .join(sizes, "target")
+        .join(members, "node")
+        .withColumn("pull", F.expr(f"(weight - {expected}) / {volume}D"))
+    )
+    nodes = pulls.groupBy("node", "degree", "community").agg(
+        F.expr("sum(pull) FILTER (WHERE target = community) AS own_pull"),
+        F.expr("max(struct(pull, target)) FILTER (WHERE pull >= 0) AS best"),
+    )
+    gain = "ifnull(best.pull, 0) - own_pull AS gain"
+    nodes = store(nodes.selectExpr("* EXCEPT (best)", "best.target", gain))
+    quality, best = nodes.selectExpr("sum(own_pull)", "max(struct(gain, node))").first()
+    return _State(nodes.drop("own_pull"), quality, *best)

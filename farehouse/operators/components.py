@@ -4,47 +4,42 @@ The method is from Bögeholz, Brand and Todor, "In-database connected component
 Each step shrinks the graph by a constant factor in expectation, long chains included.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.storage.scratch import materialize
+from farehouse.storage.scratch import materialize, scratch_tables
 
-EDGES_PER_TASK = 500_000
+# Under one order the hub of a star is its lowest node after a step, so the next step ends the star.
+_STEPS_PER_ORDER = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` that has a neighbour with a ``component``, which is one of its nodes.
 
     ``edges`` has the columns ``src`` and ``dst``, text or integers; direction does not matter.
-    The graph is contracted with joins until what is left of it has been counted to fit one task.
+    The graph is contracted with joins until no edge is left.
     """
-    edges = _simple_graph(edges)
-    steps = []
-    while edges.count() > EDGES_PER_TASK:
-        leaders = _choose_leaders(edges, salt=len(steps))
-        steps.append(leaders)
-        for end in ("src", "dst"):
-            edges = edges.join(leaders.withColumnRenamed("node", end), end)
-            edges = edges.withColumn(end, F.col("leader")).drop("leader")
-        edges = _simple_graph(edges)
-
-    node_type = edges.schema["src"].dataType.simpleString()
-    labels = edges.coalesce(1).mapInPandas(_label, f"node {node_type}, component {node_type}")
-    for leaders in reversed(steps):
-        of_leaders = materialize(labels).withColumnRenamed("node", "leader")
-        labels = leaders.join(of_leaders, "leader", "left").selectExpr(
-            "node", "coalesce(component, leader) AS component"
-        )
-    return labels
+    with scratch_tables() as store:
+        edges, steps = store(_simple_graph(edges)), []
+        while not steps or not edges.isEmpty():
+            leaders = store(_choose_leaders(edges, salt=len(steps) // _STEPS_PER_ORDER))
+            steps.append(leaders)
+            for end in ("src", "dst"):
+                edges = edges.join(leaders.withColumnRenamed("node", end), end)
+                edges = edges.withColumn(end, F.col("leader")).drop("leader")
+            edges = store(_simple_graph(edges))
+
+        labels = steps.pop().toDF("node", "component")
+        for leaders in reversed(steps):
+            labels = leaders.join(labels.toDF("leader", "component"), "leader", "left").selectExpr(
+                "node", "coalesce(component, leader) AS component"
+            )
+        return materialize(labels)
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
     ordered = edges.where("src != dst").select(F.least("src", "dst"), F.greatest("src", "dst"))
-    return materialize(ordered.toDF("src", "dst").distinct())
+    return ordered.toDF("src", "dst").distinct()
 
 
 def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
@@ -56,20 +51,4 @@ def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
         )
     )
     offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), best_end.alias("offer"))
-    return materialize(offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader")))
-
-
-def _label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hook each tree's root onto the lowest root next to it, until no edge joins two trees."""
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pd.concat(batches)
-    ends, nodes = pd.factorize(pd.concat([edges["src"], edges["dst"]]))
-    src, dst = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[src] != root[dst]).any():
-        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))

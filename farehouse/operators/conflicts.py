@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.joins import join_null_safe, with_repeated_key
+from farehouse.operators.joins import add_match, join_null_safe, with_repeated_key
 from farehouse.operators.ranking import repeat_rows
 from farehouse.storage.scratch import materialize
 
@@ -34,16 +34,18 @@ def conflicting_pairs(rows: DataFrame, keys: Sequence[str], row_id: str) -> Data
 
 def _id_pairs(claims: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Pair the ids of each key. The square of a key with many ids is cut into tiles."""
-    tiling = claims.groupBy(*keys).count().where("count > 1")
-    bands = f"ceil(count / {IDS_PER_TILE})"
-    placed = join_null_safe(claims, tiling, keys).selectExpr(
+    tiling = materialize(claims.groupBy(*keys).count().where("count > 1"))
+    bands = f"ceil(match.count / {IDS_PER_TILE})"
+    # The number of tasks is fixed because Spark would choose it by their small input, which the
+    # explode and the join then multiply.
+    tasks = claims.sparkSession.sparkContext.defaultParallelism
+    spread = add_match(claims, tiling, keys).where("match IS NOT NULL").repartition(tasks, row_id)
+    placed = spread.selectExpr(
         *keys,
         row_id,
         f"pmod(xxhash64({row_id}), {bands}) AS own_band",
         f"explode(sequence(0, {bands} - 1)) AS other_band",
     )
-    # The number of tasks is fixed because Spark would choose it by the join's small input.
-    tasks = claims.sparkSession.sparkContext.defaultParallelism
 
     def side(name: str, band_a: str, band_b: str) -> DataFrame:
         tile = f"struct({', '.join(keys)}, array({band_a}, {band_b}) AS bands) AS tile"

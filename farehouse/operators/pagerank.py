@@ -1,67 +1,56 @@
-"""Weighted PageRank by block iteration.
+"""Weighted PageRank by power iteration: each step is one join and one aggregation over the links.
 
-Plain power iteration needs about a hundred shuffles. Here the nodes are dealt into blocks, and in
-every pass each task solves its block exactly, given what flows in from the others. A graph that
-fits one block is therefore done in one pass.
+Random jumps and the scores of dead ends pass through one extra node, the hub, which hands them out
+evenly. That leaves the ratios of the other scores as they are, and no step has to wait for a total.
 """
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.storage.scratch import materialize
+from farehouse.operators.sizing import broadcast_if_small
+from farehouse.storage.scratch import materialize, scratch_tables
+
+STEPS_PER_PASS = 10
 
-NODES_PER_BLOCK = 2_000
+_HUB = f"{-(2**63)}L"
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The ``score`` of each integer ``node``, from one row per ``src``, ``dst`` with a ``weight``.
 
-    A node without outgoing edges spreads its score evenly, just as the random jump does. Both
-    only scale the solution of ``mass = 1 + damping * inflow``, so that system is solved instead
-    and scaled to add up to 1.
+    A node without outgoing edges spreads its score evenly, just as the random jump does. The scores
+    add up to 1. They are final when a pass changes them by less than ``tolerance`` in all.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
-    edges = materialize(edges)
+    with scratch_tables() as store:
+        links = store(_links(store(edges), damping))
+        masses = links.where(f"node = {_HUB}").selectExpr("dst AS node", "share AS mass")
+        links, change = broadcast_if_small(links), 1.0
+        while change > tolerance:
+            before = masses.selectExpr("node", "-mass")
+            for _ in range(STEPS_PER_PASS):
+                flows = masses.join(links, "node").groupBy(F.col("dst").alias("node"))
+                masses = flows.agg(F.expr("sum(mass * share) AS mass"))
+            masses = store(masses)
+            changes = masses.union(before).groupBy("node").agg(F.abs(F.sum("mass")).alias("own"))
+            change = changes.where(f"node != {_HUB}").agg(F.sum("own")).first()[0] or 0.0
+        masses = masses.where(f"node != {_HUB}")
+        (total,) = masses.agg(F.sum("mass")).first()
+        return materialize(masses.select("node", (F.col("mass") / total).alias("score")))
+
+
+def _links(edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its mass that each ``node`` passes to each ``dst`` in one step."""
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    links = edges.join(outgoing, "src").select(
-        "src", "dst", (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    followed = edges.join(outgoing, "src").selectExpr(
+        "src AS node", "dst", f"{damping}D * weight / outgoing AS share"
     )
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("dst")).distinct()
-    blocks = max(1, math.ceil(nodes.count() / NODES_PER_BLOCK))
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-    is_inner = block_of("src") == block_of("dst")
-    equations = links.where(is_inner).unionByName(
-        nodes.withColumn("inflow", F.lit(1.0)), allowMissingColumns=True
-    )
-    terms, total = equations, 0.0
-    while True:
-        solved = terms.groupBy(block_of("dst")).applyInPandas(_solve, "node bigint, mass double")
-        masses = materialize(solved)
-        previous, total = total, masses.agg(F.sum("mass")).first()[0]
-        # Masses only grow from pass to pass, so their total measures the change of them all.
-        if blocks == 1 or total - previous <= tolerance * total:
-            return masses.select("node", (F.col("mass") / total).alias("score"))
-        inflows = (
-            links.where(~is_inner)
-            .join(masses.withColumnRenamed("node", "src"), "src")
-            .groupBy("dst")
-            .agg(F.expr("sum(share * mass) AS inflow"))
-        )
-        terms = equations.unionByName(inflows, allowMissingColumns=True)
-
-
-def _solve(terms: pd.DataFrame) -> pd.DataFrame:
-    inflow = terms.groupby("dst")["inflow"].sum()
-    links = terms.dropna(subset="share")
-    place = inflow.index.get_indexer
-    system = np.eye(len(inflow))
-    system[place(links["dst"]), place(links["src"])] -= links["share"].to_numpy()
-    return pd.DataFrame({"node": inflow.index, "mass": np.linalg.solve(system, inflow.to_numpy())})
+    through_hub = f"""stack(2,
+        BIGINT(src), {_HUB}, IF(outgoing IS NULL, 1D, {1 - damping}D),
+        {_HUB}, BIGINT(src), {0.5 / max(nodes.count(), 1)}D
+    )"""
+    # The hub keeps half, or mass could swing between it and the dead ends for a long time.
+    kept = edges.sparkSession.sql(f"SELECT {_HUB}, {_HUB}, 0.5D")
+    return followed.union(nodes.join(outgoing, "src", "left").selectExpr(through_hub)).union(kept)
