@@ -54,11 +54,15 @@ class Features:
 
 
 class StoredModel(ABC):
-    """A model that lives in ``<namespace>/models/<name>``, with a new version for each training."""
+    """A model that lives in ``<namespace>/models/<name>``, with a new version for each training.
 
-    def __init__(self, namespace: Namespace, name: str, features: Features):
+    Until it is trained it has no version to score with, or with ``reuse`` the newest stored one.
+    """
+
+    def __init__(self, namespace: Namespace, name: str, features: Features, reuse: bool = False):
         self.folder = namespace.folder / "models" / name
         self.features = features
+        self.version = current_version(self.folder) if reuse else None
 
     def train(self, trips: DataFrame, label: Column) -> None:
         """Fit and store a new version, unless there is no trip to learn from."""
@@ -71,15 +75,15 @@ class StoredModel(ABC):
         )
         pending = pending_folder(self.folder)
         estimator.fit(self.features.vectorize(examples)).save(pending.path)
-        pending.move_to(next_version(self.folder))
+        self.version = next_version(self.folder)
+        pending.move_to(self.version)
 
     def score(self, trips: DataFrame) -> DataFrame:
-        """Add the newest stored version's ``estimate`` of the label; null if none is stored."""
-        version = current_version(self.folder)
-        if version is None:
+        """Add the stored version's ``estimate`` of the label; null without a version."""
+        if self.version is None:
             return trips.withColumn("estimate", F.lit(None).cast("double"))
         inputs = self.features.vectorize(trips.select("*", *self.features.columns))
-        return self._estimates(version, inputs).selectExpr(*trips.columns, "estimate")
+        return self._estimates(self.version, inputs).selectExpr(*trips.columns, "estimate")
 
     @abstractmethod
     def _examples(self, trips: DataFrame, label: Column) -> DataFrame:

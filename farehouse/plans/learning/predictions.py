@@ -1,4 +1,8 @@
-"""Predictions for single trips. Each model learns from earlier trips and is shown later ones."""
+"""Predictions for single trips. Each model learns from earlier trips and is shown later ones.
+
+Without any earlier trip the predictions are null, unless ``reuse_model`` allows a model that an
+earlier run stored in the namespace.
+"""
 
 import datetime
 
@@ -61,6 +65,7 @@ def predict_trip_duration(
     data_dir: str,
     namespace: Namespace | None = None,
     train_before: datetime.date = TRAIN_BEFORE,
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Predict how long plausible trips take from their distance, boroughs and time of day.
 
@@ -69,7 +74,7 @@ def predict_trip_duration(
     trips = plausible(read_fact(spark, data_dir)).withColumn("actual_seconds", trip_seconds())
     is_past = picked_up_before(train_before)
     namespace = namespace or Namespace.scratch(spark)
-    model = MeanModel(namespace, "trip_duration", DURATION_FEATURES)
+    model = MeanModel(namespace, "trip_duration", DURATION_FEATURES, reuse_model)
     model.train(trips.where(is_past), F.log("actual_seconds"))
     scored = model.score(trips.where(~is_past))
     return scored.selectExpr(*_IDS, "actual_seconds", "exp(estimate) AS predicted_seconds")
@@ -80,13 +85,14 @@ def predict_generous_tip(
     data_dir: str,
     namespace: Namespace | None = None,
     train_before: datetime.date = TRAIN_BEFORE,
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Estimate how likely a card customer is to tip at least a fifth of the fare."""
     trips = with_known_tip(read_fact(spark, data_dir))
     trips = trips.withColumn("generous", F.expr("5 * tip_amount >= fare_amount"))
     is_past = picked_up_before(train_before)
     namespace = namespace or Namespace.scratch(spark)
-    model = ProbabilityModel(namespace, "generous_tip", TIP_FEATURES)
+    model = ProbabilityModel(namespace, "generous_tip", TIP_FEATURES, reuse_model)
     model.train(trips.where(is_past), F.col("generous"))
     scored = model.score(trips.where(~is_past))
     return scored.selectExpr(*_IDS, "generous", "estimate AS probability")
@@ -97,13 +103,14 @@ def impute_payment_type(
     data_dir: str,
     namespace: Namespace | None = None,
     train_before: datetime.date = TRAIN_BEFORE,
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Infer card or cash where the payment type is missing, and for later trips as a test."""
     fact = read_fact(spark, data_dir)
     payment, is_past = F.col("payment_type"), picked_up_before(train_before)
     is_known = payment.isin(CARD, CASH)
     namespace = namespace or Namespace.scratch(spark)
-    model = ProbabilityModel(namespace, "payment_type", PAYMENT_FEATURES)
+    model = ProbabilityModel(namespace, "payment_type", PAYMENT_FEATURES, reuse_model)
     model.train(fact.where(is_known & is_past), payment == CARD)
     scored = model.score(fact.where((payment == NO_PAYMENT_TYPE) | (is_known & ~is_past)))
     return scored.selectExpr(

@@ -50,9 +50,11 @@ def test_durations_are_predicted_far_better_than_by_the_median(
     assert error < 0.5 * (result.actual_seconds - usable.seconds[is_past].median()).abs().mean()
     assert (result.predicted_seconds > 0).all()
 
-    # With nothing to train on, a later run scores with the model that this one has stored.
+    # With nothing to train on, a later run uses the stored model only if it is told to.
     later = make_data(yellow_history=[trip("2020-08-05 08:00:00")])
     (scored,) = predictions.predict_trip_duration(spark, later, namespace).collect()
+    assert scored.predicted_seconds is None
+    (scored,) = predictions.predict_trip_duration(spark, later, namespace, reuse_model=True).take(2)
     assert 300 < scored.predicted_seconds < 1200
 
 
