@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -72,6 +73,10 @@ class Feed:
         """The name under which a month is delivered."""
         return f"{self.name}_tripdata_{month.year:04d}-{month.month:02d}.csv.gz"
 
+    def month_of(self, raw_name: str) -> Month:
+        """The inverse of :meth:`raw_name`."""
+        return Month(*map(int, re.fullmatch(self.raw_pattern, raw_name).groups()))
+
     def calendar(
         self, years: Iterable[int] | None = None, months: Iterable[int] = ALL_MONTHS
     ) -> list[Month]:

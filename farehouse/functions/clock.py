@@ -23,9 +23,13 @@ def month_start(time: str) -> Column:
     return F.expr(f"CAST(trunc(CAST({time} AS DATE), 'month') AS TIMESTAMP_NTZ)")
 
 
-def month_number(time: str) -> Column:
+def month_number_sql(time: str) -> str:
     """A number that goes up by one with every calendar month."""
-    return F.expr(f"year({time}) * 12 + month({time})")
+    return f"year({time}) * 12 + month({time})"
+
+
+def month_number(time: str) -> Column:
+    return F.expr(month_number_sql(time))
 
 
 def micros_between(start: str, end: str) -> Column:

@@ -28,16 +28,16 @@ def fingerprint_sql() -> str:
     return f"md5(concat_ws('', {', '.join(parts)}))"
 
 
-def fingerprint_month_sql() -> str:
-    """A month, such as 202008, that is the same for all trips with one fingerprint.
+def fingerprint_day_sql() -> str:
+    """A day, such as 20200831, that is the same for all trips with one fingerprint.
 
-    It is the month of the first time in the fingerprinted text, and 0 without any time. Only a
-    colon in an id could pass for part of a time and move that; such a trip has no month.
+    It is the day of the first time in the fingerprinted text, and 0 without any time. Only a
+    colon in an id could pass for part of a time and move that; such a trip has no day.
     """
     ids = ", ".join(name for name in IDENTITY if TRIP[name] == TEXT)
     time = "coalesce(pickup_datetime, dropoff_datetime)"
-    month = f"coalesce(year({time}) * 100 + month({time}), 0)"
-    return f"IF(contains(concat_ws('', {ids}), ':'), NULL, {month})"
+    day = f"coalesce(year({time}) * 10000L + month({time}) * 100 + day({time}), 0)"
+    return f"IF(contains(concat_ws('', {ids}), ':'), NULL, {day})"
 
 
 def trip_id_sql() -> str:

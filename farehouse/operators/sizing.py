@@ -28,7 +28,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
+def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
     """Deal out a scan that is too small to occupy all cores, ahead of costly work on each row.
 
     A larger scan has enough tasks of its own and is not shuffled.
@@ -36,7 +36,7 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = _bytes_up_to(rows, cores * LEAST_SPLIT_BYTES // 2)
     tasks = 1 if size is None else min(cores, size // PARSING_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 else rows
+    return rows.repartition(tasks, *by) if tasks > 1 else rows
 
 
 def compile_apart(rows: DataFrame) -> DataFrame:

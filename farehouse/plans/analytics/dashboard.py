@@ -14,11 +14,15 @@ from farehouse.functions.measures import (
     total,
     trips_and_revenue,
 )
-from farehouse.plans.warehouse.fact import read_fact
-from farehouse.storage.tables import Namespace, publish
+from farehouse.plans.warehouse.fact import fact_stamp, read_fact
+from farehouse.storage.location import Location
+from farehouse.storage.tables import Namespace, Table, current_version, read_note, read_version
 
 SUMMARY = "fact_summary"
 
+# A summary's note of the fact that it was made from.
+_MADE_FROM = "made_from"
+
 # What each panel is grouped by, besides the service.
 PANELS = {
     "kpi": (),
@@ -94,14 +98,42 @@ def fact_summary(
     spark: SparkSession, data_dir: str, namespace: Namespace | None = None
 ) -> DataFrame:
     """Refresh the small table from which every dashboard figure can be derived."""
-    return as_doubles(publish(summarize(read_fact(spark, data_dir)), SUMMARY, namespace))
+    return as_doubles(_store_summary(spark, data_dir, namespace))
 
 
 def dashboard_from_summary(
     spark: SparkSession, data_dir: str, namespace: Namespace | None = None
 ) -> DataFrame:
-    """Store the summary once, and answer all four panels per service from it alone."""
-    return answer_panels(publish(summarize(read_fact(spark, data_dir)), SUMMARY, namespace))
+    """Answer all four panels per service from the stored summary alone.
+
+    One that an earlier run left in the namespace, or beside the fact, is used while it is current.
+    """
+    homes = [*([namespace.folder] if namespace else []), Location(spark, data_dir)]
+    summary = _current_summary(homes, fact_stamp(spark, data_dir))
+    return answer_panels(_store_summary(spark, data_dir, namespace) if summary is None else summary)
+
+
+def request_dashboard(namespace: Namespace) -> DataFrame:
+    """The panels of a namespace's fact, after ``summary_refreshed``: whether it had to be read."""
+    spark, folder = namespace.spark, namespace.folder
+    current = _current_summary([folder], fact_stamp(spark, folder.path))
+    summary = _store_summary(spark, folder.path, namespace) if current is None else current
+    return answer_panels(summary).select(F.lit(current is None).alias("summary_refreshed"), "*")
+
+
+def _current_summary(homes: Sequence[Location], stamp: list[str]) -> DataFrame | None:
+    for version in filter(None, (current_version(home / SUMMARY) for home in homes)):
+        if read_note(version, _MADE_FROM) == stamp:
+            return read_version(version)
+    return None
+
+
+def _store_summary(spark: SparkSession, data_dir: str, namespace: Namespace | None) -> DataFrame:
+    # The stamp is taken first, so that a fact that is published meanwhile makes the summary stale.
+    notes = {_MADE_FROM: fact_stamp(spark, data_dir)}
+    table = Table(namespace or Namespace.scratch(spark), SUMMARY)
+    table.replace(summarize(read_fact(spark, data_dir)), **notes)
+    return table.read()
 
 
 def _panel_name(panels: dict[str, Sequence[str]]) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -10,25 +11,32 @@ from pyspark.sql import functions as F
 
 from farehouse.feeds import Feed
 from farehouse.functions.cells import number_sql
-from farehouse.functions.keys import fingerprint_month_sql, fingerprint_sql, plain_number_sql
+from farehouse.functions.keys import fingerprint_day_sql, fingerprint_sql, plain_number_sql
+from farehouse.operators.joins import with_keys_of
 from farehouse.operators.merge import apply_corrections, find_corrections, mark_inserts
+from farehouse.operators.sizing import spread_if_small
 from farehouse.schemas import HISTORY, NUMERIC_CODES, TRIP
 from farehouse.session import side_by_side
 from farehouse.sources.tables import find_table, history_name, read_history
+from farehouse.storage.scratch import materialize
 from farehouse.storage.tables import LOAD_ID, AppendTable, Namespace
 
 KEY = "unique_row_id"
 
-# Stored beside each trip: the only month in which a merge has to look for its fingerprint, or null
-# if that is not known. Files are in order of time, so Parquet skips the pages of other months.
-KEY_MONTH = "fingerprint_month"
+# Stored beside each trip: the only day on which a merge has to look for its fingerprint, or null if
+# that is not known. Files are in order of time, so Parquet skips the pages of other days.
+KEY_DAY = "fingerprint_day"
 
 # The month of the file that a row comes from, such as 202008. Files are merged in its order.
 PERIOD = "period"
+# The same, as it is stored beside each trip; null for those that were imported.
+FILE_PERIOD = "file_period"
 
 # What a resent trip may correct, in the order in which rival corrections are compared.
 CORRECTABLE = ("total_amount", "tip_amount")
 
+_MERGED_FILES = "merged_files"
+
 
 def to_landing(cleaned: DataFrame, feed: Feed) -> DataFrame:
     """Fingerprint and label cleaned trips that carry their ``period``, and read their codes.
@@ -62,7 +70,7 @@ class History(AppendTable):
 
     The fingerprints in it are all the state that loading needs: a file that is replayed, after a
     crash or by mistake, finds all of its fingerprints stored and adds nothing. A merge looks only
-    at the months that its trips lie in, so its cost does not grow with the age of the history.
+    at the days that its trips lie on, so its cost does not grow with the age of the history.
     """
 
     def __init__(self, namespace: Namespace, feed: Feed):
@@ -85,17 +93,26 @@ class History(AppendTable):
         """The trips of later loads; earlier loads are not read."""
         return self.read().where(f"{LOAD_ID} > {load_id}").selectExpr(*HISTORY)
 
+    def merged_files(self) -> dict[str, str]:
+        """The raw files that have been taken in, with the checksum of each."""
+        return self.note(_MERGED_FILES) or {}
+
+    def record_files(self, checksums: Mapping[str, str]) -> None:
+        self.keep_note(_MERGED_FILES, self.merged_files() | checksums)
+
     def possible_matches(self, landing: DataFrame) -> DataFrame:
         """The stored rows that can have the fingerprint of a landed row."""
         stored = self.read()
-        if self.last_load() < 0:
-            return stored
-        # The calendar bounds this list.
-        landed_months = landing.selectExpr(fingerprint_month_sql()).distinct()
-        months = [month for (month,) in landed_months.collect()]
-        if None in months:
+        if not self.partitions():
             return stored
-        return stored.where(F.isnull(KEY_MONTH) | F.col(KEY_MONTH).isin(months))
+        # The calendar bounds this set.
+        days = {day for (day,) in landing.selectExpr(fingerprint_day_sql()).distinct().collect()}
+        listed = ", ".join(map(str, days - {None})) or "-1"
+        is_near = F.expr(f"{KEY_DAY} IS NULL OR {KEY_DAY} IN ({listed})")
+        if None not in days:
+            return stored.where(is_near)
+        dayless = landing.where(f"{fingerprint_day_sql()} IS NULL").select(KEY).distinct()
+        return stored.where(is_near).unionByName(with_keys_of(stored.where(~is_near), dayless))
 
     def merge(self, landing: DataFrame) -> Merged:
         """Append the landed rows whose fingerprint is new, as if one file after the other."""
@@ -103,11 +120,11 @@ class History(AppendTable):
             marked = mark_inserts(landing, self.possible_matches(landing), KEY, PERIOD)
             return Merged(marked, self.append_each(_inserts(marked), PERIOD))
 
-    def upsert(self, landing: DataFrame) -> None:
-        """Merge, and give all rows of a delivered fingerprint its latest tip and total.
+    def upsert(self, landing: DataFrame, periods: Sequence[int]) -> None:
+        """Merge the files of these periods, and give their trips their latest tip and total.
 
-        Inserts and updates become visible in one step. The history is rewritten only if a stored
-        row really changes; otherwise the inserts, if any, are appended as a single load.
+        Inserts and updates become visible in one step. Only the loads in which a row really changes
+        are rewritten, so a replay writes nothing.
         """
         with self.sole_writer():
             matches = self.possible_matches(landing)
@@ -119,26 +136,66 @@ class History(AppendTable):
                 ],
             )
             corrected = partial(apply_corrections, corrections=corrections, key=KEY)
-            inserts = corrected(_inserts(marked)).drop("corrected", PERIOD)
-            if corrected(matches).where("corrected").isEmpty():
-                self.append_each(inserts.withColumn(PERIOD, F.lit(0)), PERIOD)
-            else:
-                stored = corrected(self.read()).drop("corrected", LOAD_ID)
-                self.restart_from(stored.unionByName(inserts), self.last_load() + 1)
+            inserts = corrected(_inserts(marked)).drop("corrected")
+            loads = _loads_of(corrected(matches).where("corrected"))
+            if not loads:
+                self.append_each(inserts, PERIOD)
+                return
+            updated = corrected(self.read().where(F.col(LOAD_ID).isin(loads))).drop("corrected")
+            self.replace_loads(updated.unionByName(self._as_new_loads(inserts, periods)), loads)
+
+    def withdraw(
+        self, file_name: str, period: int, others: DataFrame, periods: Sequence[int]
+    ) -> None:
+        """Take out the rows of one file and let in those that only they had kept out, in one step.
+
+        ``others`` are the landed rows of the other merged files, which have these ``periods``.
+        """
+        with self.sole_writer():
+            merged = self.merged_files()
+            was_merged = merged.pop(file_name, None) is not None
+            withdrawn = self.read().where(F.col(FILE_PERIOD) == period)
+            if loads := _loads_of(withdrawn):
+                heirs = materialize(with_keys_of(others, withdrawn.select(KEY).distinct()))
+                inserts = self._as_new_loads(
+                    _inserts(mark_inserts(heirs, None, KEY, PERIOD)), periods
+                )
+                self.replace_loads(inserts, loads, **{_MERGED_FILES: merged})
+            elif was_merged:
+                self.keep_note(_MERGED_FILES, merged)
+
+    def replace_loads(self, rows: DataFrame, load_ids: Sequence[int], **notes: object) -> None:
+        super().replace_loads(rows.sortWithinPartitions(LOAD_ID, KEY_DAY), load_ids, **notes)
+
+    def _as_new_loads(self, inserts: DataFrame, periods: Sequence[int]) -> DataFrame:
+        place = F.array_position(F.lit(sorted(periods)).cast("array<int>"), F.col(PERIOD))
+        return inserts.withColumn(LOAD_ID, self.last_load() + place).drop(PERIOD)
 
     def _create_once(self, data_dir: str | None) -> None:
         if self.exists():
             return
         if data_dir is None or find_table(self.spark, data_dir, self.name) is None:
-            self.create({**HISTORY, KEY_MONTH: "int"})
+            self.create({**HISTORY, KEY_DAY: "bigint", FILE_PERIOD: "int"})
             return
-        # An imported row may have been edited, so its month counts only if its key still fits.
-        month = f"IF({KEY} = {fingerprint_sql()}, {fingerprint_month_sql()}, NULL) AS {KEY_MONTH}"
-        imported = read_history(self.spark, data_dir, self.feed).selectExpr("*", month)
-        self.restart_from(imported.sortWithinPartitions(KEY_MONTH))
+        # An imported row may have been edited, so its day counts only if its key still fits.
+        day = f"IF({KEY} = {fingerprint_sql()}, {fingerprint_day_sql()}, NULL) AS {KEY_DAY}"
+        # Each month of the feed's years becomes a load, so that it can be rewritten on its own.
+        months = ", ".join(str(month.period) for month in self.feed.calendar())
+        month = "year(pickup_datetime) * 100 + month(pickup_datetime)"
+        imported = read_history(self.spark, data_dir, self.feed).selectExpr(
+            "*", f"ifnull(array_position(array({months}), {month}), 0) AS {LOAD_ID}"
+        )
+        imported = spread_if_small(imported, LOAD_ID).selectExpr(
+            "*", day, f"INT(NULL) AS {FILE_PERIOD}"
+        )
+        self.replace(imported.sortWithinPartitions(LOAD_ID, KEY_DAY), [LOAD_ID])
 
 
 def _inserts(marked: DataFrame) -> DataFrame:
     in_order = marked.where("inserted").sortWithinPartitions(PERIOD, "pickup_datetime")
-    month = f"{fingerprint_month_sql()} AS {KEY_MONTH}"
-    return to_history(in_order).selectExpr(*HISTORY, month, PERIOD)
+    day = f"{fingerprint_day_sql()} AS {KEY_DAY}"
+    return to_history(in_order).selectExpr(*HISTORY, day, f"{PERIOD} AS {FILE_PERIOD}", PERIOD)
+
+
+def _loads_of(stored: DataFrame) -> list[int]:
+    return [load_id for (load_id,) in stored.select(LOAD_ID).distinct().collect()]

@@ -20,15 +20,13 @@ from farehouse.schemas import HISTORY, IDENTITY, LANDING, NUMERIC_CODES
 from farehouse.session import side_by_side
 from farehouse.sources.deliveries import is_one_of, read_deliveries
 from farehouse.sources.tables import small_table
+from farehouse.storage.scratch import scratch_tables
 from farehouse.storage.tables import LOAD_ID, Namespace, Table
 
 log = logging.getLogger(__name__)
 
 FILES_PER_PASS = 12
 
-# A history's note of the files that it has taken in, with the checksum of each.
-_MERGED_FILES = "merged_files"
-
 
 class RejectedFile(ValueError):
     """A file holds text where the load needs a number."""
@@ -82,6 +80,10 @@ def accepted(deliveries: Sequence[Delivery]) -> list[Delivery]:
     return [delivery for delivery in deliveries if not delivery.rejection]
 
 
+def checksums(deliveries: Iterable[Delivery]) -> dict[str, str]:
+    return {delivery.name: delivery.checksum for delivery in deliveries}
+
+
 def land(raw: DataFrame, feed: Feed, deliveries: Iterable[Delivery]) -> DataFrame:
     """The lines of these deliveries, cleaned and ready to be merged."""
     periods = {delivery.name: delivery.month.period for delivery in deliveries}
@@ -101,18 +103,19 @@ def backfill(
 ) -> list[Delivery]:
     """Merge the chosen months with the same result as loading them one by one, oldest first.
 
-    ``files_per_pass`` files share one scan of the stored fingerprints and one write. A run that is
-    stopped loses at most that pass, and is continued by starting it again. Files that were merged
-    before and have not changed are passed over, which saves time and nothing else.
+    ``files_per_pass`` files are cleaned and hashed once, and share one scan of the stored
+    fingerprints and one write. A run that is stopped loses at most that pass, and is continued by
+    starting it again. Files that were merged before and have not changed are passed over, which
+    saves time and nothing else.
     """
     deliveries, loads = inspect_deliveries(raw, history.feed, months), {}
     with history.sole_writer():
-        merged = history.note(_MERGED_FILES) or {}
+        merged = history.merged_files()
         waiting = [file for file in accepted(deliveries) if merged.get(file.name) != file.checksum]
         for files in batched(waiting, files_per_pass):
-            loads |= history.merge(land(raw, history.feed, files)).loads
-            merged |= {file.name: file.checksum for file in files}
-            history.keep_note(_MERGED_FILES, merged)
+            with scratch_tables() as store:
+                loads |= history.merge(store(land(raw, history.feed, files))).loads
+            history.record_files(checksums(files))
     return [replace(file, load_id=loads.get(file.month.period)) for file in deliveries]
 
 
@@ -192,11 +195,13 @@ def load_month(
             raise RejectedFile(delivery.rejection)
 
     history = History.open(namespace or Namespace.scratch(spark), feed, data_dir)
-    landing = Table(history.namespace, f"{feed.name}_landing")
+    landing = _landing_table(history)
     with history.sole_writer():
         landing.replace(land(raw, feed, deliveries).selectExpr(*LANDING))
         batch = landing.read().withColumn(PERIOD, F.lit(chosen.period))
-        return history.merge(batch).rows.drop(PERIOD)
+        merged = history.merge(batch)
+        history.record_files(checksums(deliveries))
+    return merged.rows.drop(PERIOD)
 
 
 def load_yellow_month(
@@ -235,6 +240,8 @@ def load_all_feeds(
         history = History.open(namespace, feed, data_dir)
         raw = read_deliveries(spark, data_dir, feed, calendars[feed])
         with history.sole_writer():
+            if not (landing := _landing_table(history)).exists():
+                landing.create(LANDING)
             last_earlier_load = history.last_load()
             return _account(history, backfill(history, raw, calendars[feed]), last_earlier_load)
 
@@ -242,6 +249,10 @@ def load_all_feeds(
     return reduce(DataFrame.unionByName, accounts)
 
 
+def _landing_table(history: History) -> Table:
+    return Table(history.namespace, f"{history.feed.name}_landing")
+
+
 def _account(history: History, deliveries: Sequence[Delivery], last_earlier_load: int) -> DataFrame:
     """Set each file's rows against the rows that are really stored, which Parquet has counted."""
     files = small_table(

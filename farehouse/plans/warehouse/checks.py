@@ -4,14 +4,20 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.feeds import GREEN, YELLOW
+from farehouse.functions.clock import pickup_month
+from farehouse.functions.measures import row_count
 from farehouse.operators.checks import (
+    CHECK_LABELS,
     ERROR,
+    STATUS_SQL,
     AcceptedValues,
     Check,
     NotNull,
     Relationship,
+    SumNotNull,
     Unique,
     run_checks,
 )
@@ -25,7 +31,14 @@ from farehouse.plans.warehouse.staging import (
     read_staged,
     with_service,
 )
-from farehouse.plans.warehouse.zones import ZONE_MODEL, read_zones
+from farehouse.plans.warehouse.zones import (
+    ZONE_MODEL,
+    flag_known_ends,
+    flag_listed,
+    known,
+    look_up,
+    read_zones,
+)
 
 # Voided trips (6) have a label but are not accepted, and neither is a missing code (0).
 ACCEPTED_PAYMENT_TYPES = (1, 2, 3, 4, 5)
@@ -70,20 +83,49 @@ def check_models(models: Models, payment_types: Sequence[int]) -> DataFrame:
 def quality_report(
     spark: SparkSession, data_dir: str, payment_types: Sequence[int] = ACCEPTED_PAYMENT_TYPES
 ) -> DataFrame:
-    """Report the failures and the status of each of the warehouse's eleven checks."""
-    return check_models(derive_models(spark, data_dir), payment_types)
+    """Report the failures and the status of each of the warehouse's eleven checks.
+
+    Each history is scanned once. The mart is not built for this: its check is made on the trips.
+    """
+    zones = read_zones(spark, data_dir)
+    checks = warehouse_checks(zones, payment_types)
+    groups = ("pickup_zone", "pickup_month")
+    in_fact = "pickup_borough IS NOT NULL AND dropoff_known"
+    has_revenue = SumNotNull(MART_REVENUE, "total_amount", groups, in_fact, severity=ERROR)
+
+    def findings(model: str) -> DataFrame:
+        trips = read_staged(spark, data_dir, STAGED_FEEDS[model]).select("*", pickup_month())
+        names = {"borough": "pickup_borough", "zone": "pickup_zone"}
+        trips = look_up(trips, "pickup_locationid", known(zones), names, "left")
+        trips = flag_listed(trips, "dropoff_locationid", known(zones), "dropoff_known")
+        return run_checks(trips, [*checks[model], has_revenue])
+
+    model = F.expr(f"IF(column_name = '{MART_REVENUE}', '{MART_MODEL}', model) AS model")
+    return (
+        _by_model((name, findings(name)) for name in STAGED_FEEDS)
+        .groupBy(model, *CHECK_LABELS)
+        .agg(F.sum("failures").alias("failures"))
+        .selectExpr("*", STATUS_SQL)
+    )
 
 
 def check_unique_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fingerprints that repeat in a staging model, and trip ids that do in the fact."""
-    models = derive_models(spark, data_dir)
-    id_columns = {**dict.fromkeys(STAGED_FEEDS, "unique_row_id"), FACT_MODEL: "tripid"}
-
-    def repeats(model: str, column: str) -> DataFrame:
-        found = Unique(column).violations(models[model])
-        return found.selectExpr(f"'{column}' AS column_name", f"{column} AS id_value", "n_records")
-
-    return _by_model((model, repeats(model, column)) for model, column in id_columns.items())
+    trips = _by_model(
+        (name, read_staged(spark, data_dir, feed)) for name, feed in STAGED_FEEDS.items()
+    )
+    ids = f"""stack(2,
+        model, 'unique_row_id', unique_row_id,
+        '{FACT_MODEL}', 'tripid', IF(pickup_known AND dropoff_known, tripid, NULL)
+    ) AS (model, column_name, id_value)"""
+    return (
+        flag_known_ends(trips, read_zones(spark, data_dir))
+        .selectExpr(ids)
+        .where("id_value IS NOT NULL")
+        .groupBy("model", "column_name", "id_value")
+        .agg(row_count().alias("n_records"))
+        .where("n_records > 1")
+    )
 
 
 def check_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:

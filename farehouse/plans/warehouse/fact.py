@@ -10,8 +10,10 @@ from farehouse.feeds import GREEN, YELLOW
 from farehouse.plans.warehouse.staging import MONEY, both_services, read_staged, stage_green
 from farehouse.plans.warehouse.zones import known, look_up, read_zones
 from farehouse.schemas import HISTORY
-from farehouse.sources.tables import read_history, read_published
-from farehouse.storage.tables import Namespace, publish
+from farehouse.sources.tables import find_table, history_name, read_history, read_published
+from farehouse.sources.zone_list import ZONE_LOOKUP
+from farehouse.storage.location import Location
+from farehouse.storage.tables import Namespace, current_version, publish, version_stamp
 
 FACT_MODEL = "trip_fact"
 
@@ -79,6 +81,16 @@ def read_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_fact(spark, data_dir, unread).selectExpr(*MOVEMENT_COLUMNS, "service_type")
 
 
+def fact_stamp(spark: SparkSession, data_dir: str) -> list[str]:
+    """Differs whenever :func:`read_fact` may give other rows. Only the file system is asked."""
+    folder = Location(spark, data_dir)
+    if (published := current_version(folder / FACT_MODEL)) is not None:
+        return [version_stamp(published)]
+    names = history_name(GREEN), history_name(YELLOW), ZONE_LOOKUP
+    sources = [folder / f"{ZONE_LOOKUP}.csv", *(find_table(spark, data_dir, own) for own in names)]
+    return [source.stamp() for source in sources if source is not None and source.exists()]
+
+
 def with_slice_month(rows: DataFrame, time: str = "pickup_datetime") -> DataFrame:
     return rows.withColumn(SLICE_MONTH, F.expr(f"trunc(CAST({time} AS DATE), 'month')"))
 

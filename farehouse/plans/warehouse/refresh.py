@@ -1,43 +1,45 @@
-"""From deliveries to an up-to-date mart: by a full rebuild, or only where trips have arrived."""
+"""From deliveries to an up-to-date mart: by a full rebuild, or only where something changed."""
 
-import datetime
 from collections.abc import Sequence
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.functions.measures import as_doubles
+from farehouse.functions.clock import month_start
+from farehouse.functions.measures import as_doubles, row_count
 from farehouse.operators.joins import join_null_safe
 from farehouse.plans.ingest.history import History
 from farehouse.plans.ingest.load import backfill_feed
 from farehouse.plans.warehouse.build import Warehouse
 from farehouse.plans.warehouse.fact import SLICE, SLICE_MONTH, sliced_fact, with_slice_month
 from farehouse.plans.warehouse.mart import MART_COLUMNS, MART_KEY, MART_REVENUE, sliced_mart
-from farehouse.plans.warehouse.staging import SERVICES, STAGED_FEEDS, with_service
-from farehouse.plans.warehouse.zones import ZONE_MODEL
+from farehouse.plans.warehouse.staging import SERVICES, STAGED_FEEDS, both_services, with_service
+from farehouse.plans.warehouse.zones import ZONE_MODEL, build_zones, changed_locations, look_up
+from farehouse.schemas import TIME
 from farehouse.session import side_by_side
-from farehouse.sources.zone_list import read_zone_list
+from farehouse.sources.zone_list import REVISED_ZONE_LOOKUP, ZONE_LOOKUP, read_zone_list
 from farehouse.storage.scratch import materialize
 from farehouse.storage.tables import Namespace, Table
 
-Slice = tuple[str, datetime.date | None]
+# A service, and the first day of a month as text.
+Slice = tuple[str, str | None]
 
-_COVERED = "covered"
+_COVERED, _UNSETTLED = "covered", "unsettled"
 
 
 class LoadedWarehouse(Warehouse):
     """A warehouse over the stored histories of its own namespace.
 
-    Fact and mart keep a note of what they cover: the zone list and the last load of each history.
-    It is written last, so whatever a stopped run left undone is done again by the next.
+    Fact and mart keep a note of the loads that they cover, and the zone dimension is the record of
+    their zones. A refresh notes its slices as unsettled until all three are published, so whatever
+    a stopped run left undone is done again by the next.
     """
 
     def __init__(self, namespace: Namespace, data_dir: str):
         super().__init__(namespace)
         self.spark = namespace.spark
         self.data_dir = data_dir
-        self.zone_list = read_zone_list(self.spark, data_dir)
         self.histories = side_by_side(
             self.spark, [partial(History.open, namespace, feed, data_dir) for feed in SERVICES]
         )
@@ -53,77 +55,90 @@ class LoadedWarehouse(Warehouse):
 
     def rebuild_from_histories(self) -> None:
         with self.fact.sole_writer():
-            sources = self._state_of_sources()
-            self.rebuild(*self._history_names(), self.zone_list)
-            self._record_coverage(sources)
+            loads = self._current_loads()
+            self.rebuild(*self._history_names(), read_zone_list(self.spark, self.data_dir))
+            for table in (self.fact, self.mart):
+                table.keep_note(_COVERED, loads)
 
-    def refresh(self) -> DataFrame:
-        """Recompute the slices that received trips, and return the mart rows that changed.
+    def catch_up(self) -> None:
+        """Take in what other jobs have loaded, corrected or withdrawn, under the stored zones."""
+        if self.mart.note(_COVERED) != self._current_loads():
+            self.refresh(Table(self.namespace, ZONE_LOOKUP).read())
+
+    def refresh(self, zone_list: DataFrame) -> DataFrame:
+        """Recompute the slices whose trips or locations changed, and return the mart's changes.
 
         A slice is recomputed whole, because a new green trip can displace a stored one. Both then
-        have the same pickup time, so no other slice is affected. A changed zone list affects all.
+        have the same pickup time, so no other slice is affected.
         """
         with self.fact.sole_writer():
-            sources = self._state_of_sources()
-            if self.mart.note(_COVERED).get("zones") != sources["zones"]:
-                self._record_coverage({"zones": "changing"})
-                self.publish_zones(self.zone_list)
-            stale = self._stale_slices()
+            loads = self._current_loads()
+            self.publish_staging(*self._history_names())
+            zones, old_zones = build_zones(zone_list), Table(self.namespace, ZONE_MODEL).read()
+            moved = materialize(changed_locations(old_zones, zones))
+            stale = self._stale_slices(loads, moved)
             in_stale_slice = _in_any(stale, SLICE_MONTH)
-            before = materialize(self.mart.read().where(in_stale_slice))
+            before = self.mart.read().where(in_stale_slice)
             if stale:
-                self.publish_staging(*self._history_names())
-                self.fact.replace_partitions(self._fact_of(stale), SLICE, stale)
+                fact = self._fact_of(stale, zones)
+                self.fact.replace_partitions(fact, SLICE, stale, **{_UNSETTLED: stale})
                 mart = sliced_mart(self.fact.read().where(in_stale_slice))
                 self.mart.replace_partitions(mart, SLICE, stale)
-            self._record_coverage(sources)
-            return materialize(mart_changes(before, self.mart.read().where(in_stale_slice)))
-
-    def _record_coverage(self, sources: dict[str, object]) -> None:
-        for table in (self.fact, self.mart):
-            table.keep_note(_COVERED, sources)
-
-    def _fact_of(self, slices: Sequence[Slice]) -> DataFrame:
+            if not _have_same_rows(zones, old_zones):
+                self.publish_zones(zone_list)
+            self.mart.keep_note(_COVERED, loads)
+            self.fact.keep_note(_UNSETTLED, [])
+            relabelled = _relabelled_trips(self.fact.read().where(in_stale_slice), moved)
+            return mart_changes(before, self.mart.read().where(in_stale_slice), relabelled)
+
+    def _fact_of(self, slices: Sequence[Slice], zones: DataFrame) -> DataFrame:
         green, yellow = (
             with_service(self.model(name), feed).where(_in_any(slices, "pickup_datetime"))
             for name, feed in STAGED_FEEDS.items()
         )
-        return sliced_fact(green, yellow, Table(self.namespace, ZONE_MODEL).read())
+        return sliced_fact(green, yellow, zones)
 
     def _history_names(self) -> list[str]:
         return [history.register() for history in self.histories]
 
-    def _state_of_sources(self) -> dict[str, object]:
-        last_loads = {history.name: history.last_load() for history in self.histories}
-        return {"zones": self._zone_checksum, **last_loads}
-
-    @cached_property
-    def _zone_checksum(self) -> int | None:
-        return self.zone_list.selectExpr("bit_xor(xxhash64(to_json(struct(*))))").first()[0]
-
-    def _stale_slices(self) -> list[Slice]:
-        """The slices with trips in loads that the mart lacks; the calendar bounds their number."""
-        covered = self.mart.note(_COVERED)
-        arrivals = (
-            with_service(history.trips_after(covered.get(history.name, -1)), history.feed)
-            for history in self.histories
-        )
-        trips = with_slice_month(reduce(DataFrame.unionByName, arrivals))
-        return [tuple(row) for row in trips.select(*SLICE).distinct().collect()]
-
-
-def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The mart rows that were added or removed, or whose trips or exact revenue changed."""
+    def _current_loads(self) -> dict[str, list[str]]:
+        return {history.name: history.partitions() for history in self.histories}
+
+    def _stale_slices(self, loads: dict[str, list[str]], moved: DataFrame) -> list[Slice]:
+        """The slices whose trips came, went or touch a moved location; at most two a month."""
+        covered, trips = self.mart.note(_COVERED), []
+        for history in self.histories:
+            if changed := set(loads[history.name]) ^ set(covered[history.name]):
+                folders = ((history.folder / load).path for load in changed)
+                times = self.spark.read.schema(f"pickup_datetime {TIME}").parquet(*folders)
+                trips.append(with_service(times, history.feed))
+        if not moved.isEmpty():
+            trips.append(_touching(both_services(*map(self.model, STAGED_FEEDS)), moved))
+        slices = list(self.fact.note(_UNSETTLED) or ())
+        if trips:
+            found = reduce(DataFrame.union, (with_slice_month(own).select(*SLICE) for own in trips))
+            found = found.distinct().selectExpr("service_type", f"STRING({SLICE_MONTH})")
+            slices += found.collect()
+        return list(set(map(tuple, slices)))
+
+
+def mart_changes(before: DataFrame, after: DataFrame, relabelled: DataFrame) -> DataFrame:
+    """The mart rows that were added or removed, changed in trips or revenue, or only relabelled."""
     before, after = (
         mart.selectExpr(
             *MART_KEY, f"total_monthly_trips AS trips_{side}", f"{MART_REVENUE} AS revenue_{side}"
         )
         for side, mart in (("before", before), ("after", after))
     )
-    kind = "IF(trips_before IS NULL, 'added', IF(trips_after IS NULL, 'removed', 'changed'))"
+    kind = """CASE
+        WHEN trips_before IS NULL THEN 'added'
+        WHEN trips_after IS NULL THEN 'removed'
+        WHEN trips_before != trips_after OR NOT revenue_before <=> revenue_after THEN 'changed'
+        WHEN relabelled_trips > 0 THEN 'relabelled'
+    END"""
+    after = join_null_safe(after, relabelled, MART_KEY, "left")
     return as_doubles(
         join_null_safe(before, after, MART_KEY, "full")
-        .where("NOT (trips_before <=> trips_after AND revenue_before <=> revenue_after)")
         .selectExpr(
             *MART_KEY,
             f"{kind} AS change_kind",
@@ -131,7 +146,9 @@ def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
             "coalesce(trips_after, 0) AS trips_after",
             "revenue_before",
             "revenue_after",
+            "coalesce(relabelled_trips, 0) AS relabelled_trips",
         )
+        .where("change_kind IS NOT NULL")
     )
 
 
@@ -164,13 +181,53 @@ def refresh_revenue_mart(
     if not warehouse.is_built():
         warehouse.rebuild_from_histories()
     warehouse.load_deliveries()
-    return warehouse.refresh()
+    return warehouse.refresh(read_zone_list(spark, data_dir)).drop("relabelled_trips")
+
+
+def refresh_after_zone_change(
+    spark: SparkSession,
+    data_dir: str,
+    namespace: Namespace | None = None,
+    new_list: str = REVISED_ZONE_LOOKUP,
+) -> DataFrame:
+    """Move the warehouse to a new zone list, rewriting only the months that it affects.
+
+    Trips enter once both their locations are known and leave when one no longer is. The result has
+    the mart rows that differ, and how many of their trips stayed under another borough or zone
+    name. A namespace without a warehouse gets one first, under the folder's old list.
+    """
+    warehouse = LoadedWarehouse(namespace or Namespace.scratch(spark), data_dir)
+    if not warehouse.is_built():
+        warehouse.rebuild_from_histories()
+    warehouse.catch_up()
+    return warehouse.refresh(read_zone_list(spark, data_dir, new_list))
+
+
+def _touching(trips: DataFrame, moved: DataFrame) -> DataFrame:
+    """The trips with an end in a moved location, and whether that ``<end>_was_known``."""
+    for end in ("pickup", "dropoff"):
+        trips = look_up(
+            trips, f"{end}_locationid", moved, {"was_known": f"{end}_was_known"}, "left"
+        )
+    return trips.where("pickup_was_known IS NOT NULL OR dropoff_was_known IS NOT NULL")
+
+
+def _relabelled_trips(fact: DataFrame, moved: DataFrame) -> DataFrame:
+    """Per mart row, the trips that were in the fact before too, under another name at an end."""
+    fact = fact.limit(0) if moved.isEmpty() else fact
+    stayed = _touching(fact, moved).where("(pickup_was_known AND dropoff_was_known) IS NOT FALSE")
+    groups = stayed.groupBy("pickup_zone", month_start("pickup_datetime"), "service_type")
+    return groups.agg(row_count()).toDF(*MART_KEY, "relabelled_trips")
+
+
+def _have_same_rows(left: DataFrame, right: DataFrame) -> bool:
+    return left.exceptAll(right).union(right.exceptAll(left)).isEmpty()
 
 
 def _in_any(slices: Sequence[Slice], time: str) -> Column:
     """Whether a row's service and ``time`` lie in a slice, as ranges that a scan can skip by."""
 
-    def in_month(month: datetime.date | None) -> str:
+    def in_month(month: str | None) -> str:
         if month is None:
             return f"{time} IS NULL"
         return f"{time} >= DATE '{month}' AND {time} < add_months(DATE '{month}', 1)"
@@ -179,4 +236,4 @@ def _in_any(slices: Sequence[Slice], time: str) -> Column:
     return F.expr(" OR ".join(tests) or "false")
 
 
-JOBS = (feeds_to_revenue_mart, refresh_revenue_mart)
+JOBS = (feeds_to_revenue_mart, refresh_revenue_mart, refresh_after_zone_change)

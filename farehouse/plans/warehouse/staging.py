@@ -12,7 +12,8 @@ from farehouse.functions.casts import exact_amount_sql, payment_label_sql, whole
 from farehouse.functions.keys import trip_id_sql
 from farehouse.schemas import HISTORY, ddl
 from farehouse.sources.tables import history_name, locate_table, read_history
-from farehouse.storage.tables import Namespace
+from farehouse.storage.location import Location
+from farehouse.storage.tables import Namespace, Table, with_inherited
 
 GREEN_MODEL = "stage_green_trips"
 YELLOW_MODEL = "stage_yellow_trips"
@@ -86,10 +87,18 @@ def both_services(green: DataFrame, yellow: DataFrame) -> DataFrame:
 
 
 def attach_history(namespace: Namespace, data_dir: str, feed: Feed) -> str:
-    """Give a folder's history a name in the catalog, so that views can refer to it."""
-    name = f"{feed.name}_source"
-    history = locate_table(namespace.spark, data_dir, history_name(feed))
-    namespace.attach(name, history, ddl(HISTORY))
+    """The catalog name of the history that a namespace's views are to follow.
+
+    That is its own stored history, or else that of the namespace in ``data_dir``: every load and
+    upsert keeps those up to date. Failing both, the folder's history stands in under the name that
+    the first load takes over.
+    """
+    spark, name = namespace.spark, history_name(feed)
+    for home in (namespace, Namespace.open_at(Location(spark, data_dir))):
+        if home is not None and (stored := Table(home, name)).exists():
+            return stored.register()
+    given = with_inherited(locate_table(spark, data_dir, name))
+    namespace.attach(name, given, ddl(HISTORY), recursiveFileLookup="true")
     return namespace.qualified(name)
 
 

@@ -46,6 +46,16 @@ def known(zones: DataFrame) -> DataFrame:
     return zones.where("borough != 'Unknown'")
 
 
+def changed_locations(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The locations whose trips differ under two dimensions, and whether each ``was_known``."""
+    before, after = (
+        known(zones).selectExpr("locationid", f"struct(borough, zone) AS {side}")
+        for side, zones in (("before", before), ("after", after))
+    )
+    changed = before.join(after, "locationid", "full").where("NOT before <=> after")
+    return changed.selectExpr("locationid", "before IS NOT NULL AS was_known")
+
+
 def look_up(
     rows: DataFrame, location: str, zones: DataFrame, names: Mapping[str, str], how: str = "inner"
 ) -> DataFrame:

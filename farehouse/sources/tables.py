@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.feeds import Feed
 from farehouse.schemas import HISTORY, ddl
 from farehouse.storage.location import Location
-from farehouse.storage.tables import current_version, read_version
+from farehouse.storage.tables import current_version, read_version, with_inherited
 
 
 def find_table(spark: SparkSession, data_dir: str, name: str) -> Location | None:
@@ -31,7 +31,7 @@ def read_table(
 ) -> DataFrame:
     """Scan a table with its declared columns, which saves Spark a job to infer them."""
     reader = spark.read.schema(ddl(columns)).option("recursiveFileLookup", True)
-    return reader.parquet(locate_table(spark, data_dir, name).path)
+    return reader.parquet(with_inherited(locate_table(spark, data_dir, name)).path)
 
 
 def read_published(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
@@ -50,7 +50,7 @@ def stream_table(
     """Follow a table as a stream that takes up each of its files once."""
     table = locate_table(spark, data_dir, name)
     # A stream refuses a single file as its path, but takes a pattern that matches only that file.
-    path = table if table.is_folder() else Location(spark, data_dir) / f"{{{table.name}}}"
+    path = with_inherited(table) if table.is_folder() else table.parent / f"{{{table.name}}}"
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
     return spark.readStream.schema(ddl(columns)).options(**options).parquet(path.path)
 

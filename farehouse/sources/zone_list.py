@@ -4,19 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.schemas import ZONE_LIST
 from farehouse.sources.csv_files import read_by_header
-from farehouse.sources.tables import read_table
+from farehouse.sources.tables import locate_table, read_table
 from farehouse.storage.location import Location
 
 ZONE_LOOKUP = "zone_lookup"
+REVISED_ZONE_LOOKUP = "zone_lookup_revised"
 
 
-def read_zone_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read ``zone_lookup.csv`` if the folder has it, and else the table ``zone_lookup``.
+def read_zone_list(spark: SparkSession, data_dir: str, name: str = ZONE_LOOKUP) -> DataFrame:
+    """Read ``<name>.csv`` if the folder has it, and else the table of that name.
 
     Only an empty cell is missing: NA and N/A are real names here.
     """
-    file = Location(spark, data_dir) / f"{ZONE_LOOKUP}.csv"
+    file, columns = Location(spark, data_dir) / f"{name}.csv", list(ZONE_LIST)
     if file.exists():
-        columns = list(ZONE_LIST)
         return read_by_header(spark, [file], columns, required=columns).drop("file_path")
-    return read_table(spark, data_dir, ZONE_LOOKUP, ZONE_LIST)
+    if name == ZONE_LOOKUP:
+        return read_table(spark, data_dir, name, ZONE_LIST)
+    # Other lists may hold their ids as numbers.
+    table = spark.read.parquet(locate_table(spark, data_dir, name).path)
+    return table.selectExpr(*(f"STRING({column}) AS {column}" for column in columns))

@@ -32,6 +32,10 @@ class Location:
     def name(self) -> str:
         return self.path.removesuffix("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.path.removesuffix("/").rpartition("/")[0])
+
     def absolute(self) -> Location:
         return Location(self.spark, self._fs.makeQualified(self._path).toString())
 
@@ -45,6 +49,12 @@ class Location:
         """The length of a file in bytes."""
         return self._fs.getFileStatus(self._path).getLen()
 
+    def stamp(self) -> str:
+        """A text that changes when this file is rewritten or this folder gains or loses files."""
+        content = self._fs.getContentSummary(self._path)
+        changed_at = self._fs.getFileStatus(self._path).getModificationTime()
+        return f"{self.absolute()} {changed_at} {content.getFileCount()} {content.getLength()}"
+
     def modification_times(self) -> dict[str, float]:
         """When each entry of a folder last changed, in seconds of the file system's clock."""
         return {

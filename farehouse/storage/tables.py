@@ -3,10 +3,10 @@
 Rows are first written where no reader looks and then moved into place, so a job that stops at any
 point leaves every table whole::
 
-    <root>/<namespace>/<table>/v000002/            the current version, plain Parquet
-    <root>/<namespace>/<table>/v000002/load_id=7/  one append
-    <root>/<namespace>/<table>/_pending/           writes that were never published
-    <root>/<namespace>/<table>/_superseded/        partitions that were replaced
+    <root>/<namespace>/<table>/v000002/             the current version, plain Parquet
+    <root>/<namespace>/<table>/v000002/load_id=7/   one append
+    <root>/<namespace>/<table>/v000002/_inherited   the partitions it shares with older versions
+    <root>/<namespace>/<table>/_pending/            writes that were never published
 
 Nothing that an earlier run stored is ever deleted here.
 """
@@ -17,11 +17,11 @@ import atexit
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from farehouse.functions.cells import literal_sql
 from farehouse.schemas import ddl
@@ -31,6 +31,10 @@ from farehouse.storage.scratch import scratch_folder
 
 LOAD_ID = "load_id"
 
+# A note that keeps the number of a load that was taken out from being used again.
+_LAST_LOAD = "last_load"
+
+_NAME = "[a-z][a-z0-9_]*"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -44,7 +48,7 @@ class Namespace:
     def __init__(
         self, spark: SparkSession, name: str, root: object, lease_seconds: float = LEASE_SECONDS
     ):
-        if not re.fullmatch("[a-z][a-z0-9_]*", name):
+        if not re.fullmatch(_NAME, name):
             raise ValueError(f"a namespace is named by lower-case letters, digits and _: {name!r}")
         self.spark = spark
         self.name = name
@@ -52,6 +56,7 @@ class Namespace:
         self.lease_seconds = lease_seconds
         location = literal_sql(self.folder.path)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {location}")
+        spark.sql(f"ALTER DATABASE `{name}` SET LOCATION {location}")
         for folder in self.folder.children():
             if current_version(folder) is not None:
                 Table(self, folder.name).register()
@@ -64,6 +69,23 @@ class Namespace:
             atexit.register(_drop_scratch_database, spark, namespace.name)
         return namespace
 
+    @classmethod
+    def open_at(cls, folder: Location) -> Namespace | None:
+        """The namespace that this session has opened in a folder, if there is one."""
+        folder, catalog = folder.absolute(), folder.spark.catalog
+        if not (re.fullmatch(_NAME, folder.name) and catalog.databaseExists(folder.name)):
+            return None
+        opened_at = Location(folder.spark, catalog.getDatabase(folder.name).locationUri).absolute()
+        if opened_at.path != folder.path:
+            return None
+        return cls(folder.spark, folder.name, folder.parent)
+
+    def beside(self, suffix: str) -> Namespace:
+        """The namespace ``<name>_<suffix>`` under the same root."""
+        return Namespace(
+            self.spark, f"{self.name}_{suffix}", self.folder.parent, self.lease_seconds
+        )
+
     def qualified(self, name: str) -> str:
         """The name by which SQL refers to a table or view of this namespace."""
         return f"`{self.name}`.`{name}`"
@@ -75,18 +97,22 @@ class Namespace:
     def create_view(self, name: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
-    def attach(self, name: str, parquet: Location, schema: str) -> None:
+    def attach(self, name: str, parquet: Location, schema: str, **options: str) -> None:
         """Point a catalog table at existing Parquet data, without copying it."""
         table, location = self.qualified(name), literal_sql(parquet.absolute().path)
+        settings = ", ".join(f"{key} {literal_sql(value)}" for key, value in options.items())
+        shape = f"({schema}) USING parquet" + (settings and f" OPTIONS ({settings})")
+        comment = f"shape {zlib.crc32(shape.encode()):08x}"
         if self.spark.catalog.tableExists(table):
-            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            existing = self.spark.catalog.getTable(table)
+            if existing.tableType != "EXTERNAL":
                 raise ValueError(f"{table} exists already and is no external table")
-            if set(self.spark.table(table).schema) == set(StructType.fromDDL(schema)):
+            if existing.description == comment:
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
                 return
             # The table is external, so this forgets its old columns and leaves its files alone.
             self.spark.sql(f"DROP TABLE {table}")
-        self.spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet LOCATION {location}")
+        self.spark.sql(f"CREATE TABLE {table} {shape} COMMENT '{comment}' LOCATION {location}")
 
 
 class Table:
@@ -114,10 +140,23 @@ class Table:
         """The rows as they are now; later appends and rebuilds do not change the result."""
         return read_version(self.version)
 
+    def partitions(self, depth: int = 1) -> list[str]:
+        """The current partitions' folders, such as ``v000001/load_id=7``, which never change."""
+        version = self.version
+        paths = [version.name]
+        for _ in range(depth):
+            paths = [
+                f"{path}/{own.name}" for path in paths for own in (self.folder / path).children()
+            ]
+        return _inherited(version) + paths
+
     def register(self) -> str:
         """Make the catalog show the table as it is now, and return its name there."""
         version = self.version
-        self.namespace.attach(self.name, version, (version / "_schema").first_line())
+        schema = (version / "_schema").first_line()
+        self.namespace.attach(
+            self.name, with_inherited(version), schema, **_scan_options(self.folder)
+        )
         return self.namespace.qualified(self.name)
 
     @contextmanager
@@ -135,28 +174,40 @@ class Table:
             finally:
                 self._lease = None
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Publish ``rows`` as the table's whole content."""
-        types = dict(rows.dtypes)
-        names = [name for name in types if name not in partition_by] + list(partition_by)
-        self.publish_version(self.stage(rows, partition_by), {name: types[name] for name in names})
+    def create(self, columns: Mapping[str, str]) -> None:
+        """Publish the table without any rows."""
+        self.publish_version(pending_folder(self.folder), columns)
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: object) -> None:
+        """Publish ``rows`` as the table's whole content, together with these notes."""
+        self.publish_version(self.stage(rows, partition_by), _columns(rows, partition_by), **notes)
 
     def replace_partitions(
-        self, rows: DataFrame, partition_by: Sequence[str], partitions: Iterable[Sequence[object]]
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        partitions: Iterable[Sequence[object]],
+        **notes: object,
     ) -> None:
-        """Swap the listed partitions for their part of ``rows``, which may be empty.
+        """Take out the listed partitions and add ``rows``, which lie in those or in new ones.
 
-        Partition values must be words, numbers, dates or None. Other partitions are not touched.
+        That is one step: a new version, which inherits the other partitions where they lie and the
+        notes that are not given. Partition values must be words, numbers, dates or None.
         """
-        staged, version = self.stage(rows, partition_by), self.version
-        for values in partitions:
-            path = "/".join(
+        replaced = {
+            "/".join(
                 f"{name}={_NULL_PARTITION if value is None else value}"
                 for name, value in zip(partition_by, values, strict=True)
             )
-            self._confirm_lease()
-            swap_in(staged / path, version / path, self.folder)
-        self.register()
+            for values in partitions
+        }
+        staged, current = self.stage(rows, partition_by), self.partitions(len(partition_by))
+        inherited = [path for path in current if path.partition("/")[2] not in replaced]
+        (staged / "_inherited").write_text(json.dumps(inherited))
+        earlier_notes = {
+            own.name: self.note(own.name) for own in (self.version / "_notes").children()
+        }
+        self.publish_version(staged, _columns(rows, partition_by), **(earlier_notes | notes))
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Location:
         """Write rows where no reader sees them."""
@@ -166,15 +217,18 @@ class Table:
 
     def note(self, name: str) -> object:
         """A small value that was kept with the current version, or None."""
-        note = self.version / f"_{name}"
-        return json.loads((note.exists() and note.first_line()) or "null")
+        return read_note(self.version, name)
 
     def keep_note(self, name: str, value: object) -> None:
-        (self.version / f"_{name}").write_text(json.dumps(value))
+        _write_note(self.version, name, value)
 
-    def publish_version(self, staged: Location, columns: Mapping[str, str]) -> None:
+    def publish_version(
+        self, staged: Location, columns: Mapping[str, str], **notes: object
+    ) -> None:
         """Make a staged folder the current version. One that does not exist is an empty table."""
         (staged / "_schema").write_text(ddl(columns))
+        for name, value in notes.items():
+            _write_note(staged, name, value)
         self._confirm_lease()
         staged.move_to(next_version(self.folder))
         self.register()
@@ -187,25 +241,34 @@ class Table:
 class AppendTable(Table):
     """A table that grows by numbered loads, each of which appears whole or not at all."""
 
-    def create(self, columns: Mapping[str, str]) -> None:
-        """Publish the table without any rows."""
-        self.publish_version(pending_folder(self.folder), {**columns, LOAD_ID: "bigint"})
+    def create(
+        self, columns: Mapping[str, str], within_loads: Mapping[str, str] | None = None
+    ) -> None:
+        """``within_loads`` are the columns by which each load is partitioned in turn."""
+        super().create({**columns, LOAD_ID: "bigint", **(within_loads or {})})
 
-    def restart_from(self, rows: DataFrame, load_id: int = 0) -> None:
+    def restart_from(
+        self, rows: DataFrame, load_id: int = 0, partition_by: Sequence[str] = ()
+    ) -> None:
         """Publish a new version that holds ``rows`` as its only load."""
-        version = pending_folder(self.folder)
-        self.stage(rows).move_to(version / f"{LOAD_ID}={load_id}")
-        self.publish_version(version, {**dict(rows.dtypes), LOAD_ID: "bigint"})
+        numbered = rows.selectExpr("*", f"{load_id:d}L AS {LOAD_ID}")
+        self.replace(numbered, [LOAD_ID, *partition_by])
 
     def last_load(self) -> int:
-        """The number of the newest load; -1 without any."""
-        return max(map(_partition_number, self.version.children()), default=-1)
+        """The highest number that a load has had; -1 without any."""
+        retired = self.note(_LAST_LOAD)
+        return max([-1 if retired is None else retired, *map(_partition_number, self.partitions())])
 
-    def append(self, rows: DataFrame, load_id: int) -> None:
+    def append(self, rows: DataFrame, load_id: int, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows`` as the load with this number."""
-        self._publish_load(self.stage(rows), load_id)
+        self._publish_load(self.stage(rows, partition_by), load_id)
         self.register()
 
+    def replace_loads(self, rows: DataFrame, load_ids: Iterable[int], **notes: object) -> None:
+        """Take out these loads and add ``rows``, which carry their ``load_id``, in one step."""
+        notes[_LAST_LOAD] = self.last_load()
+        self.replace_partitions(rows, [LOAD_ID], zip(load_ids), **notes)
+
     def append_each(self, rows: DataFrame, split_by: str) -> dict[int, int]:
         """Add one load per value of an integer column, lowest first, from a single write.
 
@@ -237,7 +300,24 @@ def next_version(table_folder: Location) -> Location:
 
 def read_version(version: Location) -> DataFrame:
     """Scan one version of a table with the columns that were recorded for it."""
-    return version.spark.read.schema((version / "_schema").first_line()).parquet(version.path)
+    reader = version.spark.read.schema((version / "_schema").first_line())
+    return reader.options(**_scan_options(version.parent)).parquet(with_inherited(version).path)
+
+
+def with_inherited(version: Location) -> Location:
+    """A path, or a pattern of paths, that covers a version and all that it inherits."""
+    inherited = _inherited(version)
+    return version.parent / f"{{{','.join([*inherited, version.name])}}}" if inherited else version
+
+
+def version_stamp(version: Location) -> str:
+    """Tells a version from any other, also from one that had its path before."""
+    return (version / "_schema").stamp()
+
+
+def read_note(version: Location, name: str) -> object:
+    """A small value that was kept with a version, or None."""
+    return _read_json(version / "_notes" / name)
 
 
 def pending_folder(home: Location) -> Location:
@@ -286,5 +366,29 @@ def _drop_scratch_database(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP DATABASE IF EXISTS `{name}` CASCADE")
 
 
-def _partition_number(folder: Location) -> int:
-    return int(folder.name.partition("=")[2])
+def _columns(rows: DataFrame, partition_by: Sequence[str]) -> dict[str, str]:
+    """The columns' types in the order in which a scan returns them."""
+    types = dict(rows.dtypes)
+    names = [name for name in types if name not in partition_by] + list(partition_by)
+    return {name: types[name] for name in names}
+
+
+def _scan_options(table_folder: Location) -> dict[str, str]:
+    """Let one scan find, and prune by, partitions that lie in the folders of several versions."""
+    return {"basePath": table_folder.path, "ignoreInvalidPartitionPaths": "true"}
+
+
+def _inherited(version: Location) -> list[str]:
+    return _read_json(version / "_inherited") or []
+
+
+def _write_note(version: Location, name: str, value: object) -> None:
+    (version / "_notes" / name).write_text(json.dumps(value))
+
+
+def _read_json(file: Location) -> object:
+    return json.loads((file.exists() and file.first_line()) or "null")
+
+
+def _partition_number(folder: Location | str) -> int:
+    return int(str(folder).rpartition("=")[2])

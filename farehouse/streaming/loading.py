@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.feeds import GREEN, YELLOW, feed_named
-from farehouse.functions.clock import pickup_date
 from farehouse.functions.keys import trip_id_sql
-from farehouse.operators.joins import join_null_safe, with_keys_of
+from farehouse.operators.joins import join_null_safe
 from farehouse.plans.ingest.extract import clean
 from farehouse.plans.ingest.history import History
 from farehouse.plans.ingest.load import backfill
@@ -19,9 +18,9 @@ from farehouse.sources.deliveries import (
     stream_delivered_files,
     stream_delivered_lines,
 )
-from farehouse.storage.scratch import materialize
+from farehouse.storage.scratch import Store, scratch_tables
 from farehouse.storage.tables import Namespace
-from farehouse.streaming.sinks import FILES_PER_BATCH, BatchTable, drain
+from farehouse.streaming.sinks import FILES_PER_BATCH, BatchTable, drain, time_ranges
 
 # A history's note of its last load before the stream first ran.
 _BEGAN_AFTER = "stream_began_after"
@@ -56,8 +55,9 @@ def stream_load_history(
         history.keep_note(_BEGAN_AFTER, history.last_load())
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        for lines in _one_file_per_month(batch):
-            backfill(history, lines, feed.calendar())
+        with scratch_tables() as store:
+            for lines in _one_file_per_month(batch, store):
+                backfill(history, lines, feed.calendar())
 
     drain(stream_delivered_files(spark, inbox, feed, encoding), history, merge)
     return history.trips_after(history.note(_BEGAN_AFTER))
@@ -72,15 +72,15 @@ def stream_dedup_green_trips(
     """Append each green trip to ``green_trips_once``, once per vendor and pickup time.
 
     A copy may come any time later, so ``dropDuplicates`` would have to keep every key in its state
-    for ever. The stored table has those keys already, and is asked for the days of each batch.
+    for ever. The stored table has those keys already, and is asked for the times of each batch.
     """
     columns = {name: TRIP.get(name, TEXT) for name in (*_TRIP_KEY, "tripid", *_TRIP_DETAILS)}
-    table = BatchTable(namespace or Namespace.scratch(spark), "green_trips_once", columns)
+    namespace = namespace or Namespace.scratch(spark)
+    table = BatchTable(namespace, "green_trips_once", columns, by_month_of=["pickup_datetime"])
 
     def unseen(batch: DataFrame) -> DataFrame:
         trips = batch.groupBy(*_TRIP_KEY).agg(F.min(F.struct(*_TRIP_DETAILS)).alias("trip"))
-        days = batch.select(pickup_date()).distinct()
-        seen = with_keys_of(table.rows().select(*_TRIP_KEY, pickup_date()), days)
+        seen = table.rows(_at_the_times_of(batch)).select(*_TRIP_KEY)
         new_trips = join_null_safe(trips, seen, _TRIP_KEY, "left_anti")
         return new_trips.selectExpr(*_TRIP_KEY, f"{trip_id_sql()} AS tripid", "trip.*")
 
@@ -89,13 +89,23 @@ def stream_dedup_green_trips(
     return table.rows()
 
 
-def _one_file_per_month(batch: DataFrame) -> Iterator[DataFrame]:
+def _at_the_times_of(batch: DataFrame) -> str:
+    tests = (
+        "pickup_datetime_month IS NULL"
+        if month is None
+        else f"pickup_datetime_month = {month} AND pickup_datetime BETWEEN {first} AND {last}"
+        for first, month, last, _ in time_ranges(batch, "pickup_datetime")
+    )
+    return " OR ".join(tests) or "false"
+
+
+def _one_file_per_month(batch: DataFrame, store: Store) -> Iterator[DataFrame]:
     """Part a batch in which several subfolders bring the same month; usually there is one part.
 
     Taken as one file, a month that was sent twice would consist of repeats, and those are kept.
     """
     file = F.expr("concat(substring_index(file_path, source_file, 1), source_file)")
-    lines = materialize(batch.withColumn("file", file).drop("file_path"))
+    lines = store(batch.withColumn("file", file).drop("file_path"))
     months = lines.groupBy("source_file").agg(F.sort_array(F.collect_set("file"))).collect()
     for part in zip_longest(*(files for _, files in months)):
         yield lines.where(F.col("file").isin([path for path in part if path is not None]))

@@ -1,7 +1,8 @@
 """Each for-hire base's unbroken spells of dispatching.
 
 Without a watermark, ``session_window`` can only rewrite all sessions with every batch. Here the
-stored sessions are the state, and a batch writes just those that it changes.
+stored sessions are the state: a batch reads those of its own bases that lie near its own times, and
+writes just those that it changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +16,7 @@ from farehouse.plans.ingest.extract import clean
 from farehouse.schemas import TEXT, TIME
 from farehouse.sources.deliveries import stream_delivered_lines
 from farehouse.storage.tables import Namespace
-from farehouse.streaming.sinks import FILES_PER_BATCH, REMOVED, KeyedTable
+from farehouse.streaming.sinks import FILES_PER_BATCH, REMOVED, KeyedTable, time_ranges
 
 SESSIONS = {"base": TEXT, "first_pickup": TIME, "last_pickup": TIME, "trips": "bigint"}
 
@@ -62,13 +63,29 @@ def stream_base_sessions(
 ) -> DataFrame:
     """Keep ``base_sessions``: each base's pickups with no pause of more than ``gap_minutes``."""
     namespace = namespace or Namespace.scratch(spark)
-    table = KeyedTable(namespace, "base_sessions", SESSIONS, ("base", "first_pickup"))
+    key, ends = ("base", "first_pickup"), ("first_pickup", "last_pickup")
+    table = KeyedTable(namespace, "base_sessions", SESSIONS, key, by_month_of=ends)
+
+    def changes(batch: DataFrame) -> DataFrame:
+        nearby = table.rows(_within_reach_of(batch, gap_minutes))
+        stored = nearby.join(batch.select("base").distinct(), "base", "left_semi")
+        pickups = batch.withColumn("instant", to_micros("pickup_datetime"))
+        return session_changes(stored, pickups, gap_minutes * MINUTE)
+
     trips = clean(stream_delivered_lines(spark, data_dir, FHV, files_per_batch), FHV)
-    pickups = trips.select(
-        base_number("vendorid").alias("base"), to_micros("pickup_datetime").alias("instant")
-    ).dropna()
-    table.follow(pickups, lambda batch: session_changes(table.rows(), batch, gap_minutes * MINUTE))
+    pickups = trips.select(base_number("vendorid").alias("base"), "pickup_datetime").dropna()
+    table.follow(pickups, changes)
     return table.rows()
 
 
+def _within_reach_of(batch: DataFrame, gap_minutes: int) -> str:
+    """Sessions only grow and are removed at their full length, so none leaves this reach again."""
+    tests = (
+        f"first_pickup_month <= {reach.last_month} AND first_pickup <= {reach.last}"
+        f" AND last_pickup_month >= {reach.first_month} AND last_pickup >= {reach.first}"
+        for reach in time_ranges(batch, "pickup_datetime", gap_minutes)
+    )
+    return " OR ".join(tests) or "false"
+
+
 JOBS = (stream_base_sessions,)

@@ -1,10 +1,12 @@
 """Running a stream into a table, exactly once."""
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.clock import month_number_sql
 from farehouse.storage.location import Location
 from farehouse.storage.tables import LOAD_ID, AppendTable, Namespace
 
@@ -15,12 +17,23 @@ REMOVED = "is_removed"
 
 
 class BatchTable(AppendTable):
-    """A table that stores each batch of one stream as the load with that batch's number."""
+    """A table that stores each batch of one stream as the load with that batch's number.
 
-    def __init__(self, namespace: Namespace, name: str, columns: Mapping[str, str]):
+    Each load is laid out by the months of the time columns ``by_month_of``, as ``<column>_month``,
+    so that a later batch can look up the rows near its own times and skip all others.
+    """
+
+    def __init__(
+        self,
+        namespace: Namespace,
+        name: str,
+        columns: Mapping[str, str],
+        by_month_of: Sequence[str] = (),
+    ):
         super().__init__(namespace, name)
+        self._months = {f"{time}_month": F.expr(month_number_sql(time)) for time in by_month_of}
         if not self.exists():
-            self.create(columns)
+            self.create(columns, dict.fromkeys(self._months, "int"))
 
     def follow(
         self,
@@ -33,7 +46,7 @@ class BatchTable(AppendTable):
         def store(batch: DataFrame, batch_id: int) -> None:
             last_load = self.last_load()
             if batch_id > last_load:
-                self.append(to_rows(batch), batch_id)
+                self.append(self._laid_out(to_rows(batch)), batch_id, list(self._months))
             elif batch_id == last_load:
                 # Stored just before a stop. The batch must still run, to bring the state along.
                 batch.write.format("noop").mode("append").save()
@@ -42,8 +55,14 @@ class BatchTable(AppendTable):
 
         drain(stream, self, store, output_mode)
 
-    def rows(self) -> DataFrame:
-        return self.read().drop(LOAD_ID)
+    def rows(self, where: str = "true") -> DataFrame:
+        """The rows that meet a condition, which may name the months of the layout."""
+        return self.read().where(where).drop(LOAD_ID, *self._months)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        if not self._months:
+            return rows
+        return rows.withColumns(self._months).hint("rebalance", *self._months)
 
 
 class KeyedTable(BatchTable):
@@ -55,20 +74,27 @@ class KeyedTable(BatchTable):
     """
 
     def __init__(
-        self, namespace: Namespace, name: str, columns: Mapping[str, str], keys: Sequence[str]
+        self,
+        namespace: Namespace,
+        name: str,
+        columns: Mapping[str, str],
+        keys: Sequence[str],
+        by_month_of: Sequence[str] = (),
     ):
-        super().__init__(namespace, f"{name}_changes", {**columns, REMOVED: "boolean"})
+        super().__init__(namespace, f"{name}_changes", {**columns, REMOVED: "boolean"}, by_month_of)
         self._columns = list(columns)
         self._keys = keys
         namespace.create_view(name, self._latest_sql(self.register()))
 
-    def append(self, rows: DataFrame, load_id: int) -> None:
-        if len(self.version.children()) >= LOADS_BEFORE_FOLDING:
-            self.restart_from(self.rows().withColumn(REMOVED, F.lit(False)), self.last_load())
-        super().append(rows, load_id)
+    def append(self, rows: DataFrame, load_id: int, partition_by: Sequence[str] = ()) -> None:
+        if len(self.partitions()) >= LOADS_BEFORE_FOLDING:
+            folded = self._laid_out(self.rows().withColumn(REMOVED, F.lit(False)))
+            self.restart_from(folded, self.last_load(), partition_by)
+        super().append(rows, load_id, partition_by)
 
-    def rows(self) -> DataFrame:
-        return self.spark.sql(self._latest_sql("{changes}"), changes=self.read())
+    def rows(self, where: str = "true") -> DataFrame:
+        """If a change of a key meets the condition, all its later changes have to meet it too."""
+        return self.spark.sql(self._latest_sql("{changes}"), changes=self.read().where(where))
 
     def _latest_sql(self, changes: str) -> str:
         keys = ", ".join(self._keys)
@@ -84,6 +110,28 @@ class KeyedTable(BatchTable):
             WHERE latest.{REMOVED} IS NOT TRUE"""
 
 
+class TimeRange(NamedTuple):
+    """Two times as SQL literals, with the numbers of their months. All are None for null times."""
+
+    first: str | None
+    first_month: int | None
+    last: str | None
+    last_month: int | None
+
+
+def time_ranges(batch: DataFrame, time: str, margin_minutes: int = 0) -> list[TimeRange]:
+    """Where a batch lies in each of its months, widened by a margin: one range a month."""
+    margin = f"INTERVAL {margin_minutes:d} MINUTES"
+    bounds = (f"min({time}) - {margin}", f"max({time}) + {margin}")
+    figures = (
+        sql
+        for bound in bounds
+        for sql in (f"'TIMESTAMP_NTZ ' || quote(STRING({bound}))", month_number_sql(bound))
+    )
+    ranges = batch.groupBy(F.expr(month_number_sql(time))).agg(*map(F.expr, figures))
+    return [TimeRange(*row[1:]) for row in ranges.collect()]
+
+
 def keep_current(
     aggregate: DataFrame, namespace: Namespace, name: str, keys: Sequence[str]
 ) -> DataFrame:

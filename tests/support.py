@@ -25,6 +25,7 @@ INPUT_TABLES = {
     "green_history": schemas.HISTORY,
     "yellow_history": schemas.HISTORY,
     "zone_lookup": schemas.ZONE_LIST,
+    "zone_lookup_revised": {**schemas.ZONE_LIST, "locationid": "bigint"},
     "cleaned_files": schemas.CLEANED_FILES,
     "cleaned_lines": schemas.CLEANED_LINES,
     "feed_archives": schemas.ARCHIVES,
@@ -48,6 +49,12 @@ ZONES = [
 ]
 
 
+def revised_zones(changes: Mapping[int, Mapping]) -> list[dict]:
+    """The usual zones with numbers as their ids, and with these changes by location."""
+    numbered = [zone | {"locationid": int(zone["locationid"])} for zone in ZONES]
+    return [{**zone, **changes.get(zone["locationid"], {})} for zone in numbered]
+
+
 def at(text: str) -> datetime.datetime:
     return datetime.datetime.fromisoformat(text)
 
@@ -100,9 +107,9 @@ def write_table(path: Path, name: str, rows: Iterable[Mapping]) -> None:
 
 def write_data(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Make a data folder with the given tables, the usual zones, and all other tables empty."""
+    tables = {"zone_lookup": ZONES, "zone_lookup_revised": revised_zones({}), **tables}
     for name in INPUT_TABLES:
-        rows = tables.get(name, ZONES if name == "zone_lookup" else [])
-        write_table(folder / f"{name}.parquet", name, rows)
+        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 

@@ -12,10 +12,16 @@ from farehouse.plans.ingest.load import (
     backfill,
     backfill_fhv_history,
     backfill_green_history,
+    land_accepted,
     load_all_feeds,
     load_month,
 )
-from farehouse.plans.ingest.upkeep import batch_inventory, compact_history, upsert_trip_corrections
+from farehouse.plans.ingest.upkeep import (
+    batch_inventory,
+    compact_history,
+    upsert_trip_corrections,
+    withdraw_month,
+)
 from farehouse.sources.deliveries import read_deliveries
 from farehouse.storage.lease import WriterConflict
 from farehouse.storage.location import Location
@@ -218,3 +224,51 @@ def test_one_month_of_the_compacted_history_can_be_read_alone(spark, make_data,
         [(1,)],
         [(1,)],
     ]
+
+
+def test_an_upsert_rewrites_only_the_corrected_month_and_keeps_the_notes(
+    spark, make_data, namespace
+):
+    stored = [trip(f"2020-0{month}-05 08:00:00", dropoff_datetime=None) for month in (1, 2, 3)]
+    data = make_data(
+        yellow_history=[one | {"unique_row_id": fingerprint(one)} for one in stored],
+        yellow_feed=[raw_line(YELLOW, FEBRUARY, tip_amount="3"), *lines(YELLOW, MARCH, "n")],
+    )
+    history = History.open(namespace, YELLOW, data)
+    history.keep_note("remark", [1])
+    before = history.trips()
+    after = upsert_trip_corrections(spark, data, namespace)
+    untouched = spark.read.parquet(*set(before.inputFiles()) & set(after.inputFiles()))
+    assert [time.month for (time,) in rows_of(untouched, "pickup_datetime")] == [1, 3]
+    assert rows_of(before, "tip_amount") == [(0.0,)] * 3
+    assert rows_of(namespace.read("yellow_history"), "tip_amount") == [(0.0,)] * 3 + [(3.0,)]
+    assert history.note("remark") == [1]
+
+
+def test_an_id_with_a_colon_and_late_rows_do_not_widen_a_merge(spark, make_data, namespace):
+    stored = [raw_line(GREEN, JANUARY, f"2020-01-0{day} 08:00:00") for day in (4, 5, 6)]
+    backfill_green_history(spark, make_data(green_feed=stored), namespace)
+    raw = read_deliveries(spark, make_data(green_feed=lines(GREEN, MARCH, ["a", "b:"])), GREEN)
+    matches = History(namespace, GREEN).possible_matches(land_accepted(raw, GREEN))
+    assert rows_of(matches, "pickup_datetime") == [(at("2020-01-05 08:00:00"),)]
+
+
+def test_a_withdrawn_file_gives_way_to_later_ones_and_can_come_again(spark, make_data, namespace):
+    months = {JANUARY: "a", FEBRUARY: "abcd", MARCH: "bbe", Month(2020, 4): "bc"}
+    data = make_data(
+        green_history=[trip(vendorid="z", filename="green_2data")],
+        green_feed=[line for month, own in months.items() for line in lines(GREEN, month, own)],
+    )
+
+    def origins(history):
+        return " ".join(own + file[6] for own, file in rows_of(history, "vendorid", "filename"))
+
+    loaded = backfill_green_history(spark, data, namespace)
+    left = withdraw_month(spark, data, "green", *FEBRUARY, namespace)
+    assert origins(loaded) == "a1 b2 c2 d2 e3 z2"
+    assert origins(left) == origins(namespace.read("green_history")) == "a1 b3 b3 c4 e3 z2"
+    assert len(set(loaded.inputFiles()) - set(left.inputFiles())) == 1
+    for month in (FEBRUARY, Month(2020, 9)):
+        again = withdraw_month(spark, data, "green", *month, namespace)
+        assert set(again.inputFiles()) == set(left.inputFiles())
+    assert origins(backfill_green_history(spark, data, namespace)) == "a1 b3 b3 c4 d2 e3 z2"

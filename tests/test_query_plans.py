@@ -2,14 +2,18 @@
 
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from farehouse.feeds import GREEN, YELLOW
 from farehouse.operators.sizing import compile_apart
 from farehouse.plans.analytics.dashboard import monthly_trend
 from farehouse.plans.ingest.extract import read_cleaned
-from farehouse.plans.ingest.load import as_if_loaded
-from farehouse.plans.warehouse.checks import derive_models
+from farehouse.plans.ingest.history import History
+from farehouse.plans.ingest.load import as_if_loaded, backfill
+from farehouse.plans.warehouse.build import build_warehouse
+from farehouse.plans.warehouse.checks import check_unique_ids, derive_models, quality_report
 from farehouse.plans.warehouse.fact import read_movements
 from farehouse.plans.warehouse.staging import read_staged
 from farehouse.sources.deliveries import read_deliveries
@@ -69,3 +73,27 @@ def test_the_widest_steps_stay_small_enough_to_be_compiled(spark, sample_dir, pl
 
 def test_compiling_apart_merges_no_partitions(spark):
     assert compile_apart(spark.range(0, 100, 1, 37)).rdd.getNumPartitions() == 37
+
+
+@pytest.mark.parametrize("job", [quality_report, check_unique_ids])
+def test_the_checks_scan_each_history_once(spark, sample_dir, plan_of, job):
+    plan = plan_of(job(spark, sample_dir))
+    assert plan.count("green_history") == plan.count("yellow_history") == 1
+
+
+def test_describing_a_build_scans_no_history_again(spark, sample_dir, plan_of):
+    assert "_history" not in plan_of(build_warehouse(spark, sample_dir))
+
+
+def test_a_backfill_passes_over_its_lines_twice(spark, sample_dir, namespace):
+    passed = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counted(cells: pa.Array) -> pa.Array:
+        passed.add(len(cells))
+        return cells
+
+    raw = read_deliveries(spark, sample_dir, YELLOW, YELLOW.calendar())
+    watched = raw.withColumn("vendorid", counted("vendorid"))
+    backfill(History.open(namespace, YELLOW, sample_dir), watched, YELLOW.calendar())
+    assert passed.value == 2 * raw.count()

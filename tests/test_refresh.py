@@ -3,9 +3,15 @@
 import pytest
 
 from farehouse.feeds import GREEN, YELLOW, Month
+from farehouse.plans.ingest.upkeep import upsert_trip_corrections, withdraw_month
 from farehouse.plans.warehouse.fact import SLICE_MONTH, trip_fact
 from farehouse.plans.warehouse.mart import MART_COLUMNS, build_mart
-from farehouse.plans.warehouse.refresh import feeds_to_revenue_mart, refresh_revenue_mart
+from farehouse.plans.warehouse.refresh import (
+    feeds_to_revenue_mart,
+    refresh_after_zone_change,
+    refresh_revenue_mart,
+)
+from farehouse.storage.location import Location
 from farehouse.storage.tables import Table
 from tests.support import (
     ZONES,
@@ -14,6 +20,7 @@ from tests.support import (
     at,
     input_rows,
     raw_line,
+    revised_zones,
     rows_of,
     trip,
     write_data,
@@ -106,7 +113,7 @@ def test_a_fact_that_another_job_replaced_is_rebuilt(spark, make_data, namespace
     assert namespace.read("trip_fact").count() == 1
 
 
-def test_a_changed_zone_list_refreshes_every_slice(spark, make_data, namespace):
+def test_a_changed_zone_list_is_taken_up_by_the_refresh(spark, make_data, namespace):
     refresh_revenue_mart(spark, make_data(yellow_history=[trip()]), namespace)
     renamed = [ZONES[0] | {"zone": "New Market"}, *ZONES[1:]]
     changes = refresh_revenue_mart(spark, make_data(zone_lookup=renamed), namespace)
@@ -129,3 +136,64 @@ def test_files_reach_the_mart_despite_stops(spark, sample_dir, tmp_path, namespa
     mart = feeds_to_revenue_mart(spark, inbox, namespace)
     assert_as_defined(mart, "feeds_to_revenue_mart", sample_dir)
     assert namespace.read("quality_report").count() == 11
+
+
+def test_a_stop_at_any_rename_leaves_each_table_whole(
+    spark, data, make_data, namespace, monkeypatch
+):
+    build_without_deliveries(spark, data, make_data, namespace)
+    tables = [Table(namespace, name) for name in ("trip_fact", "monthly_zone_revenue")]
+    early_readers, seen, move = [table.read() for table in tables], [], Location.move_to
+
+    def move_and_look(source, target):
+        move(source, target)
+        seen.append([table.read() for table in tables])
+
+    monkeypatch.setattr(Location, "move_to", move_and_look)
+    refresh_revenue_mart(spark, data, namespace)
+    for early, *later in zip(early_readers, *seen):
+        old, *between, new = (rows_of(state) for state in (early, *later))
+        assert len(old) == 5 and old != new and all(state in (old, new) for state in between)
+
+
+def test_corrections_and_withdrawals_of_other_jobs_reach_the_mart(spark, make_data, namespace):
+    def changes():
+        return rows_of(refresh_revenue_mart(spark, make_data(), namespace).drop(*MART_COLUMNS[:3]))
+
+    refresh_revenue_mart(spark, make_data(yellow_feed=[raw_line(YELLOW, AUGUST)]), namespace)
+    resent = make_data(yellow_feed=[raw_line(YELLOW, AUGUST, total_amount="12")])
+    upsert_trip_corrections(spark, resent, namespace)
+    assert changes() == [("changed", 1, 1, 10.0, 12.0)]
+    withdraw_month(spark, resent, "yellow", *AUGUST, namespace)
+    assert changes() == [("removed", 1, 0, 12.0, None)]
+
+
+def test_a_zone_change_rewrites_only_what_it_touches_despite_a_stop(
+    spark, make_data, namespace, monkeypatch
+):
+    ends = {1: "56", 2: "264", 3: "132", 4: "57"}
+    changes = {56: {"zone": "Mill park"}, 264: {"borough": "Harbour"}, 132: {"borough": None}}
+    data = make_data(
+        yellow_history=[trip(f"2020-0{m}-05 08:00:00", dropoff_location_id=ends[m]) for m in ends],
+        zone_lookup_revised=revised_zones(changes | {57: {"service_zone": "Airports"}}),
+    )
+    refresh_revenue_mart(spark, data, namespace)
+    built = model_files(namespace)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        stop_before_writing(patched, "monthly_zone_revenue")
+        refresh_after_zone_change(spark, data, namespace)
+
+    report = refresh_after_zone_change(spark, data, namespace).drop("revenue_zone", "service_type")
+    assert rows_of(report) == [
+        (at("2020-01-01"), "relabelled", 1, 1, 10.0, 10.0, 1),
+        (at("2020-02-01"), "added", 0, 1, None, 10.0, 0),
+        (at("2020-03-01"), "removed", 1, 0, 10.0, None, 0),
+    ]
+    refreshed = model_files(namespace)
+    assert [file.split("/")[-2] for file in built & refreshed] == ["slice_month=2020-04-01"] * 2
+    assert (57, "Airports") in rows_of(
+        namespace.read("zone_dimension"), "locationid", "service_zone"
+    )
+    assert_equals_a_rebuild(spark, namespace)
+    assert refresh_after_zone_change(spark, data, namespace).isEmpty()
+    assert model_files(namespace) == refreshed

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from farehouse.storage.lease import Lease, WriterConflict
 from farehouse.storage.location import Location
-from farehouse.storage.scratch import materialize, shared_folder
+from farehouse.storage.scratch import materialize, scratch_tables, shared_folder
 from farehouse.storage.tables import AppendTable, Namespace, Table, publish
 from tests.support import rows_of
 
@@ -144,3 +144,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark, tmp_path):
+    with scratch_tables() as store:
+        passing = store(spark.range(3))
+        lasting = materialize(passing)
+    assert not any(file.exists() for file in Location.files_of(passing))
+    assert lasting.count() == 3
+    Location(spark, tmp_path).remove_temporary_folder()
+    assert tmp_path.exists()

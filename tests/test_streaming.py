@@ -1,11 +1,12 @@
 """Streams give the batch answer however they are cut, stopped and restarted."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from farehouse.feeds import FHV, YELLOW, Month
+from farehouse.feeds import FHV, GREEN, YELLOW, Month
 from farehouse.plans.ingest.history import History
 from farehouse.plans.ingest.load import load_month
 from farehouse.plans.warehouse.build import Warehouse
@@ -161,3 +162,26 @@ def test_a_file_with_reordered_columns_stops_the_stream(spark, make_data, tmp_pa
     with pytest.raises(StreamingQueryException, match="header"):
         stream_load_history(spark, make_data(), inbox, namespace)
     assert History(namespace, YELLOW).trips().isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job", "feed"), [(stream_dedup_green_trips, GREEN), (stream_base_sessions, FHV)]
+)
+def test_a_batch_of_one_day_reads_no_other_month(spark, tmp_path, namespace, job, feed):
+    def run_after_arrival_of(*days):
+        lines = [raw_line(feed, Month(2019, 6), f"2019-{day} 08:00:00") for day in days]
+        name = f"{feed.name}_feed"
+        write_table(tmp_path / f"{name}.parquet" / f"{len(days)}.parquet", name, lines)
+        return job(spark, str(tmp_path), namespace)
+
+    run_after_arrival_of("01-05", "02-05", "03-05")
+    files = Path(tmp_path, "warehouse").rglob("*.parquet")
+    others = {file: file.read_bytes() for file in files if f"={2019 * 12 + 2}" not in str(file)}
+    assert len(others) == 2
+    # The other months' files are damaged on purpose, so that any look at them would fail the batch.
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    result = run_after_arrival_of("02-05")
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert result.count() == 3

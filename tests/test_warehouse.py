@@ -5,7 +5,11 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
+from farehouse.feeds import YELLOW, Month
+from farehouse.plans.analytics import dashboard
 from farehouse.plans.analytics.dashboard import answer_panels, dashboard_from_summary, fact_summary
+from farehouse.plans.ingest.load import load_all_feeds
+from farehouse.plans.ingest.upkeep import upsert_trip_corrections
 from farehouse.plans.warehouse.build import (
     MATERIALIZED,
     ChecksFailed,
@@ -18,7 +22,16 @@ from farehouse.plans.warehouse.mart import MART_KEY, MART_REVENUE, monthly_zone_
 from farehouse.plans.warehouse.staging import stage_green_trips, stage_yellow_trips
 from farehouse.plans.warehouse.zones import zone_dimension
 from farehouse.storage.tables import Namespace
-from tests.support import ZONES, assert_as_defined, at, defined_rows, input_rows, rows_of, trip
+from tests.support import (
+    ZONES,
+    assert_as_defined,
+    at,
+    defined_rows,
+    input_rows,
+    raw_line,
+    rows_of,
+    trip,
+)
 
 COLUMNS = (
     "unique_row_id",
@@ -164,8 +177,9 @@ def test_a_test_run_builds_all_from_the_same_hundred_rows(spark, odd_dir, make_d
         staged.remove(row)
 
     in_fact = rows_of(sample.where("in_fact"), "service_type", "tripid")
-    assert rows_of(namespace.read("trip_fact"), "service_type", "tripid") == in_fact
-    mart_trips = rows_of(namespace.read("monthly_zone_revenue"), "total_monthly_trips")
+    trial = namespace.beside("test_run")
+    assert rows_of(trial.read("trip_fact"), "service_type", "tripid") == in_fact
+    mart_trips = rows_of(trial.read("monthly_zone_revenue"), "total_monthly_trips")
     assert sum(trips for (trips,) in mart_trips) == len(in_fact)
 
     names = ("green_history", "yellow_history", "zone_lookup")
@@ -182,3 +196,50 @@ def test_panels_come_from_the_summary_and_never_average_averages(spark, make_dat
 
     fact_summary(spark, make_data(yellow_history=trips[:1]), namespace)
     assert set(rows_of(answer_panels(namespace.read("fact_summary")), "avg_fare")) == {(10.0,)}
+
+
+def test_a_test_run_leaves_the_real_fact_to_the_reports(spark, make_data, namespace):
+    data = make_data(yellow_history=[trip()] * 150)
+    trip_fact(spark, data, namespace)
+    assert build_test_run(spark, data, namespace).count() == 100
+    assert dashboard.dashboard_kpis(spark, namespace.folder.path).first().total_trips == 150
+
+
+def test_views_and_builds_follow_the_stored_history(spark, make_data, namespace):
+    def data_with(tip):
+        line = raw_line(YELLOW, Month(2020, 2), tip_amount=tip)
+        return make_data(yellow_history=[trip()], yellow_feed=[line])
+
+    def tips(home, name="stage_yellow_trips"):
+        return [tip for (tip,) in rows_of(home.read(name), "tip_amount")]
+
+    stage_yellow_trips(spark, data_with("1"), namespace)
+    assert tips(namespace) == [0]
+    load_all_feeds(spark, data_with("1"), namespace)
+    assert namespace.read("fhv_landing").isEmpty()
+    reader = namespace.beside("reader")
+    stage_yellow_trips(spark, namespace.folder.path, reader)
+    assert tips(namespace) == tips(reader) == [0, 1]
+    upsert_trip_corrections(spark, data_with("2"), namespace)
+    assert tips(namespace) == tips(reader) == [0, 2]
+    build_warehouse(spark, data_with("3"), namespace)
+    assert tips(namespace, "trip_fact") == [0, 2]
+
+
+def test_a_current_summary_answers_without_the_fact(spark, make_data, namespace, monkeypatch):
+    def request():
+        reopened = Namespace(spark.newSession(), "dev", namespace.folder.parent)
+        panels = dashboard.request_dashboard(reopened).where("panel = 'kpi'")
+        return rows_of(panels, "summary_refreshed", "total_trips")
+
+    data, elsewhere = make_data(yellow_history=[trip()] * 2), namespace.beside("elsewhere")
+    dashboard_from_summary(spark, data, elsewhere)
+    trip_fact(spark, make_data(yellow_history=[trip()]), namespace)
+    assert request() == [(True, 1)]
+    trip_fact(spark, data, namespace)
+    assert request() == [(True, 2)]
+
+    monkeypatch.delattr(dashboard, "read_fact")
+    assert request() == [(False, 2)]
+    assert dashboard_from_summary(spark, namespace.folder.path).count() == 4
+    assert dashboard_from_summary(spark, data, elsewhere).count() == 4
