@@ -94,12 +94,12 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
             clean(raw, feed)
             .groupBy("source_file", month_number("pickup_datetime").alias("picked_up"))
             .agg(row_count().alias("trips"), file_period(feed).alias("period"))
-            .select(
-                "source_file",
-                F.expr("INT(period DIV 100 * 12 + period % 100 - picked_up) AS months_late"),
-                "trips",
-                ratio(F.col("trips"), in_file).alias("file_share"),
+            .withColumn(
+                "months_late", F.expr("INT(period DIV 100 * 12 + period % 100 - picked_up)")
             )
+            .groupBy("source_file", "months_late")
+            .agg(F.sum("trips").alias("trips"))
+            .withColumn("file_share", ratio(F.col("trips"), in_file))
         )
 
     return _for_each_feed(spark, data_dir, lateness)

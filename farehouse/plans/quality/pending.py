@@ -1,106 +1,122 @@
-"""Pending taxi files set against the histories, to be read before they are loaded."""
+"""Pending files set against the histories, to be read before they are loaded."""
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.feeds import GREEN, YELLOW, Feed
-from farehouse.functions.cells import floored_number
+from farehouse.feeds import FEEDS, Feed
+from farehouse.functions.cells import number_sql
 from farehouse.functions.clock import trip_seconds
 from farehouse.functions.keys import plain_number_sql
-from farehouse.functions.measures import ratio
+from farehouse.functions.measures import ratio, row_count
 from farehouse.operators.joins import join_null_safe
 from farehouse.operators.merge import mark_inserts
 from farehouse.plans.ingest.extract import read_cleaned
 from farehouse.plans.ingest.history import CORRECTABLE, KEY, PERIOD
-from farehouse.plans.ingest.load import land_accepted
+from farehouse.plans.ingest.load import accepted, inspect_deliveries, land
+from farehouse.schemas import NUMBER, TRIP
 from farehouse.session import side_by_side
-from farehouse.sources.deliveries import read_deliveries
-from farehouse.sources.tables import read_history
+from farehouse.sources.deliveries import file_period, is_one_of, read_deliveries
+from farehouse.sources.tables import find_table, history_name, read_history
 from farehouse.storage.scratch import materialize
 
-# Codes are compared by value, and amounts by their order of magnitude.
-_CODES = ("vendorid", "ratecodeid", "payment_type")
-_AMOUNTS = ("trip_distance", "fare_amount", "tip_amount", "trip_minutes")
-
-# Buckets beyond this, either way, count as one.
-_LAST_BUCKET = 100
-
 
 def preview_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count what a load would do with each pending file's rows, without storing any.
+    """Tell what a load would do with each pending file of each feed, without storing anything.
 
-    A row is inserted, or skipped as a repeat, or skipped although it brings a tip or total that is
-    new for its trip. Many ``ignored_corrections`` are the reason to upsert instead.
+    A file's ``status`` is accepted, rejected, or ignored if it is no configured month. Each row of
+    an accepted file is inserted, or skipped as a repeat, or skipped although it brings a tip or
+    total that is new for its trip. Many ``ignored_corrections`` are the reason to upsert instead.
     """
     amounts = ", ".join(f"ifnull({plain_number_sql(name)}, '')" for name in CORRECTABLE)
     version = f"concat_ws(' ', {KEY}, {amounts}) AS version"
 
     def outcomes(feed: Feed) -> DataFrame:
-        landing = land_accepted(read_deliveries(spark, data_dir, feed, feed.calendar()), feed)
-        landing = materialize(landing.selectExpr(KEY, version, PERIOD))
-        stored = read_history(spark, data_dir, feed).selectExpr(KEY, version)
+        raw, stored = read_deliveries(spark, data_dir, feed), _history_if_any(spark, data_dir, feed)
+        stored = None if stored is None else stored.selectExpr(KEY, version)
+        configured = inspect_deliveries(raw, feed, feed.calendar())
+        landing = materialize(
+            land(raw, feed, accepted(configured)).selectExpr(KEY, version, PERIOD)
+        )
         versions = mark_inserts(landing, stored, "version", PERIOD)
         rows = mark_inserts(versions.withColumnRenamed("inserted", "is_new"), stored, KEY, PERIOD)
-        return rows.groupBy(
-            F.lit(feed.name).alias("feed"),
-            F.expr(f"INT({PERIOD} DIV 100)").alias("file_year"),
-            F.expr(f"{PERIOD} % 100").alias("file_month"),
-        ).agg(
+        counts = rows.groupBy(PERIOD).agg(
             F.expr("count_if(inserted) AS inserts"),
             F.expr("count_if(NOT is_new) AS repeats"),
             F.expr("count_if(is_new AND NOT inserted) AS ignored_corrections"),
         )
+        status = (
+            F.when(is_one_of(file.name for file in configured if file.rejection), "rejected")
+            .when(is_one_of(file.name for file in configured), "accepted")
+            .otherwise("ignored")
+        )
+        files = raw.groupBy(F.lit(feed.name).alias("feed"), "source_file").agg(
+            status.alias("status"), row_count().alias("row_count"), file_period(feed).alias(PERIOD)
+        )
+        return files.join(counts, PERIOD, "left").drop(PERIOD).fillna(0)
 
-    green, yellow = side_by_side(spark, [partial(outcomes, feed) for feed in (GREEN, YELLOW)])
-    return green.unionByName(yellow)
+    previews = side_by_side(spark, [partial(outcomes, feed) for feed in FEEDS.values()])
+    return reduce(DataFrame.unionByName, previews)
 
 
 def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each pending file's values are distributed unlike its feed's history.
+    """Measure how far each column of each pending file is distributed unlike its feed's history.
 
     ``drift`` is the share of the file's rows that would have to change buckets for the two to be
     alike, from 0 to 1. It exposes a changed unit, a new code or an emptied column, all of which
-    pass every check of single rows. Null is a bucket too. Without a history the drift is 1.
+    pass every check of single rows. Each code, id and party size is a bucket, and so is null;
+    amounts go by their order of magnitude, pickups by their hour, and dropoffs by the trip's
+    length. A feed without a history table is left out; against an empty one the drift is 1.
     """
     cell, series = ("column_name", "bucket"), ("feed", "source_file", "column_name")
-
-    def bucket_counts(feed: Feed) -> DataFrame:
-        # Stored rows are told from delivered ones by having no source file.
-        trips = read_cleaned(spark, data_dir, feed).unionByName(
-            read_history(spark, data_dir, feed), allowMissingColumns=True
-        )
-        return _buckets(trips).groupBy(F.lit(feed.name).alias("feed"), "source_file", *cell).count()
-
-    counts = bucket_counts(GREEN).unionByName(bucket_counts(YELLOW))
-    share = ratio(F.col("count"), F.sum("count").over(Window.partitionBy(*series)))
-    shares = materialize(counts.withColumn("share", share))
+    buckets = []
+    for feed in FEEDS.values():
+        if (history := _history_if_any(spark, data_dir, feed)) is not None:
+            # Stored rows are told from delivered ones by having no source file.
+            trips = read_cleaned(spark, data_dir, feed).unionByName(
+                history, allowMissingColumns=True
+            )
+            buckets.append(_bucket_counts(trips, feed))
+    if not buckets:
+        raise FileNotFoundError(f"{data_dir} holds no history to compare with")
+
+    counts = materialize(reduce(DataFrame.unionByName, buckets))
+    totals = counts.groupBy(*series).agg(F.sum("count").alias("row_count"))
+    share = ratio(F.col("count"), F.col("row_count"))
+    shares = join_null_safe(counts, totals, series).withColumn("share", share)
     usual = shares.where("source_file IS NULL").selectExpr("feed", *cell, "share AS usual_share")
     return (
         join_null_safe(shares.where("source_file IS NOT NULL"), usual, ("feed", *cell), "left")
-        .groupBy(*series)
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.expr("sum(greatest(share - ifnull(usual_share, 0), 0)) AS drift"),
-        )
+        .groupBy(*series, "row_count")
+        .agg(F.expr("sum(greatest(share - ifnull(usual_share, 0), 0)) AS drift"))
     )
 
 
-def _buckets(trips: DataFrame) -> DataFrame:
-    """One row per trip and compared column, with the ``bucket`` of its value."""
-    buckets = {
-        **{name: floored_number(name) for name in _CODES},
-        "passenger_count": F.expr("floor(nanvl(passenger_count, NULL))"),
-        "pickup_hour": F.hour("pickup_datetime"),
-        **{name: F.expr(f"floor(asinh(nanvl({name}, NULL)) * 2)") for name in _AMOUNTS},
+def _history_if_any(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame | None:
+    exists = find_table(spark, data_dir, history_name(feed)) is not None
+    return read_history(spark, data_dir, feed) if exists else None
+
+
+def _bucket_counts(trips: DataFrame, feed: Feed) -> DataFrame:
+    """The ``count`` of trips per file, declared column and ``bucket``."""
+    names = list(feed.trip_names.values())
+    coarse = {
+        **{n: f"floor(asinh(nanvl({n}, NULL)) * 2)" for n in names if TRIP[n] == NUMBER},
+        "passenger_count": "floor(nanvl(passenger_count, NULL))",
+        "pickup_datetime": "hour(pickup_datetime)",
+        "dropoff_datetime": "floor(asinh(minutes) * 2)",
     }
-    clamped = f"IF(abs(DOUBLE(bucket)) > {_LAST_BUCKET}, sign(bucket) * {_LAST_BUCKET}, bucket)"
+    # Spellings such as 1 and 1.0 are brought together after counting, where there are few rows.
+    bucket = F.expr(f"coalesce(STRING({number_sql('spelling')}), spelling) AS bucket")
     return (
-        trips.withColumn("trip_minutes", trip_seconds() / 60)
-        .withColumns(buckets)
-        .unpivot("source_file", list(buckets), "column_name", "bucket")
-        .withColumn("bucket", F.expr(clamped).cast("int"))
+        trips.withColumn("minutes", trip_seconds() / 60)
+        .selectExpr("source_file", *(f"STRING({coarse.get(n, n)}) AS {n}" for n in names))
+        .unpivot("source_file", names, "column_name", "spelling")
+        .groupBy("source_file", "column_name", "spelling")
+        .count()
+        .groupBy(F.lit(feed.name).alias("feed"), "source_file", "column_name", bucket)
+        .agg(F.sum("count").alias("count"))
     )
 
 

@@ -1,20 +1,25 @@
 -- uses: cleaned_trips, stored_trips
 WITH trips AS (
-    SELECT *, (epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 6e7 AS trip_minutes
-    FROM (SELECT * FROM cleaned_trips UNION ALL BY NAME SELECT * FROM stored_trips)
+    SELECT * FROM (SELECT * FROM cleaned_trips UNION ALL BY NAME SELECT * FROM stored_trips)
     WHERE feed <> 'fhv'
 ),
 bucketed AS (
-    SELECT feed, source_file, CAST(hour(pickup_datetime) AS DOUBLE) AS pickup_hour,
-        floor(TRY_CAST(COLUMNS('vendorid|ratecodeid|payment_type|passenger_count') AS DOUBLE)),
-        floor(2 * asinh(COLUMNS('trip_distance|fare_amount|tip_amount|trip_minutes')))
+    SELECT feed, source_file, vendorid, ratecodeid, COLUMNS('(location_id|flag|type)$'),
+        hour(pickup_datetime) AS pickup_datetime,
+        floor(2 * asinh((epoch_us(dropoff_datetime) - epoch_us(trips.pickup_datetime)) / 6e7))
+            AS dropoff_datetime,
+        floor(passenger_count) AS passenger_count,
+        floor(2 * asinh(COLUMNS('(amount|distance|extra|tax|fee|surcharge)$')))
     FROM trips
 ),
 counts AS (
     SELECT feed, source_file, column_name,
-        IF(isfinite(number), greatest(-100, least(number, 100)), NULL) AS bucket, count(*) AS n
-    FROM bucketed
-        UNPIVOT INCLUDE NULLS (number FOR column_name IN (COLUMNS(* EXCLUDE (feed, source_file))))
+        CASE WHEN spelling = 'nan' THEN NULL WHEN TRY_CAST(spelling AS DOUBLE) = 0 THEN '0'
+            ELSE coalesce(CAST(TRY_CAST(spelling AS DOUBLE) AS VARCHAR), spelling) END AS bucket,
+        count(*) AS n
+    FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM bucketed)
+        UNPIVOT INCLUDE NULLS (spelling FOR column_name IN (COLUMNS(* EXCLUDE (feed, source_file))))
+    WHERE feed = 'green' OR column_name NOT IN ('ehail_fee', 'trip_type')
     GROUP BY ALL
 ),
 shares AS (

@@ -1,9 +1,12 @@
+from pathlib import Path
+
 import pytest
 
-from farehouse.feeds import YELLOW, Month
+from farehouse.feeds import FHV, GREEN, YELLOW, Month
+from farehouse.plans.quality.deliveries import late_arrival_report
 from farehouse.plans.quality.pending import feed_drift, preview_merge
 from tests.by_hand import fingerprint
-from tests.support import raw_line, rows_of, trip
+from tests.support import raw_line, rows_of, trip, write_table
 
 JANUARY = Month(2020, 1)
 STORED = trip(dropoff_datetime=None, ratecodeid=None)
@@ -14,7 +17,7 @@ def test_the_preview_tells_corrections_from_repeats(spark, make_data):
     resent = [raw_line(YELLOW, JANUARY, tip_amount=tip) for tip in ("0.0", "2", None)]
     new = [raw_line(YELLOW, JANUARY, vendorid="2")] * 3
     preview = preview_merge(spark, make_data(yellow_history=[STORED], yellow_feed=resent + new))
-    assert rows_of(preview) == [("yellow", 2020, 1, 3, 1, 2)]
+    assert rows_of(preview) == [("yellow", YELLOW.raw_name(JANUARY), "accepted", 6, 3, 1, 2)]
 
 
 def test_fares_in_cents_and_an_emptied_column_show_as_drift(spark, make_data):
@@ -24,3 +27,45 @@ def test_fares_in_cents_and_an_emptied_column_show_as_drift(spark, make_data):
         ("fare_amount", pytest.approx(0.75)),
         ("passenger_count", pytest.approx(1)),
     ]
+
+
+def test_the_preview_lists_rejected_ignored_and_for_hire_files(spark, make_data):
+    yellow = [raw_line(YELLOW, JANUARY, payment_type=code) for code in ("1", "cash")]
+    yellow.append(raw_line(YELLOW, Month(2021, 1)))
+    data = make_data(yellow_feed=yellow, fhv_feed=[raw_line(FHV, Month(2019, 1))])
+    assert rows_of(preview_merge(spark, data)) == [
+        ("fhv", "fhv_tripdata_2019-01.csv.gz", "accepted", 1, 1, 0, 0),
+        ("yellow", "yellow_tripdata_2020-01.csv.gz", "rejected", 2, 0, 0, 0),
+        ("yellow", "yellow_tripdata_2021-01.csv.gz", "ignored", 1, 0, 0, 0),
+    ]
+
+
+def test_drift_covers_every_column_every_code_and_a_for_hire_history(spark, make_data):
+    changes = {"total_amount": "1000", "pickup_location_id": "", "dropoff_location_id": None}
+    line = raw_line(
+        YELLOW, JANUARY, vendorid="1.0", ratecodeid="999", passenger_count="1", **changes
+    )
+    data = make_data(
+        yellow_history=[STORED | {"ratecodeid": "101"}],
+        yellow_feed=[line],
+        fhv_feed=[raw_line(FHV, JANUARY, vendorid=base) for base in ("B001", "B002")],
+    )
+    write_table(
+        Path(data, "fhv_history.parquet"), "yellow_history", [STORED | {"vendorid": "B001"}]
+    )
+    drift = rows_of(feed_drift(spark, data), "feed", "column_name", "drift")
+    assert len(drift) == len(YELLOW.raw_columns) + len(FHV.raw_columns)
+    assert [row for row in drift if row[2]] == [
+        ("fhv", "vendorid", 0.5),
+        *(("yellow", name, 1.0) for name in sorted([*changes, "ratecodeid"])),
+    ]
+
+
+def test_a_file_that_names_no_month_is_one_row_of_the_late_arrivals(spark, make_data):
+    pickups = ("2020-01-05 08:00:00", "2020-02-05 08:00:00", "soon")
+    lines = [raw_line(GREEN, Month(2020, 2), pickup) for pickup in pickups]
+    lines += [line | {"source_file": "green_extra.csv.gz"} for line in lines]
+    assert rows_of(late_arrival_report(spark, make_data(green_feed=lines)).drop("feed")) == [
+        ("green_extra.csv.gz", None, 3, 1.0),
+        *(("green_tripdata_2020-02.csv.gz", late, 1, 1 / 3) for late in (None, 0, 1)),
+    ]
