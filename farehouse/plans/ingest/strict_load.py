@@ -4,26 +4,30 @@ Unlike extraction, nothing is repaired. Only an empty cell is missing, and every
 be a value of its column's type.
 """
 
+from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.feeds import FEEDS, Feed
+from farehouse.feeds import FEEDS, GREEN, Feed, feed_named
 from farehouse.functions.cells import array_sql, value_sql
 from farehouse.functions.csv_lines import cells_at, has_unclosed_quote, places_in, split_cells
 from farehouse.functions.measures import row_count
 from farehouse.operators.sizing import broadcast_if_small, spread_if_small
+from farehouse.plans.ingest.extract import clean, write_cleaned_files
 from farehouse.plans.ingest.history import PERIOD, History, to_history, to_landing
 from farehouse.schemas import CLEANED_LINES, HISTORY, LANDING, NUMBER, TEXT, TIME, TRIP
 from farehouse.session import side_by_side
 from farehouse.sources.cleaned_files import CLEANED_STEM, CleanedFiles, read_cleaned_files
-from farehouse.storage.scratch import materialize
+from farehouse.sources.deliveries import read_deliveries
+from farehouse.storage.location import Location
+from farehouse.storage.scratch import materialize, scratch_folder
 from farehouse.storage.tables import Namespace, publish
 
 
 def parse_lines(files: CleanedFiles) -> DataFrame:
-    """Bind every line to its file's header, type its cells and say what is wrong with it.
+    """Bind every line to its part's header, type its cells and say what is wrong with it.
 
     Each line gets the trip columns, its file's ``feed`` and ``period``, and the first ``reason``
     to refuse it: bad_header, bad_width, bad_time or bad_number. For the last two, ``bad_column``
@@ -47,7 +51,7 @@ def parse_lines(files: CleanedFiles) -> DataFrame:
     END"""
     return (
         spread_if_small(files.lines)
-        .join(broadcast_if_small(_valid_layouts(files.headers)), "file_name", "left")
+        .join(broadcast_if_small(_valid_layouts(files.headers)), "part", "left")
         .withColumn("cells", split_cells("line_text"))
         .withColumn("is_unclosed", has_unclosed_quote("line_text"))
         .withColumn("trip", cells_at("cells", "places"))
@@ -87,7 +91,10 @@ def quarantine_cleaned_lines(
 
 
 def load_cleaned_files(
-    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    namespace: Namespace | None = None,
+    feeds: Iterable[str] = tuple(FEEDS),
 ) -> DataFrame:
     """Merge every flawless cleaned file into its feed's history and return the inserted lines.
 
@@ -105,10 +112,31 @@ def load_cleaned_files(
         inserts = to_history(merged.rows.where("inserted"))
         return inserts.selectExpr("line_id", "file_name", *HISTORY)
 
-    inserted = side_by_side(spark, [partial(load, feed) for feed in FEEDS.values()])
+    inserted = side_by_side(spark, [partial(load, feed) for feed in map(feed_named, feeds)])
     return reduce(DataFrame.unionByName, inserted)
 
 
+def raw_files_to_history(
+    spark: SparkSession,
+    data_dir: str,
+    namespace: Namespace | None = None,
+    feed: str = GREEN.name,
+    cleaned_dir: str | None = None,
+) -> DataFrame:
+    """Load a feed's configured months by way of cleaned CSV files, and return its history.
+
+    The history is that of a backfill. The files are kept in ``cleaned_dir``, for others to use and
+    as the record of what was loaded.
+    """
+    feed = feed_named(feed)
+    history = History.open(namespace or Namespace.scratch(spark), feed, data_dir)
+    cleaned = scratch_folder(spark) if cleaned_dir is None else Location(spark, cleaned_dir)
+    raw = read_deliveries(spark, data_dir, feed, feed.calendar())
+    write_cleaned_files(clean(spread_if_small(raw), feed), feed, cleaned)
+    load_cleaned_files(spark, cleaned.path, history.namespace, [feed.name])
+    return history.trips()
+
+
 def _valid_layouts(headers: DataFrame) -> DataFrame:
     """Where each trip column stands, for the headers that name history columns only, each once."""
     feed, year, month = (
@@ -119,7 +147,7 @@ def _valid_layouts(headers: DataFrame) -> DataFrame:
         .where(f"size(array_intersect(names, {array_sql(HISTORY)})) = size(names)")
         .withColumn("places", places_in("names", array_sql(TRIP)))
         .selectExpr(
-            "file_name",
+            "part",
             "names",
             "places",
             f"{feed} AS feed",
@@ -138,4 +166,4 @@ def _rejections(lines: DataFrame) -> DataFrame:
     )
 
 
-JOBS = (quarantine_cleaned_lines, load_cleaned_files)
+JOBS = (quarantine_cleaned_lines, load_cleaned_files, raw_files_to_history)

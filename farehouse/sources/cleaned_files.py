@@ -2,21 +2,25 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farehouse.feeds import FEEDS
+from farehouse.operators.sizing import broadcast_if_small
 from farehouse.schemas import CLEANED_FILES, CLEANED_LINES
-from farehouse.sources.csv_files import files_named, header_line, name_in_path
+from farehouse.sources.csv_files import files_named, name_in_path
 from farehouse.sources.tables import find_table, read_table, small_table
 from farehouse.storage.scratch import materialize
 
 # A cleaned file's name without its extension. The groups are feed, year and month.
 CLEANED_STEM = f"({'|'.join(FEEDS)})_([0-9]{{4}})_(1[0-2]|[1-9])"
 
+# A quote that is still open after so many lines counts as unclosed, which rejects its file.
+LINES_PER_RECORD = 10_000
+
 
 class CleanedFiles(NamedTuple):
-    """One row per file with its header, and one row per data line."""
+    """One row per ``part`` of a file with its header, and one row per record of each part."""
 
     headers: DataFrame
     lines: DataFrame
@@ -26,32 +30,69 @@ def read_cleaned_files(spark: SparkSession, data_dir: str) -> CleanedFiles:
     """Read the tables ``cleaned_files`` and ``cleaned_lines``, or else the folder's CSV files.
 
     A file is ``<feed>_<year>_<month>.csv``, or a folder of parts with or without that extension,
-    as extraction writes it. Its lines are numbered as they are read. A record is one line, so a
-    cell with a line break shows as an unclosed quote.
+    as extraction writes it. Each part has its own header. Records are numbered as they are read,
+    and go on over line breaks that stand in quotes.
     """
     if find_table(spark, data_dir, "cleaned_lines") is not None:
-        return CleanedFiles(
+        return _in_one_part(
             read_table(spark, data_dir, "cleaned_files", CLEANED_FILES),
             read_table(spark, data_dir, "cleaned_lines", CLEANED_LINES),
         )
 
     pattern = f"{CLEANED_STEM}(?:[.]csv)?"
     files = files_named(spark, data_dir, pattern)
-    header_of = {f"{file.name.removesuffix('.csv')}.csv": header_line(file) for file in files}
-    if len(header_of) < len(files):
+    if len({file.name.removesuffix(".csv") for file in files}) < len(files):
         raise ValueError(f"{data_dir} holds a month both with and without the extension .csv")
-    headers = small_table(spark, header_of.items(), CLEANED_FILES)
     if not files:
-        return CleanedFiles(headers, small_table(spark, [], CLEANED_LINES))
+        return _in_one_part(
+            *(small_table(spark, [], own) for own in (CLEANED_FILES, CLEANED_LINES))
+        )
 
-    # Without quotes or a separator that can occur, the reader only skips each part's header.
-    whole_lines = spark.read.csv(
-        [file.path for file in files], "line_text string", header=True, sep="\n", quote=""
+    lines = spark.read.text([file.path for file in files], lineSep="\n").selectExpr(
+        "_metadata.file_path AS part",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line_id",
+        "make_valid_utf8(value) AS line_text",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd_quotes""",
+    )
+    lines = materialize(lines)
+    name = F.concat(F.substring_index(name_in_path("part", pattern), ".", 1), F.lit(".csv"))
+    first_line = F.expr("min_by(line_text, line_id) FILTER (WHERE block = 0)")
+    parts = lines.groupBy("part").agg(
+        name.alias("file_name"),
+        F.expr("min(line_id) FILTER (WHERE block = 0) AS header_id"),
+        F.rtrim(first_line, F.lit("\r")).alias("header_text"),
+        F.expr("any(odd_quotes = 1) AS has_breaks"),
     )
-    name = name_in_path("_metadata.file_path", pattern)
-    lines = whole_lines.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.concat(F.substring_index(name, ".", 1), F.lit(".csv")).alias("file_name"),
-        "line_text",
+    parts = materialize(parts)
+    # Where lines end in bare carriage returns, all is one header. As a record too, it is refused.
+    lines = lines.join(broadcast_if_small(parts), "part").where(
+        r"line_id != header_id OR contains(header_text, '\r')"
+    )
+    records = lines.where("NOT has_breaks").select("part", *CLEANED_LINES)
+    records = records.unionByName(_join_broken_records(lines.where("has_breaks")))
+    records = records.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
+    return CleanedFiles(parts.select("part", *CLEANED_FILES), records.where("line_text != ''"))
+
+
+def _in_one_part(headers: DataFrame, lines: DataFrame) -> CleanedFiles:
+    return CleanedFiles(*(rows.withColumn("part", F.col("file_name")) for rows in (headers, lines)))
+
+
+def _join_broken_records(lines: DataFrame) -> DataFrame:
+    """A line begins a record if the quotes before it are paired. One task reads a part in order."""
+    so_far = Window.partitionBy("part").orderBy("block", "line_id")
+    is_first = (F.sum("odd_quotes").over(so_far) - F.col("odd_quotes")) % 2 == 0
+    numbered = lines.withColumns({"number": F.row_number().over(so_far), "is_first": is_first})
+    first = F.max(F.when(F.col("is_first"), F.col("number"))).over(so_far)
+    record = F.col("number") - (F.col("number") - first) % LINES_PER_RECORD
+    in_order = F.sort_array(F.collect_list(F.struct("number", "line_text")))
+    return (
+        numbered.withColumn("record", record)
+        .groupBy("part", "file_name", "record")
+        .agg(
+            F.min_by("line_id", "number").alias("line_id"),
+            F.array_join(in_order["line_text"], "\n").alias("line_text"),
+        )
+        .drop("record")
     )
-    return CleanedFiles(headers, materialize(lines))

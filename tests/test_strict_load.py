@@ -5,16 +5,21 @@ import re
 
 import pytest
 
-from farehouse.feeds import FEEDS, FHV
+from farehouse.feeds import FEEDS, FHV, GREEN, Month
 from farehouse.plans.ingest.extract import extract_fhv_feed
 from farehouse.plans.ingest.history import History
-from farehouse.plans.ingest.strict_load import load_cleaned_files, quarantine_cleaned_lines
+from farehouse.plans.ingest.strict_load import (
+    load_cleaned_files,
+    quarantine_cleaned_lines,
+    raw_files_to_history,
+)
 from farehouse.schemas import HISTORY, LANDING, NUMBER, NUMERIC_CODES, TIME
 from tests.by_hand import fingerprint, plain_text, read_cell
 from tests.support import (
     assert_as_defined,
     assert_same_rows,
     input_rows,
+    raw_line,
     rows_of,
     write_data,
 )
@@ -136,3 +141,33 @@ def test_extracted_files_load_like_the_raw_ones(spark, sample_dir, make_data, tm
     extract_fhv_feed(spark, make_data(fhv_feed=lines), str(tmp_path / "cleaned"))
     load_cleaned_files(spark, str(tmp_path / "cleaned"), namespace)
     assert_as_defined(History(namespace, FHV).trips(), "backfill_fhv_history", sample_dir)
+
+
+def test_each_part_binds_by_its_own_header_and_one_bad_part_rejects_all(spark, tmp_path, namespace):
+    parts = {
+        "yellow_2020_1/a.csv": "fare_amount,tip_amount\n20,2\n",
+        "yellow_2020_1/b.csv": "﻿Tip_Amount,fare_amount\r\n3,30\r\n\r\n",
+        "yellow_2020_2/a.csv": "fare_amount\n40\n",
+        "yellow_2020_2/b.csv": 'vendorid,fare_amount\n"never closed,50\n1,60\n',
+        "yellow_2020_3/a.csv": "fare_amount\r70\r",
+    }
+    for name, content in parts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content.encode())
+    inserted = load_cleaned_files(spark, str(tmp_path), namespace, ["yellow"])
+    assert rows_of(inserted, "fare_amount", "tip_amount") == [(20, 2), (30, 3)]
+    assert rows_of(namespace.read("rejected_files"), "file_name", "reason") == [
+        ("yellow_2020_2.csv", "bad_width"),
+        ("yellow_2020_3.csv", "bad_header"),
+    ]
+
+
+def test_what_extraction_writes_loads_back_however_it_is_split(spark, make_data, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 0})
+    flags = ["two\nlines", 'say "Ł€",\r\n\nthen go ', "\n", "ends in\r", "plain", "x\n" * 600]
+    lines = [
+        raw_line(GREEN, Month(2020, 1), vendorid=str(number), store_and_fwd_flag=flag)
+        for number, flag in enumerate(flags)
+    ]
+    history = raw_files_to_history(spark, make_data(green_feed=lines))
+    assert [flag for _, flag in rows_of(history, "vendorid", "store_and_fwd_flag")] == flags
