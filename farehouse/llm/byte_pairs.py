@@ -29,7 +29,8 @@ class BytePairEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         is_cut = self._fast and len(text) > _LONGEST_FOR_TIKTOKEN
-        return np.concatenate([self._ids(own) for own in (_STRETCH.findall(text) if is_cut else [text])])
+        stretches = _STRETCH.findall(text) if is_cut else [text]
+        return np.concatenate([self._ids(stretch) for stretch in stretches])
 
     def _ids(self, text: str) -> np.ndarray:
         if self._fast and len(text) <= _LONGEST_FOR_TIKTOKEN:
@@ -42,7 +43,8 @@ def _as_tiktoken(settings: dict) -> tiktoken.Encoding | None:
     """The same tokenizer, if it is byte-level BPE without extras whose ids follow its merges."""
     model, splitter, added = settings["model"], settings["pre_tokenizer"], settings["added_tokens"]
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    if settings["normalizer"] or model["type"] != "BPE" or not plain.items() <= (splitter or {}).items():
+    splits_plainly = plain.items() <= (splitter or {}).items()
+    if settings["normalizer"] or model["type"] != "BPE" or not splits_plainly:
         return None
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
     is_fussy = any(own["lstrip"] or own["rstrip"] or own["single_word"] for own in added)

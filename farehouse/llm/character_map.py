@@ -1,7 +1,7 @@
 """SentencePiece's text normalisation, with a record of where each character came from.
 
-A model's rules are compiled into a double-array trie over UTF-8 bytes. At each character the longest
-rule that applies replaces its bytes; without one the character stays.
+A model's rules are compiled into a double-array trie over UTF-8 bytes. At each character the
+longest rule that applies replaces its bytes; without one the character stays.
 """
 
 from collections.abc import Iterator

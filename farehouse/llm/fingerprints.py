@@ -1,10 +1,10 @@
 """Similarity digests from statistically improbable features (Roussev, 2010).
 
-Every window of bytes has an entropy, and the rarer that entropy is in the corpus, the less likely the
-window is to turn up in another text by chance. A window becomes a feature if it is the rarest of
-enough of the neighbourhoods that it lies in. That depends only on the bytes around it, so an edit
-leaves the features elsewhere alone. Features go into a chain of Bloom filters, and two digests are
-compared by the bits that their filters share beyond chance.
+Every window of bytes has an entropy, and the rarer that entropy is in the corpus, the less likely
+the window is to turn up in another text by chance. A window becomes a feature if it is the rarest
+of enough of the neighbourhoods that it lies in. That depends only on the bytes around it, so an
+edit leaves the features elsewhere alone. Features go into a chain of Bloom filters, and two digests
+are compared by the bits that their filters share beyond chance.
 """
 
 import math
@@ -36,8 +36,8 @@ _FILTER_BITS = 8 * FILTER_BYTES
 def learn_rarity(docs: DataFrame) -> np.ndarray:
     """The rank of each entropy among all windows of all texts; the rarest has rank 0.
 
-    Only digests that were made with the same ranks can be compared. Ties, and so all entropies of an
-    empty table, rank from low to high.
+    Only digests that were made with the same ranks can be compared. Ties, and so all entropies of
+    an empty table, rank from low to high.
     """
     counted = map_chunks(docs.select(whole_text()), _count_entropies, "entropy int, windows bigint")
     windows = np.zeros(_ENTROPIES)

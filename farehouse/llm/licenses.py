@@ -1,9 +1,9 @@
 """Licence scans with a generalised suffix automaton of the licences' words.
 
 Each document is streamed through one automaton of all templates, which gives the longest match that
-ends at each word. Long matches that follow each other in both the document and a template are chained
-into a span, and a span that covers enough of its template names the licence. The automaton's size
-depends on the templates alone; it travels with the tasks, and nothing is shuffled.
+ends at each word. Long matches that follow each other in both the document and a template are
+chained into a span, and a span that covers enough of its template names the licence. The
+automaton's size depends on the templates alone; it travels with the tasks, and nothing is shuffled.
 """
 
 from collections import defaultdict
@@ -94,7 +94,7 @@ class _Scanner:
         return tokens[:-1] * np.int64(len(self._vocabulary) + 1) + tokens[1:]
 
     def _promising_stretches(self, tokens: np.ndarray, n_words: np.ndarray) -> Iterator[tuple]:
-        """The automaton starts afresh between words that no template joins, so those are skipped."""
+        """The automaton starts afresh between words that no template joins; those are skipped."""
         row, first_word = owners(n_words), offsets_of(n_words)
         joined = np.isin(self._pair_codes(tokens), self._pairs) & (row[:-1] == row[1:])
         edges = np.flatnonzero(np.diff(joined, prepend=False, append=False))

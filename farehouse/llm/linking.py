@@ -70,7 +70,8 @@ def link_buckets(
         crowds = pools.where("blocks > 1")
         if crowds.isEmpty():
             return roots
-        return find_roots(roots.toDF("src", "dst").union(compare(_outer_tiles(crowds, roots, store))))
+        outer_links = compare(_outer_tiles(crowds, roots, store))
+        return find_roots(roots.toDF("src", "dst").union(outer_links))
 
 
 def _blocks(share: Column | str, name: str = "blocks") -> Column:

@@ -1,8 +1,8 @@
 """Packing tokenised documents into training sequences, cutting only those that are too long.
 
-Spark counts the pieces of each length, which is at most one row per token of capacity. The plan that
-is made from those counts gives a place to the first, second and further pieces of each length, so
-Spark has only to rank the pieces within their length and look their places up.
+Spark counts the pieces of each length, which is at most one row per token of capacity. The plan
+that is made from those counts gives a place to the first, second and further pieces of each length,
+so Spark has only to rank the pieces within their length and look their places up.
 """
 
 from collections import Counter
@@ -74,12 +74,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = GROUPS) -> D
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """A row per ``sequence_id``: its ``ids`` in order, and the ``offsets`` at which pieces begin."""
+    """A row per ``sequence_id``: its ``ids`` in order, and the ``offsets`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
-    return packed.groupBy("sequence_id").agg(pieces).select(
-        "sequence_id",
-        F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
-        F.col("pieces.offset").alias("offsets"),
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    sequences = packed.groupBy("sequence_id").agg(pieces)
+    return sequences.select("sequence_id", ids, "pieces.offset").toDF(
+        "sequence_id", "ids", "offsets"
     )
 
 

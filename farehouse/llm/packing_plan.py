@@ -3,7 +3,7 @@
 The plan is made from the histogram of lengths alone. It says how many sequences get which lengths,
 so its size depends on the capacity and not on the number of documents.
 
-1. The large lengths are sorted into groups of equal cardinality and rounded up to their group's top.
+1. Large lengths are sorted into groups of equal cardinality and rounded up to their group's top.
 2. With so few sizes, a linear programme finds how often to use each configuration of them.
 3. Actual lengths take the places of the rounded ones.
 4. The small lengths, and the few that a fractional solution leaves over, are added by best fit.

@@ -1,8 +1,9 @@
 """SentencePiece encoding that keeps each piece's place in the original text, and decoding.
 
-The text is normalised here, through the model's compiled character map, so that the source offset of
-every normal character is known. The model, with its own normalisation switched off, cuts that text
-into pieces, and their widths project them back onto bytes of the source. Neither step shuffles.
+The text is normalised here, through the model's compiled character map, so that the source offset
+of every normal character is known. The model, with its own normalisation switched off, cuts that
+text into pieces, and their widths project them back onto bytes of the source. Neither step
+shuffles.
 """
 
 from collections.abc import Iterator
@@ -62,7 +63,8 @@ class PieceModel:
             surfaces = np.array(self._segmenter.encode_as_pieces(text), object)
             widths[unknown] = [len(surface) for surface in surfaces[unknown]]
         starts = origins[np.cumsum(widths) - np.maximum(widths, 1)]
-        return np.append(ids, np.int32(self._processor.eos_id())), np.append(starts, origins[[-1, -1]])
+        ids = np.append(ids, np.int32(self._processor.eos_id()))
+        return ids, np.append(starts, origins[[-1, -1]])
 
     def decode(self, ids: np.ndarray) -> str:
         return self._processor.decode(ids.tolist()) if len(ids) else ""
@@ -78,9 +80,9 @@ def encode_documents(docs: DataFrame, model: PieceModel, decode: bool = False) -
     """For every row ``doc_id``, ``ids``, ``offsets`` and, if asked for, the ``decoded`` ids.
 
     Piece ``i`` stands for the bytes ``offsets[i]`` up to ``offsets[i + 1]`` of the text in UTF-8.
-    Of a character that falls back to bytes, the last byte's piece has the whole span. The last id is
-    the end id, with an empty span; a null or empty text has no other. Rows are independent of each
-    other, so null and repeated ids are handed through, and an empty table gives no rows.
+    Of a character that falls back to bytes, the last byte's piece has the whole span. The last id
+    is the end id, with an empty span; a null or empty text has no other. Rows are independent of
+    each other, so null and repeated ids are handed through, and an empty table gives no rows.
     """
     schema = "doc_id bigint, ids array<int>, offsets array<int>" + ", decoded string" * decode
     return map_chunks(docs.select("doc_id", whole_text()), partial(_encode, model, decode), schema)

@@ -1,9 +1,9 @@
 """A quality classifier: a factorisation machine (Rendle, 2010) over words, structure and metadata.
 
 Every feature has a weight and a short vector, and every pair of a text's features adds the product
-of their vectors. That sum over pairs is half of the squared sum less the sum of squares, so a text is
-scored in time linear in its features. Tasks extract the features; the model is fitted on a bounded
-sample, has a fixed size, and scores the corpus without a shuffle.
+of their vectors. That sum over pairs is half of the squared sum less the sum of squares, so a text
+is scored in time linear in its features. Tasks extract the features; the model is fitted on a
+bounded sample, has a fixed size, and scores the corpus without a shuffle.
 """
 
 from collections.abc import Sequence
@@ -161,7 +161,9 @@ def quality_scores(
 ) -> DataFrame:
     """Learn from the labels what a good document is, and score every document."""
     score = quality_score(fit_on_folder(spark, data_dir, training_rows)).alias("score")
-    scored = read_documents(spark, data_dir).select("doc_id", is_held_out().alias("held_out"), score)
+    scored = read_documents(spark, data_dir).select(
+        "doc_id", is_held_out().alias("held_out"), score
+    )
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

@@ -79,7 +79,10 @@ def _statistics(texts: pa.Array, words: Hashes, commonest: np.ndarray) -> np.nda
     n_words = np.maximum(words.counts, 1)
     return np.column_stack(
         [
-            *(byte_counts[:, list(own)].sum(axis=1) / np.maximum(sizes, 1) for own in _BYTE_CLASSES),
+            *(
+                byte_counts[:, list(own)].sum(axis=1) / np.maximum(sizes, 1)
+                for own in _BYTE_CLASSES
+            ),
             *map(_repeated_share, (words, shingles(words, 3), lines)),
             commonest / n_words,
             sizes / n_words / 20,

@@ -164,7 +164,9 @@ def _uncleared_runs(
     probes = _Probes(window, lengths, texts, runs)
     cleared_in = owners(cleared.value_lengths().fill_null(0).to_numpy())
     new = is_first(probes.at)
-    is_cleared = np.isin((probes.hash + probes.text)[new], cleared.flatten().to_numpy() + cleared_in)
+    is_cleared = np.isin(
+        (probes.hash + probes.text)[new], cleared.flatten().to_numpy() + cleared_in
+    )
     live = ~is_cleared[np.cumsum(new) - 1]
 
     text, start = probes.text[live], probes.start[live]

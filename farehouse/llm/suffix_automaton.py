@@ -35,7 +35,7 @@ class SuffixAutomaton:
             yield state, length
 
     def maximal_matches(self, tokens: Iterable[int], shortest: int) -> Iterator[tuple[int, ...]]:
-        """(sequence, start in the tokens, start in the sequence, length) of unextendable matches."""
+        """Each unextendable match: (sequence, start in the tokens, start in it, length)."""
         lengths = {}
         for end, (state, matched) in enumerate(self.matching_statistics(tokens), start=1):
             seen = set()
@@ -58,7 +58,7 @@ class SuffixAutomaton:
         return state
 
     def _split(self, source: int, token: int) -> int:
-        """The state whose longest stretch is that of ``source`` and the token; a clone if need be."""
+        """The state whose longest stretch is that of ``source`` and the token; maybe a clone."""
         target = self._edges[source][token]
         if self._longest[target] == self._longest[source] + 1:
             return target

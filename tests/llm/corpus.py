@@ -31,8 +31,8 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own results and working columns.
-CLASHING = """key KEY_ cut cut_runs cut_lines cut_numbers score node salt rank row piece length offset
-    kept digest host runs share n_words sequence_id""".split()
+CLASHING = """key KEY_ cut cut_runs cut_lines cut_numbers score node salt rank row piece length
+    offset kept digest host runs share n_words sequence_id""".split()
 
 
 def prose(seed: int, words: int) -> str:
@@ -46,7 +46,9 @@ def prose(seed: int, words: int) -> str:
 def edited(text: str, *places: int) -> str:
     """The text with the words at these places replaced."""
     words = text.split(" ")
-    return " ".join(f"edit{sum(places)}x{at}" if at in places else own for at, own in enumerate(words))
+    return " ".join(
+        f"edit{sum(places)}x{at}" if at in places else own for at, own in enumerate(words)
+    )
 
 
 def words_of(text: str | None) -> list[str]:

@@ -56,7 +56,8 @@ def test_likeness_follows_the_share_of_common_text(spark):
     columns = {"a": "string", "b": "string", "least": "double", "most": "double"}
     digests = {name: fingerprint(name, rarity) for name in "ab"}
     pairs = small_table(spark, cases, columns).withColumns(digests)
-    for least, most, there, back in pairs.select("least", "most", likeness(*"ab"), likeness(*"ba")).collect():
+    compared = pairs.select("least", "most", likeness("a", "b"), likeness("b", "a"))
+    for least, most, there, back in compared.collect():
         assert least <= there == back <= most
 
 

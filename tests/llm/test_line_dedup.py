@@ -31,7 +31,9 @@ def test_the_job_matches_comparing_all_pairs_of_lines(spark, tmp_path, monkeypat
     def line():
         base = stock[0] if chance.random() < 1 / 3 else chance.choice(stock)
         fuzzy = edited(base, *chance.sample(range(50), chance.randint(0, 3)))
-        return chance.choice([fuzzy, fuzzy, fuzzy, f" {base}\r", "", "Menu", prose(chance.random(), 9)])
+        return chance.choice(
+            [fuzzy, fuzzy, fuzzy, f" {base}\r", "", "Menu", prose(chance.random(), 9)]
+        )
 
     texts = ["\n".join(line() for _ in range(chance.randint(1, 8))) for _ in range(150)]
     long_line = prose(99, 60_000)

@@ -5,7 +5,12 @@ import numpy as np
 import pytest
 
 from farehouse.llm import linking, union_find
-from farehouse.llm.near_dedup import drop_near_copies, find_near_copies, near_dedup, trees_for_recall
+from farehouse.llm.near_dedup import (
+    drop_near_copies,
+    find_near_copies,
+    near_dedup,
+    trees_for_recall,
+)
 from tests.llm.corpus import edited, frame, least_linked, prose, read_rows, words_of
 from tests.support import in_order, rows_of
 
@@ -56,7 +61,8 @@ def test_an_empty_table(spark):
 
 def test_more_recall_or_a_lower_threshold_takes_more_trees():
     assert trees_for_recall(1, 0.999) == 1
-    assert trees_for_recall(0.85, 0.9) < trees_for_recall(0.85, 0.999) < trees_for_recall(0.7, 0.999)
+    assert trees_for_recall(0.85, 0.9) < trees_for_recall(0.85, 0.999)
+    assert trees_for_recall(0.85, 0.999) < trees_for_recall(0.7, 0.999)
     with pytest.raises(ValueError):
         trees_for_recall(0.85, 1)
 

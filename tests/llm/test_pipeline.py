@@ -14,7 +14,16 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, samp
     a, b, c, d = [text for label, text in texts if label == 1 and 3000 < len(text) < 5000][:4]
     junk = next(text for label, text in texts if label == 0 and len(text) > 1000)
     passage = " ".join(c.split()[20:90])
-    rows = [(1, a), (1, a), (2, b), (3, c), (4, junk), (5, a), (6, f"{b} more"), (7, f"{d} {passage}")]
+    rows = [
+        (1, a),
+        (1, a),
+        (2, b),
+        (3, c),
+        (4, junk),
+        (5, a),
+        (6, f"{b} more"),
+        (7, f"{d} {passage}"),
+    ]
     docs, survivors = frame(spark, [*rows, (None, b), (8, None), (9, "")]), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs.dtypes, materialize(stage(spark, docs, sample_dir))

@@ -42,7 +42,9 @@ def test_held_out_labels_have_no_say_in_the_model(spark, tmp_path):
     folder, models = write_documents(tmp_path, [(n, prose(n, 20)) for n in range(40)]), []
     for secret in (0, 1):
         quality = pa.array([secret if is_held_out(n) else n % 2 for n in range(40)], pa.int32())
-        pq.write_table(pa.table({"doc_id": range(40), "quality": quality}), tmp_path / "labels.parquet")
+        pq.write_table(
+            pa.table({"doc_id": range(40), "quality": quality}), tmp_path / "labels.parquet"
+        )
         models.append(fit_on_folder(spark, folder, training_rows=20))
     assert np.array_equal(models[0].parameters, models[1].parameters)
 
@@ -57,7 +59,8 @@ def test_the_linear_time_score_is_the_sum_over_all_pairs():
 
 def test_interactions_learn_what_no_linear_model_can():
     features = RANGE + np.array([0, 2, 0, 3, 1, 2, 1, 3])
-    rows, either_but_not_both = SparseRows(features, np.ones(8), np.full(4, 2)), np.array([0, 1, 1, 0])
+    rows = SparseRows(features, np.ones(8), np.full(4, 2))
+    either_but_not_both = np.array([0, 1, 1, 0])
     machine = fit_machine(rows, either_but_not_both, rank=4)
     assert machine.probabilities(rows) == pytest.approx(either_but_not_both, abs=0.1)
 

@@ -18,7 +18,8 @@ def by_brute_force(rows, window):
         repeated = (at for at, passage in enumerate(own) if passage in seen)
         removed = {word for at in repeated for word in range(at, at + window)}
         seen.update(own)
-        yield doc_id, len(words), len(removed), [w for at, w in enumerate(words) if at not in removed]
+        kept = [word for at, word in enumerate(words) if at not in removed]
+        yield doc_id, len(words), len(removed), kept
 
 
 def test_the_job_matches_looking_up_every_window(spark, corpus_dir):
@@ -42,7 +43,12 @@ def test_what_stays_keeps_its_layout_also_in_odd_rows(spark):
     passage, short = prose(1, 50), prose(2, 49)
     untouched = [(1, f"{passage} {short} {passage}"), (6, f"x {short} y"), (7, None), (8, "")]
     untouched += [(None, passage), untouched[0], (1, passage)]
-    cut = [(2, f"a\n\n{passage}\tb  c\n"), (3, f"d\n{passage} \n"), (3, f"{passage} e"), (4, passage)]
+    cut = [
+        (2, f"a\n\n{passage}\tb  c\n"),
+        (3, f"d\n{passage} \n"),
+        (3, f"{passage} e"),
+        (4, passage),
+    ]
     docs = frame(spark, [*untouched, *cut, cut[0]]).withColumn("n_chars", F.lit(-1).cast("bigint"))
     cleaned = drop_repeated_passages(docs)
     assert cleaned.dtypes == docs.dtypes
