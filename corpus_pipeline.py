@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate three ways, and pack.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
-last return the columns that they were given. In every stage a null text counts as empty, a null id
-ranks last, other columns may hold anything, and an empty table gives an empty table.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
+the last return the columns that they were given. In every stage a null text counts as empty, a null
+id ranks last, other columns may hold anything, and an empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from farehouse.storage.scratch import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier of the folder's labelled documents rejects. Repeated rows fare alike."""
+    """Drop what the classifier of the folder's labels rejects. Repeated rows fare alike."""
     return keep_good_documents(docs, fit_on_folder(spark, sf_dir))
 
 
@@ -27,7 +27,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies one row stays, that with the smallest id. Wordless texts stay."""
+    """Of each group of near copies the row with the smallest id stays. Wordless texts stay."""
     return drop_near_copies(docs, shingle_words=5, threshold=0.8)
 
 
@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written as Parquet and read again."""
+    """Apply the stages to a folder's documents. Each result is stored as Parquet and reread."""
     docs = read_documents(spark, sf_dir)
     with workspace(spark) as store:
         for _, stage in STAGES[:-1]:
