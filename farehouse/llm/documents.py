@@ -34,8 +34,9 @@ def whole_text(column: str = "text") -> Column:
 
 def document_key() -> Column:
     """A join key that is never null, tells apart texts with one id, and sorts by ``doc_id``."""
-    no_id, text_hash = F.col("doc_id").isNull(), F.xxhash64(F.coalesce("text", F.lit("")))
-    return F.struct(no_id.alias("no_id"), "doc_id", text_hash.alias("text_hash")).alias("key")
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))))
+    # This is the type of a stored key. A join would convert any other, and shuffle again for that.
+    return key.cast("struct<no_id: boolean, doc_id: bigint, text_hash: bigint>").alias("key")
 
 
 def spare_name(docs: DataFrame, name: str) -> str:
