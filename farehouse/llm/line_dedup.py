@@ -54,7 +54,8 @@ def find_first_lines(
     with workspace(docs.sparkSession) as store:
         lines = store(_distinct_lines(docs))
         members = _band_buckets(lines, shingler, bands, band_rows, store)
-        roots = link_buckets(members, lines.select("node", "text"), shingler, threshold)
+        texts = lines.join(members.select("node").hint("shuffle_hash"), "node", "left_semi")
+        roots = link_buckets(members, store(texts.select("node", "text")), shingler, threshold)
         components = lines.join(roots, "node", "left").groupBy(F.coalesce("root", "node"))
         firsts = components.agg(F.min("first").alias("first")).select("first.*")
         return materialize(firsts.groupBy("key").agg(F.collect_list("number").alias("numbers")))

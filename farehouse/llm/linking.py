@@ -53,16 +53,16 @@ def link_buckets(
 ) -> DataFrame:
     """The ``root`` of each linked ``node``, from a stored table of :func:`shared_buckets`.
 
-    ``texts`` has one row (``node``, ``text``) for each member at least. Two texts are linked if the
+    ``texts`` is a stored table of each member's ``node`` and ``text``. Two texts are linked if the
     Jaccard similarity of their shingle sets is ``threshold`` or more, in exact arithmetic.
     """
     with scratch_tables() as store:
         pools = _pool(members, store)
-        texts = store(texts.join(pools.select("node").hint("shuffle_hash"), "node", "left_semi"))
         span = partial(_span_tiles, shingler, Fraction(threshold).limit_denominator(1_000_000))
 
         def compare(tiles: DataFrame) -> DataFrame:
-            filled = tiles.join(texts, "node").repartition("tile").sortWithinPartitions("tile")
+            filled = tiles.join(texts.select("node", "text"), "node")
+            filled = filled.repartition("tile").sortWithinPartitions("tile")
             return store(filled.mapInArrow(span, "src bigint, dst bigint"))
 
         links = compare(_random_blocks(pools))

@@ -5,7 +5,8 @@ Each distinct shingle set is reduced to minwise tokens. In a tree, every node se
 ``1 / threshold`` token positions on average, by a hash of its path, and branches its documents by
 their tokens there. A pair at the threshold thus stays together in one child on average, while
 dissimilar pairs soon part. Nodes that have become small are compared exhaustively on their full
-sets, and as many independent trees are grown as the wanted recall takes.
+sets, and so are those whose documents are so alike that no token would split them. As many
+independent trees are grown as the wanted recall takes.
 """
 
 import math
@@ -36,9 +37,12 @@ from farehouse.storage.scratch import Store, materialize
 
 TOKENS = 256
 
-# Sizes are counted at these depths. A node that is still large at the last one is a crowd of very
-# similar documents, which no further token would split.
-DEPTHS = (4, 8, 12)
+# Nodes are measured at these depths. At the last one all are leaves.
+DEPTHS = (5, 12)
+
+# A node is a crowd if the mean similarity of its pairs, on so many tokens, is
+# at least this part of the threshold.
+_CROWD_TOKENS, _CROWD_SIMILARITY = 48, 0.7
 
 _SKETCH = "struct<n_shingles: bigint, digest: array<bigint>, tokens: binary>"
 
@@ -66,15 +70,14 @@ def find_near_copies(
         sets = store(_distinct_sets(sketches))
 
         leaves = _grow_trees(sets, threshold, trees, store)
+        wanted = sets.select("key", "node").join(leaves.select("node"), "node", "left_semi")
         texts = docs.select(document_key(), whole_text()).dropDuplicates(["key"])
-        texts = texts.join(sets.select("key", "node"), "key").drop("key")
-        linked = link_buckets(leaves, texts, shingler, threshold).join(sets, "node")
-        linked = with_group_totals(linked, "root", "node", F.min("key").alias("keeper"))
+        roots = link_buckets(leaves, store(texts.join(wanted, "key")), shingler, threshold)
 
-        keepers = sets.join(linked.select("node", "keeper"), "node", "left")
-        keepers = keepers.where("copies > 1 OR keeper IS NOT NULL").selectExpr(
-            "digest", "salts", "coalesce(keeper, key) AS keeper"
-        )
+        grouped = sets.join(roots, "node", "left").where("copies > 1 OR root IS NOT NULL")
+        grouped = grouped.selectExpr("digest", "key", "salts AS own", "ifnull(root, node) AS root")
+        keepers = with_group_totals(grouped, "root", "digest", F.min("key").alias("keeper"))
+        keepers = keepers.selectExpr("digest", "own AS salts", "keeper")
         return materialize(
             join_salted(sketches, keepers, ["digest"], "left").selectExpr(
                 "key.doc_id",
@@ -133,20 +136,41 @@ def _grow_trees(sets: DataFrame, threshold: float, trees: int, store: Store) ->
         large = members.where("blocks > 1")
         if depth == DEPTHS[-1] or large.isEmpty():
             break
-        leaves.append(members.where("blocks = 1"))
-        paths = large.select("bucket", "node").join(sets, "node")
+        mixed = store(_mixed_nodes(large.join(sets, "node"), threshold))
+        if mixed.isEmpty():
+            break
+        leaves.append(join_salted(with_salt(members, "node"), mixed, ["bucket"], "left_anti"))
+        paths = join_salted(with_salt(large, "node"), mixed, ["bucket"])
+        paths = paths.select("bucket", "node").join(sets, "node")
     return reduce(DataFrame.unionByName, leaves, members)
 
 
+def _mixed_nodes(members: DataFrame, threshold: float) -> DataFrame:
+    """The nodes that are no crowds, with their ``salts``.
+
+    If each token gets a random sign, the squared mean sign at a position is on average the chance
+    that two members agree there, which is their mean similarity.
+    """
+    signs = (f"avg(IF(hash({_token_sql(at)}) < 0, -1, 1))" for at in range(_CROWD_TOKENS))
+    similarity = F.expr(" + ".join(f"pow({sign}, 2)" for sign in signs)) / _CROWD_TOKENS
+    is_mixed = (similarity < _CROWD_SIMILARITY * threshold).alias("is_mixed")
+    nodes = with_salt(members, "node").groupBy("bucket").agg(is_mixed, salts_drawn())
+    return nodes.where("is_mixed").drop("is_mixed")
+
+
 def _branch(paths: DataFrame, threshold: float) -> DataFrame:
     """Send each member of a node to one child for each token position that the node selects."""
     scale = 1 << 20
     selects_two = f"pmod(xxhash64(bucket), {scale}) < {round((1 / threshold - 1) * scale)}"
     chosen = paths.selectExpr("*", f"explode(IF({selects_two}, array(1, 2), array(1))) AS choice")
-    token = f"substring(tokens, 1 + 2 * pmod(hash(bucket, choice), {TOKENS}), 2)"
+    token = _token_sql(f"pmod(hash(bucket, choice), {TOKENS})")
     return chosen.withColumn("bucket", F.expr(f"xxhash64(bucket, choice, {token})")).drop("choice")
 
 
+def _token_sql(position: int | str) -> str:
+    return f"substring(tokens, 1 + 2 * {position}, 2)"
+
+
 def _word_shingles(length: int, texts: pa.Array) -> Hashes:
     return shingles(word_hashes(texts, fold_case=True), length)
 
