@@ -1,36 +1,40 @@
 """Distributed union-find.
 
-Links are sorted by range, so that a task gets the links of consecutive nodes and a hub's links are
-cut over many tasks. Each task unites the sets of a bounded batch of links in memory. A node that
-several batches have seen then has several roots, and these become the links of the next, much
-smaller level. When none is left, the paths from each node to its last root are compressed.
+Nodes are dealt into shards with all their links; only a hub's links are cut over several. Each task
+unites the sets of one shard in memory. A node that several shards have seen then has several roots,
+and these become the links of the next level, which needs fewer shards. When no link is left, the
+paths from each node to its last root are compressed.
 
 Sets are united by a hash of their roots and not by their numbers, so that a chain of ascending
 numbers takes a logarithmic number of levels like any other.
 """
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.hashing import mix
+from farehouse.operators.salting import join_salted, salts_drawn, with_salt
 from farehouse.storage.scratch import materialize, scratch_tables
 
-LINKS_PER_BATCH = 500_000
+LINKS_PER_SHARD = 250_000
 
 
 def find_roots(links: DataFrame) -> DataFrame:
-    """Each ``node`` of the links (``src``, ``dst``: bigint) with its ``root``, a node of its set."""
+    """Each ``node`` of the links (``src``, ``dst``: bigint) with the ``root`` of its set."""
     links = links.where("src != dst")
     with scratch_tables() as store:
-        levels = []
-        while not levels or not links.isEmpty():
-            level = store(_unite_in_batches(links))
-            levels.append(level.where("is_home").select("node", "root"))
-            links = level.where("root != home_root").selectExpr("root AS src", "home_root AS dst")
+        levels, size = [], links.count()
+        fewest_shards = links.sparkSession.sparkContext.defaultParallelism
+        while size or not levels:
+            shards = max(math.ceil(size / LINKS_PER_SHARD), fewest_shards >> 3 * len(levels))
+            level = store(_unite_in_shards(links, shards))
+            levels.append(level.select("node", "root"))
+            links = level.selectExpr("root AS src", "explode(other_roots) AS dst")
+            size = links.count()
 
         roots = levels.pop()
         for level in reversed(levels):
@@ -53,35 +57,27 @@ def unite(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     return root
 
 
-def _unite_in_batches(links: DataFrame) -> DataFrame:
-    """A row per node and batch. One of them, from a batch with its own links, is its home."""
-    both_ways = links.selectExpr("inline(array((src, dst), (dst AS src, src AS dst)))").distinct()
-    ordered = both_ways.repartitionByRange("src", "dst").sortWithinPartitions("src")
-    forests = ordered.mapInArrow(_forests, "node bigint, root bigint, is_guest boolean")
-    batches = Window.partitionBy("node").orderBy("is_guest", "root")
-    return forests.select(
-        "node",
-        "root",
-        F.first("root").over(batches).alias("home_root"),
-        (F.row_number().over(batches) == 1).alias("is_home"),
+def _unite_in_shards(links: DataFrame, shards: int) -> DataFrame:
+    """Each ``node`` with its ``root`` in its own shard, and at most one other root per shard."""
+    both_ways = with_salt(links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)"), "dst")
+    cuts = F.ceil(F.count("*") / LINKS_PER_SHARD).alias("cuts")
+    nodes = both_ways.groupBy("src").agg(cuts, salts_drawn())
+    shard = f"pmod(xxhash64(src, pmod(xxhash64(dst), cuts)), {shards}) AS shard"
+    forests = (
+        join_salted(both_ways.distinct(), nodes, ["src"])
+        .selectExpr(shard, "src", "dst")
+        .groupBy("shard")
+        .applyInArrow(_forest, "node bigint, root bigint, is_guest boolean")
     )
+    home = F.min(F.struct("is_guest", "root"))["root"]
+    others = F.array_remove(F.collect_set("root"), home)
+    return forests.groupBy("node").agg(home.alias("root"), others.alias("other_roots"))
 
 
-def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= LINKS_PER_BATCH:
-            yield _forest(pa.concat_batches(held))
-            held = []
-    if held:
-        yield _forest(pa.concat_batches(held))
-
-
-def _forest(links: pa.RecordBatch) -> pa.RecordBatch:
+def _forest(links: pa.Table) -> pa.Table:
     ends = np.concatenate([links["src"].to_numpy(), links["dst"].to_numpy()])
     _, first, ranks = np.unique(mix(ends.view(np.uint64)), return_index=True, return_inverse=True)
     nodes, (src, dst) = ends[first], ranks.reshape(2, -1)
     is_guest = np.bincount(src, minlength=len(nodes)) == 0
     root = nodes[unite(len(nodes), src, dst)]
-    return pa.record_batch({"node": nodes, "root": root, "is_guest": is_guest})
+    return pa.table({"node": nodes, "root": root, "is_guest": is_guest})

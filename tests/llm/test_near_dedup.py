@@ -35,6 +35,9 @@ def test_crowds_chains_and_pairs_at_the_threshold_lose_no_link(spark, monkeypatc
     texts = [edited(crowd, *chance.sample(range(200), chance.randint(0, 6))) for _ in range(250)]
     texts += [edited(text, 7, 90) for text in texts[:60]]
     texts += [" ".join(story[start : start + 104]) for start in range(0, 290, 10)]
+    # These share most of their words and are still far apart, so their nodes have to be split.
+    sharing = [f"{prose(3, 100)} {prose(seed, 60)}" for seed in range(300, 600)]
+    texts += [*sharing, *(edited(text, 110, 150) for text in sharing[:40])]
     for seed in range(100, 200):
         words = prose(seed, 104).split()
         texts += [" ".join(words), " ".join(words[: 84 - seed % 2])]
@@ -67,9 +70,8 @@ def test_more_recall_or_a_lower_threshold_takes_more_trees():
         trees_for_recall(0.85, 1)
 
 
-def test_union_find_joins_chains_and_hubs_across_many_batches(integers, configure, monkeypatch):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
-    monkeypatch.setattr(union_find, "LINKS_PER_BATCH", 100)
+def test_union_find_joins_chains_and_hubs_across_many_shards(integers, monkeypatch):
+    monkeypatch.setattr(union_find, "LINKS_PER_SHARD", 50)
     groups = [list(range(0, 3000, 10)), random.Random(2).sample(range(5000, 5300), 300), [-1, -2]]
     links = [link for group in groups for link in pairwise(group)]
     links += [(9000, leaf) for leaf in range(9001, 9400)] + [(7, 7), (8, None), (-2, -1)]
