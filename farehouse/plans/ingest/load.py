@@ -194,10 +194,17 @@ def load_month(
         if delivery.rejection:
             raise RejectedFile(delivery.rejection)
 
-    history = History.open(namespace or Namespace.scratch(spark), feed, data_dir)
-    landing = _landing_table(history)
+    namespace = namespace or Namespace.scratch(spark)
+    landing = _landing_table(namespace, feed)
+    history, staged = side_by_side(
+        spark,
+        [
+            partial(History.open, namespace, feed, data_dir),
+            lambda: landing.stage(land(raw, feed, deliveries).selectExpr(*LANDING)),
+        ],
+    )
     with history.sole_writer():
-        landing.replace(land(raw, feed, deliveries).selectExpr(*LANDING))
+        landing.publish_version(staged, LANDING)
         batch = landing.read().withColumn(PERIOD, F.lit(chosen.period))
         merged = history.merge(batch)
         history.record_files(checksums(deliveries))
@@ -240,7 +247,7 @@ def load_all_feeds(
         history = History.open(namespace, feed, data_dir)
         raw = read_deliveries(spark, data_dir, feed, calendars[feed])
         with history.sole_writer():
-            if not (landing := _landing_table(history)).exists():
+            if not (landing := _landing_table(namespace, feed)).exists():
                 landing.create(LANDING)
             last_earlier_load = history.last_load()
             return _account(history, backfill(history, raw, calendars[feed]), last_earlier_load)
@@ -249,8 +256,8 @@ def load_all_feeds(
     return reduce(DataFrame.unionByName, accounts)
 
 
-def _landing_table(history: History) -> Table:
-    return Table(history.namespace, f"{history.feed.name}_landing")
+def _landing_table(namespace: Namespace, feed: Feed) -> Table:
+    return Table(namespace, f"{feed.name}_landing")
 
 
 def _account(history: History, deliveries: Sequence[Delivery], last_earlier_load: int) -> DataFrame:

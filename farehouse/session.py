@@ -19,6 +19,8 @@ SETTINGS = {
     # The JVM would run a longer generated method without compiling it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A folder is finished when it has been renamed into place, and needs no marker file.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
