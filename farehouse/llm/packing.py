@@ -62,6 +62,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = GROUPS) -> D
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
+    # There are a few batches per length at most, so the capacity bounds what is broadcast.
     places = _places(plan_packing(histogram, capacity, groups))
     places = small_table(pieces.sparkSession, places, dict.fromkeys(_PLACES, "bigint"))
     ranked = running_total(pieces, ["length"], ["number"], "one", F.col("part"))

@@ -12,6 +12,7 @@ so its size depends on the capacity and not on the number of documents.
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -46,6 +47,9 @@ def _plan(histogram: Mapping[int, int], capacity: int, groups: int, part: int) -
     left = Counter(histogram)
     large = {length: left.pop(length) for length in histogram if length * part > capacity}
     members = linear_groups(large, groups)
+    # A length that is itself a size need not be rounded up to the one above.
+    for above, size in pairwise(members):
+        members[size][size] += members[above].pop(size, 0)
     sizes, demands = np.array(list(members)), np.array([own.total() for own in members.values()])
     batches = []
     for times, configuration in cheapest_configurations(sizes, demands, capacity) if large else ():

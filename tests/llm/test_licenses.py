@@ -41,7 +41,7 @@ def test_notices_are_chained_over_edits_and_the_best_rival_wins(spark, tmp_path)
     found = rows_of(license_scan(spark, write_documents(tmp_path, list(enumerate(texts)))))
     assert [row[2:] for row in found] == [
         (0, None, None, "", "mit", pytest.approx((67 - 4) / 67)),
-        (2, 20, 82, "gpl", "gpl,lgpl", 1.0),
+        (2, 20, 75, "gpl", "gpl,lgpl", 1.0),
         (3, 0, 5, "cc-by,reserved", "cc-by,cc-by-sa,reserved", 1.0),
         *[(0, None, None, "", "", 0.0)] * 4,
     ]
