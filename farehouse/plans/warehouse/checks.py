@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.feeds import GREEN, YELLOW
-from farehouse.functions.clock import pickup_month
+from farehouse.functions.clock import month_number
 from farehouse.functions.measures import row_count
 from farehouse.operators.checks import (
     CHECK_LABELS,
@@ -94,7 +94,8 @@ def quality_report(
     has_revenue = SumNotNull(MART_REVENUE, "total_amount", groups, in_fact, severity=ERROR)
 
     def findings(model: str) -> DataFrame:
-        trips = read_staged(spark, data_dir, STAGED_FEEDS[model]).select("*", pickup_month())
+        trips = read_staged(spark, data_dir, STAGED_FEEDS[model])
+        trips = trips.withColumn("pickup_month", month_number("pickup_datetime"))
         names = {"borough": "pickup_borough", "zone": "pickup_zone"}
         trips = look_up(trips, "pickup_locationid", known(zones), names, "left")
         trips = flag_listed(trips, "dropoff_locationid", known(zones), "dropoff_known")
