@@ -3,6 +3,7 @@
 All are fixed functions of the bytes, so they agree between tasks, machines and runs.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -86,22 +87,36 @@ def word_hashes(
 
 def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
     """A hash of each ``length`` consecutive values."""
-    return _over_windows(values, length, lambda left, right: mix(left * _GOLDEN + right))
+    factor = int(_GOLDEN)
+    for step in _doubling_steps(length):
+        factor = factor * int(_MIXERS[0]) % 2**64 | 3
+        values, right = values[:-step] * np.uint64(factor), values[step:]
+        values += right
+    return mix(values)
 
 
 def window_minima(values: np.ndarray, length: int) -> np.ndarray:
     """The place of the least of each ``length`` consecutive 32-bit values; of ties, the first."""
     placed = values.astype(np.uint64) << np.uint64(32) | np.arange(len(values), dtype=np.uint64)
-    return (_over_windows(placed, length, np.minimum) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    for step in _doubling_steps(length):
+        placed = np.minimum(placed[:-step], placed[step:])
+    return (placed & np.uint64(0xFFFFFFFF)).view(np.int64)
 
 
 def shingles(items: Hashes, length: int) -> Hashes:
     """Each text's windows of ``length`` items. A shorter text is one shingle, an empty one none."""
     counts = np.where(items.counts >= length, items.counts - length + 1, items.counts > 0)
-    starts = offsets_of(items.counts + length)
-    padded = np.zeros(starts[-1], np.uint64)
-    padded[ranges(starts[:-1], items.counts)] = items.values
-    return Hashes(window_hashes(padded, length)[ranges(starts[:-1], counts)], counts)
+    starts = offsets_of(items.counts)[:-1]
+    hashes = window_hashes(np.pad(items.values, (0, length - 1)), length)
+
+    short = (items.counts > 0) & (items.counts < length)
+    places = ranges(np.zeros(short.sum(), np.int64), items.counts[short])
+    own_items = items.values[places + np.repeat(starts[short], items.counts[short])]
+    hashes[starts[short]] = sums(mix(mix(own_items) + places.view(np.uint64)), items.counts[short])
+
+    is_shingle = np.ones(len(hashes), bool)
+    is_shingle[ranges(starts + counts, items.counts - counts)] = False
+    return Hashes(hashes[is_shingle], counts)
 
 
 def min_hashes(sets: Hashes, functions: int) -> np.ndarray:
@@ -111,15 +126,16 @@ def min_hashes(sets: Hashes, functions: int) -> np.ndarray:
     filled = sets.counts > 0
     starts = offsets_of(sets.counts)[:-1][filled]
     signatures = np.zeros((len(filled), functions), np.uint32)
-    signatures[filled] = np.transpose([np.minimum.reduceat(values * by, starts) for by in factors])
+    # Each function multiplies the values once more. In place, they stay in the processor's cache.
+    for number, factor in enumerate(factors):
+        values *= factor
+        signatures[filled, number] = np.minimum.reduceat(values, starts)
     return signatures
 
 
-def _over_windows(values: np.ndarray, length: int, combine) -> np.ndarray:
-    """Build each window from two that are half as long, or that overlap."""
+def _doubling_steps(length: int) -> Iterator[int]:
+    """A window is built from two that are half as long, or that overlap, and lie this far apart."""
     covered = 1
     while covered < length:
-        step = min(covered, length - covered)
-        values = combine(values[:-step], values[step:])
-        covered += step
-    return values
+        yield min(covered, length - covered)
+        covered *= 2

@@ -74,7 +74,7 @@ def cut_repeated_lines(docs: DataFrame, output: str = "cut", **settings: float)
     numbers, lines = (spare_name(docs, f"{output}_{name}") for name in ("numbers", "lines"))
     docs = attach(docs, find_first_lines(docs, **settings), "numbers", numbers)
     docs = docs.withColumn(lines, _lines())
-    blanks = F.array_compact(F.transform(lines, lambda line, at: F.when(_bare(line) == "", at)))
+    blanks = F.array_compact(F.transform(lines, lambda line, at: F.when(_is_blank(line), at)))
     staying = F.sort_array(F.concat(F.coalesce(numbers, F.array().cast("array<int>")), blanks))
     docs = docs.withColumn(numbers, staying)
     cut = F.struct(
@@ -102,15 +102,15 @@ def _lines() -> Column:
     return F.split(whole_text(), "\n")
 
 
-def _bare(line: Column) -> Column:
-    return F.btrim(line, F.lit(WHITE_SPACE))
+def _is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(WHITE_SPACE)) == ""
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """A ``node`` for each ``text`` of a line, with the place where it stands ``first``."""
     lines = docs.select(document_key(), _lines().alias("lines"))
     lines = lines.select("key", F.posexplode_outer("lines").alias("number", "line"))
-    distinct = lines.groupBy(_bare(F.col("line")).alias("text"))
+    distinct = lines.groupBy(F.btrim("line", F.lit(WHITE_SPACE)).alias("text"))
     distinct = distinct.agg(F.min(F.struct("key", "number")).alias("first"))
     return distinct.withColumn("node", F.monotonically_increasing_id()).where("text != ''")
 
@@ -136,8 +136,7 @@ def _band_buckets(
 def _character_shingles(length: int, lines: pa.Array) -> Hashes:
     characters = np.frombuffer("".join(lines.to_pylist()).encode("utf-32-le"), "<u4")
     counts = pc.utf8_length(lines).to_numpy().astype(np.int64)
-    # Zero is what pads a short line, so it must not stand for a character.
-    return shingles(Hashes(characters + 1, counts), length)
+    return shingles(Hashes(characters, counts), length)
 
 
 def _sign(shingler: Shingler, names: list[str], band_rows: int, rows: pa.RecordBatch) -> dict:
