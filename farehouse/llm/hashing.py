@@ -3,13 +3,13 @@
 All are fixed functions of the bytes, so they agree between tasks, machines and runs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from farehouse.llm.chunks import offsets_of, ranges
+from farehouse.llm.chunks import is_first, offsets_of, ranges
 from farehouse.llm.documents import WHITE_SPACE
 
 # The constants of SplitMix64.
@@ -32,6 +32,9 @@ class Hashes(NamedTuple):
     counts: np.ndarray
 
 
+Shingler = Callable[[pa.Array], Hashes]
+
+
 def lay_out(column: pa.Array, padding: bytes = b" " * 8) -> Texts:
     """The padding must have at least eight bytes, as :func:`span_hashes` reads eight at a time."""
     texts = column.cast(pa.large_binary()).to_pylist()
@@ -119,6 +122,13 @@ def shingles(items: Hashes, length: int) -> Hashes:
     return Hashes(hashes[is_shingle], counts)
 
 
+def as_sets(lists: Hashes) -> Hashes:
+    """Each list in ascending order and without repeats."""
+    ordered = (np.sort(own) for own in np.split(lists.values, offsets_of(lists.counts)[1:-1]))
+    distinct = [own[is_first(own)] for own in ordered]
+    return Hashes(np.concatenate(distinct), np.array([len(own) for own in distinct]))
+
+
 def min_hashes(sets: Hashes, functions: int) -> np.ndarray:
     """A row per set, of its least value under each of so many hash functions; zeros if empty."""
     factors = mix(np.arange(functions, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)

@@ -29,8 +29,8 @@ from farehouse.llm.documents import (
     with_text,
     workspace,
 )
-from farehouse.llm.hashing import Hashes, min_hashes, mix, shingles
-from farehouse.llm.linking import Shingler, block_share, link_buckets, shared_buckets
+from farehouse.llm.hashing import Hashes, Shingler, min_hashes, mix, shingles
+from farehouse.llm.linking import block_share, link_buckets, shared_buckets
 from farehouse.storage.scratch import Store, materialize, scratch_tables
 
 # Bands are bucketed a few at a time, so that the shuffle stays smaller than the texts.

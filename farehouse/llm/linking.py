@@ -6,10 +6,11 @@ full shingle sets by one matrix product, and returns a spanning forest of the li
 A bucket that is larger than a block is first dealt into blocks at random, twice. That is enough to
 connect the core of a crowd of near copies, with work in proportion to its size. Pairs within the
 core cannot change a component; each text outside it is then compared with the whole bucket, tile by
-tile. No pair of a bucket is therefore lost, however large the bucket is.
+tile. If very many lie outside, as when texts only share a template, that would be quadratic, and so
+the crowd is first split by its rare shingles. No link of a bucket is lost, however large it is.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -19,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.chunks import chunks_of, is_first, offsets_of, owners
-from farehouse.llm.hashing import Hashes
+from farehouse.llm.hashing import Shingler
+from farehouse.llm.rare_shingles import rare_shingle_buckets
 from farehouse.llm.union_find import find_roots, unite
 from farehouse.operators.salting import look_up, with_group_totals
 from farehouse.storage.scratch import Store, scratch_tables
@@ -27,9 +29,10 @@ from farehouse.storage.scratch import Store, scratch_tables
 TEXTS_PER_BLOCK = 128
 SHINGLES_PER_BLOCK = 500_000
 
-_MATRIX_CELLS = 4_000_000
+# With more blocks outside its core, splitting a crowd costs less than comparing it with them all.
+OUTER_BLOCKS = 32
 
-Shingler = Callable[[pa.Array], Hashes]
+_MATRIX_CELLS = 4_000_000
 
 
 def block_share(n_shingles: Column) -> Column:
@@ -56,22 +59,28 @@ def link_buckets(
     ``texts`` is a stored table of each member's ``node`` and ``text``. Two texts are linked if the
     Jaccard similarity of their shingle sets is ``threshold`` or more, in exact arithmetic.
     """
+    exact_threshold = Fraction(threshold).limit_denominator(1_000_000)
+    span = partial(_span_tiles, shingler, exact_threshold)
     with scratch_tables() as store:
-        pools = _pool(members, store)
-        span = partial(_span_tiles, shingler, Fraction(threshold).limit_denominator(1_000_000))
 
-        def compare(tiles: DataFrame) -> DataFrame:
+        def link(tiles: DataFrame, known: DataFrame | None = None) -> DataFrame:
             filled = tiles.join(texts.select("node", "text"), "node")
             filled = filled.repartition("tile").sortWithinPartitions("tile")
-            return store(filled.mapInArrow(span, "src bigint, dst bigint"))
+            links = store(filled.mapInArrow(span, "src bigint, dst bigint"))
+            return find_roots(links if known is None else links.union(known))
 
-        links = compare(_random_blocks(pools))
-        roots = find_roots(links)
-        crowds = pools.where("blocks > 1")
-        if crowds.isEmpty():
+        pools = _pool(members, store)
+        roots = link(_random_blocks(pools))
+        if pools.where("blocks > 1").isEmpty():
             return roots
-        outer_links = compare(_outer_tiles(crowds, roots, store))
-        return find_roots(roots.toDF("src", "dst").union(outer_links))
+        crowds = _around_cores(pools, roots, store)
+        is_loose = F.col("n_outer") > OUTER_BLOCKS
+        if not crowds.where(is_loose).isEmpty():
+            loose = texts.join(crowds.where(is_loose).select("node"), "node", "left_semi")
+            pools = _regroup(rare_shingle_buckets(loose, shingler, exact_threshold, store), store)
+            roots = link(_random_blocks(pools).union(_hub_visits(pools)), roots)
+            crowds = crowds.where(~is_loose).unionByName(_around_cores(pools, roots, store))
+        return roots if crowds.isEmpty() else link(_outer_tiles(crowds), roots)
 
 
 def _blocks(share: Column | str, name: str = "blocks") -> Column:
@@ -89,25 +98,45 @@ def _pool(members: DataFrame, store: Store) -> DataFrame:
     return store(with_group_totals(pooled, "pool", "node", _blocks("share")))
 
 
+def _regroup(members: DataFrame, store: Store) -> DataFrame:
+    """Pool the buckets of rare shingles by their least node, and name each pool's ``hub``."""
+    members = store(members.select("bucket", "node", "commonness", block_share(F.col("size"))))
+    pooled = shared_buckets(members).selectExpr("~least AS pool", "node", "share", "commonness")
+    hub = F.max(F.struct("commonness", "node"))["node"].alias("hub")
+    return store(with_group_totals(store(pooled.distinct()), "pool", "node", _blocks("share"), hub))
+
+
 def _random_blocks(pools: DataFrame) -> DataFrame:
-    dealt = pools.selectExpr("*", "explode(sequence(1, least(blocks, 2))) AS deal")
+    dealt = pools.selectExpr("*", "explode(sequence(1L, least(blocks, 2))) AS deal")
     return dealt.selectExpr("xxhash64(pool, deal, pmod(xxhash64(node, deal), blocks)) tile", "node")
 
 
-def _outer_tiles(crowds: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
-    """Tiles that hold every pair of a pool, except the pairs within its largest component."""
-    rooted = store(
-        crowds.join(roots, "node", "left").selectExpr(
-            "pool", "node", "share", "coalesce(root, node) AS root"
-        )
-    )
+def _hub_visits(pools: DataFrame) -> DataFrame:
+    """A pool's most typical text joins each block of one deal, as edits may link to it alone."""
+    visits = pools.where("node = hub").selectExpr("*", "explode(sequence(0L, blocks - 1)) AS block")
+    return visits.selectExpr("xxhash64(pool, 1L, block) tile", "node")
+
+
+def _around_cores(pools: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
+    """The members of pools with several blocks and several components, each with its ``root``.
+
+    They gain the ``core``, which is the root of the pool's largest component, and the numbers of
+    blocks within and outside that, ``n_inner`` and ``n_outer``.
+    """
+    crowds = pools.where("blocks > 1").join(roots, "node", "left")
+    rooted = store(crowds.selectExpr("pool", "node", "share", "coalesce(root, node) AS root"))
     components = rooted.groupBy("pool", "root").agg(F.sum("share").alias("share"))
     layouts = components.groupBy("pool").agg(
         F.max(F.struct("share", "root"))["root"].alias("core"),
         F.ceil(F.max("share") / TEXTS_PER_BLOCK).alias("n_inner"),
         F.ceil((F.sum("share") - F.max("share")) / TEXTS_PER_BLOCK).alias("n_outer"),
     )
-    placed = look_up(rooted, layouts.where("n_outer > 0"), "pool", "node").selectExpr(
+    return store(look_up(rooted, layouts.where("n_outer > 0"), "pool", "node"))
+
+
+def _outer_tiles(crowds: DataFrame) -> DataFrame:
+    """Tiles that hold every pair of a pool, except the pairs within its core."""
+    placed = crowds.selectExpr(
         "pool",
         "node",
         "IF(root = core, n_outer + pmod(hash(node), n_inner), pmod(hash(node), n_outer)) AS own",

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.llm.chunks import as_lists, chunked_udf, is_first, offsets_of
+from farehouse.llm.chunks import as_lists, chunked_udf
 from farehouse.llm.documents import (
     document_key,
     keep_documents,
@@ -25,7 +25,7 @@ from farehouse.llm.documents import (
     whole_text,
     workspace,
 )
-from farehouse.llm.hashing import Hashes, min_hashes, mix, shingles, sums, word_hashes
+from farehouse.llm.hashing import Hashes, as_sets, min_hashes, mix, shingles, sums, word_hashes
 from farehouse.llm.linking import block_share, link_buckets, shared_buckets
 from farehouse.operators.salting import (
     join_salted,
@@ -177,10 +177,7 @@ def _word_shingles(length: int, texts: pa.Array) -> Hashes:
 
 def _sketch(shingler, texts: pa.Array) -> pa.Array:
     """Each set's size, a 128-bit digest of it, and two bytes of each minwise token."""
-    values, counts = shingler(texts)
-    ordered = (np.sort(own) for own in np.split(values, offsets_of(counts)[1:-1]))
-    distinct = [own[is_first(own)] for own in ordered]
-    sets = Hashes(np.concatenate(distinct), np.array([len(own) for own in distinct]))
+    sets = as_sets(shingler(texts))
     digests = np.ravel([sums(*sets), sums(mix(sets.values), sets.counts)], order="F")
     tokens = min_hashes(sets, TOKENS).astype("<u2")
     return pa.StructArray.from_arrays(
