@@ -108,7 +108,14 @@ def backfill(
     starting it again. Files that were merged before and have not changed are passed over, which
     saves time and nothing else.
     """
-    deliveries, loads = inspect_deliveries(raw, history.feed, months), {}
+    deliveries = inspect_deliveries(raw, history.feed, months)
+    return _merge_deliveries(history, raw, deliveries, files_per_pass)
+
+
+def _merge_deliveries(
+    history: History, raw: DataFrame, deliveries: Sequence[Delivery], files_per_pass: int
+) -> list[Delivery]:
+    loads = {}
     with history.sole_writer():
         merged = history.merged_files()
         waiting = [file for file in accepted(deliveries) if merged.get(file.name) != file.checksum]
@@ -129,8 +136,15 @@ def backfill_feed(
 ) -> History:
     """Backfill one feed from a folder; by default all months of its configured years."""
     calendar = feed.calendar(years, months)
-    history = History.open(namespace or Namespace.scratch(spark), feed, data_dir)
-    backfill(history, read_deliveries(spark, data_dir, feed, calendar), calendar)
+    raw = read_deliveries(spark, data_dir, feed, calendar)
+    history, deliveries = side_by_side(
+        spark,
+        [
+            partial(History.open, namespace or Namespace.scratch(spark), feed, data_dir),
+            partial(inspect_deliveries, raw, feed, calendar),
+        ],
+    )
+    _merge_deliveries(history, raw, deliveries, FILES_PER_PASS)
     return history
 
 

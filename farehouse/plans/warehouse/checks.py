@@ -74,10 +74,10 @@ def warehouse_checks(zones: DataFrame, payment_types: Sequence[int]) -> dict[str
     return {**dict.fromkeys(STAGED_FEEDS, staging_checks), MART_MODEL: mart_checks}
 
 
-def check_models(models: Models, payment_types: Sequence[int]) -> DataFrame:
-    """Run every check, whatever the others find, with one scan per model."""
-    checks = warehouse_checks(models[ZONE_MODEL], payment_types)
-    return _by_model((name, run_checks(models[name], checks[name])) for name in checks)
+def check_models(models: Models, zones: DataFrame, payment_types: Sequence[int]) -> DataFrame:
+    """Run every check of these models, whatever the others find, with one scan per model."""
+    checks = warehouse_checks(zones, payment_types)
+    return _by_model((name, run_checks(rows, checks[name])) for name, rows in models.items())
 
 
 def quality_report(
