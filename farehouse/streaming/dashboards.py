@@ -15,7 +15,7 @@ from farehouse.schemas import HISTORY
 from farehouse.sources.deliveries import stream_delivered_lines
 from farehouse.sources.tables import history_name, locate_table, stream_table
 from farehouse.storage.tables import Namespace
-from farehouse.streaming.sinks import FILES_PER_BATCH, keep_current, pin_source
+from farehouse.streaming.sinks import FILES_PER_BATCH, keep_current, name_for_source
 
 
 def stream_zone_revenue(
@@ -24,12 +24,19 @@ def stream_zone_revenue(
     namespace: Namespace | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep ``yellow_zone_revenue`` equal to the yellow part of the mart as the history grows."""
+    """Keep ``yellow_zone_revenue`` equal to the yellow part of the mart as the history grows.
+
+    After a correction, a withdrawal or a compaction, the history is counted anew beside the mart.
+    The view changes over when that count has caught up, and later loads are added to it.
+    """
     namespace, name = namespace or Namespace.scratch(spark), "yellow_zone_revenue"
-    pin_source(namespace, name, locate_table(spark, data_dir, history_name(YELLOW)))
+    counted = name_for_source(namespace, name, locate_table(spark, data_dir, history_name(YELLOW)))
     history = stream_table(spark, data_dir, history_name(YELLOW), HISTORY, files_per_batch)
     fact = build_fact(with_service(stage_yellow(history), YELLOW), read_zones(spark, data_dir))
-    return as_doubles(keep_current(build_mart(fact), namespace, name, MART_KEY))
+    mart = keep_current(build_mart(fact), namespace, counted, MART_KEY)
+    if counted != name:
+        namespace.create_view(name, f"SELECT * FROM {namespace.qualified(counted)}")
+    return as_doubles(mart)
 
 
 def stream_borough_demand_windows(

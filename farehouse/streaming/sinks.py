@@ -1,6 +1,7 @@
 """Running a stream into a table, exactly once."""
 
 from collections.abc import Callable, Mapping, Sequence
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -142,17 +143,17 @@ def keep_current(
     return table.rows()
 
 
-def pin_source(namespace: Namespace, name: str, source: Location) -> None:
-    """Refuse to continue a stream from another folder than the one that it began with.
+def name_for_source(namespace: Namespace, name: str, source: Location) -> str:
+    """``name`` for the folder that a stream began with, and a name of its own for any other.
 
-    A table that was rewritten has a new folder, all of whose rows the stream would count again.
+    A table that was rewritten has a new folder. Continuing from the old checkpoint would count its
+    rewritten rows again and keep the ones that are gone, so the stream has to start afresh.
     """
     pin, path = namespace.folder / "_sources" / name, source.absolute().path
     pinned = pin.first_line() if pin.exists() else None
     if pinned is None:
         pin.write_text(path)
-    elif pinned != path:
-        raise RuntimeError(f"{name} follows {pinned}; start it in a new namespace to follow {path}")
+    return name if pinned in (None, path) else f"{name}_{sha256(path.encode()).hexdigest()[:12]}"
 
 
 def drain(

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from farehouse.feeds import FHV, GREEN, YELLOW, Month
 from farehouse.plans.ingest.history import History
 from farehouse.plans.ingest.load import load_month
+from farehouse.plans.ingest.upkeep import withdraw_month
 from farehouse.plans.warehouse.build import Warehouse
 from farehouse.sources.zone_list import read_zone_list
 from farehouse.storage.tables import AppendTable
@@ -113,22 +114,35 @@ def test_a_late_pickup_joins_two_sessions(spark, tmp_path, namespace):
     ]
 
 
-def test_the_mart_follows_a_stored_history(spark, make_data, namespace):
+def test_the_mart_follows_a_stored_history(spark, make_data, namespace, monkeypatch):
     data = make_data(yellow_history=[trip()], yellow_feed=[raw_line(YELLOW, Month(2020, 1))])
     Warehouse(namespace).publish_zones(read_zone_list(spark, data))
     history = History.open(namespace, YELLOW, data)
 
+    def trips_in_view():
+        return rows_of(namespace.read("yellow_zone_revenue"), "total_monthly_trips")
+
     def trips_in_mart():
         mart = stream_zone_revenue(spark, namespace.folder.path, namespace)
-        return rows_of(mart, "total_monthly_trips")
+        trips = rows_of(mart, "total_monthly_trips")
+        assert trips == trips_in_view()
+        return trips
 
     assert trips_in_mart() == [(1,)]
     load_month(spark, data, "yellow", 2020, 1, namespace)
     assert trips_in_mart() == [(2,)]
 
-    history.restart_from(history.trips())
-    with pytest.raises(RuntimeError, match="new namespace"):
+    withdraw_month(spark, data, feed="yellow", year=2020, month=1, namespace=namespace)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        stop_after(patched, "append")
         trips_in_mart()
+    assert trips_in_view() == [(2,)]
+    assert trips_in_mart() == [(1,)]
+    load_month(spark, data, "yellow", 2020, 1, namespace)
+    assert trips_in_mart() == [(2,)]
+
+    history.restart_from(history.trips())
+    assert trips_in_mart() == [(2,)]
 
 
 def test_files_are_merged_as_they_arrive(spark, sample_dir, tmp_path, namespace, monkeypatch):
