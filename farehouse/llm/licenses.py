@@ -52,9 +52,10 @@ def scan_licenses(
 
     Both arguments map labels to texts of two words or more. Words are runs of ASCII letters, digits
     and non-ASCII characters, with A to Z in lower case, and count from 0. A span's ``coverage`` is
-    the share of its notice's words that it has; where spans mostly overlap, the best one stays, and
-    of ties the first label. A null or empty text has no words and empty lists. Rows are independent
-    of each other, so null and repeated ids are handed through, and an empty table gives no rows.
+    the share of its notice's words that it has. A paragraph gives way to the licence around it;
+    where other spans mostly overlap, the best one stays, and of ties the first label. A null or
+    empty text has no words and empty lists. Rows are independent of each other, so null and
+    repeated ids are handed through, and an empty table gives no rows.
     """
     scanner = _Scanner(phrases, notices, least_coverage)
     return map_chunks(docs.select("doc_id", whole_text()), scanner.scan, _SCAN)
@@ -108,16 +109,18 @@ class _Scanner:
                     yield start, self._labels[template]
 
     def _spans(self, matches: Mapping[int, list]) -> Iterator[tuple[int, int, str, float]]:
-        rivals = []
+        names, passages = [], []
         for template, own in matches.items():
             if template >= self._n_phrases:
                 size = self._sizes[template]
-                shortest = LONG_MATCH if size >= SHORTEST_FUZZY_NOTICE else size
-                rivals += [
+                is_fuzzy = size >= SHORTEST_FUZZY_NOTICE
+                shortest = LONG_MATCH if is_fuzzy else size
+                (passages if is_fuzzy else names).extend(
                     (chain.covered / size, self._labels[template], chain)
                     for chain in _chains([match for match in own if match[2] >= shortest])
                     if chain.covered >= self._least_coverage * size
-                ]
+                )
+        rivals = names + _outermost(passages)
         claimed = set()
         rivals.sort(key=lambda rival: (-rival[0], -rival[2].covered, *rival[1:]))
         for coverage, label, chain in rivals:
@@ -127,6 +130,17 @@ class _Scanner:
                 yield chain.first_word, chain.end_word, label, coverage
 
 
+def _outermost(rivals: list[tuple[float, str, _Chain]]) -> list[tuple[float, str, _Chain]]:
+    """Those within no longer span. Licences have like paragraphs; the whole tells them apart."""
+    spans = {(chain.first_word, chain.end_word) for _, _, chain in rivals}
+    outer, reached = set(), 0
+    for first_word, end_word in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if end_word > reached:
+            outer.add((first_word, end_word))
+            reached = end_word
+    return [rival for rival in rivals if (rival[2].first_word, rival[2].end_word) in outer]
+
+
 def _chains(matches: list[tuple[int, int, int]]) -> Iterator[_Chain]:
     """For each match with one template, the chain that ends with it and covers the most."""
     in_reach: list[_Chain] = []

@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -47,6 +48,45 @@ def test_notices_are_chained_over_edits_and_the_best_rival_wins(spark, tmp_path)
     ]
 
 
+LATER_PARAGRAPHS = {
+    "bsd": """3. Neither the name of the University nor the names of its contributors may be used to
+        endorse or promote products derived from this software without specific prior written
+        permission.""",
+    "isc": """THE SOFTWARE IS PROVIDED "AS IS" AND ISC DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+        SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL
+        ISC BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+        WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS""",
+    "mit": """The above copyright notice and this permission notice shall be included in all copies
+        or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY
+        OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+        MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+        AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN
+        AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+        SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    "unlicense": """In jurisdictions that recognize copyright laws, the author or authors of this
+        software dedicate any and all copyright interest in the software to the public domain. We
+        make this dedication for the benefit of the public at large and to the detriment of our
+        heirs and successors.""",
+}
+
+
+@pytest.mark.parametrize("label", LATER_PARAGRAPHS)
+def test_short_licences_are_found_to_their_end_and_without_their_opening(spark, label):
+    texts = [LATER_PARAGRAPHS[label], f"{NOTICES[label][0]} {LATER_PARAGRAPHS[label]}"]
+    for _, n_words, _, spans in rows_of(scan_licenses(frame(spark, list(enumerate(texts))))):
+        assert {span[2] for span in spans} == {label}
+        assert spans[-1][1] == n_words
+
+
+def test_a_whole_licence_is_one_span_though_its_edited_disclaimer_is_like_another(spark):
+    whole = f"{NOTICES['mit'][0]} {LATER_PARAGRAPHS['mit']}"
+    # The holder is made up for the test.
+    texts = [whole, whole.replace("AUTHORS OR COPYRIGHT HOLDERS", "EXAMPLE GUILD")]
+    found = rows_of(scan_licenses(frame(spark, list(enumerate(texts)))))
+    n = len(re.findall("[A-Za-z]+", whole))
+    assert [row[3] for row in found] == [[(0, n, "mit", 1.0)], [(0, n - 2, "mit", (n - 4) / n)]]
+
+
 def test_own_templates_in_odd_rows(spark):
     rows = [(None, "do not do not copy"), (1, "a a a"), (1, "a a a"), (2, None)]
     found = scan_licenses(frame(spark, rows), {"a": ["A a"]}, {"closed": ["Do not copy!"]})
