@@ -2,10 +2,11 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.feeds import FEEDS
+from farehouse.operators.ranking import running_total
 from farehouse.operators.sizing import broadcast_if_small
 from farehouse.schemas import CLEANED_FILES, CLEANED_LINES
 from farehouse.sources.csv_files import files_named, name_in_path
@@ -15,9 +16,6 @@ from farehouse.storage.scratch import materialize
 # A cleaned file's name without its extension. The groups are feed, year and month.
 CLEANED_STEM = f"({'|'.join(FEEDS)})_([0-9]{{4}})_(1[0-2]|[1-9])"
 
-# A quote that is still open after so many lines counts as unclosed, which rejects its file.
-LINES_PER_RECORD = 10_000
-
 
 class CleanedFiles(NamedTuple):
     """One row per ``part`` of a file with its header, and one row per record of each part."""
@@ -80,19 +78,21 @@ def _in_one_part(headers: DataFrame, lines: DataFrame) -> CleanedFiles:
 
 
 def _join_broken_records(lines: DataFrame) -> DataFrame:
-    """A line begins a record if the quotes before it are paired. One task reads a part in order."""
-    so_far = Window.partitionBy("part").orderBy("block", "line_id")
-    is_first = (F.sum("odd_quotes").over(so_far) - F.col("odd_quotes")) % 2 == 0
-    numbered = lines.withColumns({"number": F.row_number().over(so_far), "is_first": is_first})
-    first = F.max(F.when(F.col("is_first"), F.col("number"))).over(so_far)
-    record = F.col("number") - (F.col("number") - first) % LINES_PER_RECORD
-    in_order = F.sort_array(F.collect_list(F.struct("number", "line_text")))
-    return (
-        numbered.withColumn("record", record)
+    """Join the lines from one with an unpaired quote to the next. Blocks are counted side by side.
+
+    A quote that is never closed joins nothing. Its line is refused, and so its file.
+    """
+    counted = running_total(lines, ["part"], ["line_id"], "odd_quotes", F.col("block"))
+    counted = counted.withColumn("record", F.expr("weight_before DIV 2"))
+    is_broken = F.expr("(odd_quotes = 1 OR weight_before % 2 = 1) AND record < group_weight DIV 2")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_id", "line_text")))
+    joined = (
+        counted.where(is_broken)
         .groupBy("part", "file_name", "record")
         .agg(
-            F.min_by("line_id", "number").alias("line_id"),
+            in_order[0]["line_id"].alias("line_id"),
             F.array_join(in_order["line_text"], "\n").alias("line_text"),
         )
         .drop("record")
     )
+    return counted.where(~is_broken).select("part", *CLEANED_LINES).unionByName(joined)

@@ -14,6 +14,7 @@ from farehouse.plans.ingest.strict_load import (
     raw_files_to_history,
 )
 from farehouse.schemas import HISTORY, LANDING, NUMBER, NUMERIC_CODES, TIME
+from farehouse.sources.cleaned_files import read_cleaned_files
 from tests.by_hand import fingerprint, plain_text, read_cell
 from tests.support import (
     assert_as_defined,
@@ -171,3 +172,33 @@ def test_what_extraction_writes_loads_back_however_it_is_split(spark, make_data,
     ]
     history = raw_files_to_history(spark, make_data(green_feed=lines))
     assert [flag for _, flag in rows_of(history, "vendorid", "store_and_fwd_flag")] == flags
+
+
+def test_one_file_with_line_breaks_is_spread_over_tasks(spark, tmp_path, configure):
+    # Like a large file, it has many blocks, and its lines are neither broadcast nor coalesced.
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": 500,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )
+    shapes = ["{0},plain", '{0},"a\n""b""\n\nc"', '"{0}\n","two\ncells"', '{0},"closed"']
+    records = [shapes[number % 4].format(number) for number in range(600)]
+    (tmp_path / "fhv_2019_1.csv").write_text("\n".join(["vendorid,store_and_fwd_flag", *records]))
+    lines = read_cleaned_files(spark, str(tmp_path)).lines
+    texts, tasks = zip(*rows_of(lines.selectExpr("line_text", "spark_partition_id() AS task")))
+    assert sorted(texts) == sorted(records)
+    assert max(map(tasks.count, set(tasks))) < len(records) / 2
+
+
+def test_a_record_may_have_any_number_of_lines_if_it_is_closed(spark, tmp_path, namespace):
+    flag = "x\n" * 12_000
+    (tmp_path / "fhv_2019_1.csv").write_text(f'vendorid,store_and_fwd_flag\n1,"{flag}"\n2,N\n')
+    # Made up for the test: the quote of the second record is never closed.
+    (tmp_path / "fhv_2019_2.csv").write_text(f'vendorid\n"3\n3"\n"{flag}')
+    inserted = load_cleaned_files(spark, str(tmp_path), namespace, ["fhv"])
+    assert rows_of(inserted, "vendorid", "store_and_fwd_flag") == [("1", flag), ("2", "N")]
+    assert rows_of(namespace.read("rejected_files"), "file_name", "reason", "bad_lines") == [
+        ("fhv_2019_2.csv", "bad_width", 1)
+    ]
