@@ -2,14 +2,12 @@
 
 A text that only one tree has can equal nothing, so subtrees that differ only in such texts are of
 one kind. Two kinds are matched once, and siblings of equal kinds at both ends of a list pair off at
-once. The rest of a list is aligned in linear space (Hirschberg, 1975).
+once. The rest of a list is aligned in linear space (Hirschberg, 1975), exactly at any length.
 """
 
-from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +15,8 @@ import numpy as np
 # One pair of equal texts outweighs any run of pairs that only have their labels in common.
 _EQUAL_TEXTS = 1 << 32
 
-# Lists with more pairs of kinds are first divided at the subtrees that both have exactly once.
-_ANCHORED_FROM = 2500
-
-Weight = Callable[[int, int], int]
+# A text in at most so many places is looked up in an index. No weight depends on this number.
+_RARE_PLACES = 32
 
 
 class Slot(NamedTuple):
@@ -46,23 +42,43 @@ class _Kind(NamedTuple):
     children: tuple[int, ...]
 
 
+class _Weighing(NamedTuple):
+    """Two kinds without a common rare text weigh as much as their shapes, which lack such texts."""
+
+    weight: Callable[[int, int], int]
+    shape: Callable[[int], int]
+    rare_texts: Callable[[int], set[int]]
+
+
 def match_trees(page: Slot, template: Slot) -> list[tuple[Slot, Slot]]:
     """The mapping that keeps parents, order and labels, with most equal texts, then most pairs."""
-    shared = {slot.digest for slot in page.walk()} & {slot.digest for slot in template.walk()}
-    numbers: dict[_Kind, int] = {}
+    in_page, in_template = (Counter(own.digest for own in tree.walk()) for tree in (page, template))
+    shared = (in_page.keys() & in_template.keys()) - {None}
+    rare = {digest for digest in shared if in_page[digest] + in_template[digest] <= _RARE_PLACES}
+    kinds: list[_Kind] = []
+
+    @cache
+    def number_of(kind: _Kind) -> int:
+        kinds.append(kind)
+        return len(kinds) - 1
 
     def kind_of(slot: Slot) -> int:
         digest = slot.digest if slot.digest in shared else None
-        kind = _Kind(slot.label, digest, tuple([kind_of(child) for child in slot.children]))
-        return numbers.setdefault(kind, len(numbers))
+        return number_of(_Kind(slot.label, digest, tuple([kind_of(own) for own in slot.children])))
 
-    matched = [(page, template, kind_of(page), kind_of(template))]
-    kinds = list(numbers)
+    @cache
+    def shape(a: int) -> int:
+        label, digest, below = kinds[a]
+        return number_of(_Kind(label, None if digest in rare else digest, tuple(map(shape, below))))
+
+    @cache
+    def rare_texts(a: int) -> set[int]:
+        return ({kinds[a].digest} & rare).union(*map(rare_texts, kinds[a].children))
 
     @cache
     def children(a: int, b: int) -> list[tuple[int, int, int, int]]:
         own, other = kinds[a].children, kinds[b].children
-        return [(i, j, own[i], other[j]) for i, j in _match_lists(own, other, weight)]
+        return [(i, j, own[i], other[j]) for i, j in _match_lists(own, other, weighing)]
 
     @cache
     def weight(a: int, b: int) -> int:
@@ -72,12 +88,14 @@ def match_trees(page: Slot, template: Slot) -> list[tuple[Slot, Slot]]:
             return _EQUAL_TEXTS
         return 1 + sum([weight(*below) for _, _, *below in children(a, b)])
 
+    weighing = _Weighing(weight, shape, rare_texts)
+    matched = [(page, template, kind_of(page), kind_of(template))]
     for own, slot, a, b in matched:
         matched += [(own.children[i], slot.children[j], *below) for i, j, *below in children(a, b)]
     return [(own, slot) for own, slot, _, _ in matched]
 
 
-def _match_lists(own: Sequence[int], other: Sequence[int], weight: Weight) -> Iterator[tuple]:
+def _match_lists(own: Sequence[int], other: Sequence[int], weighing: _Weighing) -> Iterator[tuple]:
     """The places of the pairs in the heaviest alignment of two lists of kinds."""
     waiting = [((0, 0), (len(own), len(other)))]
     while waiting:
@@ -90,42 +108,30 @@ def _match_lists(own: Sequence[int], other: Sequence[int], weight: Weight) -> It
             yield end_i, end_j
         rows, columns = own[i:end_i], other[j:end_j]
         if len(rows) == 1:
-            weights = [weight(rows[0], kind) for kind in columns]
+            weights = [weighing.weight(rows[0], kind) for kind in columns]
             if any(weights):
                 yield i, j + weights.index(max(weights))
         elif rows and columns:
-            cuts = _anchors(rows, columns, weight) or [_halfway(rows, columns, weight)]
-            waiting += pairwise([(i, j), *((i + a, j + b) for a, b in cuts), (end_i, end_j)])
-
-
-def _anchors(rows: Sequence[int], columns: Sequence[int], weight: Weight) -> list[tuple[int, int]]:
-    """For long lists, the longest chain in order of kinds with equal texts that each has once."""
-    in_rows, in_columns = Counter(rows), Counter(columns)
-    if len(in_rows) * len(in_columns) <= _ANCHORED_FROM:
-        return []
-    column_of = {kind: j for j, kind in enumerate(columns)}
-    # ends[n] is the earliest last link of a chain of n anchors.
-    ends = [(-1, -1, None)]
-    for i, kind in enumerate(rows):
-        if in_rows[kind] == in_columns[kind] == 1 and weight(kind, kind) >= _EQUAL_TEXTS:
-            length = bisect_left(ends, column_of[kind], key=lambda link: link[1])
-            ends[length : length + 1] = [(i, column_of[kind], ends[length - 1])]
-    anchors, link = [], ends[-1]
-    while link[2]:
-        anchors.append(link[:2])
-        link = link[2]
-    return anchors[::-1]
-
-
-def _halfway(rows: Sequence[int], columns: Sequence[int], weight: Weight) -> tuple[int, int]:
+            a, b = _halfway(rows, columns, weighing)
+            waiting += [((i, j), (i + a, j + b)), ((i + a, j + b), (end_i, end_j))]
+
+
+def _halfway(rows: Sequence[int], columns: Sequence[int], weighing: _Weighing) -> tuple[int, int]:
     """Where a heaviest alignment passes from the first half of the rows to the second."""
+    weight, shape, rare_texts = weighing
     middle, halves = len(rows) // 2, []
     for own, other in ((rows[:middle], columns), (rows[middle:][::-1], columns[::-1])):
-        kinds, kind_at = np.unique(other, return_inverse=True)
+        shapes, shape_at = np.unique([shape(kind) for kind in other], return_inverse=True)
+        places = defaultdict(list)
+        for j, kind in enumerate(other):
+            for text in rare_texts(kind):
+                places[text].append(j)
         # best[j] is for the rows so far and the first j columns.
         best = np.zeros(len(other) + 1, np.int64)
         for row in own:
-            weights = np.array([weight(row, kind) for kind in kinds.tolist()])[kind_at]
+            weights = np.array([weight(shape(row), kind) for kind in shapes.tolist()])[shape_at]
+            for j in {j for text in rare_texts(row) for j in places.get(text, ())}:
+                weights[j] = weight(row, other[j])
             best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + weights))
         halves.append(best)
     return middle, len(columns) - int(np.argmax(halves[0][::-1] + halves[1]))

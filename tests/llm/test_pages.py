@@ -1,6 +1,7 @@
 """All pages here are made up."""
 
 import html
+import random
 import re
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.dom import parse_page
 from farehouse.llm.pages import PAGES, extract_main_texts, extract_pages
+from farehouse.llm.tree_matching import match_trees
 from farehouse.llm.wrappers import align, main_text, make_template, read_template
 from farehouse.sources.tables import small_table
 from tests.llm.corpus import prose
@@ -162,6 +164,42 @@ def test_constants_are_matched_between_long_varying_runs(length):
     assert [slots.get(term) for term in terms] == expected
 
 
+@pytest.mark.parametrize("length", [10, 49, 50, 400])
+def test_a_moved_block_with_most_equal_texts_is_matched_in_lists_of_any_length(length):
+    terms = [f"Term {n}" for n in range(length + 1)]
+    block, notes = f"<div>{tagged('p', terms)}</div>", tagged("p", range(length))
+    template = read_template(make_template(parse_page(block + notes)))
+    pairs = align(parse_page(notes + block), template)
+    assert sorted(node.text for node, _ in pairs if node.text) == sorted(terms)
+
+
+@pytest.mark.parametrize("length", [5, 40, 120])
+def test_shuffled_blocks_are_matched_as_well_as_by_the_full_table(length):
+    chance, equal = random.Random(length), 1_000_000
+
+    def worth(a, b):
+        return equal if a.n_chars and a.digest == b.digest else 1
+
+    def heaviest(a, b):
+        if a.label != b.label:
+            return 0
+        best = [0] * (len(b.children) + 1)
+        for own in a.children:
+            above = best[:]
+            for j, other in enumerate(b.children):
+                best[j + 1] = max(best[j], above[j + 1], above[j] + heaviest(own, other))
+        return worth(a, b) + best[-1]
+
+    def text():
+        return chance.choice(["Reply", f"Term {chance.randrange(3 * length)}"])
+
+    blocks = [tagged("p", [text() for _ in range(chance.randint(1, 6))]) for _ in range(length)]
+    for _ in range(3):
+        markups = (tagged("div", chance.sample(blocks, length - 1)) for _ in range(2))
+        trees = [read_template(make_template(parse_page(markup))) for markup in markups]
+        assert sum(worth(*pair) for pair in match_trees(*trees)) == heaviest(*trees)
+
+
 def test_every_layout_of_a_host_loses_its_own_constant_block(spark):
     hosts = {
         "wrapped": "<div class={name}>{story}<p>{block}</p></div>",
