@@ -14,7 +14,14 @@ from farehouse.plans.ingest.load import backfill_feed
 from farehouse.plans.warehouse.build import Warehouse
 from farehouse.plans.warehouse.fact import SLICE, SLICE_MONTH, sliced_fact, with_slice_month
 from farehouse.plans.warehouse.mart import MART_COLUMNS, MART_KEY, MART_REVENUE, sliced_mart
-from farehouse.plans.warehouse.staging import SERVICES, STAGED_FEEDS, both_services, with_service
+from farehouse.plans.warehouse.staging import (
+    SERVICES,
+    STAGED_FEEDS,
+    both_services,
+    stage_green_in_place,
+    stage_yellow,
+    with_service,
+)
 from farehouse.plans.warehouse.zones import ZONE_MODEL, build_zones, changed_locations, look_up
 from farehouse.schemas import TIME
 from farehouse.session import side_by_side
@@ -92,11 +99,12 @@ class LoadedWarehouse(Warehouse):
             return mart_changes(before, self.mart.read().where(in_stale_slice), relabelled)
 
     def _fact_of(self, slices: Sequence[Slice], zones: DataFrame) -> DataFrame:
+        # The slices are chosen before staging, so that no keys of other months are compared.
         green, yellow = (
-            with_service(self.model(name), feed).where(_in_any(slices, "pickup_datetime"))
-            for name, feed in STAGED_FEEDS.items()
+            with_service(history.trips(), history.feed).where(_in_any(slices, "pickup_datetime"))
+            for history in self.histories
         )
-        return sliced_fact(green, yellow, zones)
+        return sliced_fact(stage_green_in_place(green), stage_yellow(yellow), zones)
 
     def _history_names(self) -> list[str]:
         return [history.register() for history in self.histories]
