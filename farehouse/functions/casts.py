@@ -1,6 +1,6 @@
 """Strict conversions for the staging models. A value that does not fit fails the job.
 
-Keep these expressions small. Staging applies seventeen of them in one generated method, and the
+Keep these expressions small. Staging applies up to seven of them in one generated method, and the
 JVM runs a method of over 8,000 bytes without compiling it, at less than half the speed.
 """
 
@@ -25,13 +25,26 @@ def whole_number_sql(column: str, *, from_text: bool = True) -> str:
     """The floor of a number or of its text, with null as 0: '1.0' is 1 and '-1.5' is -2."""
     number = f"CAST({column} AS DECIMAL(38, 28))" if from_text else column
     refusal = _refusal_sql(f"{column} IS NOT NULL", f"{column} must be a number that fits INT")
-    return f"coalesce(try_cast(floor({number}) AS INT), {refusal}, 0)"
+    # Plain digits need no decimal. A cast that fails is slow, so '1.0' is not tried as an integer.
+    plain = f"IF(contains({column}, '.'), NULL, try_cast({column} AS INT)), " if from_text else ""
+    return f"coalesce({plain}try_cast(floor({number}) AS INT), {refusal}, 0)"
+
+
+def has_six_places_sql(number: str) -> str:
+    """Whether a double is the nearest one to a decimal of at most nine digits and six places."""
+    return f"abs({number}) < 1e9 AND rint({number} * 1e6) / 1e6 = {number}"
+
+
+def six_places_sql(number: str) -> str:
+    """That decimal. Spark's own cast prints and parses the double; that of an interval does not."""
+    return f"CAST(INTERVAL '0.000001' SECOND * BIGINT(rint({number} * 1e6)) AS {AMOUNT})"
 
 
 def exact_amount_sql(column: str) -> str:
     """A double as an exact decimal of six places, rounded half up; NaN gives null."""
     refusal = _refusal_sql(f"{column} != DOUBLE('NaN')", f"{column} must fit {AMOUNT}")
-    return f"coalesce(CAST({column} AS {AMOUNT}), {refusal})"
+    rounded = f"coalesce(CAST({column} AS {AMOUNT}), {refusal})"
+    return f"IF({has_six_places_sql(column)}, {six_places_sql(column)}, {rounded})"
 
 
 def payment_label_sql(code: str) -> str:

@@ -4,6 +4,8 @@ The two models are written as SQL so that one definition serves both as a view i
 as a transformation of a DataFrame. For-hire trips have neither meters nor fares and are not staged.
 """
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from farehouse.feeds import GREEN, YELLOW, Feed
 from farehouse.functions.casts import exact_amount_sql, payment_label_sql, whole_number_sql
 from farehouse.functions.keys import trip_id_sql
 from farehouse.operators.sieve import passes_sql, sieve_sql, word_sql
+from farehouse.operators.sizing import compile_apart_sql
 from farehouse.schemas import HISTORY, ddl
 from farehouse.sources.tables import history_name, locate_table, read_history
 from farehouse.storage.location import Location
@@ -40,6 +43,8 @@ MONEY = (
 # The time comes first because Spark sorts fastest when the first column tells most rows apart.
 _GREEN_KEY = ("pickup_datetime", "vendorid")
 
+_AMOUNTS_PER_METHOD = 5
+
 
 def green_staging_sql(history: str, row_cap: int | None = None) -> str:
     """Green trips with a vendor, one per vendor and pickup time.
@@ -163,27 +168,30 @@ def _typed_sql(rows: str, condition: str, row_cap: int | None) -> str:
     kept = f"SELECT * FROM {rows} WHERE {condition}"
     if row_cap is not None:
         kept += f" ORDER BY ALL NULLS LAST LIMIT {row_cap:d}"
-    return f"""
-        SELECT *, {payment_label_sql("payment_type")} AS payment_type_description
-        FROM (
-            SELECT
-                {trip_id_sql()} AS tripid,
-                unique_row_id,
-                filename,
-                {whole_number_sql("vendorid")} AS vendorid,
-                {whole_number_sql("ratecodeid")} AS ratecodeid,
-                {whole_number_sql("pickup_location_id")} AS pickup_locationid,
-                {whole_number_sql("dropoff_location_id")} AS dropoff_locationid,
-                pickup_datetime,
-                dropoff_datetime,
-                store_and_fwd_flag,
-                {whole_number_sql("passenger_count", from_text=False)} AS passenger_count,
-                {exact_amount_sql("trip_distance")} AS trip_distance,
-                {whole_number_sql("trip_type")} AS trip_type,
-                {", ".join(f"{exact_amount_sql(name)} AS {name}" for name in MONEY)},
-                {whole_number_sql("payment_type")} AS payment_type
-            FROM ({kept})
-        )"""
+    amounts = ("trip_distance", *MONEY)
+    columns = {
+        "tripid": trip_id_sql(),
+        "unique_row_id": "unique_row_id",
+        "filename": "filename",
+        "vendorid": whole_number_sql("vendorid"),
+        "ratecodeid": whole_number_sql("ratecodeid"),
+        "pickup_locationid": whole_number_sql("pickup_location_id"),
+        "dropoff_locationid": whole_number_sql("dropoff_location_id"),
+        "pickup_datetime": "pickup_datetime",
+        "dropoff_datetime": "dropoff_datetime",
+        "store_and_fwd_flag": "store_and_fwd_flag",
+        "passenger_count": whole_number_sql("passenger_count", from_text=False),
+        "trip_distance": "trip_distance",
+        "trip_type": whole_number_sql("trip_type"),
+        **{name: name for name in MONEY},
+        "payment_type": whole_number_sql("payment_type"),
+    }
+    typed = f"SELECT {', '.join(f'{own} AS {name}' for name, own in columns.items())} FROM ({kept})"
+    for some in batched(amounts, _AMOUNTS_PER_METHOD):
+        step = (f"{exact_amount_sql(name)} AS {name}" if name in some else name for name in columns)
+        typed = f"SELECT {', '.join(step)} FROM ({compile_apart_sql(typed)})"
+    label = f"{payment_label_sql('payment_type')} AS payment_type_description"
+    return f"SELECT *, {label} FROM ({typed})"
 
 
 JOBS = (stage_green_trips, stage_yellow_trips)

@@ -20,7 +20,9 @@ def task_totals(spark: SparkSession) -> Iterator[Counter]:
     engine, tracker = context._jsc.sc(), context.statusTracker()
     engine.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for number in {number for job in jobs for number in job.stageIds}:
+    stages = map(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
+    # A skipped stage has run no task, and a long session forgets such stages first.
+    for number in [own.stageId for own in stages if own and own.numCompletedTasks]:
         stage = engine.statusStore().lastStageAttempt(number)
         totals["shuffled"] += stage.shuffleWriteBytes()
         totals["written"] += stage.outputBytes()

@@ -89,6 +89,17 @@ def test_amounts_round_half_up(evaluate):
     assert evaluate(casts.exact_amount_sql("x"), amounts, "double") == expected
 
 
+@pytest.mark.parametrize("ansi", [True, False])
+def test_amounts_are_those_of_sparks_cast_and_cents_do_without_it(spark, configure, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    cents = "(id - 25000) / 100"
+    others = "(rand(1) - 0.5) * pow(10, id % 18 - 6), (xxhash64(id) % 2e15) / 1e6, id / 2e6, -0e0"
+    numbers = spark.range(50_000).selectExpr(f"posexplode(array({cents}, {others})) AS (kind, x)")
+    differs = f"NOT {casts.exact_amount_sql('x')} <=> CAST(x AS {casts.AMOUNT})"
+    is_slow = f"kind = 0 AND NOT ({casts.has_six_places_sql('x')})"
+    assert numbers.where(f"{differs} OR {is_slow}").isEmpty()
+
+
 @pytest.mark.parametrize("ansi", [True, False])
 @pytest.mark.parametrize(
     ("expression", "value", "kind"),
